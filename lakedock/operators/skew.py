@@ -1,0 +1,138 @@
+"""Windows and joins that stay parallel when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from lakedock.functions.columns import column, columns, row_of
+
+# A table is not cut into slices smaller than this many rows.
+ROWS_PER_SLICE_SETTING = "spark.lakedock.minRowsPerSlice"
+DEFAULT_ROWS_PER_SLICE = 20_000
+SLICES_PER_PARTITION = 8
+
+_SLICE = "_slice"
+_GROUP = "_group"
+_CARRY = "_carry"
+_KEY_HASH = "_key_hash"
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+class KeyedOrder:
+    """Window functions over the rows of each key in order, without sending a key to one task.
+
+    Sampled rows serve as cuts, which divide the (key, order) range into slices of about equal size.
+    The window runs per key and slice. The few keys that a cut divides also get one summary row per
+    slice, from which each slice learns what came before it. The sample decides only how the work is
+    divided, never the result.
+
+    The methods take any DataFrame with the key and order columns, so the cuts can be drawn from a
+    cheap scan and used on something derived from it. Nulls sort first, and null keys are equal.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self.keys = list(keys)
+        self.order = list(order)
+        self._position = row_of([*keys, *order])
+        positions = rows.select(self._position.alias("position"))
+        cuts = _sample_as_json(positions)
+        self._cut_count = len(cuts)
+        if cuts:
+            schema = ArrayType(positions.schema["position"].dataType)
+            self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), schema, _EXACT_TIMES))
+
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's position within its key, from 1."""
+        return self.running_totals(rows, {name: F.lit(1)})
+
+    def running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+        """Add the sum of each amount over the key's rows up to and including this one; nulls count 0."""
+        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = {name: F.zeroifnull(F.sum(amount).over(so_far)) for name, amount in amounts.items()}
+        result = self._sliced(rows).withColumns(totals)
+        if not self._cut_count:
+            return result.drop(_SLICE)
+        sums = self._divided(rows).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        carry = F.struct(*(F.sum(name).over(self._other_slices()).alias(name) for name in amounts))
+        totals = {name: F.col(name) + F.zeroifnull(F.col(_CARRY)[name]) for name in amounts}
+        return self._with_carry(result, sums, carry).withColumns(totals).drop(_CARRY)
+
+    def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the nearest non-null ``value`` among the key's earlier rows."""
+        return self._nearest(rows, name, value, backwards=False)
+
+    def following(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the nearest non-null ``value`` among the key's later rows."""
+        return self._nearest(rows, name, value, backwards=True)
+
+    def _nearest(self, rows: DataFrame, name: str, value: Column, backwards: bool) -> DataFrame:
+        passed = self._within_slice(backwards).rowsBetween(Window.unboundedPreceding, -1)
+        result = self._sliced(rows).withColumn(name, F.last(value, ignorenulls=True).over(passed))
+        if not self._cut_count:
+            return result.drop(_SLICE)
+        at_edge = F.min_by if backwards else F.max_by
+        edges = self._divided(rows).agg(at_edge(value, F.when(value.isNotNull(), self._position)).alias(name))
+        carry = F.last(name, ignorenulls=True).over(self._other_slices(backwards))
+        return self._with_carry(result, edges, carry).withColumn(name, F.coalesce(name, _CARRY)).drop(_CARRY)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts at or before each row, found by binary search."""
+        if not self._cut_count:
+            return rows.withColumn(_SLICE, F.lit(0))
+
+        def advance(found: Column, step: Column) -> Column:
+            return F.when(F.get(self._cuts, found + step - 1) <= self._position, found + step).otherwise(found)
+
+        steps = [1 << bit for bit in reversed(range(self._cut_count.bit_length()))]
+        return rows.withColumn(_SLICE, F.aggregate(F.lit(steps), F.lit(0), advance))
+
+    def _divided(self, rows: DataFrame):
+        """The rows of the keys that a cut falls on, grouped by key and slice: two groups per cut at most."""
+        cut_keys = rows.sparkSession.range(1, numPartitions=1).select(F.inline(self._cuts))
+        cut_keys = F.broadcast(cut_keys.select(row_of(self.keys).alias(_GROUP)))
+        divided = rows.withColumn(_GROUP, row_of(self.keys)).join(cut_keys, _GROUP, "left_semi")
+        return self._sliced(divided).groupBy(_GROUP, _SLICE)
+
+    def _with_carry(self, rows: DataFrame, summaries: DataFrame, carry: Column) -> DataFrame:
+        carries = F.broadcast(summaries.select(_GROUP, _SLICE, carry.alias(_CARRY)))
+        return rows.withColumn(_GROUP, row_of(self.keys)).join(carries, [_GROUP, _SLICE], "left").drop(_GROUP, _SLICE)
+
+    def _within_slice(self, backwards: bool = False) -> WindowSpec:
+        order = [name.desc() if backwards else name for name in columns(self.order)]
+        return Window.partitionBy(*columns(self.keys), _SLICE).orderBy(*order)
+
+    @staticmethod
+    def _other_slices(backwards: bool = False) -> WindowSpec:
+        order = F.desc(_SLICE) if backwards else F.asc(_SLICE)
+        return Window.partitionBy(_GROUP).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _sample_as_json(positions: DataFrame) -> list[str]:
+    """About one row per slice. Their number is bounded by the shuffle partitions, not by the data."""
+    settings = positions.sparkSession.conf
+    total = positions.count()
+    wanted = min(
+        total // int(settings.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE))),
+        SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
+    )
+    if not wanted:
+        return []
+    sample = positions.sample(wanted / total, seed=0)
+    return [text for (text,) in sample.select(F.to_json("position", _EXACT_TIMES)).collect()]
+
+
+def join_on_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a side with at most one row per key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A side
+    that was just aggregated by the key is not shuffled again, which silently turns that off. Joining
+    on the key's hash as well gives both sides a shuffle of their own. Small sides are still broadcast.
+    """
+    types = {field.name: field.dataType for field in rows.schema}
+    key_hash = F.xxhash64(*(column(key).cast(types[key]) for key in keys))
+    left, right = rows.withColumn(_KEY_HASH, key_hash), per_key.withColumn(_KEY_HASH, key_hash)
+    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
