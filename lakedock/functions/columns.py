@@ -51,3 +51,8 @@ def first_match(branches: Iterable[tuple[Column, Column]], data_type: str) -> Co
     for condition, value in branches:
         chain = F.when(condition, value) if chain is None else chain.when(condition, value)
     return (F.lit(None) if chain is None else chain).cast(data_type)
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value for ``withColumn``. Catalyst would copy a plain one into every filter that uses it."""
+    return F.explode(F.array(value))

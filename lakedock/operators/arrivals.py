@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakedock.functions.columns import computed_once
 from lakedock.functions.names import account, decode_key, extension, file_name
 from lakedock.functions.times import millis_between, parse_event_time
 from lakedock.model import OBJECT_ID
@@ -70,10 +71,9 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     is_creation = (_text(document, "$.source") == _EVENT_SOURCE) & (
         _text(document, "$['detail-type']") == _CREATED_EVENT
     )
-    # Exploding a single value keeps the optimizer from copying the parse into every later filter.
     return (
-        messages.withColumn("_document", F.explode(F.array(_strict_object(F.col("body")))))
-        .withColumn("records", F.explode(F.array(F.transform(elements, lambda item: _facts(item, _RECORD_PATHS)))))
+        messages.withColumn("_document", computed_once(_strict_object(F.col("body"))))
+        .withColumn("records", computed_once(F.transform(elements, lambda item: _facts(item, _RECORD_PATHS))))
         .withColumns({"reason": reason, "event": F.when(is_creation, _facts(document, _DETAIL_PATHS))})
         .withColumn("records", F.when(F.col("reason").isNull(), records))
         .drop("_document")

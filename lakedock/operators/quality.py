@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakedock.catalog import Catalog
+from lakedock.functions.columns import computed_once
 from lakedock.functions.values import is_unparsable
 from lakedock.model import OBJECT_ID, WORKBOOK
 from lakedock.operators.records import data_records, first_records, readable_files
@@ -56,11 +57,10 @@ def bad_records(objects: DataFrame, catalog: Catalog) -> DataFrame:
     surplus = F.size("fields") - F.size("columns")
     workbooks = [entity.table_id for entity in catalog.entities if entity.preproc == WORKBOOK]
     surplus = F.when(F.col("table_id").isin(workbooks), F.greatest(surplus, F.lit(0))).otherwise(surplus)
-    # Exploding a single value keeps the optimizer from copying the checks into the filter.
     return (
         _all_data_records(objects, catalog)
         .join(catalog.column_lists, "table_id")
-        .withColumn("verdicts", F.explode(F.array(F.transform("columns", verdict))))
+        .withColumn("verdicts", computed_once(F.transform("columns", verdict)))
         .select(
             *OBJECT_ID,
             "row_no",
