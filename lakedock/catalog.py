@@ -9,11 +9,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from lakedock.functions.columns import quoted
 from lakedock.functions.delimited import Dialect
 from lakedock.functions.encodings import standard_encoding
 from lakedock.functions.patterns import spark_pattern
-from lakedock.functions.values import type_name
-from lakedock.model import HISTORY, PREPROCESSORS, WORKBOOK
+from lakedock.functions.values import spark_type, type_name
+from lakedock.model import HISTORY, OVERWRITE, PREPROCESSORS, WORKBOOK
 
 # Catalogs are configuration: they become expressions and are broadcast, so their size is checked.
 MAX_ENTITIES = 10_000
@@ -56,17 +57,22 @@ class Entity:
 
 @dataclass(frozen=True)
 class Layout:
-    """An entity's columns in file order, with their type names, and their roles in a merge."""
+    """An entity's columns in file order, as name and type name, and their roles in a merge."""
 
-    types: dict[str, str]
+    columns: list[tuple[str, str]]
     keys: list[str]
     tracked: list[str]
 
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{quoted(name)} {spark_type(type_nm)}" for name, type_nm in self.columns)
+
 
 class Catalog:
     """The entity and attribute catalogs, with defaults filled in and names standardised."""
 
     def __init__(self, entity_catalog: DataFrame, attribute_catalog: DataFrame):
+        self.spark = entity_catalog.sparkSession
         self._entity_catalog = entity_catalog
         self._attribute_catalog = attribute_catalog
 
@@ -107,9 +113,8 @@ class Catalog:
     @cached_property
     def entities(self) -> list[Entity]:
         """All entities by table_id, which is their order of precedence in routing."""
-        spark = self._entity_catalog.sparkSession
         rows = sorted(_collect(self.entity_rows, MAX_ENTITIES), key=lambda row: row.table_id)
-        return [Entity(**{**row.asDict(), "pattern": spark_pattern(spark, row.pattern)}) for row in rows]
+        return [Entity(**{**row.asDict(), "pattern": spark_pattern(self.spark, row.pattern)}) for row in rows]
 
     def entity(self, name: str) -> Entity:
         """The entity of the table called ``database.table``."""
@@ -119,20 +124,40 @@ class Catalog:
         raise LookupError(f"the entity catalog has no table {name}")
 
     def layout(self, entity: Entity) -> Layout:
-        attributes = self._attributes[entity.table_id]
+        attributes = self._attributes.get(entity.table_id, [])
         return Layout(
-            types={row.col_nm: row.type_nm for row in attributes},
+            columns=[(row.col_nm, row.type_nm) for row in attributes],
             keys=[row.col_nm for row in attributes if row.is_key],
             tracked=[row.col_nm for row in attributes if row.is_tracked],
         )
 
+    def problems(self, entity: Entity) -> list[str]:
+        """Why the entity cannot be loaded; empty if it can."""
+        layout = self.layout(entity)
+        found = {
+            "no_pattern": entity.pattern is None,
+            "unknown_preproc": entity.preproc not in PREPROCESSORS,
+            "unknown_scd_type": entity.scd_type not in (OVERWRITE, HISTORY),
+            "unknown_encoding": entity.encoding is None,
+            "no_columns": not layout.columns,
+            "no_key": layout.columns and not layout.keys,
+            "no_tracked_column": layout.columns and entity.keeps_history and not layout.tracked,
+            "repeated_column": len({name.lower() for name, _ in layout.columns}) < len(layout.columns),
+        }
+        return [problem for problem, applies in found.items() if applies]
+
+    @property
+    def orphaned_ids(self) -> set[int]:
+        """The table_ids that have columns but no entity."""
+        return self._attributes.keys() - {entity.table_id for entity in self.entities}
+
     @cached_property
     def _attributes(self) -> dict[int, list[Row]]:
         by_table = defaultdict(list)
         rows = _collect(self.attribute_rows.drop("position"), MAX_ATTRIBUTES)
         for row in sorted(rows, key=lambda row: row.ordinal_pos):
             by_table[row.table_id].append(row)
-        return by_table
+        return dict(by_table)
 
 
 def target_table() -> Column:

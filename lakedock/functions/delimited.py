@@ -7,6 +7,7 @@ are possessive, which keeps the time linear and the stack flat however long a fi
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -35,7 +36,9 @@ def split_fields(record: Column, delimiter: str) -> Column:
     """The fields of one record, unquoted and untrimmed. Empty ones, quoted or not, are null."""
     whole, first = _escaped(delimiter), _escaped(delimiter[0])
     field = rf'{whole}((?:"{_QUOTED_TEXT}")?+(?:[^{first}]++|(?!{whole}){first})*+)'
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(field), 1), _field_value)
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(field), 1), _field_value)
+    without_quotes = F.transform(F.split(record, re.escape(delimiter)), lambda text: F.when(text != "", text))
+    return F.when(record.contains('"'), with_quotes).otherwise(without_quotes)
 
 
 def read_records(content: Column, dialect: Dialect) -> Column:

@@ -24,12 +24,16 @@ def type_name(declared: Column) -> Column:
     return F.when(F.lower(declared).isin(*PARSED_TYPES), F.lower(declared)).otherwise("string")
 
 
+def spark_type(type_nm: str) -> str:
+    return PARSED_TYPES[type_nm][0] if type_nm in PARSED_TYPES else "string"
+
+
 def parse_value(text: Column, type_nm: str) -> Column:
     """The field as a value of the named type; null if it is malformed or out of range."""
     if type_nm not in PARSED_TYPES:
         return text
-    spark_type, shape = PARSED_TYPES[type_nm]
-    value = text.try_cast(spark_type)
+    data_type, shape = PARSED_TYPES[type_nm]
+    value = text.try_cast(data_type)
     fits = text.rlike(rf"^{shape}\z")
     if type_nm == "double":
         fits &= F.abs(value) < float("inf")

@@ -2,8 +2,6 @@
 
 A merge per file would rewrite the table thousands of times. Instead, the files that would fail are
 worked out from the keys alone, and the rows of all the others are merged at once.
-
-The input is the typed rows of all files, with LOAD_NO, the file's place in the load order from 1.
 """
 
 from __future__ import annotations
@@ -11,71 +9,34 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakedock.functions.columns import columns, has_key, row_of
+from lakedock.functions.columns import columns, has_key
 from lakedock.operators import scd1, scd2
-from lakedock.operators.skew import join_on_key
-from lakedock.operators.staged import require_columns
-from lakedock.session import checkpoint
-
-LOAD_NO = "_load_no"
+from lakedock.operators.conflicts import LOAD_NO, failing_files, repeated_in_file
+from lakedock.operators.staged import latest_per_key, require_columns
+from lakedock.skew import measured_side
 
 
 def merge_files(
     target: DataFrame, rows: DataFrame, keys: Sequence[str], tracked: Sequence[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The table after all files, and the LOAD_NO of the files that failed and changed nothing.
+    """The table after all files, and the LOAD_NO of those that failed and changed nothing.
 
-    With ``tracked`` the merge keeps history, and ``rows`` must have their audit columns. A file fails
-    if two of its rows share a key that the table holds when its turn comes, as a SQL MERGE would.
+    ``rows`` are the files' typed rows, each with its LOAD_NO. With ``tracked`` the merge keeps history,
+    and the rows must have their audit columns.
     """
     require_columns(keys, "key")
-    key_in_file = [*keys, LOAD_NO]
-    uses = rows.where(has_key(keys)).select(*columns(key_in_file))
-    repeats = uses.groupBy(*columns(key_in_file)).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    repeats = checkpoint(repeats.drop("_rows"))
-    failed = _failing_files(uses, repeats, target if tracked is None else target.where("is_current"), keys)
-
-    # Where a file repeats a key and still passes, the key is new and those rows are simply added.
+    held = target if tracked is None else target.where("is_current")
+    repeats = measured_side(repeated_in_file(rows, keys))
+    failed = measured_side(failing_files(rows, repeats, held, keys))
     accepted = rows.join(failed, LOAD_NO, "left_anti")
-    target = target.unionByName(accepted.join(repeats, key_in_file, "left_semi").select(*columns(target.columns)))
-    singles = accepted.join(repeats, key_in_file, "left_anti")
+    table_columns = columns(target.columns)
+
+    # Where a file repeats a key and still passes, the key is new, and those rows are simply added.
+    target = target.unionByName(accepted.join(repeats, [*keys, LOAD_NO], "left_semi").select(*table_columns))
+    singles = accepted.join(repeats, [*keys, LOAD_NO], "left_anti")
     if tracked is not None:
         return scd2.replay(target, singles, keys, tracked, [LOAD_NO]), failed
-
-    last_row = F.max_by(row_of(target.columns), LOAD_NO).alias("_row")
-    latest = singles.where(has_key(keys)).groupBy(*columns(keys)).agg(last_row).select("_row.*")
-    keyless = accepted.where(~has_key(keys)).select(*columns(target.columns))
+    latest = latest_per_key(singles, keys, [LOAD_NO])
+    keyless = accepted.where(~has_key(keys)).select(*table_columns)
     return scd1.upsert(target, latest, keys, guard=False).unionByName(keyless), failed
-
-
-def _failing_files(uses: DataFrame, repeats: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The files that repeat a key which the table, or an earlier file that passes, already has.
-
-    Whether that earlier file passes can depend on a third, so this is settled in passes over the
-    repeated keys only. Each pass decides at least the earliest open file, and usually all of them.
-    """
-    key, load_no = columns(keys), F.col(LOAD_NO)
-    claims = uses.unionByName(held.select(*key, F.lit(0).alias(LOAD_NO)))
-    failed = repeats.select(LOAD_NO).limit(0)
-    while not repeats.isEmpty():
-        claims = checkpoint(
-            join_on_key(claims, repeats.select(*key).distinct(), keys, "left_semi").join(failed, LOAD_NO, "left_anti")
-        )
-        open_files = repeats.select(LOAD_NO, F.lit(True).alias("_open")).distinct()
-        earliest = (
-            join_on_key(claims, open_files, [LOAD_NO], "left")
-            .groupBy(*key)
-            .agg(F.min(load_no).alias("_possible"), F.min(F.when(F.col("_open").isNull(), load_no)).alias("_certain"))
-        )
-        doubts = checkpoint(
-            join_on_key(repeats, earliest, keys)
-            .where(F.col("_possible") < load_no)
-            .groupBy(LOAD_NO)
-            .agg(F.bool_or(F.col("_certain") < load_no).alias("_fails"))
-            .unionByName(failed.withColumn("_fails", F.lit(True)))
-        )
-        failed = doubts.where("_fails").select(LOAD_NO)
-        repeats = checkpoint(repeats.join(doubts.where("_fails IS NOT TRUE"), LOAD_NO, "left_semi"))
-    return failed

@@ -11,7 +11,7 @@ from lakedock.functions.encodings import begins_with
 from lakedock.functions.values import PARSED_TYPES, parse_value
 from lakedock.model import OVERWRITE, PLAIN, UNZIP, WORKBOOK
 from lakedock.operators.routing import route_objects
-from lakedock.operators.skew import join_on_key
+from lakedock.skew import join_on_key
 from lakedock.operators.sniffing import sniff
 from lakedock.operators.unpack import has_ending, open_files
 from lakedock.session import checkpoint

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakedock.functions.columns import column, columns, has_key, row_of
 from lakedock.functions.times import moment
-from lakedock.operators.skew import KeyedOrder, join_on_key
+from lakedock.skew import KeyedOrder, join_on_key
 from lakedock.session import checkpoint
 
 

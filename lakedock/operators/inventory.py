@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakedock.model import ARRIVAL_ORDER, OBJECT_ID
 from lakedock.operators.arrivals import LandingZone
-from lakedock.operators.skew import KeyedOrder, join_on_key
+from lakedock.skew import KeyedOrder, join_on_key
 from lakedock.session import checkpoint
 
 FINGERPRINT = ["size_bytes", "sha256"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakedock.functions.times import moment
 from lakedock.model import DELETED, DISCARDED, FAILED, READY, REGISTERED, RUNNING
-from lakedock.operators.skew import KeyedOrder, join_on_key
+from lakedock.skew import KeyedOrder, join_on_key
 
 # The states that may follow each state. A move back to Registered is a retry.
 LEGAL_MOVES = {

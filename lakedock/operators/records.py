@@ -61,7 +61,7 @@ def typed_columns(layout: Layout) -> list[Column]:
     """The entity's columns, taken from ``fields`` by position. Missing and unparsable fields are null."""
     return [
         parse_value(F.get("fields", index), type_nm).alias(name)
-        for index, (name, type_nm) in enumerate(layout.types.items())
+        for index, (name, type_nm) in enumerate(layout.columns)
     ]
 
 

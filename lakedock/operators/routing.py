@@ -9,7 +9,7 @@ from lakedock.catalog import Catalog, target_table
 from lakedock.functions.columns import first_match
 from lakedock.functions.names import file_name, name_shape
 from lakedock.model import ARRIVAL_ORDER, REGISTERED
-from lakedock.operators.skew import KeyedOrder
+from lakedock.skew import KeyedOrder
 
 
 def route(files: DataFrame, catalog: Catalog) -> DataFrame:

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.functions.columns import changed_columns, column, columns, has_key, names_where, quoted, row_of
+from lakedock.functions.columns import changed_columns, column, columns, has_key, names_where, row_of
 from lakedock.model import LINE_ID, LINE_ORDER
-from lakedock.operators.skew import KeyedOrder
+from lakedock.skew import KeyedOrder
 from lakedock.operators.staged import INCOMING, unmatched, with_incoming
 
 
@@ -26,13 +26,20 @@ def upsert(
     known to be unique. ``version`` names a column of both sides: a row is then never overwritten by
     one with a lower version.
     """
-    overwrite = f"{INCOMING} IS NOT NULL"
+    overwritten = F.col(INCOMING).isNotNull()
     if version:
-        overwrite += f" AND ({INCOMING}.{quoted(version)} < {quoted(version)}) IS NOT TRUE"
-    values = (f"if({overwrite}, {INCOMING}.{name}, {name}) AS {name}" for name in map(quoted, target.columns))
+        overwritten &= ~(F.col(INCOMING)[version] < column(version)).eqNullSafe(True)
+    deciding = columns([*keys, version] if version else keys)
     incoming = incoming.select(*columns(target.columns))
-    updated = with_incoming(target, incoming, keys, guard=guard).selectExpr(*values)
-    return updated.unionByName(unmatched(incoming, target, keys))
+
+    # Whole target rows meet only the incoming keys, which can often be broadcast when their rows cannot.
+    kept = with_incoming(target, incoming.select(*deciding), keys, guard=guard).where(~overwritten)
+    updated = with_incoming(target.select(*deciding), incoming, keys, "inner").where(overwritten)
+    return (
+        kept.select(*columns(target.columns))
+        .unionByName(updated.select(f"{INCOMING}.*"))
+        .unionByName(unmatched(incoming, target, keys))
+    )
 
 
 def change_feed(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,6 +99,6 @@ def repeated_keys(target: DataFrame, staged: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def _normalised_row(table: DataFrame):
+def _normalised_row(table: DataFrame) -> Column:
     """The table's columns as a struct whose text is equal for equal rows: adding 0 turns -0.0 into 0.0."""
     return F.struct(*(column(name) + 0 if kind == "double" else column(name) for name, kind in table.dtypes))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.functions.columns import changed_columns, column, columns, differs_from, has_key, row_of
-from lakedock.operators.skew import KeyedOrder
+from lakedock.skew import KeyedOrder
 from lakedock.operators.staged import INCOMING, require_columns, unmatched, with_incoming
 from lakedock.session import checkpoint
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.catalog import Catalog, target_table
-from lakedock.functions.columns import names_where
-from lakedock.model import HISTORY, OVERWRITE, PREPROCESSORS
+from lakedock.model import HISTORY
 from lakedock.operators.routing import backlog, route
 
 # The columns that a history table has after its declared ones: name, type and whether it may be null.
@@ -37,7 +37,7 @@ def table_columns(catalog: Catalog) -> DataFrame:
 
 def load_settings(catalog: Catalog) -> DataFrame:
     """Per entity: its table, file options, and key, non-key and tracked columns in order."""
-    return _with_columns(catalog).select(
+    return catalog.entity_rows.join(catalog.column_lists, "table_id", "left").select(
         "table_id",
         target_table(),
         "scd_type",
@@ -52,21 +52,10 @@ def load_settings(catalog: Catalog) -> DataFrame:
 
 def catalog_problems(catalog: Catalog) -> DataFrame:
     """One row per table_id that cannot be loaded, with the list of its ``problems``."""
-    usable_patterns = [entity.table_id for entity in catalog.entities if entity.pattern is not None]
-    problems = names_where(
-        {
-            "no_pattern": ~F.col("table_id").isin(usable_patterns),
-            "unknown_preproc": ~F.col("preproc").isin(*PREPROCESSORS).eqNullSafe(True),
-            "unknown_scd_type": ~F.col("scd_type").isin(OVERWRITE, HISTORY).eqNullSafe(True),
-            "unknown_encoding": F.col("encoding").isNull(),
-            "no_columns": F.col("columns").isNull(),
-            "no_key": ~F.array_max("columns.is_key"),
-            "no_tracked_column": (F.col("scd_type") == HISTORY) & ~F.array_max("columns.is_tracked"),
-            "repeated_column": F.size(F.array_distinct(F.transform("columns.col_nm", F.lower))) < F.size("columns"),
-        }
-    )
-    problems = F.when(F.col("table_nm").isNull(), F.lit(["no_entity"])).otherwise(problems)
-    return _with_columns(catalog, "full").select("table_id", problems.alias("problems")).where("size(problems) > 0")
+    problems = {entity.table_id: found for entity in catalog.entities if (found := catalog.problems(entity))}
+    problems |= {table_id: ["no_entity"] for table_id in catalog.orphaned_ids}
+    schema = pa.schema([("table_id", pa.int64()), ("problems", pa.list_(pa.string()))])
+    return catalog.spark.createDataFrame(pa.table([list(problems), list(problems.values())], schema=schema))
 
 
 def blocked_files(registry: DataFrame, catalog: Catalog) -> DataFrame:
@@ -79,9 +68,5 @@ def blocked_files(registry: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def _with_columns(catalog: Catalog, how: str = "left") -> DataFrame:
-    return catalog.entity_rows.join(catalog.column_lists, "table_id", how)
-
-
 def _names(condition: str) -> Column:
     return F.expr(f"coalesce(filter(columns, c -> {condition}).col_nm, array())")

@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 
 from lakedock.functions.columns import columns, has_key, row_of
 from lakedock.model import LINE_ID, LINE_ORDER
-from lakedock.operators.skew import join_on_key
+from lakedock.skew import join_on_key
 
 INCOMING = "_incoming"
 
 
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row in ``order`` of each null-free key. Every task reduces a hot key to one row first."""
+    require_columns(keys, "key")
+    others = [name for name in rows.columns if name not in keys]
+    latest = F.max_by(row_of(others), row_of(order)).alias("_latest")
+    return rows.where(has_key(keys)).groupBy(*columns(keys)).agg(latest).select(*columns(keys), "_latest.*")
+
+
 def latest_lines(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last line of each key. A line with a null key matches no other, so each is kept, once."""
-    require_columns(keys, "key")
-    own_group = F.when(~has_key(keys), row_of(LINE_ID))
-    latest = F.max_by(row_of(staged.columns), row_of(LINE_ORDER))
-    return staged.groupBy(*columns(keys), own_group).agg(latest.alias("_line")).select("_line.*")
+    return latest_per_key(staged, keys, LINE_ORDER).unionByName(staged.where(~has_key(keys)).dropDuplicates(LINE_ID))
 
 
 def with_incoming(

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakedock.catalog import Entity
 from lakedock.functions.columns import first_match
 from lakedock.model import PLAIN, PREPROCESSORS, UNZIP, WORKBOOK
 from lakedock.sources import containers
+from lakedock.sources.blobs import map_files
 
 # Send the readers along with each task, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(containers)
 
-_OPENED = "members array<struct<name: string, content: binary>>, error string"
-_BATCH_BYTES = 32 << 20
+_PLAIN_MEMBER = "file.csv"
 
 
 def has_ending(name: Column, ending: str) -> Column:
@@ -32,36 +30,20 @@ def open_files(files: DataFrame, preproc: Column) -> DataFrame:
     ``preproc`` says what each file is taken for. A damaged file gives no members at all, and never
     affects another file.
     """
-    passed = files.drop("content").schema
-    schema = StructType([*passed, *StructType.fromDDL(_OPENED)])
-    member_list = pa.list_(pa.struct([("name", pa.string()), ("content", pa.binary())]))
     readers = {
-        PLAIN: lambda content: [("file.csv", content)],
+        PLAIN: lambda content: [(_PLAIN_MEMBER, content)],
         UNZIP: containers.zip_members,
         WORKBOOK: lambda content: [("sheet.csv", containers.first_sheet_as_csv(content))],
     }
 
-    def opened(rows: pa.RecordBatch, members: list, errors: list) -> pa.RecordBatch:
-        added = [pa.array(members, member_list), pa.array(errors, pa.string())]
-        return pa.record_batch([*rows.select(passed.names).columns, *added], names=schema.names)
-
-    def open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Output batches are cut by unpacked size, since a small input batch can unpack to a huge one."""
-        for batch in batches:
-            members, errors, held = [], [], 0
-            for row, (kind, content) in enumerate(zip(batch["_preproc"], batch["content"]), 1):
-                try:
-                    inside, error = readers[kind.as_py()](content.as_py()), None
-                except containers.DAMAGE as damage:
-                    inside, error = [], f"{type(damage).__name__}: {damage}"
-                members.append(inside)
-                errors.append(error)
-                held += sum(len(data) for _, data in inside)
-                if held >= _BATCH_BYTES or row == len(batch):
-                    yield opened(batch[row - len(members) : row], members, errors)
-                    members, errors, held = [], [], 0
-
-    return files.withColumn("_preproc", preproc).mapInArrow(open_batches, schema)
+    def open_one(kind: str, content: bytes) -> tuple[list[tuple[str, bytes]], str | None]:
+        try:
+            return readers[kind](content), None
+        except containers.DAMAGE as damage:
+            return [], f"{type(damage).__name__}: {damage}"
+
+    added = "members array<struct<name: string, content: binary>>, error string"
+    return map_files(files, files.drop("content").columns, open_one, [preproc, F.col("content")], added)
 
 
 def to_csvs(routed: DataFrame, entities: Collection[Entity]) -> DataFrame:
@@ -72,7 +54,7 @@ def to_csvs(routed: DataFrame, entities: Collection[Entity]) -> DataFrame:
     ids = {kind: [entity.table_id for entity in entities if entity.preproc == kind] for kind in PREPROCESSORS}
     files = routed.where(F.col("table_id").isin([table_id for group in ids.values() for table_id in group]))
     if not ids[UNZIP] and not ids[WORKBOOK]:
-        itself = F.array(F.struct(F.lit("file.csv").alias("name"), "content"))
+        itself = F.array(F.struct(F.lit(_PLAIN_MEMBER).alias("name"), "content"))
         return files.withColumns({"members": itself, "error": F.lit(None).cast("string")}).drop("content")
     preproc = first_match(((F.col("table_id").isin(group), F.lit(kind)) for kind, group in ids.items()), "string")
     csvs = F.filter("members", lambda member: has_ending(member["name"], ".csv"))

@@ -10,6 +10,7 @@ import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
@@ -17,15 +18,15 @@ from pyspark.sql import functions as F
 
 from lakedock import model
 from lakedock.catalog import Catalog, Entity
-from lakedock.operators.deliveries import LOAD_NO
+from lakedock.operators.conflicts import LOAD_NO
 from lakedock.operators.routing import route
-from lakedock.operators.skew import KeyedOrder
+from lakedock.skew import KeyedOrder
 from lakedock.operators.specs import catalog_problems
 from lakedock.plans import outcomes
 from lakedock.plans.loading import load_table
 from lakedock.plans.preparation import prepare
 from lakedock.plans.registry import Registry, Run
-from lakedock.session import checkpoint
+from lakedock.sources.objects import ObjectStore
 from lakedock.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ TABLES_AT_ONCE = 10
 def ingest(
     warehouse: Warehouse,
     catalog: Catalog,
-    objects: DataFrame,
+    objects: ObjectStore,
     run: Run,
     *,
     wanted: Column | None = None,
@@ -46,16 +47,16 @@ def ingest(
 ) -> DataFrame:
     """Take files from the registry to their tables, and return their rows of the outcome log.
 
-    ``wanted`` picks the registry rows, by default the Registered ones. ``table`` keeps only the files
-    of one target table, and ``limit`` only the first so many. Each table's files load in ``order``.
+    ``wanted`` picks the registry rows, by default the waiting ones and the run's own. ``table`` keeps
+    only the files of one target table, and ``limit`` only the first so many. An entity's files load
+    in ``order``.
 
     A bad file affects no other. If a table cannot be written at all, the others are still loaded and
     its files stay Ready; the errors are then raised together.
     """
-    problems = checkpoint(catalog_problems(catalog))
 
     def choose(registry: DataFrame) -> DataFrame:
-        files = route(registry.where(F.col("state") == model.REGISTERED if wanted is None else wanted), catalog)
+        files = route(registry.where(run.may_take(model.RUNNING, model.READY) if wanted is None else wanted), catalog)
         files = files.withColumn("table_id", F.when(F.col("state") != model.DISCARDED, F.col("table_id")))
         if table is not None:
             files = files.where(F.col("table_id") == catalog.entity(table).table_id)
@@ -66,33 +67,32 @@ def ingest(
     log.info("run %s started", run.job_id)
     claimed = Registry(warehouse).claim(choose, run)
     prepared = prepare(warehouse, catalog, claimed, objects, carry=(LOAD_NO,))
-    receipts, errors = _load_tables(warehouse, catalog, prepared.csvs, problems)
-    finished = outcomes.settle(warehouse, _with_outcome(prepared.files, problems, receipts), run)
+    receipts, errors = _load_tables(warehouse, catalog, prepared.csvs)
+    finished = outcomes.settle(warehouse, _with_outcome(prepared.files, catalog_problems(catalog), receipts), run)
     if errors:
         raise ExceptionGroup(f"run {run.job_id} could not load {len(errors)} of its tables", errors)
     return finished
 
 
-def resume(warehouse: Warehouse, catalog: Catalog, objects: DataFrame, run: Run) -> DataFrame:
+def resume(warehouse: Warehouse, catalog: Catalog, objects: ObjectStore, run: Run) -> DataFrame:
     """Finish what a stopped run left behind, along with the backlog. No other run may be active."""
     unfinished = F.col("state").isin(model.REGISTERED, model.RUNNING, model.READY, model.DISCARDED)
     return ingest(warehouse, catalog, objects, run, wanted=unfinished)
 
 
-def _load_tables(
-    warehouse: Warehouse, catalog: Catalog, csvs: DataFrame, problems: DataFrame
-) -> tuple[list[DataFrame], list[Exception]]:
-    """Load each sound entity that has files. Tables are independent, so their Spark jobs overlap."""
-    # At most one row per entity.
-    loadable = csvs.select("table_id").distinct().join(problems, "table_id", "left_anti").collect()
-    table_ids = {row.table_id for row in loadable}
-    layouts = {entity: catalog.layout(entity) for entity in catalog.entities if entity.table_id in table_ids}
+def _load_tables(warehouse: Warehouse, catalog: Catalog, csvs: DataFrame) -> tuple[list[DataFrame], list[Exception]]:
+    """Load each sound entity that has files. Different tables load at the same time; each has one writer."""
+    # At most one value per entity.
+    (table_ids,) = csvs.agg(F.collect_set("table_id")).first()
+    loadable = [entity for entity in catalog.entities if entity.table_id in table_ids and not catalog.problems(entity)]
+    writer = {entity.name: Lock() for entity in loadable}
 
     def load(entity: Entity) -> DataFrame:
-        return load_table(warehouse, entity, layouts[entity], csvs.where(F.col("table_id") == entity.table_id))
+        with writer[entity.name]:
+            return load_table(warehouse, catalog, entity, csvs.where(F.col("table_id") == entity.table_id))
 
     with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
-        loads = {entity: pool.submit(inheritable_thread_target(warehouse.spark)(load), entity) for entity in layouts}
+        loads = {entity: pool.submit(inheritable_thread_target(warehouse.spark)(load), entity) for entity in loadable}
     receipts, errors = [], []
     for entity, result in loads.items():
         if error := result.exception():

@@ -1,73 +1,123 @@
-"""Loading one entity's staged CSVs into its table."""
+"""Loading CSV into an entity's table.
+
+If the table is absent, the first file's rows create it, and then that file is merged like any other.
+So its rows with a null key enter twice, and if it repeats a key, it fails but its rows stay.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.catalog import Entity, Layout
+from lakedock.catalog import Catalog, Entity, Layout
 from lakedock.functions.columns import columns
-from lakedock.operators import scd2
-from lakedock.operators.deliveries import LOAD_NO, merge_files
+from lakedock.functions.times import moment
+from lakedock.operators import scd1, scd2
+from lakedock.operators.conflicts import LOAD_NO
+from lakedock.operators.deliveries import merge_files
 from lakedock.operators.records import data_records, typed_columns
 from lakedock.plans.outcomes import CONFLICT, LOADED
 from lakedock.plans.registry import Registry
 from lakedock.session import unused_folder
+from lakedock.sources.csv_files import scan_csv
 from lakedock.sources.storage import scratch_table, store
 from lakedock.sources.table import Portion, Table
 from lakedock.sources.warehouse import Warehouse
 
-_RECEIPT = "id bigint, outcome string, rows_read bigint"
+_RECEIPT = "id bigint, table_id bigint, outcome string, rows_read bigint"
 
 
-def load_table(warehouse: Warehouse, entity: Entity, layout: Layout, csvs: DataFrame) -> DataFrame:
-    """Merge the files in LOAD_NO order, in one atomic change. Returns id, outcome and rows_read per file.
+def load_table(warehouse: Warehouse, catalog: Catalog, entity: Entity, csvs: DataFrame) -> DataFrame:
+    """Merge staged files in LOAD_NO order, in one atomic change. Returns each one's outcome and rows_read.
 
-    If the table is absent, the first file's rows create it, and then every file is merged, the first
-    included. The change carries a receipt of the files it holds, so a run that stops before it has
-    cleaned up the registry does not apply them a second time.
+    A history row becomes current when its file was created. The change carries a receipt of the files
+    in it, so a run that stops before it has cleaned up the registry does not apply them a second time.
     """
-    table = warehouse.target(entity.name)
+    table, layout = warehouse.target(entity.name), _checked_layout(catalog, entity)
     stored = _stored_files(table, Registry(warehouse))
     if stored is not None:
         csvs = csvs.join(stored, "id", "left_anti")
-    files = csvs.where("member_no <= 1").select("id", LOAD_NO)
+    files = csvs.where("member_no <= 1").select("id", "table_id", LOAD_NO)
 
     with scratch_table(warehouse.spark, _typed_rows(csvs, entity, layout)) as rows:
         if table.exists:
-            among = F.col("is_current") if entity.keeps_history else None
-            portion = table.holding(rows.select(*columns(layout.keys)), among)
+            portion = _affected(table, rows, entity, layout)
         else:
             (first_file,) = files.agg(F.min(LOAD_NO)).first()
             portion = Portion(frozenset(), rows.where(F.col(LOAD_NO) == first_file).drop(LOAD_NO))
         merged, failed = merge_files(portion.rows, rows, layout.keys, layout.tracked if entity.keeps_history else None)
 
-        receipt = (
-            files.join(rows.groupBy(LOAD_NO).count(), LOAD_NO, "left")
-            .join(failed.withColumn("outcome", F.lit(CONFLICT)), LOAD_NO, "left")
-            .select("id", F.coalesce("outcome", F.lit(LOADED)).alias("outcome"), F.zeroifnull("count").alias("rows_read"))
-        )
-        folder = unused_folder(f"{table.path}/receipts")
+        receipt, folder = _receipt(files, rows, failed), unused_folder(f"{table.path}/receipts")
         receipt = store(warehouse.spark, receipt if stored is None else receipt.unionByName(stored), folder)
         table.replace(portion, merged, {"receipt": folder})
-    return receipt
+    return receipt.where(F.col("table_id") == entity.table_id).drop("table_id")
 
 
-def _stored_files(table: Table, registry: Registry) -> DataFrame | None:
-    """The files that are in the table but still in the registry too. Ids are never given twice."""
-    if "receipt" not in table.notes:
-        return None
-    receipt = table.spark.read.schema(_RECEIPT).parquet(table.notes["receipt"])
-    return receipt.where(F.col("outcome") == LOADED).join(registry.read(), "id", "left_semi")
+def load_csv(
+    warehouse: Warehouse, catalog: Catalog, name: str, path: str, load_time: datetime, multi_line: bool = True
+) -> None:
+    """Merge the CSV at ``path`` as one delivery. Raises if two of its rows match the same table row."""
+    entity = catalog.entity(name)
+    table, layout = warehouse.target(name), _checked_layout(catalog, entity)
+    delivery = scan_csv(warehouse.spark, path, entity.dialect, layout, multi_line)
+    if entity.keeps_history:
+        delivery = scd2.open_versions(delivery, moment(load_time))
+
+    with scratch_table(warehouse.spark, delivery) as rows:
+        if not table.exists:
+            table.append(rows)
+        portion = _affected(table, rows, entity, layout)
+        if entity.keeps_history:
+            table.replace(portion, scd2.merge(portion.rows, rows, layout.keys, layout.tracked))
+        else:
+            table.replace(portion, scd1.upsert(portion.rows, rows, layout.keys))
+
+
+def loaded_rows(warehouse: Warehouse, catalog: Catalog, name: str) -> DataFrame:
+    """The rows of a target table; none, in the catalog's columns, if no file has created it yet."""
+    table, entity = warehouse.target(name), catalog.entity(name)
+    if table.exists:
+        return table.read()
+    nothing = warehouse.spark.createDataFrame([], catalog.layout(entity).ddl)
+    return scd2.open_versions(nothing, F.lit(None).cast("timestamp_ntz")) if entity.keeps_history else nothing
+
+
+def _checked_layout(catalog: Catalog, entity: Entity) -> Layout:
+    layout, problems = catalog.layout(entity), catalog.problems(entity)
+    if entity.keeps_history:
+        problems += [f"{name} is an audit column" for name, _ in layout.columns if name.lower() in scd2.AUDIT_COLUMNS]
+    if problems:
+        raise ValueError(f"{entity.name} cannot be loaded: {', '.join(problems)}")
+    return layout
+
+
+def _affected(table: Table, rows: DataFrame, entity: Entity, layout: Layout) -> Portion:
+    return table.holding(rows.select(*columns(layout.keys)), F.col("is_current") if entity.keeps_history else None)
 
 
 def _typed_rows(csvs: DataFrame, entity: Entity, layout: Layout) -> DataFrame:
-    """The table's columns and LOAD_NO. A history row becomes current when its file was created."""
-    members = csvs.where("member_no > 0").select("table_id", "created", LOAD_NO, F.array(F.struct("content")).alias("members"))
-    records = data_records(members, [entity])
+    as_files = csvs.where("member_no > 0").withColumn("members", F.array(F.struct("content")))
+    records = data_records(as_files.select("table_id", "created", LOAD_NO, "members"), [entity])
     if not entity.keeps_history:
         return records.select(*typed_columns(layout), LOAD_NO)
-    if clashing := [name for name in layout.types if name.lower() in scd2.AUDIT_COLUMNS]:
-        raise ValueError(f"{entity.name} keeps history, so it cannot have columns of its own named {clashing}")
     rows = records.select(*typed_columns(layout), LOAD_NO, F.col("created").alias("effective_date"))
     return scd2.open_versions(rows, F.col("effective_date"))
+
+
+def _receipt(files: DataFrame, rows: DataFrame, failed: DataFrame) -> DataFrame:
+    return (
+        files.join(rows.groupBy(LOAD_NO).agg(F.count("*").alias("rows_read")), LOAD_NO, "left")
+        .join(failed.withColumn("outcome", F.lit(CONFLICT)), LOAD_NO, "left")
+        .fillna({"outcome": LOADED, "rows_read": 0})
+        .drop(LOAD_NO)
+    )
+
+
+def _stored_files(table: Table, registry: Registry) -> DataFrame | None:
+    """The files that are in the table but still in the registry too. Ids are never given twice."""
+    if "receipt" not in table.notes:
+        return None
+    receipt = table.spark.read.schema(_RECEIPT).parquet(table.notes["receipt"])
+    return receipt.where(F.col("outcome") == LOADED).join(registry.read(), "id", "left_semi")

@@ -7,14 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.catalog import Catalog
+from lakedock.catalog import Catalog, Entity
 from lakedock.functions.names import archive_place
-from lakedock.model import DELETED, DISCARDED, FAILED, OBJECT_ID, PREPROCESSORS, READY, RUNNING
-from lakedock.operators.routing import backlog, route
+from lakedock.model import DELETED, DISCARDED, FAILED, OBJECT_ID, PLAIN, PREPROCESSORS, READY, RUNNING
+from lakedock.operators.routing import route
 from lakedock.operators.unpack import one_row_per_member, to_csvs
 from lakedock.plans.outcomes import report
 from lakedock.plans.registry import Registry, Run
 from lakedock.session import checkpoint
+from lakedock.sources.objects import ObjectStore
 from lakedock.sources.storage import store
 from lakedock.sources.table import retry_on_conflict
 from lakedock.sources.warehouse import Warehouse
@@ -33,16 +34,12 @@ class Prepared:
     csvs: DataFrame
 
 
-def archive_originals(warehouse: Warehouse, files: DataFrame, objects: DataFrame) -> DataFrame:
-    """Copy each file's object into the archive, and return the copies with the columns of ``files``.
-
-    The join is an inner one so that Spark can broadcast a small claim and leave the bytes in place.
-    """
-    originals = objects.select(*OBJECT_ID, "content").join(files, OBJECT_ID)
-    return warehouse.archive(originals.withColumns(archive_place(F.col("file"), F.col("created"))))
+def archive_originals(warehouse: Warehouse, files: DataFrame, objects: ObjectStore) -> DataFrame:
+    """Copy each file's object into the archive, and return the copies with the columns of ``files``."""
+    return warehouse.archive(objects.fetch(files).withColumns(archive_place(F.col("file"), F.col("created"))))
 
 
-def archive_registry(warehouse: Warehouse, objects: DataFrame, run: Run) -> DataFrame:
+def archive_registry(warehouse: Warehouse, objects: ObjectStore, run: Run) -> DataFrame:
     """Archive every registered file, whatever its state, and report those whose object is missing."""
     files = Registry(warehouse).read().select("id", *OBJECT_ID, "file", "created")
     archived = archive_originals(warehouse, files, objects)
@@ -51,20 +48,22 @@ def archive_registry(warehouse: Warehouse, objects: DataFrame, run: Run) -> Data
 
 
 def prepare(
-    warehouse: Warehouse, catalog: Catalog, files: DataFrame, objects: DataFrame, carry: tuple[str, ...] = ()
+    warehouse: Warehouse, catalog: Catalog, files: DataFrame, objects: ObjectStore, carry: tuple[str, ...] = ()
 ) -> Prepared:
     """Archive routed files and stage their CSVs, which keep the ``carry`` columns.
 
     Files without an entity are only archived. Nothing is tried for an entity with an unknown preproc.
     """
-    supported = [entity for entity in catalog.entities if entity.preproc in PREPROCESSORS]
+    # At most one value per entity.
+    (table_ids,) = files.agg(F.collect_set("table_id")).first()
+    supported = [entity for entity in catalog.entities if entity.table_id in table_ids and entity.preproc in PREPROCESSORS]
     is_supported = F.col("table_id").isin([entity.table_id for entity in supported])
     wanted = files.where(F.col("table_id").isNull() | is_supported)
     passed = ["id", "table_id", "created", *carry]
     archived = archive_originals(warehouse, wanted.select(*passed, *OBJECT_ID, "file"), objects)
 
     area = warehouse.staging_area()
-    opened = to_csvs(archived.select(*passed, "content"), supported).withColumn("staged_files", F.size("members"))
+    opened = _open(archived.select(*passed, "content"), supported).withColumn("staged_files", F.size("members"))
     staged = store(warehouse.spark, one_row_per_member(opened), area, ["table_id"])
 
     results = staged.where("member_no <= 1").select("id", "staged_files", "error")
@@ -92,10 +91,10 @@ def prepare(
     return Prepared(files, staged.where(F.col("error").isNull()).drop("error", "staged_files"))
 
 
-def route_files(warehouse: Warehouse, catalog: Catalog, objects: DataFrame, run: Run) -> DataFrame:
+def route_files(warehouse: Warehouse, catalog: Catalog, objects: ObjectStore, run: Run) -> DataFrame:
     """Claim the backlog and route it. Files that match no pattern are archived, then leave the registry."""
     registry = Registry(warehouse)
-    files = registry.claim(lambda rows: route(backlog(rows), catalog), run)
+    files = registry.claim(lambda rows: route(rows.where(run.may_take(RUNNING)), catalog), run)
     unmatched = files.where(F.col("table_id").isNull())
     archive_originals(warehouse, unmatched.select("id", *OBJECT_ID, "file", "created"), objects)
     registry.update(unmatched.withColumn("state", F.lit(DELETED)))
@@ -105,10 +104,10 @@ def route_files(warehouse: Warehouse, catalog: Catalog, objects: DataFrame, run:
     return files.withColumns(archive_place(F.col("file"), F.col("created")))
 
 
-def preprocess(warehouse: Warehouse, catalog: Catalog, objects: DataFrame, run: Run) -> DataFrame:
+def preprocess(warehouse: Warehouse, catalog: Catalog, objects: ObjectStore, run: Run) -> DataFrame:
     """Claim the waiting files that have an entity, stage them, and mark each Ready or Failed."""
     registry = Registry(warehouse)
-    claimed = registry.claim(lambda rows: route(backlog(rows), catalog).where("table_id IS NOT NULL"), run)
+    claimed = registry.claim(lambda rows: route(rows.where(run.may_take(RUNNING)), catalog).where("table_id IS NOT NULL"), run)
     files = checkpoint(prepare(warehouse, catalog, claimed, objects).files)
     record_errors(warehouse, files, run)
     registry.update(files)
@@ -123,5 +122,15 @@ def record_errors(warehouse: Warehouse, files: DataFrame, run: Run) -> None:
     warehouse.control("file_errors").append(failed)
 
 
+def _open(archived: DataFrame, entities: list[Entity]) -> DataFrame:
+    """Plain files stay where they are, and in the JVM.
+
+    Zips and workbooks cost far more per byte and lie together in the archive, so they are spread out.
+    """
+    plain = to_csvs(archived, [entity for entity in entities if entity.preproc == PLAIN])
+    packed = [entity for entity in entities if entity.preproc != PLAIN]
+    return plain.unionByName(to_csvs(archived.hint("rebalance"), packed)) if packed else plain
+
+
 def _when_state(state: str, value: Column) -> Column:
     return F.when(F.col("state") == state, value)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakedock.functions.times import moment
-from lakedock.model import ARRIVAL_ORDER, FILE_REGISTRY, REGISTERED, RUNNING
+from lakedock.model import ARRIVAL_ORDER, DISCARDED, FILE_REGISTRY, REGISTERED, RUNNING
 from lakedock.operators import lifecycle
 from lakedock.operators.routing import backlog
-from lakedock.operators.skew import KeyedOrder
+from lakedock.skew import KeyedOrder
 from lakedock.session import checkpoint
 from lakedock.sources.table import Notes, Table, retry_on_conflict
 from lakedock.sources.warehouse import Warehouse
@@ -37,6 +37,11 @@ class Run:
         """The registry columns of a file that this run puts in ``state``."""
         return {"state": state, "job_id": F.lit(self.job_id), "last_updated": moment(self.now)}
 
+    def may_take(self, *own_states: str) -> Column:
+        """True for waiting files, and for those that an earlier step or attempt of this run left in ``own_states``."""
+        state = F.col("state")
+        return (state == REGISTERED) | (state.isin(*own_states) & F.col("job_id").eqNullSafe(self.job_id))
+
 
 class Registry:
     """The warehouse's list of files that have been announced and are not loaded yet."""
@@ -81,9 +86,13 @@ class Registry:
 
     @retry_on_conflict
     def claim(self, choose: Choice, run: Run) -> DataFrame:
-        """Mark the chosen files Running for ``run`` and return them. No two runs get the same file."""
+        """Mark the chosen files Running for ``run`` and return them. No two runs get the same file.
+
+        A Discarded file stays so, or a stop would turn it into one that is still to be loaded.
+        """
         table = self.table()
-        files = checkpoint(choose(table.read()).withColumns(run.stamp(F.lit(RUNNING))))
+        state = F.when(F.col("state") == DISCARDED, DISCARDED).otherwise(RUNNING)
+        files = checkpoint(choose(table.read()).withColumns(run.stamp(state)))
         self._apply(table, files)
         return files
 

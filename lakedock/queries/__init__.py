@@ -3,3 +3,22 @@
 ``data_dir`` holds the input datasets and is never changed. A query that writes does so in a fresh
 warehouse in the shared folder. Where SQL can state a result, ``sql/<query>.sql`` does, for DuckDB.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakedock.queries import arrivals, discovery, files, loads, merges, registry, routing, tables
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules."""
+    return {
+        name: function
+        for module in (arrivals, registry, routing, files, loads, merges, tables, discovery)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakedock.operators.arrivals import ARRIVAL_ID, LandingZone, announced_records, inspect_messages, landing_events
 from lakedock.plans.arrivals import message_quarantine, quarantine, register_once
 from lakedock.plans.registry import Registry
-from lakedock.queries.film import RUN, warehouse_with
+from lakedock.queries.film import JOB_ID, warehouse_with
 from lakedock.sources.inputs import Inputs
 from lakedock.sources.storage import scratch_table
 from lakedock.sources.warehouse import Warehouse
@@ -37,7 +37,7 @@ def register_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the queue into the registry, a row for every announcement, and return the registry."""
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with(inputs, registry=True)
-    queue.drain_queue(warehouse, inputs.stream("queue_messages"), RUN.job_id)
+    queue.drain_queue(warehouse, inputs.stream("queue_messages"), JOB_ID)
     return Registry(warehouse).read()
 
 
@@ -47,7 +47,7 @@ def register_arrivals_once(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with(inputs, registry=True)
     with scratch_table(spark, queue.inspect_stream(inputs.read("queue_messages"))) as inspected:
         quarantine(message_quarantine(warehouse), inspected)
-        added = register_once(warehouse, inspected, LandingZone(), RUN.job_id)
+        added = register_once(warehouse, inspected, LandingZone(), JOB_ID)
     return added.select(*ARRIVAL_ID, "file", "file_size", "announcements", "state")
 
 

@@ -11,7 +11,8 @@ from lakedock.operators import quality, records
 from lakedock.operators.inventory import FINGERPRINT, fingerprinted
 from lakedock.operators.routing import with_entity
 from lakedock.plans import preparation, unpacking
-from lakedock.queries.film import RUN, warehouse_with
+from lakedock.plans.registry import Run
+from lakedock.queries.film import warehouse_with
 from lakedock.sources.inputs import Inputs
 from lakedock.sources.warehouse import Warehouse
 from lakedock.streaming.files import stage_feed
@@ -22,7 +23,7 @@ PREVIEW_RECORDS = 5
 def archive_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every registered file, and describe the copies as they are read back."""
     inputs = Inputs(spark, data_dir)
-    archived = preparation.archive_registry(warehouse_with(inputs, registry=True), inputs.objects(), RUN)
+    archived = preparation.archive_registry(warehouse_with(inputs, registry=True), inputs.store(), Run())
     return fingerprinted(archived).select("id", *OBJECT_ID, "file", *FINGERPRINT, "name", "subfolder")
 
 
@@ -30,7 +31,7 @@ def preprocess_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each routed file into staged CSV and mark it Ready or Failed. Only Ready files name their table."""
     inputs = Inputs(spark, data_dir)
     catalog = inputs.catalog()
-    files = preparation.preprocess(warehouse_with(inputs, registry=True), catalog, inputs.objects(), RUN)
+    files = preparation.preprocess(warehouse_with(inputs, registry=True), catalog, inputs.store(), Run())
     files = files.withColumn("table_id", F.when(F.col("state") == READY, F.col("table_id")))
     settings = ["database_nm", "table_nm", "scd_type"]
     return with_entity(files, catalog, *settings).select(

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from lakedock.plans.registry import Registry, Run
+from lakedock.plans.registry import Registry
 from lakedock.sources.inputs import Inputs
 from lakedock.sources.warehouse import Warehouse
 
-RUN = Run("run-1", datetime(2025, 4, 1))
+JOB_ID = "run-1"
+NOW = datetime(2025, 4, 1)
 
 KEYS = {
     "reviews": ["review_id"],

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakedock.catalog import Catalog
+from lakedock.model import HISTORY, OVERWRITE
 from lakedock.plans.ingest import ingest, resume
+from lakedock.plans.loading import loaded_rows
 from lakedock.plans.outcomes import reconcile_tables
-from lakedock.plans.registry import Registry
-from lakedock.queries.film import KEYS, RUN, warehouse_with
+from lakedock.plans.registry import Registry, Run
+from lakedock.queries.film import JOB_ID, KEYS, warehouse_with
 from lakedock.sources.inputs import Inputs
 from lakedock.streaming.ingest import follow_queue, ingest_queue
 
@@ -15,7 +18,7 @@ from lakedock.streaming.ingest import follow_queue, ingest_queue
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the whole backlog to its tables, and return how each file ended."""
     inputs = Inputs(spark, data_dir)
-    finished = ingest(warehouse_with(inputs, KEYS, registry=True), inputs.catalog(), inputs.objects(), RUN)
+    finished = ingest(warehouse_with(inputs, KEYS, registry=True), inputs.catalog(), inputs.store(), Run())
     return finished.select("id", "table_id", "outcome", "final_state", "rows_read")
 
 
@@ -24,7 +27,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with(inputs, KEYS, registry=True)
     before = Registry(warehouse).read().selectExpr("id", "state AS previous_state")
-    finished = resume(warehouse, inputs.catalog(), inputs.objects(), RUN)
+    finished = resume(warehouse, inputs.catalog(), inputs.store(), Run())
     after = Registry(warehouse).read()
     return (
         after.join(before, "id")
@@ -37,7 +40,7 @@ def ingest_queue_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register and load all that the queue announces, and reconcile files and rows per table."""
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with(inputs, KEYS)
-    ingest_queue(warehouse, inputs, inputs.stream("queue_messages"), RUN)
+    ingest_queue(warehouse, inputs, Run())
     return reconcile_tables(warehouse, inputs.catalog())
 
 
@@ -45,42 +48,45 @@ def ingest_continuously(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous job until it has caught up with the queue, and reconcile files and rows per table."""
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with(inputs, KEYS, registry=True)
-    follow_queue(warehouse, inputs, inputs.stream("queue_messages"), RUN.job_id)
+    follow_queue(warehouse, inputs, JOB_ID)
     return reconcile_tables(warehouse, inputs.catalog())
 
 
 def load_reviews_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the waiting CSV files of reviews, and return the table."""
-    return _load(spark, data_dir, "reviews")
+    return _load(spark, data_dir, "reviews", OVERWRITE)
 
 
 def load_movies_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting CSV files of movies as history, and return the table."""
-    return _load(spark, data_dir, "movies")
+    return _load(spark, data_dir, "movies", HISTORY)
 
 
 def load_zipped_cast_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unzip and upsert the waiting files of cast credits, and return the table."""
-    return _load(spark, data_dir, "cast_credits")
+    return _load(spark, data_dir, "cast_credits", OVERWRITE)
 
 
 def load_workbook_crew_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting workbooks of crew credits as history, and return the table."""
-    return _load(spark, data_dir, "crew_credits")
+    return _load(spark, data_dir, "crew_credits", HISTORY)
 
 
 def first_load_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the box office table from its headerless feed, upsert all files, and return it."""
-    return _load(spark, data_dir, "box_office")
+    return _load(spark, data_dir, "box_office", OVERWRITE)
 
 
 def first_load_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the venues history from its UTF-16 feed and return it, under names that need no quoting."""
-    return _load(spark, data_dir, "venues").withColumnsRenamed({"venue name": "venue_name", "group": "group_nm"})
+    venues = _load(spark, data_dir, "venues", HISTORY)
+    return venues.withColumnsRenamed({"venue name": "venue_name", "group": "group_nm"})
 
 
-def _load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _load(spark: SparkSession, data_dir: str, name: str, default_scd_type: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
+    entities = inputs.read("entity_catalog").fillna({"scd_type": default_scd_type})
+    catalog = Catalog(entities, inputs.read("attribute_catalog"))
     warehouse = warehouse_with(inputs, KEYS.keys() & {name}, registry=True)
-    ingest(warehouse, inputs.catalog(), inputs.objects(), RUN, table=f"film.{name}")
-    return warehouse.target(f"film.{name}").read()
+    ingest(warehouse, catalog, inputs.store(), Run(), table=f"film.{name}")
+    return loaded_rows(warehouse, catalog, f"film.{name}")

@@ -8,7 +8,7 @@ from lakedock.functions.times import moment
 from lakedock.operators import scd1, scd2
 from lakedock.operators.staged import latest_lines
 from lakedock.plans import merges
-from lakedock.queries.film import KEYS, MOVIE_TRACKED, RUN, warehouse_with
+from lakedock.queries.film import KEYS, MOVIE_TRACKED, NOW, warehouse_with
 from lakedock.sources.inputs import Inputs
 from lakedock.streaming.merges import FROM_STREAM, WRITTEN_BY, track_history, upsert_stream
 
@@ -57,21 +57,21 @@ def scd2_ignored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_expire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies after the first half of a load: changed rows are closed, nothing is inserted."""
     movies, latest = _movies_and_latest(spark, data_dir)
-    return scd2.expire(movies, scd2.open_versions(latest, moment(RUN.now)), MOVIE_KEY, MOVIE_TRACKED, guard=False)
+    return scd2.expire(movies, scd2.open_versions(latest, moment(NOW)), MOVIE_KEY, MOVIE_TRACKED, guard=False)
 
 
 def scd2_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a current row for each staged movie that has none, and return those rows."""
     inputs = Inputs(spark, data_dir)
     table = warehouse_with(inputs, ["movies"]).target("film.movies")
-    return merges.repair_history(table, inputs.read("staged_movies"), MOVIE_KEY, RUN.now)
+    return merges.repair_history(table, inputs.read("staged_movies"), MOVIE_KEY, NOW)
 
 
 def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the latest staged state of each movie in one load, and return the table."""
     inputs = Inputs(spark, data_dir)
     table = warehouse_with(inputs, ["movies"]).target("film.movies")
-    merges.merge_staged(table, inputs.read("staged_movies"), MOVIE_KEY, MOVIE_TRACKED, RUN.now)
+    merges.merge_staged(table, inputs.read("staged_movies"), MOVIE_KEY, MOVIE_TRACKED, NOW)
     return table.read()
 
 

@@ -11,8 +11,8 @@ from lakedock.functions.names import object_path
 from lakedock.functions.times import compact_time
 from lakedock.operators import inventory, lifecycle
 from lakedock.operators.arrivals import LandingZone
-from lakedock.plans.registry import Registry
-from lakedock.queries.film import RUN, warehouse_with
+from lakedock.plans.registry import Registry, Run
+from lakedock.queries.film import JOB_ID, NOW, warehouse_with
 from lakedock.sources.inputs import Inputs
 from lakedock.sources.warehouse import Warehouse
 from lakedock.streaming.files import track_file_states
@@ -25,7 +25,7 @@ def start_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim the 100 files that have waited longest."""
-    claimed = _registry(spark, data_dir).claim_next(RUN)
+    claimed = _registry(spark, data_dir).claim_next(Run(JOB_ID, NOW))
     return claimed.select(
         "id",
         object_path(F.col("bucket"), F.col("key_path")).alias("object_path"),
@@ -48,7 +48,7 @@ def requeue_stuck_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put claimed files that have been silent for over an hour back in line; show each file before and after."""
     registry = _registry(spark, data_dir)
     before = registry.read().selectExpr("id", "state AS previous_state")
-    registry.requeue_stuck(RUN.now, timedelta(hours=1))
+    registry.requeue_stuck(NOW, timedelta(hours=1))
     return before.join(registry.read(), "id").selectExpr(
         "id", "previous_state", "state", "last_updated", "state != previous_state AS requeued"
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lakedock.functions.times import compact_time
 from lakedock.operators import routing, specs
 from lakedock.plans.preparation import route_files
-from lakedock.plans.registry import CLAIM_SIZE
-from lakedock.queries.film import RUN, warehouse_with
+from lakedock.plans.registry import CLAIM_SIZE, Run
+from lakedock.queries.film import warehouse_with
 from lakedock.sources.inputs import Inputs
 
 
@@ -17,7 +17,7 @@ def route_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim and route all waiting files; archive and discard those that match no pattern."""
     inputs = Inputs(spark, data_dir)
     catalog = inputs.catalog()
-    files = route_files(warehouse_with(inputs, registry=True), catalog, inputs.objects(), RUN)
+    files = route_files(warehouse_with(inputs, registry=True), catalog, inputs.store(), Run())
     settings = ["database_nm", "table_nm", "preproc"]
     return (
         routing.with_entity(files, catalog, *settings)

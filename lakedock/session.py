@@ -20,6 +20,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A run is many short queries of a few shapes, so generated code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every expression dominates the time to build catalog-driven plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lakedock.functions.columns import column, columns, row_of
+from lakedock.session import checkpoint
 
-# A table is not cut into slices smaller than this many rows.
+# Slices have about this many rows, or more where that would give too many for each shuffle partition.
 ROWS_PER_SLICE_SETTING = "spark.lakedock.minRowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 20_000
-SLICES_PER_PARTITION = 8
+DEFAULT_ROWS_PER_SLICE = 5_000
+SLICES_PER_PARTITION = 16
+
+MAX_BROADCAST_BYTES = 32 << 20
 
 _SLICE = "_slice"
 _GROUP = "_group"
@@ -23,12 +27,12 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class KeyedOrder:
-    """Window functions over the rows of each key in order, without sending a key to one task.
+    """Window functions over the rows of each key in order, without sending a hot key to one task.
 
-    Sampled rows serve as cuts, which divide the (key, order) range into slices of about equal size.
-    The window runs per key and slice. The few keys that a cut divides also get one summary row per
-    slice, from which each slice learns what came before it. The sample decides only how the work is
-    divided, never the result.
+    A key that occurs repeatedly in a small sample is hot, and its sampled rows serve as cuts that divide
+    it into slices. The window runs per key and slice. Hot keys also get one summary row per slice, from
+    which each slice learns what came before it. The sample decides only how the work is divided, never
+    the result.
 
     The methods take any DataFrame with the key and order columns, so the cuts can be drawn from a
     cheap scan and used on something derived from it. Nulls sort first, and null keys are equal.
@@ -38,12 +42,17 @@ class KeyedOrder:
         self.keys = list(keys)
         self.order = list(order)
         self._position = row_of([*keys, *order])
-        positions = rows.select(self._position.alias("position"))
-        cuts = _sample_as_json(positions)
-        self._cut_count = len(cuts)
+        key_hash = F.xxhash64(*columns(keys))
+        positions = rows.select(key_hash.alias("key_hash"), self._position.alias("position"))
+
+        sample = _one_row_per_slice(positions)
+        hot = {key for key, times in Counter(row.key_hash for row in sample).items() if times > 1}
+        cuts = [row.position for row in sample if row.key_hash in hot]
+        self.cut_count = len(cuts)
         if cuts:
             schema = ArrayType(positions.schema["position"].dataType)
             self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), schema, _EXACT_TIMES))
+            self._is_hot = key_hash.isin(hot)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position within its key, from 1."""
@@ -52,11 +61,12 @@ class KeyedOrder:
     def running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
         """Add the sum of each amount over the key's rows up to and including this one; nulls count 0."""
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = {name: F.zeroifnull(F.sum(amount).over(so_far)) for name, amount in amounts.items()}
-        result = self._sliced(rows).withColumns(totals)
-        if not self._cut_count:
+        result = self._sliced(rows).withColumns(
+            {name: F.sum(F.zeroifnull(amount)).over(so_far) for name, amount in amounts.items()}
+        )
+        if not self.cut_count:
             return result.drop(_SLICE)
-        sums = self._divided(rows).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        sums = self._hot_slices(rows).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         carry = F.struct(*(F.sum(name).over(self._other_slices()).alias(name) for name in amounts))
         totals = {name: F.col(name) + F.zeroifnull(F.col(_CARRY)[name]) for name in amounts}
         return self._with_carry(result, sums, carry).withColumns(totals).drop(_CARRY)
@@ -72,30 +82,27 @@ class KeyedOrder:
     def _nearest(self, rows: DataFrame, name: str, value: Column, backwards: bool) -> DataFrame:
         passed = self._within_slice(backwards).rowsBetween(Window.unboundedPreceding, -1)
         result = self._sliced(rows).withColumn(name, F.last(value, ignorenulls=True).over(passed))
-        if not self._cut_count:
+        if not self.cut_count:
             return result.drop(_SLICE)
         at_edge = F.min_by if backwards else F.max_by
-        edges = self._divided(rows).agg(at_edge(value, F.when(value.isNotNull(), self._position)).alias(name))
+        edges = self._hot_slices(rows.where(value.isNotNull())).agg(at_edge(value, self._position).alias(name))
         carry = F.last(name, ignorenulls=True).over(self._other_slices(backwards))
         return self._with_carry(result, edges, carry).withColumn(name, F.coalesce(name, _CARRY)).drop(_CARRY)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the number of cuts at or before each row, found by binary search."""
-        if not self._cut_count:
+        """Add each row's slice: for a hot key, the number of cuts at or before it, found by binary search."""
+        if not self.cut_count:
             return rows.withColumn(_SLICE, F.lit(0))
 
         def advance(found: Column, step: Column) -> Column:
             return F.when(F.get(self._cuts, found + step - 1) <= self._position, found + step).otherwise(found)
 
-        steps = [1 << bit for bit in reversed(range(self._cut_count.bit_length()))]
-        return rows.withColumn(_SLICE, F.aggregate(F.lit(steps), F.lit(0), advance))
+        steps = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
+        return rows.withColumn(_SLICE, F.when(self._is_hot, F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0))
 
-    def _divided(self, rows: DataFrame):
-        """The rows of the keys that a cut falls on, grouped by key and slice: two groups per cut at most."""
-        cut_keys = rows.sparkSession.range(1, numPartitions=1).select(F.inline(self._cuts))
-        cut_keys = F.broadcast(cut_keys.select(row_of(self.keys).alias(_GROUP)))
-        divided = rows.withColumn(_GROUP, row_of(self.keys)).join(cut_keys, _GROUP, "left_semi")
-        return self._sliced(divided).groupBy(_GROUP, _SLICE)
+    def _hot_slices(self, rows: DataFrame) -> GroupedData:
+        """The rows of hot keys by key and slice. There are fewer than two such groups per cut."""
+        return self._sliced(rows.where(self._is_hot)).groupBy(row_of(self.keys).alias(_GROUP), _SLICE)
 
     def _with_carry(self, rows: DataFrame, summaries: DataFrame, carry: Column) -> DataFrame:
         carries = F.broadcast(summaries.select(_GROUP, _SLICE, carry.alias(_CARRY)))
@@ -111,18 +118,19 @@ class KeyedOrder:
         return Window.partitionBy(_GROUP).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sample_as_json(positions: DataFrame) -> list[str]:
-    """About one row per slice. Their number is bounded by the shuffle partitions, not by the data."""
+def _one_row_per_slice(positions: DataFrame) -> list[Row]:
+    """Random rows, with their position as JSON. Their number is bounded by settings, not by the data."""
     settings = positions.sparkSession.conf
-    total = positions.count()
-    wanted = min(
-        total // int(settings.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE))),
-        SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
+    rows_per_slice = int(settings.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    most_slices = SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    return (
+        positions.sample(1 / rows_per_slice, seed=0)
+        .withColumn("draw", F.rand(seed=1 << 32) * most_slices)
+        .groupBy(F.floor("draw"))
+        .agg(F.min_by(F.struct("key_hash", "position"), "draw").alias("drawn"))
+        .select("drawn.key_hash", F.to_json("drawn.position", _EXACT_TIMES).alias("position"))
+        .collect()
     )
-    if not wanted:
-        return []
-    sample = positions.sample(wanted / total, seed=0)
-    return [text for (text,) in sample.select(F.to_json("position", _EXACT_TIMES)).collect()]
 
 
 def join_on_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -136,3 +144,16 @@ def join_on_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: s
     key_hash = F.xxhash64(*(column(key).cast(types[key]) for key in keys))
     left, right = rows.withColumn(_KEY_HASH, key_hash), per_key.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+def measured_side(rows: DataFrame) -> DataFrame:
+    """Checkpoint one side of later joins, and mark it for broadcast only if it is measured to be small.
+
+    Spark overestimates what comes out of a join, and would shuffle the large side before finding out.
+    """
+    rows = checkpoint(rows)
+    row_bytes = F.octet_length(row_of(rows.columns).cast("string")) + 16 * len(rows.columns)
+    (size,) = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    if size == 0:
+        return rows.limit(0)
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows

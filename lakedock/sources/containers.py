@@ -1,4 +1,4 @@
-"""Opening one zip archive or workbook. This is the only Python that runs in Spark's tasks."""
+"""Opening one zip archive or workbook, inside a task. Spark has no function for either."""
 
 from __future__ import annotations
 

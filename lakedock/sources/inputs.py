@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakedock import model
 from lakedock.catalog import Catalog
 from lakedock.sources import storage
+from lakedock.sources.objects import Buckets, ObjectStore, ObjectTable
 
 _SCHEMAS = {
     "queue_messages": model.QUEUE_MESSAGES,
@@ -18,12 +22,18 @@ _SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
 class Inputs:
-    """Read-only access to the datasets. Each may be a single file or a folder of files."""
+    """Read-only access to the datasets. Each may be a single file or a folder of files.
+
+    With ``buckets``, a URI for each bucket, jobs read objects from there and not from landed_objects.
+    ``files_per_batch`` bounds the micro-batches of streams.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
+    spark: SparkSession
+    folder: str
+    buckets: Mapping[str, str] | None = None
+    files_per_batch: int | None = None
 
     def has(self, name: str) -> bool:
         return storage.exists(self.spark, f"{self.folder}/{name}.parquet")
@@ -32,11 +42,11 @@ class Inputs:
         reader = self.spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else self.spark.read
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The dataset as a stream that picks up files as they are added."""
         reader = self.spark.readStream.schema(_SCHEMAS.get(name) or self.read(name).schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The file source refuses the plain path of a single file, but takes a glob that matches one.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
@@ -44,5 +54,7 @@ class Inputs:
         return Catalog(self.read("entity_catalog"), self.read("attribute_catalog"))
 
     def objects(self) -> DataFrame:
-        """The object store as it is now: bucket, key_path, last_modified and content."""
         return self.read("landed_objects")
+
+    def store(self) -> ObjectStore:
+        return Buckets(self.buckets) if self.buckets else ObjectTable(self.objects())

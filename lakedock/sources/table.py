@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakedock.functions.columns import columns, has_key
 from lakedock.functions.names import file_name
 from lakedock.session import unused_folder
+from lakedock.skew import join_on_key
 from lakedock.sources import storage
 
 CONFLICT_RETRIES = 5
+SMALL_FILE_BYTES = 4 << 20
 
 Notes = Mapping[str, Any]
 P = ParamSpec("P")
@@ -91,16 +92,18 @@ class Table:
     def holding(self, keys: DataFrame, among: Column | None = None) -> Portion:
         """The files with a row that equals a row of ``keys`` in its columns and meets ``among``.
 
-        A merge needs to read and write only these, however large the rest of the table is.
+        A merge needs to read and write only these, however large the rest of the table is. Small files
+        are always included, so that merges keep folding them together.
         """
         if len(self.files) <= 1:
             return self.whole()
-        rows = self.read() if among is None else self.read().where(among)
-        located = rows.select(*columns(keys.columns), file_name(F.col("_metadata.file_path")).alias("_data_file"))
-        hits = located.join(keys.where(has_key(keys.columns)).distinct(), keys.columns, "left_semi")
+        large = self.read().where(F.col("_metadata.file_size") >= SMALL_FILE_BYTES)
+        large = large.withColumn("_data_file", file_name(F.col("_metadata.file_path")))
+        hits = join_on_key(large if among is None else large.where(among), keys.distinct(), keys.columns, "left_semi")
+        untouched = large.select("_data_file").distinct().subtract(hits.select("_data_file").distinct())
         # At most one row for each entry of the version's file list.
-        names = {name for (name,) in hits.select("_data_file").distinct().collect()}
-        return self._portion(file for file in self.files if file.rpartition("/")[2] in names)
+        names = {name for (name,) in untouched.collect()}
+        return self._portion(file for file in self.files if file.rpartition("/")[2] not in names)
 
     def create(self, schema: StructType) -> Table:
         """If the table is absent, start it without rows."""

@@ -7,10 +7,9 @@ they had claimed before a stop, which they take up again, from those of another
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakedock.model import OBJECT_ID, REGISTERED, RUNNING
@@ -27,19 +26,18 @@ from lakedock.streaming.queue import drain_queue, inspect_stream, quarantine_bat
 log = logging.getLogger(__name__)
 
 # Ids depend on the order in which messages were read, so they only break ties between equal announcements.
-_EVENT_ORDER: Sequence[str] = ["created", *OBJECT_ID, "id"]
+_EVENT_ORDER = ["created", *OBJECT_ID, "id"]
 
 
-def ingest_queue(warehouse: Warehouse, inputs: Inputs, messages: DataFrame, run: Run) -> None:
+def ingest_queue(warehouse: Warehouse, inputs: Inputs, run: Run) -> None:
     """Register everything that the queue announces, and when it is empty, load those files."""
-    drain_queue(warehouse, messages, run.job_id)
+    drain_queue(warehouse, inputs.stream("queue_messages"), run.job_id)
     _ingest_if_idle(warehouse, inputs, run, abandoned=F.lit(False))
 
 
 def follow_queue(
     warehouse: Warehouse,
     inputs: Inputs,
-    messages: DataFrame,
     job_id: str,
     *,
     zone: LandingZone = LandingZone(),
@@ -59,15 +57,14 @@ def follow_queue(
         register_once(warehouse, batch.rows, zone, job_id)
         _ingest_if_idle(warehouse, inputs, run, abandoned=lifecycle.is_stuck(run.now, timeout))
 
-    run_batches(inspect_stream(messages), warehouse, "continuous_ingest", handle, every=every)
+    run_batches(inspect_stream(inputs.stream("queue_messages")), warehouse, "continuous_ingest", handle, every=every)
 
 
 def _ingest_if_idle(warehouse: Warehouse, inputs: Inputs, run: Run, abandoned: Column) -> None:
-    ours = (F.col("state") == RUNNING) & (F.col("job_id").eqNullSafe(run.job_id) | abandoned)
-    wanted = (F.col("state") == REGISTERED) | ours
+    wanted = run.may_take(RUNNING) | ((F.col("state") == RUNNING) & abandoned)
     as_seen = Registry(warehouse).read().withColumn("state", F.when(wanted, REGISTERED).otherwise(F.col("state")))
     gate = lifecycle.gate(as_seen).first()
     if gate.may_start:
-        ingest(warehouse, inputs.catalog(), inputs.objects(), run, wanted=wanted, order=_EVENT_ORDER)
+        ingest(warehouse, inputs.catalog(), inputs.store(), run, wanted=wanted, order=_EVENT_ORDER)
     else:
         log.info("not loading: %d files are waiting, %d belong to another run", gate.registered, gate.running)

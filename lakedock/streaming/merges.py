@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakedock.functions.columns import columns, has_key, row_of
 from lakedock.model import LINE_ID, LINE_ORDER
 from lakedock.operators import scd1, scd2
-from lakedock.operators.skew import join_on_key
+from lakedock.skew import join_on_key
 from lakedock.operators.staged import latest_lines
 from lakedock.session import checkpoint
 from lakedock.sources.table import Table

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from lakedock.operators.skew import ROWS_PER_SLICE_SETTING
+from lakedock.skew import ROWS_PER_SLICE_SETTING
 from lakedock.session import build_session
 from lakedock.sources.warehouse import Warehouse
 

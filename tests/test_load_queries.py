@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from lakedock.plans.ingest import ingest
-from lakedock.plans.registry import Registry
+from lakedock.plans.registry import Registry, Run
 from lakedock.queries import arrivals, film, loads, merges
 from lakedock.sources.inputs import Inputs
 from tests import brute_force
@@ -61,7 +61,7 @@ def test_a_run_leaves_every_table_and_the_registry_as_loading_one_by_one_does(sp
     outcomes, tables = one_by_one
     inputs = Inputs(spark, data_dir)
     warehouse = film.warehouse_with(inputs, film.KEYS, registry=True)
-    ingest(warehouse, inputs.catalog(), inputs.objects(), film.RUN)
+    ingest(warehouse, inputs.catalog(), inputs.store(), Run())
 
     for name, rows in tables.items():
         assert_same_rows(warehouse.target(name).read(), rows)

@@ -6,12 +6,10 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from lakedock.queries import arrivals, merges, registry, routing, tables
-from lakedock.queries import files as file_queries
+from lakedock import queries
 from lakedock.queries.sql import sql_for
 from tests.helpers import assert_same_rows
 
-MODULES = [arrivals, file_queries, merges, registry, routing, tables]
 STATED = sorted(path.name[:-4] for path in files("lakedock.queries.sql").iterdir() if path.name.endswith(".sql"))
 ORDERED_WITHIN_KEYS = [
     "drain_backlog_batches",
@@ -25,12 +23,11 @@ ORDERED_WITHIN_KEYS = [
 
 
 def compare(spark, data_dir, name):
-    (query,) = (getattr(module, name) for module in MODULES if hasattr(module, name))
     with duckdb.connect() as database:
         for dataset in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(dataset)).create_view(dataset.stem)
         expected = database.sql(sql_for(name)).to_arrow_table()
-    actual = query(spark, data_dir)
+    actual = queries.by_name()[name](spark, data_dir)
     assert actual.columns == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(actual, expected.to_pylist())
