@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,11 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def pick(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The named columns, each once, in the given order."""
+    return rows.selectExpr(*map(quoted, dict.fromkeys(names)))
+
+
 def row_of(names: Iterable[str]) -> Column:
     """The columns as one struct. Structs compare field by field, with null equal to null."""
     return F.expr(f"struct({', '.join(map(quoted, names))})")

@@ -12,12 +12,12 @@ from lakedock.functions.columns import first_match
 ENCODINGS = ("UTF-8", "ISO-8859-1", "US-ASCII", "UTF-16", "UTF-16BE", "UTF-16LE", "UTF-32")
 _ALIASES = {"UTF8": "UTF-8", "LATIN1": "ISO-8859-1"}
 
-# The bytes of one valid character in each wide encoding.
-_VALID_CHARACTER = {
-    "UTF-16BE": r"[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].",
-    "UTF-16LE": r".[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF]",
-    "UTF-32BE": r"\x00\x00[^\xD8-\xDF].|\x00[\x01-\x10]..",
-    "UTF-32LE": r".[^\xD8-\xDF]\x00\x00|..[\x01-\x10]\x00",
+# For each wide encoding, the bytes of one valid character, and those that one U+FFFD stands for.
+_WIDE_CHARACTERS = {
+    "UTF-16BE": (r"[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].", r"[\xD8-\xDB]..\z|..?"),
+    "UTF-16LE": (r".[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF]", r".[\xD8-\xDB].\z|..?"),
+    "UTF-32BE": (r"\x00\x00[^\xD8-\xDF].|\x00[\x01-\x10]..", ".{1,4}"),
+    "UTF-32LE": (r".[^\xD8-\xDF]\x00\x00|..[\x01-\x10]\x00", ".{1,4}"),
 }
 
 
@@ -39,7 +39,7 @@ def decode_text(content: Column, encoding: str) -> Column:
         little, big = f"{encoding}LE", f"{encoding}BE"
         marked_little = begins_with(content, "\ufeff".encode(little))
         return F.when(marked_little, _decode_wide(content, little)).otherwise(_decode_wide(content, big))
-    if encoding in _VALID_CHARACTER:
+    if encoding in _WIDE_CHARACTERS:
         return _decode_wide(content, encoding)
     data = _without(content, codecs.BOM_UTF8)
     if encoding == "UTF-8":
@@ -59,9 +59,10 @@ def _without(content: Column, mark: bytes) -> Column:
 def _decode_wide(content: Column, encoding: str) -> Column:
     """Spark's ``decode`` raises on a malformed code unit, so those are replaced in the bytes first."""
     mark, replacement = "\ufeff".encode(encoding), "\ufffd".encode(encoding)
+    valid, invalid = _WIDE_CHARACTERS[encoding]
     repaired = F.regexp_replace(
         F.decode(_without(content, mark), "ISO-8859-1"),
-        rf"(?s)\G((?:{_VALID_CHARACTER[encoding]})*+).{{1,{len(replacement)}}}",
+        rf"(?s)\G((?:{valid})*+)(?:{invalid})",
         "$1" + replacement.decode("latin-1"),
     )
     family = encoding.removesuffix("BE").removesuffix("LE")

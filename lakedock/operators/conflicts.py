@@ -18,15 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakedock.functions.columns import columns, has_key
+from lakedock.functions.columns import columns, has_key, pick
 from lakedock.session import checkpoint
-from lakedock.skew import join_on_key
+from lakedock.skew import join_on_key, measured_side
 
 # A file's place in its table's load order, from 1.
 LOAD_NO = "_load_no"
 
 # How many claims of chained files are followed one by one in a pass.
-CHAIN_CLAIMS = 20_000
+CHAIN_CLAIMS = 10_000
 
 
 def repeated_in_file(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,41 +35,40 @@ def repeated_in_file(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where("_rows > 1").drop("_rows")
 
 
-def failing_files(
-    rows: DataFrame, repeats: DataFrame, held: DataFrame, keys: Sequence[str], chain_claims: int = CHAIN_CLAIMS
-) -> DataFrame:
+def failing_files(rows: DataFrame, repeats: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The LOAD_NO of the files in ``rows`` that fail, given their ``repeats`` and the rows ``held`` at first.
 
-    A pass decides, in parallel, every file that hangs on no undecided one, which is nearly all. The
-    rest form chains, and a chain can only be followed link by link: the pass does so for a bounded
-    number of the earliest claims, and leaves any further ones to the next pass.
+    A chain of files that hang on each other can only be followed link by link, so each pass does that
+    for a bounded number of the earliest claims. Repeats are rare, and those are often all there are.
+    Otherwise the pass goes on to decide, in parallel, every file that hangs on no undecided one.
     """
-    key = columns(keys)
-    uses = rows.select(*key, LOAD_NO).unionByName(held.select(*key, F.lit(0).alias(LOAD_NO)))
-    claims = (
-        join_on_key(uses, repeats.select(*key).distinct(), keys, "left_semi")
-        .withColumn("_repeats", F.lit(False))
-        .unionByName(repeats.withColumn("_repeats", F.lit(True)))
-        .groupBy(*key, LOAD_NO)
-        .agg(F.bool_or("_repeats").alias("_repeats"))
-    )
-    failed = []
+    claims, failed = _all_claims(rows, repeats, held, keys), []
     while True:
         claims = checkpoint(claims)
+        key_text = F.array(*(part.cast("string") for part in columns(keys)))
+        earliest = claims.orderBy(LOAD_NO).select(LOAD_NO, key_text, "_repeats").take(CHAIN_CLAIMS + 1)
+        cut_file = earliest[-1][LOAD_NO] if len(earliest) > CHAIN_CLAIMS else None
+        in_turn = _fail_in_turn([claim for claim in earliest if claim[LOAD_NO] != cut_file])
+        chained = rows.sparkSession.createDataFrame(pa.table({LOAD_NO: pa.array(in_turn, pa.int64())}))
+        if cut_file is None:
+            return measured_side(reduce(DataFrame.unionByName, failed, chained)) if failed else chained
+
+        claims = claims.join(chained, LOAD_NO, "left_anti")
+        claims = claims.withColumn("_repeats", F.col("_repeats") & (F.col(LOAD_NO) >= cut_file))
         doubts = checkpoint(_doubtful_files(claims, keys))
-        failed.append(doubts.where("_fails").select(LOAD_NO))
+        failed += [chained, doubts.where("_fails").select(LOAD_NO)]
         claims = _undecided(claims, doubts, keys)
 
-        key_text = F.array(*(part.cast("string") for part in key))
-        earliest = claims.orderBy(LOAD_NO).select(LOAD_NO, key_text, "_repeats").take(chain_claims + 1)
-        cut_file = earliest[-1][LOAD_NO] if len(earliest) > chain_claims else None
-        chained = _fail_in_turn([claim for claim in earliest if claim[LOAD_NO] != cut_file])
-        if chained:
-            failed.append(rows.sparkSession.createDataFrame(pa.table({LOAD_NO: chained})))
-            claims = claims.join(failed[-1], LOAD_NO, "left_anti")
-        if cut_file is None:
-            return reduce(DataFrame.unionByName, failed)
-        claims = claims.withColumn("_repeats", F.col("_repeats") & (F.col(LOAD_NO) >= cut_file))
+
+def _all_claims(rows: DataFrame, repeats: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
+    uses = pick(rows, [*keys, LOAD_NO]).unionByName(pick(held, keys).withColumn(LOAD_NO, F.lit(0)))
+    return (
+        join_on_key(uses, pick(repeats, keys).distinct(), keys, "left_semi")
+        .withColumn("_repeats", F.lit(False))
+        .unionByName(repeats.withColumn("_repeats", F.lit(True)))
+        .groupBy(*columns(keys), LOAD_NO)
+        .agg(F.bool_or("_repeats").alias("_repeats"))
+    )
 
 
 def _doubtful_files(claims: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lakedock.functions.columns import columns, has_key
+from lakedock.functions.columns import has_key, pick
 from lakedock.operators import scd1, scd2
 from lakedock.operators.conflicts import LOAD_NO, failing_files, repeated_in_file
 from lakedock.operators.staged import latest_per_key, require_columns
@@ -28,15 +28,14 @@ def merge_files(
     require_columns(keys, "key")
     held = target if tracked is None else target.where("is_current")
     repeats = measured_side(repeated_in_file(rows, keys))
-    failed = measured_side(failing_files(rows, repeats, held, keys))
+    failed = failing_files(rows, repeats, held, keys)
     accepted = rows.join(failed, LOAD_NO, "left_anti")
-    table_columns = columns(target.columns)
 
     # Where a file repeats a key and still passes, the key is new, and those rows are simply added.
-    target = target.unionByName(accepted.join(repeats, [*keys, LOAD_NO], "left_semi").select(*table_columns))
+    target = target.unionByName(pick(accepted.join(repeats, [*keys, LOAD_NO], "left_semi"), target.columns))
     singles = accepted.join(repeats, [*keys, LOAD_NO], "left_anti")
     if tracked is not None:
         return scd2.replay(target, singles, keys, tracked, [LOAD_NO]), failed
     latest = latest_per_key(singles, keys, [LOAD_NO])
-    keyless = accepted.where(~has_key(keys)).select(*table_columns)
+    keyless = pick(accepted.where(~has_key(keys)), target.columns)
     return scd1.upsert(target, latest, keys, guard=False).unionByName(keyless), failed

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.functions.columns import changed_columns, column, columns, has_key, names_where, row_of
+from lakedock.functions.columns import changed_columns, column, columns, has_key, names_where, pick, row_of
 from lakedock.model import LINE_ID, LINE_ORDER
 from lakedock.skew import KeyedOrder
-from lakedock.operators.staged import INCOMING, unmatched, with_incoming
+from lakedock.operators.staged import INCOMING, check_single_matches, unmatched, with_incoming
 
 
 def upsert(
@@ -22,24 +22,23 @@ def upsert(
 ) -> DataFrame:
     """The target after the merge.
 
-    ``guard`` fails the job if several incoming rows match one target row; turn it off where keys are
+    ``guard`` raises if several incoming rows match one target row; turn it off where keys are
     known to be unique. ``version`` names a column of both sides: a row is then never overwritten by
     one with a lower version.
     """
+    if guard:
+        check_single_matches(target, incoming, keys)
     overwritten = F.col(INCOMING).isNotNull()
     if version:
         overwritten &= ~(F.col(INCOMING)[version] < column(version)).eqNullSafe(True)
-    deciding = columns([*keys, version] if version else keys)
-    incoming = incoming.select(*columns(target.columns))
+    deciding = [*keys, version] if version else keys
+    incoming = pick(incoming, target.columns)
 
     # Whole target rows meet only the incoming keys, which can often be broadcast when their rows cannot.
-    kept = with_incoming(target, incoming.select(*deciding), keys, guard=guard).where(~overwritten)
-    updated = with_incoming(target.select(*deciding), incoming, keys, "inner").where(overwritten)
-    return (
-        kept.select(*columns(target.columns))
-        .unionByName(updated.select(f"{INCOMING}.*"))
-        .unionByName(unmatched(incoming, target, keys))
-    )
+    kept = with_incoming(target, pick(incoming, deciding), keys).where(~overwritten)
+    updated = with_incoming(pick(target, deciding), incoming, keys, "inner").where(overwritten)
+    added = unmatched(incoming, target, keys)
+    return pick(kept, target.columns).unionByName(updated.select(f"{INCOMING}.*")).unionByName(added)
 
 
 def change_feed(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:

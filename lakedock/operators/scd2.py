@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.functions.columns import changed_columns, column, columns, differs_from, has_key, row_of
+from lakedock.functions.columns import changed_columns, column, columns, differs_from, has_key, pick, row_of
 from lakedock.skew import KeyedOrder
-from lakedock.operators.staged import INCOMING, require_columns, unmatched, with_incoming
+from lakedock.operators.staged import INCOMING, check_single_matches, require_columns, unmatched, with_incoming
 from lakedock.session import checkpoint
 
 AUDIT_COLUMNS = ["effective_date", "end_date", "is_current"]
@@ -33,13 +33,15 @@ def expire(
 ) -> DataFrame:
     """The target with each current row closed that differs from the incoming version of its key.
 
-    ``versions`` come from ``open_versions``, and a row ends when its successor begins. ``guard`` fails
-    the job if several of them match one current row; turn it off where keys are known to be unique.
+    ``versions`` come from ``open_versions``, and a row ends when its successor begins. ``guard`` raises
+    if several of them match one current row; turn it off where keys are known to be unique.
     """
     require_columns(tracked, "tracked")
-    versions = versions.select(*columns(dict.fromkeys([*keys, *tracked, "effective_date"])))
+    if guard:
+        check_single_matches(target.where("is_current"), versions, keys)
+    versions = pick(versions, [*keys, *tracked, "effective_date"])
     closed_at = F.when(differs_from(INCOMING, tracked), F.col(INCOMING)["effective_date"])
-    return _close(target, versions, keys, closed_at, guard)
+    return _close(target, versions, keys, closed_at)
 
 
 def merge(
@@ -47,7 +49,7 @@ def merge(
 ) -> DataFrame:
     """The target after one load: ``expire``, then add the versions whose key has no current row left."""
     expired = expire(target, versions, keys, tracked, guard=guard)
-    versions = versions.select(*columns(target.columns))
+    versions = pick(versions, target.columns)
     return expired.unionByName(unmatched(versions, expired.where("is_current"), keys))
 
 
@@ -76,14 +78,14 @@ def replay(
     first, later = changes.where("_is_first").drop("_is_first"), changes.where("NOT _is_first").drop("_is_first")
 
     differs = differs_from(INCOMING, tracked)
-    compared = first.select(*columns(dict.fromkeys([*keys, *tracked, "effective_date", "end_date"])))
+    compared = pick(first, [*keys, *tracked, "effective_date", "end_date"])
     closed_at = F.when(differs, F.col(INCOMING)["effective_date"]).otherwise(F.col(INCOMING)["end_date"])
     confirmed = with_incoming(target.where("is_current"), compared, keys, "inner").where(~differs)
     return (
         _close(target, compared, keys, closed_at)
         .unionByName(unmatched(first, confirmed, keys))
         .unionByName(later)
-        .unionByName(versions.where(~has_key(keys)).select(*columns(target.columns)))
+        .unionByName(pick(versions.where(~has_key(keys)), target.columns))
     )
 
 
@@ -126,11 +128,9 @@ def ignored_changes(target: DataFrame, lines: DataFrame, keys: Sequence[str], tr
     )
 
 
-def _close(
-    target: DataFrame, versions: DataFrame, keys: Sequence[str], closed_at: Column, guard: bool = False
-) -> DataFrame:
+def _close(target: DataFrame, versions: DataFrame, keys: Sequence[str], closed_at: Column) -> DataFrame:
     """End the current rows for which ``closed_at``, an expression over the incoming version, is not null."""
-    current = with_incoming(target.where("is_current"), versions, keys, guard=guard).withColumns(
+    current = with_incoming(target.where("is_current"), versions, keys).withColumns(
         {"end_date": F.coalesce(closed_at, "end_date"), "is_current": closed_at.isNull()}
     )
     return target.where("is_current IS NOT TRUE").unionByName(current.drop(INCOMING))

@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.functions.columns import columns, has_key, row_of
+from lakedock.functions.columns import columns, has_key, pick, row_of
 from lakedock.model import LINE_ID, LINE_ORDER
 from lakedock.skew import join_on_key
 
 INCOMING = "_incoming"
 
 
+class MergeConflictError(ValueError):
+    """A delivery does not say which of its rows a table row should take."""
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row in ``order`` of each null-free key. Every task reduces a hot key to one row first."""
     require_columns(keys, "key")
@@ -27,29 +31,25 @@ def latest_lines(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(staged, keys, LINE_ORDER).unionByName(staged.where(~has_key(keys)).dropDuplicates(LINE_ID))
 
 
-def with_incoming(
-    target: DataFrame, incoming: DataFrame, keys: Sequence[str], how: str = "left", guard: bool = False
-) -> DataFrame:
-    """Add to each target row the incoming row with its key, as the struct column INCOMING.
+def check_single_matches(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> None:
+    """Raise if several incoming rows match one target row, as a SQL MERGE does. Reads only the keys."""
+    require_columns(keys, "key")
+    repeated = incoming.groupBy(*columns(keys)).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    if clash := join_on_key(pick(target, keys), repeated, keys, "left_semi").first():
+        raise MergeConflictError(f"several incoming rows match the key {clash.asDict()}")
+
 
-    With ``guard``, the job fails if several incoming rows match one target row, as a SQL MERGE does.
-    Without it, the caller promises that incoming keys are unique, which saves an aggregation.
-    """
+def with_incoming(target: DataFrame, incoming: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Add to each target row the one incoming row with its key, as the struct column INCOMING."""
     require_columns(keys, "key")
     per_key = incoming.where(has_key(keys)).select(*columns(keys), row_of(incoming.columns).alias(INCOMING))
-    if not guard:
-        return join_on_key(target, per_key, keys, how)
-    per_key = per_key.groupBy(*columns(keys)).agg(F.first(INCOMING).alias(INCOMING), F.count("*").alias("_matches"))
-    refusal = F.raise_error(F.concat(F.lit("several incoming rows match the key "), F.to_json(row_of(keys))))
-    checked = F.when(F.col("_matches") > 1, refusal).otherwise(True)
-    return join_on_key(target, per_key, keys, how).where(checked).drop("_matches")
+    return join_on_key(target, per_key, keys, how)
 
 
 def unmatched(incoming: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not in ``target``, which includes all those with a null key."""
     require_columns(keys, "key")
-    held = target.select(*columns(keys)).distinct()
-    return join_on_key(incoming, held, keys, "left_anti").select(*columns(incoming.columns))
+    return pick(join_on_key(incoming, pick(target, keys).distinct(), keys, "left_anti"), incoming.columns)
 
 
 def require_columns(names: Sequence[str], role: str) -> None:

@@ -31,7 +31,7 @@ from lakedock.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-TABLES_AT_ONCE = 10
+TABLES_AT_ONCE = 16
 
 
 def ingest(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.catalog import Catalog, Entity, Layout
-from lakedock.functions.columns import columns
+from lakedock.functions.columns import pick
 from lakedock.functions.times import moment
 from lakedock.operators import scd1, scd2
 from lakedock.operators.conflicts import LOAD_NO
@@ -94,7 +94,7 @@ def _checked_layout(catalog: Catalog, entity: Entity) -> Layout:
 
 
 def _affected(table: Table, rows: DataFrame, entity: Entity, layout: Layout) -> Portion:
-    return table.holding(rows.select(*columns(layout.keys)), F.col("is_current") if entity.keeps_history else None)
+    return table.holding(pick(rows, layout.keys), F.col("is_current") if entity.keeps_history else None)
 
 
 def _typed_rows(csvs: DataFrame, entity: Entity, layout: Layout) -> DataFrame:

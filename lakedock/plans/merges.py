@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.functions.columns import columns
+from lakedock.functions.columns import pick
 from lakedock.functions.times import moment
 from lakedock.model import LINE_ID, LINE_ORDER
 from lakedock.operators import scd1, scd2
@@ -21,14 +21,14 @@ def upsert_rows(table: Table, rows: DataFrame, keys: Sequence[str], notes: Notes
     if not table.files:
         table.append(rows, notes)
         return
-    portion = table.holding(rows.select(*columns(keys)))
+    portion = table.holding(pick(rows, keys))
     table.replace(portion, scd1.upsert(portion.rows, rows, keys, guard=False), notes)
 
 
 def upsert_staged(table: Table, staged: DataFrame, keys: Sequence[str]) -> None:
     """Upsert many deliveries at once; the latest line of each key wins."""
     latest = latest_lines(staged, keys)
-    portion = table.holding(staged.select(*columns(keys)))
+    portion = table.holding(pick(staged, keys))
     table.replace(portion, scd1.upsert(portion.rows, latest, keys, guard=False))
 
 
@@ -37,14 +37,14 @@ def merge_staged(
 ) -> None:
     """Apply the latest line of each key to a history table. Expiry and insert are stored together."""
     versions = scd2.open_versions(latest_lines(staged, keys), moment(load_time))
-    portion = table.holding(staged.select(*columns(keys)), F.col("is_current"))
+    portion = table.holding(pick(staged, keys), F.col("is_current"))
     table.replace(portion, scd2.merge(portion.rows, versions, keys, tracked, guard=False))
 
 
 def backfill_staged(table: Table, staged: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> None:
     """Apply every line to a history table, so that each version in between is kept with its own time."""
     versions = scd2.open_versions(staged.dropDuplicates(LINE_ID), F.col("arrived_at"))
-    portion = table.holding(staged.select(*columns(keys)), F.col("is_current"))
+    portion = table.holding(pick(staged, keys), F.col("is_current"))
     table.replace(portion, scd2.replay(portion.rows, versions, keys, tracked, LINE_ORDER))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lakedock.functions.columns import column, columns, row_of
+from lakedock.functions.columns import columns, quoted, row_of
 from lakedock.session import checkpoint
 
 # Slices have about this many rows, or more where that would give too many for each shuffle partition.
@@ -85,7 +85,7 @@ class KeyedOrder:
         if not self.cut_count:
             return result.drop(_SLICE)
         at_edge = F.min_by if backwards else F.max_by
-        edges = self._hot_slices(rows.where(value.isNotNull())).agg(at_edge(value, self._position).alias(name))
+        edges = self._hot_slices(rows).agg(at_edge(value, F.when(value.isNotNull(), self._position)).alias(name))
         carry = F.last(name, ignorenulls=True).over(self._other_slices(backwards))
         return self._with_carry(result, edges, carry).withColumn(name, F.coalesce(name, _CARRY)).drop(_CARRY)
 
@@ -140,8 +140,9 @@ def join_on_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: s
     that was just aggregated by the key is not shuffled again, which silently turns that off. Joining
     on the key's hash as well gives both sides a shuffle of their own. Small sides are still broadcast.
     """
-    types = {field.name: field.dataType for field in rows.schema}
-    key_hash = F.xxhash64(*(column(key).cast(types[key]) for key in keys))
+    types = dict(rows.dtypes)
+    same_types = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys)
+    key_hash = F.expr(f"xxhash64({same_types})")
     left, right = rows.withColumn(_KEY_HASH, key_hash), per_key.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 

@@ -49,4 +49,4 @@ class Warehouse:
 
 
 def _folder_name(name: str) -> str:
-    return quote(name, safe="").replace(".", "%2E")
+    return quote(name, safe="").replace(".", "%2E") or "%"

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.functions.columns import columns, has_key, row_of
+from lakedock.functions.columns import columns, has_key, pick, row_of
 from lakedock.model import LINE_ID, LINE_ORDER
 from lakedock.operators import scd1, scd2
 from lakedock.skew import join_on_key
@@ -36,7 +36,7 @@ def upsert_stream(
         if not batch.is_new_to(target):
             return
         latest = latest_lines(batch.rows, keys).withColumn(WRITTEN_BY, row_of(LINE_ORDER))
-        portion = target.holding(batch.rows.select(*columns(keys)))
+        portion = target.holding(pick(batch.rows, keys))
         rows = portion.rows.unionByName(latest.select(WRITTEN_BY).limit(0), allowMissingColumns=True)
         target.replace(portion, scd1.upsert(rows, latest, keys, guard=False, version=WRITTEN_BY), batch.notes)
 
@@ -70,7 +70,7 @@ def track_history(
         since = keyed.groupBy(*columns(keys)).agg(F.min("arrived_at").alias("_since"))
         again = join_on_key(line_log.read(), since, keys).where("arrived_at >= _since").drop("_since")
         again = checkpoint(again.unionByName(batch.rows.where(~has_key(keys))))
-        portion = target.holding(keyed.select(*columns(keys)))
+        portion = target.holding(pick(keyed, keys))
         rewound = checkpoint(_rewind(portion.rows, since, keys))
         versions = scd2.open_versions(again, F.col("arrived_at")).withColumn(FROM_STREAM, F.lit(True))
         target.replace(portion, scd2.replay(rewound, versions, keys, tracked, LINE_ORDER), batch.notes)

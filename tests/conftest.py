@@ -1,11 +1,14 @@
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 
-from lakedock.skew import ROWS_PER_SLICE_SETTING
 from lakedock.session import build_session
+from lakedock.skew import ROWS_PER_SLICE_SETTING
+from lakedock.sources import storage
 from lakedock.sources.warehouse import Warehouse
+from tests.helpers import STOPPED
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +53,26 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Make the n-th change to a table whose path holds some text end the job, as a crash would."""
+    publish = storage.publish_text
+
+    def arrange(table, nth=1, stored=False):
+        countdown = itertools.count(nth - 1, -1)
+
+        def publish_or_stop(spark, location, text):
+            stops = table in location and next(countdown) == 0
+            if stored or not stops:
+                publish(spark, location, text)
+            if stops:
+                raise RuntimeError(STOPPED)
+
+        monkeypatch.setattr(storage, "publish_text", publish_or_stop)
+
+    return arrange
+
+
 def _dataset(name):
     folder = Path(os.environ["TEST_DATA_DIR"]) / name
     if not folder.is_dir():

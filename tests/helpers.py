@@ -4,6 +4,7 @@ import io
 import math
 import zipfile
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from lakedock import model
 from lakedock.catalog import Catalog
 
+STOPPED = "stopped by the test"
+
 
 def day(number, seconds=0):
     return datetime(2025, 3, 1) + timedelta(days=number, seconds=seconds)
@@ -63,6 +66,19 @@ def assert_same_rows(actual, expected):
     assert not extra and not missing, f"{len(extra)} extra: {extra[:3]}\n{len(missing)} missing: {missing[:3]}"
 
 
+def evaluate(spark, data_type, values, expression):
+    """The results of a column function for a list of values, in order."""
+    rows = frame(spark, f"n int, value {data_type}", list(enumerate(values)))
+    results = dicts(rows.repartition(2).select("n", expression(rows["value"]).alias("result")))
+    return [row["result"] for row in sorted(results, key=lambda row: row["n"])]
+
+
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def entity_row(table_id, name, **settings):
     defaults = {"file_pattern": f"^{name}", "preproc": "na", "scd_type": "1", "header_row": True}
     return {"table_id": table_id, "database_nm": "shop", "table_nm": name, **defaults, **settings}
