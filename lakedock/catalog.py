@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -14,7 +14,7 @@ from lakedock.functions.delimited import Dialect
 from lakedock.functions.encodings import standard_encoding
 from lakedock.functions.patterns import spark_pattern
 from lakedock.functions.values import spark_type, type_name
-from lakedock.model import HISTORY, OVERWRITE, PREPROCESSORS, WORKBOOK
+from lakedock.model import HISTORY, OVERWRITE, PLAIN, PREPROCESSORS, WORKBOOK
 
 # Catalogs are configuration: they become expressions and are broadcast, so their size is checked.
 MAX_ENTITIES = 10_000
@@ -54,6 +54,11 @@ class Entity:
             return Dialect(has_header=self.has_header)
         return Dialect(self.delimiter, self.encoding, self.has_header)
 
+    @property
+    def unpacked(self) -> Entity:
+        """The entity as one that delivers its unpacked CSVs as plain files."""
+        return replace(self, preproc=PLAIN, delimiter=self.dialect.delimiter, encoding=self.dialect.encoding)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -116,6 +121,11 @@ class Catalog:
         rows = sorted(_collect(self.entity_rows, MAX_ENTITIES), key=lambda row: row.table_id)
         return [Entity(**{**row.asDict(), "pattern": spark_pattern(self.spark, row.pattern)}) for row in rows]
 
+    def broadcast(self, derived: DataFrame) -> DataFrame:
+        """Mark something with at most one row per catalog row for broadcast. Raises if a catalog is too large."""
+        _ = self.entities, self._attributes
+        return F.broadcast(derived)
+
     def entity(self, name: str) -> Entity:
         """The entity of the table called ``database.table``."""
         for entity in self.entities:

@@ -47,6 +47,10 @@ class Job:
         """Stage the CSVs of routed files, and mark each file Ready or Failed."""
         preparation.preprocess(self.warehouse, self.inputs.catalog(), self.inputs.store(), self.this_run)
 
+    def merge(self) -> None:
+        """Load the CSVs that preprocess staged under the same job id."""
+        ingest.merge_preprocessed(self.warehouse, self.inputs.catalog(), self.this_run)
+
     def load(self, table: str | None, limit: int | None) -> None:
         """Take the backlog all the way to its tables."""
         catalog, store = self.inputs.catalog(), self.inputs.store()
@@ -122,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(Job.init).add_argument("tables", nargs="*", metavar="DATABASE.TABLE")
-    for method in (Job.register, Job.route, Job.preprocess):
+    for method in (Job.register, Job.route, Job.preprocess, Job.merge):
         command(method)
 
     load = command(Job.load)

@@ -1,8 +1,10 @@
-"""CSV held in a binary column, split into records and fields.
+"""CSV held in a text column, split into records and fields.
 
 Spark's CSV reader takes paths or single lines. Here a whole file is one value, and its quoted
 fields may hold line breaks, so the splitting is done by two regular expressions. Their quantifiers
 are possessive, which keeps the time linear and the stack flat however long a field is.
+
+A quote is special only at the start of a field. One that is never closed is ordinary text.
 """
 
 from __future__ import annotations
@@ -13,9 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakedock.functions.encodings import decode_text
-
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 @dataclass(frozen=True)
@@ -29,48 +29,30 @@ class Dialect:
 
 def split_records(text: Column, delimiter: str) -> Column:
     """The text of each record. Records end at LF or CRLF outside quotes; empty lines are none."""
-    return F.regexp_extract_all(text, F.lit(_record_pattern(delimiter)), 0)
+    record = rf'(?:[^"\r\n]++|(?<=\A|\n|{_escaped(delimiter)}){_QUOTED}|"|\r(?!\n))++'
+    return F.regexp_extract_all(text, F.lit(record), 0)
 
 
 def split_fields(record: Column, delimiter: str) -> Column:
-    """The fields of one record, unquoted and untrimmed. Empty ones, quoted or not, are null."""
-    whole, first = _escaped(delimiter), _escaped(delimiter[0])
-    field = rf'{whole}((?:"{_QUOTED_TEXT}")?+(?:[^{first}]++|(?!{whole}){first})*+)'
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(field), 1), _field_value)
-    without_quotes = F.transform(F.split(record, re.escape(delimiter)), lambda text: F.when(text != "", text))
-    return F.when(record.contains('"'), with_quotes).otherwise(without_quotes)
-
-
-def read_records(content: Column, dialect: Dialect) -> Column:
-    """The text of each record of a file, its header included."""
-    return split_records(decode_text(content, dialect.encoding), dialect.delimiter)
-
-
-def first_record(content: Column, dialect: Dialect) -> Column:
-    """A list with the text of the file's first record; empty if it has none."""
-    text = decode_text(content, dialect.encoding)
-    return F.array_remove(F.array(F.regexp_extract(text, _record_pattern(dialect.delimiter), 0)), "")
-
-
-def data_records(content: Column, dialect: Dialect) -> Column:
-    """The text of each record of a file after its header, whatever that holds."""
-    records = read_records(content, dialect)
-    return F.filter(records, lambda _, index: index > 0) if dialect.has_header else records
-
-
-def fields_of_each(records: Column, delimiter: str) -> Column:
-    return F.transform(records, lambda record: split_fields(record, delimiter))
+    """The fields of one record as they are written, quotes included."""
+    whole = _escaped(delimiter)
+    unquoted = f"[^{whole}]" if len(delimiter) == 1 else f"(?s:(?!{whole}).)"
+    field = f"{whole}((?:{_QUOTED})?+{unquoted}*+)"
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(field), 1)
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, re.escape(delimiter)))
 
 
-def _record_pattern(delimiter: str) -> str:
-    whole, first = _escaped(delimiter), _escaped(delimiter[0])
-    field = rf'(?:"{_QUOTED_TEXT}")?+(?:[^{first}\r\n]++|\r(?!\n)|(?!{whole}){first})*+'
-    return rf"(?!\r?\n|\z){field}(?:{whole}{field})*+"
+def field_value(written: Column) -> Column:
+    """A field without its quotes, untrimmed. An empty one, quoted or not, is null."""
+    is_quoted = written.startswith('"') & written.endswith('"') & (written != '"')
+    inside = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit('""'), F.lit('"'))
+    return F.when(written.isin("", '""'), None).when(is_quoted, inside).otherwise(written)
 
 
-def _field_value(raw: Column) -> Column:
-    unquoted = F.replace(F.regexp_replace(raw, f'^"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(raw.isin("", '""'), None).when(raw.startswith('"'), unquoted).otherwise(raw)
+def split_table(text: Column, delimiter: str) -> Column:
+    """The values of every record, as one list of lists."""
+    records = split_records(text, delimiter)
+    return F.transform(records, lambda record: F.transform(split_fields(record, delimiter), field_value))
 
 
 def _escaped(text: str) -> str:

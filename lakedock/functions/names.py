@@ -15,7 +15,8 @@ def decode_key(key: Column) -> Column:
     """Undo URL encoding once. A malformed ``%`` stays, and invalid UTF-8 becomes U+FFFD."""
     escaped = F.regexp_replace(key, "%(?![0-9A-Fa-f]{2})", "%25")
     # The JVM would give a single U+FFFD for all three bytes of an encoded surrogate.
-    return F.url_decode(F.regexp_replace(escaped, "(?i)%ED(?=%[AB])", "%FF"))
+    decoded = F.url_decode(F.regexp_replace(escaped, "(?i)%ED(?=%[AB])", "%FF"))
+    return F.when(key.contains("%"), decoded).otherwise(F.replace(key, F.lit("+"), F.lit(" ")))
 
 
 def file_name(key_path: Column) -> Column:

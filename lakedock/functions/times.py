@@ -26,7 +26,9 @@ def parse_event_time(text: Column) -> Column:
     """An ISO 8601 time with ``Z`` or an offset, in UTC; null for anything else."""
     with_seconds = F.regexp_replace(F.translate(text, ",", "."), r"(?<=T\d\d:\d\d)(?=[Z+-])", ":00")
     instant = F.regexp_extract(with_seconds, rf"^{DAY}T{CLOCK}{_ZONE}\z", 0).try_cast("timestamp_ltz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(datetime(1970, 1, 1)))
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(datetime(1970, 1, 1)))
+    # Nearly every time is sent in the one form that needs neither rewriting nor shifting.
+    return F.when(text.rlike(rf"^{DAY}T{CLOCK}Z\z"), text.try_cast("timestamp_ntz")).otherwise(in_utc)
 
 
 def millis_between(start: Column, end: Column) -> Column:

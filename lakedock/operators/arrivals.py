@@ -125,13 +125,13 @@ def new_arrivals(announced: DataFrame, known: DataFrame, zone: LandingZone) -> D
 
 def hourly_volume(announced: DataFrame, late_after: timedelta = timedelta(hours=1)) -> DataFrame:
     """Files, bytes and queue delay per bucket and hour of the event. Works on streams too."""
+    is_late = F.col("sent_at") - F.col("created") > F.make_dt_interval(secs=F.lit(late_after.total_seconds()))
     return (
         announced.groupBy("bucket", F.window("created", "1 hour"))
         .agg(
             F.count("*").alias("announcements"),
             F.sum("file_size").alias("total_bytes"),
-            F.count_if(F.col("sent_at") - F.col("created") > F.make_dt_interval(secs=F.lit(late_after.total_seconds())))
-            .alias("late_announcements"),
+            F.count_if(is_late).alias("late_announcements"),
             F.max(millis_between(F.col("created"), F.col("sent_at"))).alias("max_delay_ms"),
         )
         .withColumn("window", F.col("window.start"))
@@ -176,7 +176,7 @@ def _strict_object(body: Column) -> Column:
 def _facts(source: Column, paths: dict[str, str]) -> Column:
     """An announced object as a struct. A field that is absent or has the wrong type is null."""
     facts = {name: _text(source, path) for name, path in paths.items()}
-    facts["file_size"] = _exactly(source, paths["file_size"], "BIGINT")
+    facts["file_size"] = _integer(source, paths["file_size"])
     facts["created"] = parse_event_time(facts["created"])
     return F.struct(*(value.alias(name) for name, value in facts.items()))
 
@@ -195,8 +195,9 @@ def _member(source: Column, path: str) -> Column:
 
 
 def _text(source: Column, path: str) -> Column:
-    return _exactly(source, path, "STRING")
+    """Any JSON value can be read as a string, but only text can be read as binary."""
+    return F.try_variant_get(source, path, "binary").cast("string")
 
 
-def _exactly(source: Column, path: str, json_type: str) -> Column:
-    return F.when(F.schema_of_variant(_member(source, path)) == json_type, F.try_variant_get(source, path, json_type))
+def _integer(source: Column, path: str) -> Column:
+    return F.when(F.schema_of_variant(_member(source, path)) == "BIGINT", F.try_variant_get(source, path, "bigint"))

@@ -22,7 +22,7 @@ from lakedock.functions.columns import columns, has_key, pick
 from lakedock.session import checkpoint
 from lakedock.skew import join_on_key, measured_side
 
-# A file's place in its table's load order, from 1.
+# A file's place in the load order: a positive number, higher for later files.
 LOAD_NO = "_load_no"
 
 # How many claims of chained files are followed one by one in a pass.

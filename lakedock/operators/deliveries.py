@@ -14,7 +14,7 @@ from lakedock.functions.columns import has_key, pick
 from lakedock.operators import scd1, scd2
 from lakedock.operators.conflicts import LOAD_NO, failing_files, repeated_in_file
 from lakedock.operators.staged import latest_per_key, require_columns
-from lakedock.skew import measured_side
+from lakedock.skew import KeyedOrder, measured_side
 
 
 def merge_files(
@@ -35,7 +35,7 @@ def merge_files(
     target = target.unionByName(pick(accepted.join(repeats, [*keys, LOAD_NO], "left_semi"), target.columns))
     singles = accepted.join(repeats, [*keys, LOAD_NO], "left_anti")
     if tracked is not None:
-        return scd2.replay(target, singles, keys, tracked, [LOAD_NO]), failed
+        return scd2.replay(target, singles, KeyedOrder(rows.where(has_key(keys)), keys, [LOAD_NO]), tracked), failed
     latest = latest_per_key(singles, keys, [LOAD_NO])
     keyless = pick(accepted.where(~has_key(keys)), target.columns)
     return scd1.upsert(target, latest, keys, guard=False).unionByName(keyless), failed

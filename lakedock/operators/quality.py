@@ -1,5 +1,7 @@
-"""Checks of landed files against the catalog. Loads go by position and never reject, so these tell
-what a load would silently get wrong."""
+"""Checks of landed files against the catalog.
+
+Loads go by position and never reject, so these tell what a load would silently get wrong.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +10,10 @@ from pyspark.sql import functions as F
 
 from lakedock.catalog import Catalog
 from lakedock.functions.columns import computed_once
+from lakedock.functions.delimited import field_value
 from lakedock.functions.values import is_unparsable
 from lakedock.model import OBJECT_ID, WORKBOOK
-from lakedock.operators.records import data_records, first_records, readable_files
+from lakedock.operators.records import leading_records, read_records, routed_files
 
 
 def drifted_headers(objects: DataFrame, catalog: Catalog) -> DataFrame:
@@ -25,8 +28,8 @@ def drifted_headers(objects: DataFrame, catalog: Catalog) -> DataFrame:
     entities = [entity for entity in catalog.entities if entity.has_header]
     agreement = F.zip_with("expected", "found", lambda expected, found: expected.eqNullSafe(found))
     return (
-        first_records(readable_files(objects, catalog, entities), entities)
-        .join(catalog.column_lists, "table_id")
+        leading_records(routed_files(objects, catalog), entities, 1, headers=True)
+        .join(catalog.broadcast(catalog.column_lists), "table_id")
         .withColumns({"expected": normalised("columns.col_nm"), "found": normalised("fields")})
         .where("expected != found")
         .select(
@@ -45,32 +48,24 @@ def bad_records(objects: DataFrame, catalog: Catalog) -> DataFrame:
     A workbook row ends at its last non-empty cell, so it is never too short.
     """
 
-    def verdict(attribute: Column, index: Column) -> Column:
-        field = F.get("fields", index)
-        return F.struct(
-            attribute["col_nm"].alias("col_nm"),
-            (attribute["is_key"] | ~attribute["is_nullable"]).alias("required"),
-            field.isNull().alias("empty"),
-            is_unparsable(field, attribute["type_nm"]).alias("unparsable"),
-        )
+    def fails_to_parse(attribute: Column, index: Column) -> Column:
+        return is_unparsable(F.get("fields", index), attribute["type_nm"])
+
+    def wrongly_null(attribute: Column, index: Column) -> Column:
+        required = attribute["is_key"] | ~attribute["is_nullable"]
+        return required & (F.get("fields", index).isNull() | F.get("unparsable", index))
 
     surplus = F.size("fields") - F.size("columns")
     workbooks = [entity.table_id for entity in catalog.entities if entity.preproc == WORKBOOK]
     surplus = F.when(F.col("table_id").isin(workbooks), F.greatest(surplus, F.lit(0))).otherwise(surplus)
     return (
-        _all_data_records(objects, catalog)
-        .join(catalog.column_lists, "table_id")
-        .withColumn("verdicts", computed_once(F.transform("columns", verdict)))
-        .select(
-            *OBJECT_ID,
-            "row_no",
-            "table_id",
-            surplus.alias("field_surplus"),
-            F.expr("filter(verdicts, v -> v.unparsable).col_nm AS unparsable_cols"),
-            F.expr("filter(verdicts, v -> v.required AND (v.empty OR v.unparsable)).col_nm AS null_cols"),
-            "fields",
-        )
-        .where("field_surplus != 0 OR size(unparsable_cols) > 0 OR size(null_cols) > 0")
+        read_records(routed_files(objects, catalog), catalog.entities)
+        .join(catalog.broadcast(catalog.column_lists), "table_id")
+        .withColumn("unparsable", computed_once(F.transform("columns", fails_to_parse)))
+        .withColumns({"field_surplus": surplus, "null_cols": F.filter("columns", wrongly_null)["col_nm"]})
+        .where("field_surplus != 0 OR array_contains(unparsable, true) OR size(null_cols) > 0")
+        .withColumn("unparsable_cols", F.expr("filter(columns, (_, index) -> unparsable[index]).col_nm"))
+        .select(*OBJECT_ID, "row_no", "table_id", "field_surplus", "unparsable_cols", "null_cols", "fields")
     )
 
 
@@ -78,10 +73,10 @@ def profile_columns(objects: DataFrame, catalog: Catalog) -> DataFrame:
     """Per catalog column, over all landed files: how often it is empty or unparsable, and its longest value."""
     place = ["table_id", "position"]
     counts = (
-        _all_data_records(objects, catalog)
-        .select("table_id", F.posexplode("fields").alias("index", "field"))
-        .withColumn("position", F.col("index") + 1)
-        .join(catalog.attribute_rows, place)
+        read_records(routed_files(objects, catalog), catalog.entities)
+        .select("table_id", F.posexplode("written_fields").alias("index", "field"))
+        .withColumns({"position": F.col("index") + 1, "field": field_value(F.col("field"))})
+        .join(catalog.broadcast(catalog.attribute_rows), place)
         .groupBy(*place)
         .agg(
             F.count("*").alias("present"),
@@ -105,7 +100,3 @@ def profile_columns(objects: DataFrame, catalog: Catalog) -> DataFrame:
             "max_length",
         )
     )
-
-
-def _all_data_records(objects: DataFrame, catalog: Catalog) -> DataFrame:
-    return data_records(readable_files(objects, catalog, catalog.entities), catalog.entities)

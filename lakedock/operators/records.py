@@ -1,66 +1,57 @@
-"""Reading unpacked files as records, and laying records over an entity's columns.
+"""Reading landed files as records, and laying records over an entity's columns.
 
-The input is what ``unpack.to_csvs`` gives: one row per file, with its ``table_id`` and CSV
-``members``. Every file is read in its own entity's dialect in a single pass, without a shuffle.
-Other input columns are carried along. All of this works on streams too.
+The input has one row per file, with its ``table_id`` and ``content``. Every file is unpacked and read
+in its own entity's dialect. Files that are damaged or belong to none of the given entities give no rows.
+
+The output has one row per record: the other input columns, ``row_no`` from 1 through all the CSVs of
+the file, the untyped values as ``fields``, and the same with their quotes as ``written_fields``.
+All of this works on streams too.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.catalog import Catalog, Entity, Layout
-from lakedock.functions import delimited
-from lakedock.functions.columns import first_match
-from lakedock.functions.delimited import Dialect
+from lakedock.functions.columns import computed_once, first_match
+from lakedock.functions.delimited import field_value, split_fields, split_records
+from lakedock.functions.encodings import decode_text
 from lakedock.functions.values import parse_value
 from lakedock.model import OBJECT_ID
 from lakedock.operators.routing import route_objects
 from lakedock.operators.unpack import to_csvs
 
+# The records of a larger file are dealt out to all tasks before they are split and typed. No others are shuffled.
+BULK_FILE_BYTES = 32 << 20
 
-def readable_files(
-    objects: DataFrame, catalog: Catalog, entities: Collection[Entity], keep: Sequence[str] = OBJECT_ID
-) -> DataFrame:
-    """The stored objects that route to one of ``entities`` and can be read, unpacked to their CSVs."""
-    routed = route_objects(objects, catalog).select(*keep, "table_id", "content")
-    readable = [entity for entity in entities if entity.is_readable]
-    return to_csvs(routed, readable).where(F.col("error").isNull()).drop("error")
-
-
-def all_records(files: DataFrame, entities: Collection[Entity]) -> DataFrame:
-    """One row per record, headers included, with ``row_no`` from 1 within the file and its ``fields``."""
-    return _explode_records(files, entities, lambda dialect: _across_members(delimited.read_records, dialect))
-
-
-def first_records(files: DataFrame, entities: Collection[Entity]) -> DataFrame:
-    """The ``fields`` of the first record of each file that has one."""
-    return _explode_records(
-        files, entities, lambda dialect: F.slice(_across_members(delimited.first_record, dialect), 1, 1)
-    )
 
+def routed_files(objects: DataFrame, catalog: Catalog, keep: Sequence[str] = OBJECT_ID) -> DataFrame:
+    """Stored objects in the form that the readers take."""
+    return route_objects(objects, catalog).select(*keep, "table_id", "content")
 
-def data_records(files: DataFrame, entities: Collection[Entity], limit: int | None = None) -> DataFrame:
-    """One row per record that is no header, or per file's first ``limit`` of them.
 
-    ``row_no`` counts from 1 through all the file's members, and ``fields`` holds the untyped values.
-    """
+def read_records(files: DataFrame, entities: Collection[Entity], *, headers: bool = False) -> DataFrame:
+    """Every data record of every file, and the headers too if asked."""
+    is_bulk = F.length("content") > BULK_FILE_BYTES
+    ordinary = _record_texts(files.where(~is_bulk), entities, headers)
+    bulk = _record_texts(files.where(is_bulk), entities, headers).repartition("row_no")
+    return _with_fields(ordinary.unionByName(bulk), entities)
 
-    def records(dialect: Dialect) -> Column:
-        found = _across_members(delimited.data_records, dialect)
-        return found if limit is None else F.slice(found, 1, limit)
 
-    return _explode_records(files, entities, records)
+def leading_records(files: DataFrame, entities: Collection[Entity], count: int, *, headers: bool = False) -> DataFrame:
+    """The first ``count`` of what ``read_records`` gives for each file."""
+    return _with_fields(_record_texts(files, entities, headers).where(F.col("row_no") <= count), entities)
 
 
 def typed_columns(layout: Layout) -> list[Column]:
-    """The entity's columns, taken from ``fields`` by position. Missing and unparsable fields are null."""
+    """The entity's columns, taken from a record by position. Missing and unparsable fields are null."""
     return [
-        parse_value(F.get("fields", index), type_nm).alias(name)
+        parse_value(field_value(F.get("written_fields", index)), type_nm).alias(name)
         for index, (name, type_nm) in enumerate(layout.columns)
     ]
 
@@ -68,25 +59,44 @@ def typed_columns(layout: Layout) -> list[Column]:
 def typed_rows(objects: DataFrame, catalog: Catalog, table: str, keep: Sequence[str] = OBJECT_ID) -> DataFrame:
     """All rows in the stored files of one table: the ``keep`` columns, ``row_no`` and the table's own."""
     entity = catalog.entity(table)
-    records = data_records(readable_files(objects, catalog, [entity], keep), [entity])
+    records = read_records(routed_files(objects, catalog, keep), [entity])
     return records.select(*keep, "row_no", *typed_columns(catalog.layout(entity)))
 
 
-def _across_members(read: Callable[[Column, Dialect], Column], dialect: Dialect) -> Column:
-    return F.flatten(F.transform("members", lambda member: read(member["content"], dialect)))
+def _record_texts(files: DataFrame, entities: Collection[Entity], headers: bool) -> DataFrame:
+    def text_of(member: Column) -> Column:
+        return _by_dialect(entities, "encoding", lambda encoding: decode_text(member["content"], encoding), "string")
 
+    def records_of(text: Column) -> Column:
+        records = _by_dialect(entities, "delimiter", lambda delimiter: split_records(text, delimiter), "array<string>")
+        skipped = _by_dialect(entities, "has_header", F.lit, "int")
+        return records if headers else F.filter(records, lambda _, index: index >= skipped)
 
-def _explode_records(files: DataFrame, entities: Collection[Entity], records: Callable[[Dialect], Column]) -> DataFrame:
-    table_ids = defaultdict(list)
-    for entity in entities:
-        if entity.is_readable:
-            table_ids[entity.dialect].append(entity.table_id)
-    per_dialect = (
-        (F.col("table_id").isin(ids), delimited.fields_of_each(records(dialect), dialect.delimiter))
-        for dialect, ids in table_ids.items()
-    )
+    opened = to_csvs(files, [entity for entity in entities if entity.is_readable])
+    texts = F.flatten(F.transform(F.transform("members", text_of), records_of))
     return (
-        files.select("*", F.posexplode(first_match(per_dialect, "array<array<string>>")).alias("row_no", "fields"))
+        opened.select("*", F.posexplode(texts).alias("row_no", "_record"))
         .withColumn("row_no", F.col("row_no").cast("bigint") + 1)
-        .drop("members")
+        .drop("members", "error")
     )
+
+
+def _with_fields(texts: DataFrame, entities: Collection[Entity]) -> DataFrame:
+    record = F.col("_record")
+    written = _by_dialect(entities, "delimiter", lambda delimiter: split_fields(record, delimiter), "array<string>")
+    return (
+        texts.withColumn("written_fields", computed_once(written))
+        .withColumn("fields", F.transform("written_fields", field_value))
+        .drop("_record")
+    )
+
+
+def _by_dialect(entities: Collection[Entity], setting: str, build: Callable[[Any], Column], data_type: str) -> Column:
+    """``build`` of one dialect setting of the row's entity. Entities that agree on it share a branch."""
+    table_ids = defaultdict(list)
+    for entity in entities:
+        if entity.is_readable:
+            table_ids[getattr(entity.dialect, setting)].append(entity.table_id)
+    if len(table_ids) == 1:
+        return build(*table_ids).cast(data_type)
+    return first_match(((F.col("table_id").isin(ids), build(value)) for value, ids in table_ids.items()), data_type)

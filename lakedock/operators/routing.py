@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.catalog import Catalog, target_table
+from lakedock.catalog import Catalog, Entity, target_table
 from lakedock.functions.columns import first_match
 from lakedock.functions.names import file_name, name_shape
 from lakedock.model import ARRIVAL_ORDER, REGISTERED
@@ -25,9 +27,14 @@ def route_objects(objects: DataFrame, catalog: Catalog) -> DataFrame:
     return route(objects.withColumn("file", file_name(F.col("key_path"))), catalog)
 
 
+def belongs_to(entities: Iterable[Entity]) -> Column:
+    """True for the routed files of the given entities."""
+    return F.col("table_id").isin([entity.table_id for entity in entities])
+
+
 def with_entity(routed: DataFrame, catalog: Catalog, *settings: str) -> DataFrame:
     """Add the named settings of each row's entity; null for rows without one."""
-    return routed.join(catalog.entity_rows.select("table_id", *settings), "table_id", "left")
+    return routed.join(catalog.broadcast(catalog.entity_rows.select("table_id", *settings)), "table_id", "left")
 
 
 def backlog(registry: DataFrame) -> DataFrame:
@@ -43,7 +50,7 @@ def load_plan(registry: DataFrame, catalog: Catalog) -> DataFrame:
     return (
         KeyedOrder(files, ["table_id"], ARRIVAL_ORDER)
         .running_totals(files, {"load_no": F.lit(1), "bytes_so_far": F.col("file_size")})
-        .join(F.broadcast(tables), "table_id")
+        .join(catalog.broadcast(tables), "table_id")
         .select("id", "table_id", target_table(), "load_no", "table_files", "bytes_so_far")
     )
 

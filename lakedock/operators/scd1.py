@@ -13,32 +13,29 @@ from pyspark.sql import functions as F
 
 from lakedock.functions.columns import changed_columns, column, columns, has_key, names_where, pick, row_of
 from lakedock.model import LINE_ID, LINE_ORDER
-from lakedock.skew import KeyedOrder
-from lakedock.operators.staged import INCOMING, check_single_matches, unmatched, with_incoming
+from lakedock.operators.staged import INCOMING, check_single_matches, require_columns, with_incoming
+from lakedock.skew import KeyedOrder, join_on_key, measured_side
 
 
-def upsert(
-    target: DataFrame, incoming: DataFrame, keys: Sequence[str], *, guard: bool = True, version: str | None = None
-) -> DataFrame:
+def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], *, guard: bool = True) -> DataFrame:
     """The target after the merge.
 
     ``guard`` raises if several incoming rows match one target row; turn it off where keys are
-    known to be unique. ``version`` names a column of both sides: a row is then never overwritten by
-    one with a lower version.
+    known to be unique.
+
+    The keys that match are found first, from the key columns alone. Unless there are too many of them
+    to broadcast, the target's whole rows are never shuffled.
     """
+    require_columns(keys, "key")
     if guard:
         check_single_matches(target, incoming, keys)
-    overwritten = F.col(INCOMING).isNotNull()
-    if version:
-        overwritten &= ~(F.col(INCOMING)[version] < column(version)).eqNullSafe(True)
-    deciding = [*keys, version] if version else keys
-    incoming = pick(incoming, target.columns)
-
-    # Whole target rows meet only the incoming keys, which can often be broadcast when their rows cannot.
-    kept = with_incoming(target, pick(incoming, deciding), keys).where(~overwritten)
-    updated = with_incoming(pick(target, deciding), incoming, keys, "inner").where(overwritten)
-    added = unmatched(incoming, target, keys)
-    return pick(kept, target.columns).unionByName(updated.select(f"{INCOMING}.*")).unionByName(added)
+    held, incoming = pick(target, keys), pick(incoming, target.columns)
+    matched = measured_side(join_on_key(held, pick(incoming, keys).distinct(), keys, "left_semi").distinct())
+
+    kept = join_on_key(target, matched, keys, "left_anti")
+    updated = join_on_key(held, incoming, keys)
+    added = join_on_key(incoming, matched, keys, "left_anti")
+    return pick(kept, target.columns).unionByName(updated).unionByName(added)
 
 
 def change_feed(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:

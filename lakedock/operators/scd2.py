@@ -13,10 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.functions.columns import changed_columns, column, columns, differs_from, has_key, pick, row_of
-from lakedock.skew import KeyedOrder
+from lakedock.functions.columns import changed_columns, column, columns, differs_from, has_key, pick
 from lakedock.operators.staged import INCOMING, check_single_matches, require_columns, unmatched, with_incoming
-from lakedock.session import checkpoint
+from lakedock.skew import KeyedOrder
 
 AUDIT_COLUMNS = ["effective_date", "end_date", "is_current"]
 
@@ -49,13 +48,10 @@ def merge(
 ) -> DataFrame:
     """The target after one load: ``expire``, then add the versions whose key has no current row left."""
     expired = expire(target, versions, keys, tracked, guard=guard)
-    versions = pick(versions, target.columns)
-    return expired.unionByName(unmatched(versions, expired.where("is_current"), keys))
+    return expired.unionByName(_unconfirmed(pick(versions, target.columns), target, keys, tracked))
 
 
-def replay(
-    target: DataFrame, versions: DataFrame, keys: Sequence[str], tracked: Sequence[str], order: Sequence[str]
-) -> DataFrame:
+def replay(target: DataFrame, versions: DataFrame, order: KeyedOrder, tracked: Sequence[str]) -> DataFrame:
     """The target as if each of ``versions`` had been merged alone, in ``order``, but in one pass.
 
     After any merge, a key's current rows all carry that merge's tracked values. So only a key's first
@@ -63,27 +59,16 @@ def replay(
     the one before it, and thereby ends whatever was current.
     """
     require_columns(tracked, "tracked")
-    keyed = versions.where(has_key(keys))
-    in_order = KeyedOrder(keyed, keys, order)
-    changes = (
-        in_order.previous(keyed, "_before", row_of(tracked))
-        .withColumn("_is_first", F.col("_before").isNull())
-        .where(F.col("_is_first") | differs_from("_before", tracked))
-    )
-    changes = checkpoint(
-        in_order.following(changes.drop("end_date"), "end_date", F.col("effective_date"))
-        .withColumn("is_current", F.col("end_date").isNull())
-        .select(*columns(target.columns), "_is_first")
-    )
-    first, later = changes.where("_is_first").drop("_is_first"), changes.where("NOT _is_first").drop("_is_first")
+    keys, next_start = order.keys, F.col("_next_start")
+    changes = order.runs(versions.where(has_key(keys)), tracked, "effective_date")
+    changes = changes.withColumns({"end_date": next_start, "is_current": next_start.isNull()})
+    first, later = (pick(changes.where(which), target.columns) for which in ("_is_first", "NOT _is_first"))
 
-    differs = differs_from(INCOMING, tracked)
-    compared = pick(first, [*keys, *tracked, "effective_date", "end_date"])
-    closed_at = F.when(differs, F.col(INCOMING)["effective_date"]).otherwise(F.col(INCOMING)["end_date"])
-    confirmed = with_incoming(target.where("is_current"), compared, keys, "inner").where(~differs)
+    compared, incoming = pick(first, [*keys, *tracked, "effective_date", "end_date"]), F.col(INCOMING)
+    closed_at = F.when(differs_from(INCOMING, tracked), incoming["effective_date"]).otherwise(incoming["end_date"])
     return (
         _close(target, compared, keys, closed_at)
-        .unionByName(unmatched(first, confirmed, keys))
+        .unionByName(_unconfirmed(first, target, keys, tracked))
         .unionByName(later)
         .unionByName(pick(versions.where(~has_key(keys)), target.columns))
     )
@@ -134,3 +119,9 @@ def _close(target: DataFrame, versions: DataFrame, keys: Sequence[str], closed_a
         {"end_date": F.coalesce(closed_at, "end_date"), "is_current": closed_at.isNull()}
     )
     return target.where("is_current IS NOT TRUE").unionByName(current.drop(INCOMING))
+
+
+def _unconfirmed(versions: DataFrame, target: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """The versions that no current row of their key equals, so that none of those stays current."""
+    compared = with_incoming(target.where("is_current"), pick(versions, [*keys, *tracked]), keys, "inner")
+    return unmatched(versions, compared.where(~differs_from(INCOMING, tracked)), keys)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.functions.columns import computed_once, first_match
-from lakedock.functions.delimited import fields_of_each, split_records
+from lakedock.functions.delimited import split_table
 from lakedock.functions.encodings import begins_with, decode_text
 
 DELIMITERS = [",", ";", "\t", "|"]
@@ -35,7 +35,7 @@ def sniff(files: DataFrame) -> DataFrame:
     encoding = first_match(((fits, F.lit(name)) for fits, name in encodings), "string")
     decoded = first_match(((fits, decode_text(content, name)) for fits, name in encodings), "string")
     records = first_match(
-        ((F.col("delimiter") == option, fields_of_each(split_records(text, option), option)) for option in DELIMITERS),
+        ((F.col("delimiter") == option, split_table(text, option)) for option in DELIMITERS),
         "array<array<string>>",
     )
     first = F.get("records", 0)

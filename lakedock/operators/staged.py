@@ -1,4 +1,7 @@
-"""Staged lines: typed rows that wait for a merge, each with its file_id, line_no and arrived_at."""
+"""Staged lines: typed rows that wait for a merge, each with its file_id, line_no and arrived_at.
+
+A line may be delivered more than once, always as an exact copy.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.functions.columns import columns, has_key, pick, row_of
-from lakedock.model import LINE_ID, LINE_ORDER
-from lakedock.skew import join_on_key
+from lakedock.model import LINE_ORDER
+from lakedock.skew import KeyedOrder, join_on_key
 
 INCOMING = "_incoming"
 
@@ -28,7 +31,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def latest_lines(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last line of each key. A line with a null key matches no other, so each is kept, once."""
-    return latest_per_key(staged, keys, LINE_ORDER).unionByName(staged.where(~has_key(keys)).dropDuplicates(LINE_ID))
+    return latest_per_key(staged, keys, LINE_ORDER).unionByName(staged.where(~has_key(keys)).distinct())
+
+
+def line_order(staged: DataFrame, keys: Sequence[str]) -> KeyedOrder:
+    """The order in which the lines of each key apply."""
+    require_columns(keys, "key")
+    return KeyedOrder(staged.where(has_key(keys)), keys, LINE_ORDER)
 
 
 def check_single_matches(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> None:

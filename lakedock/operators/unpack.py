@@ -17,7 +17,8 @@ from lakedock.sources.blobs import map_files
 # Send the readers along with each task, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(containers)
 
-_PLAIN_MEMBER = "file.csv"
+# A plain file is its own only member, under this name.
+PLAIN_MEMBER = "file.csv"
 
 
 def has_ending(name: Column, ending: str) -> Column:
@@ -31,7 +32,7 @@ def open_files(files: DataFrame, preproc: Column) -> DataFrame:
     affects another file.
     """
     readers = {
-        PLAIN: lambda content: [(_PLAIN_MEMBER, content)],
+        PLAIN: lambda content: [(PLAIN_MEMBER, content)],
         UNZIP: containers.zip_members,
         WORKBOOK: lambda content: [("sheet.csv", containers.first_sheet_as_csv(content))],
     }
@@ -54,7 +55,7 @@ def to_csvs(routed: DataFrame, entities: Collection[Entity]) -> DataFrame:
     ids = {kind: [entity.table_id for entity in entities if entity.preproc == kind] for kind in PREPROCESSORS}
     files = routed.where(F.col("table_id").isin([table_id for group in ids.values() for table_id in group]))
     if not ids[UNZIP] and not ids[WORKBOOK]:
-        itself = F.array(F.struct(F.lit(_PLAIN_MEMBER).alias("name"), "content"))
+        itself = F.array(F.struct(F.lit(PLAIN_MEMBER).alias("name"), "content"))
         return files.withColumns({"members": itself, "error": F.lit(None).cast("string")}).drop("content")
     preproc = first_match(((F.col("table_id").isin(group), F.lit(kind)) for kind, group in ids.items()), "string")
     csvs = F.filter("members", lambda member: has_ending(member["name"], ".csv"))

@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 from lakedock import model
 from lakedock.catalog import Catalog, Entity
 from lakedock.operators.conflicts import LOAD_NO
-from lakedock.operators.routing import route
-from lakedock.skew import KeyedOrder
+from lakedock.operators.routing import belongs_to, route
 from lakedock.operators.specs import catalog_problems
 from lakedock.plans import outcomes
 from lakedock.plans.loading import load_table
-from lakedock.plans.preparation import prepare
+from lakedock.plans.preparation import Prepared, prepare, staged_csvs
 from lakedock.plans.registry import Registry, Run
 from lakedock.sources.objects import ObjectStore
 from lakedock.sources.warehouse import Warehouse
@@ -45,7 +44,7 @@ def ingest(
     order: Sequence[str] = model.ARRIVAL_ORDER,
     limit: int | None = None,
 ) -> DataFrame:
-    """Take files from the registry to their tables, and return their rows of the outcome log.
+    """Take files from the registry to their tables, and return them with their outcomes.
 
     ``wanted`` picks the registry rows, by default the waiting ones and the run's own. ``table`` keeps
     only the files of one target table, and ``limit`` only the first so many. An entity's files load
@@ -54,24 +53,18 @@ def ingest(
     A bad file affects no other. If a table cannot be written at all, the others are still loaded and
     its files stay Ready; the errors are then raised together.
     """
+    entities = catalog.entities if table is None else [catalog.entity(table)]
 
     def choose(registry: DataFrame) -> DataFrame:
         files = route(registry.where(run.may_take(model.RUNNING, model.READY) if wanted is None else wanted), catalog)
         files = files.withColumn("table_id", F.when(F.col("state") != model.DISCARDED, F.col("table_id")))
         if table is not None:
-            files = files.where(F.col("table_id") == catalog.entity(table).table_id)
-        if limit is not None:
-            files = files.orderBy(*order).limit(limit)
-        return KeyedOrder(files, ["table_id"], order).numbered(files, LOAD_NO)
+            files = files.where(belongs_to(entities))
+        return _in_load_order(files, order, limit)
 
     log.info("run %s started", run.job_id)
     claimed = Registry(warehouse).claim(choose, run)
-    prepared = prepare(warehouse, catalog, claimed, objects, carry=(LOAD_NO,))
-    receipts, errors = _load_tables(warehouse, catalog, prepared.csvs)
-    finished = outcomes.settle(warehouse, _with_outcome(prepared.files, catalog_problems(catalog), receipts), run)
-    if errors:
-        raise ExceptionGroup(f"run {run.job_id} could not load {len(errors)} of its tables", errors)
-    return finished
+    return _finish(warehouse, catalog, prepare(warehouse, entities, claimed, objects, carry=[LOAD_NO]), run)
 
 
 def resume(warehouse: Warehouse, catalog: Catalog, objects: ObjectStore, run: Run) -> DataFrame:
@@ -80,6 +73,32 @@ def resume(warehouse: Warehouse, catalog: Catalog, objects: ObjectStore, run: Ru
     return ingest(warehouse, catalog, objects, run, wanted=unfinished)
 
 
+def merge_preprocessed(warehouse: Warehouse, catalog: Catalog, run: Run) -> DataFrame:
+    """The last step of a run that is taken step by step: load the CSVs that its ``preprocess`` staged."""
+    csvs = staged_csvs(warehouse, run)
+
+    def choose(registry: DataFrame) -> DataFrame:
+        staged = csvs.where("member_no <= 1").select("id", "table_id")
+        return _in_load_order(registry.where(run.holds(model.RUNNING, model.READY)).join(staged, "id"))
+
+    files = Registry(warehouse).claim(choose, run).withColumns({"outcome": F.lit(None), "error": F.lit(None)})
+    return _finish(warehouse, catalog, Prepared(files, csvs.join(files.select("id", LOAD_NO), "id")), run)
+
+
+def _in_load_order(files: DataFrame, order: Sequence[str] = model.ARRIVAL_ORDER, limit: int | None = None) -> DataFrame:
+    """LOAD_NO may have gaps, so a sort over all tasks gives it, however many files one table has."""
+    files = files.orderBy(*order) if limit is None else files.orderBy(*order).limit(limit)
+    return files.withColumn(LOAD_NO, F.monotonically_increasing_id() + 1)
+
+
+def _finish(warehouse: Warehouse, catalog: Catalog, prepared: Prepared, run: Run) -> DataFrame:
+    receipts, errors = _load_tables(warehouse, catalog, prepared.csvs)
+    finished = outcomes.settle(warehouse, _with_outcome(prepared.files, catalog, receipts), run)
+    if errors:
+        raise ExceptionGroup(f"run {run.job_id} could not load {len(errors)} of its tables", errors)
+    return finished
+
+
 def _load_tables(warehouse: Warehouse, catalog: Catalog, csvs: DataFrame) -> tuple[list[DataFrame], list[Exception]]:
     """Load each sound entity that has files. Different tables load at the same time; each has one writer."""
     # At most one value per entity.
@@ -103,15 +122,11 @@ def _load_tables(warehouse: Warehouse, catalog: Catalog, csvs: DataFrame) -> tup
     return receipts, errors
 
 
-def _with_outcome(files: DataFrame, problems: DataFrame, receipts: list[DataFrame]) -> DataFrame:
-    none = files.select("id", F.lit(None).cast("string").alias("outcome"), F.lit(0).cast("bigint").alias("rows_read"))
-    outcome = (
-        F.when(F.col("state") == model.DISCARDED, outcomes.DISCARDED)
-        .when(F.col("state") == model.RUNNING, outcomes.UNSUPPORTED)
-        .when(F.col("state") == model.FAILED, outcomes.UNREADABLE)
-        .when(F.col("problems").isNotNull(), outcomes.BAD_CATALOG)
-        .otherwise(F.coalesce("outcome", F.lit(outcomes.LOAD_ERROR)))
-    )
+def _with_outcome(files: DataFrame, catalog: Catalog, receipts: list[DataFrame]) -> DataFrame:
+    """Give the files that were ready for a load their outcome, rows_read and error."""
+    none = files.limit(0).selectExpr("id", "string(NULL) AS outcome", "bigint(NULL) AS rows_read")
+    merged = reduce(DataFrame.unionByName, receipts, none).withColumnRenamed("outcome", "merged")
+    unloaded = F.when(F.col("problems").isNotNull(), outcomes.BAD_CATALOG).otherwise(outcomes.LOAD_ERROR)
     error = (
         F.when(F.col("outcome") == outcomes.BAD_CATALOG, F.array_join("problems", ", "))
         .when(F.col("outcome") == outcomes.CONFLICT, "two rows share a key that the table holds")
@@ -119,8 +134,9 @@ def _with_outcome(files: DataFrame, problems: DataFrame, receipts: list[DataFram
         .otherwise(F.col("error"))
     )
     return (
-        files.join(reduce(DataFrame.unionByName, receipts, none.limit(0)), "id", "left")
-        .join(problems, "table_id", "left")
-        .withColumn("outcome", outcome)
+        files.join(merged, "id", "left")
+        .join(catalog.broadcast(catalog_problems(catalog)), "table_id", "left")
+        .withColumn("outcome", F.coalesce("outcome", "merged", unloaded))
         .withColumn("error", error)
+        .drop("merged", "problems", LOAD_NO)
     )

@@ -17,7 +17,7 @@ from lakedock.functions.times import moment
 from lakedock.operators import scd1, scd2
 from lakedock.operators.conflicts import LOAD_NO
 from lakedock.operators.deliveries import merge_files
-from lakedock.operators.records import data_records, typed_columns
+from lakedock.operators.records import read_records, typed_columns
 from lakedock.plans.outcomes import CONFLICT, LOADED
 from lakedock.plans.registry import Registry
 from lakedock.session import unused_folder
@@ -98,8 +98,7 @@ def _affected(table: Table, rows: DataFrame, entity: Entity, layout: Layout) ->
 
 
 def _typed_rows(csvs: DataFrame, entity: Entity, layout: Layout) -> DataFrame:
-    as_files = csvs.where("member_no > 0").withColumn("members", F.array(F.struct("content")))
-    records = data_records(as_files.select("table_id", "created", LOAD_NO, "members"), [entity])
+    records = read_records(csvs.select("table_id", "created", LOAD_NO, "content"), [entity.unpacked])
     if not entity.keeps_history:
         return records.select(*typed_columns(layout), LOAD_NO)
     rows = records.select(*typed_columns(layout), LOAD_NO, F.col("created").alias("effective_date"))
@@ -108,9 +107,15 @@ def _typed_rows(csvs: DataFrame, entity: Entity, layout: Layout) -> DataFrame:
 
 def _receipt(files: DataFrame, rows: DataFrame, failed: DataFrame) -> DataFrame:
     return (
-        files.join(rows.groupBy(LOAD_NO).agg(F.count("*").alias("rows_read")), LOAD_NO, "left")
-        .join(failed.withColumn("outcome", F.lit(CONFLICT)), LOAD_NO, "left")
-        .fillna({"outcome": LOADED, "rows_read": 0})
+        files.unionByName(rows.select(LOAD_NO, F.lit(True).alias("is_row")), allowMissingColumns=True)
+        .unionByName(failed.withColumn("has_failed", F.lit(True)), allowMissingColumns=True)
+        .groupBy(LOAD_NO)
+        .agg(
+            F.max("id").alias("id"),
+            F.max("table_id").alias("table_id"),
+            F.when(F.bool_or("has_failed"), CONFLICT).otherwise(LOADED).alias("outcome"),
+            F.count("is_row").alias("rows_read"),
+        )
         .drop(LOAD_NO)
     )
 

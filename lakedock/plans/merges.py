@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from lakedock.functions.columns import pick
 from lakedock.functions.times import moment
-from lakedock.model import LINE_ID, LINE_ORDER
 from lakedock.operators import scd1, scd2
-from lakedock.operators.staged import latest_lines
+from lakedock.operators.staged import latest_lines, line_order
 from lakedock.sources.table import Notes, Table
 
 
@@ -43,9 +42,9 @@ def merge_staged(
 
 def backfill_staged(table: Table, staged: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> None:
     """Apply every line to a history table, so that each version in between is kept with its own time."""
-    versions = scd2.open_versions(staged.dropDuplicates(LINE_ID), F.col("arrived_at"))
+    versions = scd2.open_versions(staged.distinct(), F.col("arrived_at"))
     portion = table.holding(pick(staged, keys), F.col("is_current"))
-    table.replace(portion, scd2.replay(portion.rows, versions, keys, tracked, LINE_ORDER))
+    table.replace(portion, scd2.replay(portion.rows, versions, line_order(staged, keys), tracked))
 
 
 def repair_history(table: Table, staged: DataFrame, keys: Sequence[str], load_time: datetime) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from lakedock.catalog import Catalog
 from lakedock.functions.columns import first_match
 from lakedock.functions.times import moment
-from lakedock.model import DELETED, FAILED, READY, RUNNING
+from lakedock.model import DELETED, FAILED, OBJECT_ID, READY, RUNNING
 from lakedock.plans.merges import upsert_rows
 from lakedock.plans.registry import Registry, Run
 from lakedock.session import checkpoint
-from lakedock.sources.table import Table, retry_on_conflict
+from lakedock.sources.table import Notes, Table, retry_on_conflict
 from lakedock.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,37 +31,31 @@ LOAD_ERROR = "load_error"
 # The state in which the registry keeps a file after each outcome. Loaded and discarded files leave it.
 FINAL_STATES = {UNSUPPORTED: RUNNING, UNREADABLE: FAILED, BAD_CATALOG: READY, CONFLICT: READY, LOAD_ERROR: READY}
 
+# What a step may say about a file besides its outcome, and all the columns of the log.
+_DETAILS = {"rows_read": "bigint", "error": "string"}
+_LOGGED = ["id", *OBJECT_ID, "file", "created", "table_id", "outcome", "final_state", *_DETAILS, "job_id", "finished_at"]
+
 
 def outcome_log(warehouse: Warehouse) -> Table:
     """The latest outcome of every file that a run has finished with."""
     return warehouse.control("outcomes")
 
 
-def settle(warehouse: Warehouse, files: DataFrame, run: Run) -> DataFrame:
-    """Log each file's ``outcome``, ``rows_read`` and ``error``, and only then update the registry."""
-    kept_as = ((F.col("outcome") == outcome, F.lit(state)) for outcome, state in FINAL_STATES.items())
-    outcomes = checkpoint(
-        files.select(
-            *("id", "bucket", "key_path", "file", "created", "table_id", "outcome"),
-            first_match(kept_as, "string").alias("final_state"),
-            *("rows_read", "error"),
-            F.lit(run.job_id).alias("job_id"),
-            moment(run.now).alias("finished_at"),
-        )
-    )
-    _record(warehouse, outcomes)
-    Registry(warehouse).update(outcomes.withColumns(run.stamp(F.coalesce("final_state", F.lit(DELETED)))))
-    report(run, outcomes, "outcome")
-    return outcomes
+def settle(warehouse: Warehouse, files: DataFrame, run: Run, notes: Notes | None = None) -> DataFrame:
+    """End a step of a run: log the files that have an ``outcome``, and only then update the registry.
 
+    The other files go on to the next step, and the registry keeps them in their ``state``. Returns all
+    of them, with the ``final_state`` that the registry now has, null if the row is gone.
+    """
+    kept_as = first_match(((F.col("outcome") == name, F.lit(state)) for name, state in FINAL_STATES.items()), "string")
+    final_state = F.when(F.col("outcome").isNull(), F.col("state")).otherwise(kept_as)
+    blanks = {name: F.lit(None).cast(kind) for name, kind in _DETAILS.items() if name not in files.columns}
+    files = checkpoint(files.withColumns({"final_state": final_state, "finished_at": moment(run.now), **blanks}))
 
-def report(run: Run, files: DataFrame, by: str) -> None:
-    """Log the end of a run, with its number of files per state or outcome."""
-    counts = files.groupBy(by).agg(F.count("*"), F.count("error")).collect()
-    summary = ", ".join(f"{total} {name}" for name, total, _ in sorted(counts))
-    log.info("run %s ended: %s", run.job_id, summary or "there were no files to claim")
-    if errors := sum(with_error for _, _, with_error in counts):
-        log.warning("run %s: %d files have an error", run.job_id, errors)
+    _record(warehouse, files.where(F.col("outcome").isNotNull()).select(*_LOGGED))
+    Registry(warehouse).update(files.withColumns(run.stamp(F.coalesce("final_state", F.lit(DELETED)))), notes)
+    _report(run, files)
+    return files
 
 
 def reconcile_tables(warehouse: Warehouse, catalog: Catalog) -> DataFrame:
@@ -99,3 +93,12 @@ def reconcile_tables(warehouse: Warehouse, catalog: Catalog) -> DataFrame:
 @retry_on_conflict
 def _record(warehouse: Warehouse, outcomes: DataFrame) -> None:
     upsert_rows(outcome_log(warehouse), outcomes, ["id"])
+
+
+def _report(run: Run, files: DataFrame) -> None:
+    # One row per outcome or state.
+    counts = files.groupBy(F.coalesce("outcome", "state")).agg(F.count("*"), F.count("error")).collect()
+    summary = ", ".join(f"{total} {name}" for name, total, _ in sorted(counts))
+    log.info("run %s ended: %s", run.job_id, summary or "there were no files to claim")
+    if errors := sum(with_error for _, _, with_error in counts):
+        log.warning("run %s: %d files failed; the outcome log has the error of each", run.job_id, errors)

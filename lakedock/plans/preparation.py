@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,25 +10,27 @@ from pyspark.sql import functions as F
 
 from lakedock.catalog import Catalog, Entity
 from lakedock.functions.names import archive_place
-from lakedock.model import DELETED, DISCARDED, FAILED, OBJECT_ID, PLAIN, PREPROCESSORS, READY, RUNNING
-from lakedock.operators.routing import route
-from lakedock.operators.unpack import one_row_per_member, to_csvs
-from lakedock.plans.outcomes import report
+from lakedock.model import DISCARDED, FAILED, OBJECT_ID, PLAIN, READY, RUNNING, UNZIP, WORKBOOK
+from lakedock.operators.routing import belongs_to, route
+from lakedock.operators.unpack import PLAIN_MEMBER, one_row_per_member, to_csvs
+from lakedock.plans import outcomes
 from lakedock.plans.registry import Registry, Run
-from lakedock.session import checkpoint
-from lakedock.sources.objects import ObjectStore
+from lakedock.sources.objects import MAX_OBJECT_BYTES, ObjectStore
 from lakedock.sources.storage import store
-from lakedock.sources.table import retry_on_conflict
 from lakedock.sources.warehouse import Warehouse
 
 MISSING_OBJECT = "the object is not in the store"
+OVERSIZED_OBJECT = "the object is too large for a run; load it with load-csv"
+UNKNOWN_PREPROC = "the entity's preproc is unknown"
+
+_STAGED_CSVS = "id bigint, table_id bigint, created timestamp_ntz, member_no int, content binary, error string"
 
 
 @dataclass(frozen=True)
 class Prepared:
-    """``files`` have their new state, staged_files, staged_key and error.
+    """``files`` have their new state and staged_files and, if they end here, an outcome and error.
 
-    ``csvs`` are the staged CSVs of the Ready files. A Ready file without any has one row, with member_no 0.
+    ``csvs`` are the CSVs of the Ready files. A Ready file without any has one row, with member_no 0.
     """
 
     files: DataFrame
@@ -40,97 +43,105 @@ def archive_originals(warehouse: Warehouse, files: DataFrame, objects: ObjectSto
 
 
 def archive_registry(warehouse: Warehouse, objects: ObjectStore, run: Run) -> DataFrame:
-    """Archive every registered file, whatever its state, and report those whose object is missing."""
+    """Archive every registered file, whatever its state. Those without an object go to the table missing_objects."""
     files = Registry(warehouse).read().select("id", *OBJECT_ID, "file", "created")
     archived = archive_originals(warehouse, files, objects)
-    record_errors(warehouse, files.join(archived, "id", "left_anti").withColumn("error", F.lit(MISSING_OBJECT)), run)
+    missing = files.join(archived, "id", "left_anti").withColumn("job_id", F.lit(run.job_id))
+    warehouse.control("missing_objects").append(missing)
     return archived
 
 
 def prepare(
-    warehouse: Warehouse, catalog: Catalog, files: DataFrame, objects: ObjectStore, carry: tuple[str, ...] = ()
+    warehouse: Warehouse,
+    entities: Collection[Entity],
+    files: DataFrame,
+    objects: ObjectStore,
+    *,
+    carry: Sequence[str] = (),
+    area: str | None = None,
 ) -> Prepared:
-    """Archive routed files and stage their CSVs, which keep the ``carry`` columns.
+    """Archive routed files and unpack them to CSVs, which keep the ``carry`` columns.
+
+    With an ``area``, all the CSVs are staged there. Without one, only those that come out of zips and
+    workbooks are staged, and plain files are read from the archive, which saves writing them twice.
 
     Files without an entity are only archived. Nothing is tried for an entity with an unknown preproc.
     """
-    # At most one value per entity.
-    (table_ids,) = files.agg(F.collect_set("table_id")).first()
-    supported = [entity for entity in catalog.entities if entity.table_id in table_ids and entity.preproc in PREPROCESSORS]
-    is_supported = F.col("table_id").isin([entity.table_id for entity in supported])
-    wanted = files.where(F.col("table_id").isNull() | is_supported)
+    plain = [entity for entity in entities if entity.preproc == PLAIN]
+    packed = [entity for entity in entities if entity.preproc in (UNZIP, WORKBOOK)]
+    is_supported = belongs_to(plain + packed)
     passed = ["id", "table_id", "created", *carry]
-    archived = archive_originals(warehouse, wanted.select(*passed, *OBJECT_ID, "file"), objects)
-
-    area = warehouse.staging_area()
-    opened = _open(archived.select(*passed, "content"), supported).withColumn("staged_files", F.size("members"))
-    staged = store(warehouse.spark, one_row_per_member(opened), area, ["table_id"])
-
-    results = staged.where("member_no <= 1").select("id", "staged_files", "error")
-    state = (
-        F.when(F.col("table_id").isNull(), DISCARDED)
-        .when(~is_supported, RUNNING)
-        .when(F.col("staged_files").isNotNull() & F.col("error").isNull(), READY)
-        .otherwise(FAILED)
-    )
-    files = (
-        files.join(results, "id", "left")
-        .withColumn("state", state)
-        .withColumns(
-            {
-                "staged_files": F.zeroifnull("staged_files"),
-                "staged_key": _when_state(READY, F.concat(F.lit(f"{area}/table_id="), "table_id", F.lit("#id="), "id")),
-                "error": F.coalesce(
-                    "error",
-                    _when_state(FAILED, F.lit(MISSING_OBJECT)),
-                    _when_state(RUNNING, F.lit("the entity's preproc is unknown")),
-                ),
-            }
-        )
-    )
-    return Prepared(files, staged.where(F.col("error").isNull()).drop("error", "staged_files"))
+    wanted = files.where(F.col("table_id").isNull() | is_supported).select(*passed, *OBJECT_ID, "file")
+    archived = archive_originals(warehouse, wanted, objects).select(*passed, "content")
+
+    csvs = _as_they_are(archived.where(belongs_to(plain)))
+    if packed:
+        unpacked = _unpacked(archived, packed)
+        csvs = csvs.unionByName(unpacked if area else warehouse.stage(unpacked, ["table_id"]))
+    if area:
+        csvs = store(warehouse.spark, csvs, area, ["table_id"])
+    return Prepared(_with_state(files, csvs, is_supported), csvs.where(F.col("error").isNull()))
 
 
 def route_files(warehouse: Warehouse, catalog: Catalog, objects: ObjectStore, run: Run) -> DataFrame:
     """Claim the backlog and route it. Files that match no pattern are archived, then leave the registry."""
-    registry = Registry(warehouse)
-    files = registry.claim(lambda rows: route(rows.where(run.may_take(RUNNING)), catalog), run)
-    unmatched = files.where(F.col("table_id").isNull())
-    archive_originals(warehouse, unmatched.select("id", *OBJECT_ID, "file", "created"), objects)
-    registry.update(unmatched.withColumn("state", F.lit(DELETED)))
-
-    files = files.withColumn("state", F.when(F.col("table_id").isNull(), DISCARDED).otherwise(RUNNING))
-    report(run, files.withColumn("error", F.lit(None)), "state")
+    files = Registry(warehouse).claim(lambda registry: route(registry.where(run.may_take(RUNNING)), catalog), run)
+    unmatched = F.col("table_id").isNull()
+    archive_originals(warehouse, files.where(unmatched).select("id", *OBJECT_ID, "file", "created"), objects)
+    ending = {"state": F.when(unmatched, DISCARDED).otherwise(RUNNING), "outcome": F.when(unmatched, outcomes.DISCARDED)}
+    files = outcomes.settle(warehouse, files.withColumns(ending), run)
     return files.withColumns(archive_place(F.col("file"), F.col("created")))
 
 
 def preprocess(warehouse: Warehouse, catalog: Catalog, objects: ObjectStore, run: Run) -> DataFrame:
-    """Claim the waiting files that have an entity, stage them, and mark each Ready or Failed."""
-    registry = Registry(warehouse)
-    claimed = registry.claim(lambda rows: route(rows.where(run.may_take(RUNNING)), catalog).where("table_id IS NOT NULL"), run)
-    files = checkpoint(prepare(warehouse, catalog, claimed, objects).files)
-    record_errors(warehouse, files, run)
-    registry.update(files)
-    report(run, files, "state")
-    return files
+    """Claim the waiting files that have an entity, stage their CSVs, and mark each file Ready or Failed.
 
+    A Ready file's ``staged_key`` is the Parquet folder of its CSVs and, after ``#``, the filter that picks them.
+    """
 
-@retry_on_conflict
-def record_errors(warehouse: Warehouse, files: DataFrame, run: Run) -> None:
-    """Add the files that have an ``error`` to the table file_errors."""
-    failed = files.where(F.col("error").isNotNull()).select("id", *OBJECT_ID, "error", F.lit(run.job_id).alias("job_id"))
-    warehouse.control("file_errors").append(failed)
+    def choose(registry: DataFrame) -> DataFrame:
+        return route(registry.where(run.may_take(RUNNING, READY)), catalog).where(F.col("table_id").isNotNull())
 
+    claimed, area = Registry(warehouse).claim(choose, run), warehouse.staging_area()
+    files = prepare(warehouse, catalog.entities, claimed, objects, area=area).files
+    staged_key = F.concat(F.lit(f"{area}/table_id="), "table_id", F.lit("#id="), "id")
+    files = files.withColumn("staged_key", F.when(F.col("state") == READY, staged_key))
+    return outcomes.settle(warehouse, files, run, {"staged": {run.job_id: area}})
 
-def _open(archived: DataFrame, entities: list[Entity]) -> DataFrame:
-    """Plain files stay where they are, and in the JVM.
 
-    Zips and workbooks cost far more per byte and lie together in the archive, so they are spread out.
-    """
-    plain = to_csvs(archived, [entity for entity in entities if entity.preproc == PLAIN])
-    packed = [entity for entity in entities if entity.preproc != PLAIN]
-    return plain.unionByName(to_csvs(archived.hint("rebalance"), packed)) if packed else plain
+def staged_csvs(warehouse: Warehouse, run: Run) -> DataFrame:
+    """The CSVs that the latest ``preprocess`` staged, which must have been a step of the same run."""
+    area = Registry(warehouse).table().notes.get("staged", {}).get(run.job_id)
+    if area is None:
+        raise LookupError(f"the latest staged files are not those of run {run.job_id}")
+    return warehouse.spark.read.schema(_STAGED_CSVS).parquet(area).where(F.col("error").isNull())
 
 
-def _when_state(state: str, value: Column) -> Column:
-    return F.when(F.col("state") == state, value)
+def _as_they_are(archived: DataFrame) -> DataFrame:
+    one, no_error = F.lit(1), F.lit(None).cast("string")
+    return archived.withColumns(
+        {"member_no": one, "member_name": F.lit(PLAIN_MEMBER), "staged_files": one, "error": no_error}
+    )
+
+
+def _unpacked(archived: DataFrame, entities: list[Entity]) -> DataFrame:
+    """Zips and workbooks cost far more per byte than a scan and lie together in the archive, so they are spread out."""
+    opened = to_csvs(archived.hint("rebalance"), entities)
+    return one_row_per_member(opened.withColumn("staged_files", F.size("members")))
+
+
+def _with_state(files: DataFrame, csvs: DataFrame, is_supported: Column) -> DataFrame:
+    def ending(state: str, outcome: str | None = None, error: Column | str | None = None) -> Column:
+        return F.struct(F.lit(state).alias("state"), F.lit(outcome).alias("outcome"), F.lit(error).alias("error"))
+
+    not_fetched = F.when(F.col("file_size") > MAX_OBJECT_BYTES, OVERSIZED_OBJECT).otherwise(MISSING_OBJECT)
+    result = (
+        F.when(F.col("table_id").isNull(), ending(DISCARDED, outcomes.DISCARDED))
+        .when(~is_supported, ending(RUNNING, outcomes.UNSUPPORTED, UNKNOWN_PREPROC))
+        .when(F.col("staged_files").isNull(), ending(FAILED, outcomes.UNREADABLE, not_fetched))
+        .when(F.col("error").isNotNull(), ending(FAILED, outcomes.UNREADABLE, F.col("error")))
+        .otherwise(ending(READY))
+    )
+    return files.join(csvs.where("member_no <= 1").select("id", "staged_files", "error"), "id", "left").withColumns(
+        {"staged_files": F.zeroifnull("staged_files"), **{name: result[name] for name in ("state", "outcome", "error")}}
+    )

@@ -15,8 +15,8 @@ from lakedock.functions.times import moment
 from lakedock.model import ARRIVAL_ORDER, DISCARDED, FILE_REGISTRY, REGISTERED, RUNNING
 from lakedock.operators import lifecycle
 from lakedock.operators.routing import backlog
-from lakedock.skew import KeyedOrder
 from lakedock.session import checkpoint
+from lakedock.skew import with_serial
 from lakedock.sources.table import Notes, Table, retry_on_conflict
 from lakedock.sources.warehouse import Warehouse
 
@@ -38,9 +38,12 @@ class Run:
         return {"state": state, "job_id": F.lit(self.job_id), "last_updated": moment(self.now)}
 
     def may_take(self, *own_states: str) -> Column:
-        """True for waiting files, and for those that an earlier step or attempt of this run left in ``own_states``."""
-        state = F.col("state")
-        return (state == REGISTERED) | (state.isin(*own_states) & F.col("job_id").eqNullSafe(self.job_id))
+        """True for waiting files, and for those that this run ``holds``."""
+        return (F.col("state") == REGISTERED) | self.holds(*own_states)
+
+    def holds(self, *states: str) -> Column:
+        """True for the files that an earlier step or attempt of this run left in one of ``states``."""
+        return F.col("state").isin(*states) & F.col("job_id").eqNullSafe(self.job_id)
 
 
 class Registry:
@@ -70,19 +73,11 @@ class Registry:
         table = self.table()
         registry = table.read()
         files = arrivals(registry).withColumns(
-            {
-                "state": F.lit(REGISTERED),
-                "job_id": F.lit(job_id),
-                "last_updated": F.lit(None).cast("timestamp_ntz"),
-                "_serial": F.monotonically_increasing_id(),
-            }
+            {"state": F.lit(REGISTERED), "job_id": F.lit(job_id), "last_updated": F.lit(None).cast("timestamp_ntz")}
         )
-        files = checkpoint(files)
-        last_id = self._last_id(table)
-        numbered = KeyedOrder(files, ["state"], ["_serial"]).numbered(files, "id").drop("_serial")
-        numbered = numbered.withColumn("id", F.col("id") + last_id)
-        table.append(numbered.select(*registry.columns), {**(notes or {}), "last_id": last_id + files.count()})
-        return numbered
+        files, last_id = with_serial(files, "id", after=self._last_id(table))
+        table.append(files.select(*registry.columns), {**(notes or {}), "last_id": last_id})
+        return files
 
     @retry_on_conflict
     def claim(self, choose: Choice, run: Run) -> DataFrame:
@@ -101,9 +96,9 @@ class Registry:
         return self.claim(lambda registry: backlog(registry).orderBy(*ARRIVAL_ORDER).limit(size), run)
 
     @retry_on_conflict
-    def update(self, updates: DataFrame) -> None:
+    def update(self, updates: DataFrame, notes: Notes | None = None) -> None:
         """Set state, job_id and last_updated from one row per ``id``. The state Deleted removes a file."""
-        self._apply(self.table(), updates)
+        self._apply(self.table(), updates, notes)
 
     @retry_on_conflict
     def requeue_stuck(self, now: datetime, timeout: timedelta) -> None:
@@ -113,9 +108,9 @@ class Registry:
         self._apply(table, stuck.withColumns({"state": F.lit(REGISTERED), "last_updated": moment(now)}))
 
     @staticmethod
-    def _apply(table: Table, updates: DataFrame) -> None:
+    def _apply(table: Table, updates: DataFrame, notes: Notes | None = None) -> None:
         portion = table.holding(updates.select("id"))
-        table.replace(portion, lifecycle.apply_updates(portion.rows, updates))
+        table.replace(portion, lifecycle.apply_updates(portion.rows, updates), notes)
 
     @staticmethod
     def _last_id(table: Table) -> int:

@@ -16,14 +16,14 @@ from lakedock.streaming import queue
 
 def parse_arrival_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per file that a faultless records message announces; redeliveries count once."""
-    inspected = inspect_messages(Inputs(spark, data_dir).read("queue_messages"))
-    return announced_records(inspected).drop("sent_at").distinct()
+    inspected = inspect_messages(Inputs(spark, data_dir).read("queue_messages").distinct())
+    return announced_records(inspected).drop("sent_at")
 
 
 def landing_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The object-created events for the landing folder, one per message."""
-    inspected = inspect_messages(Inputs(spark, data_dir).read("queue_messages"))
-    return landing_events(inspected, LandingZone()).select("message_id", "key_path", "file_size", "created").distinct()
+    inspected = inspect_messages(Inputs(spark, data_dir).read("queue_messages").distinct())
+    return landing_events(inspected, LandingZone()).select("message_id", "key_path", "file_size", "created")
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakedock.functions.delimited import Dialect, fields_of_each, read_records
+from lakedock.functions.delimited import field_value, split_fields, split_records
 from lakedock.model import OBJECT_ID, PLAIN, READY
 from lakedock.operators import quality, records
 from lakedock.operators.inventory import FINGERPRINT, fingerprinted
@@ -55,12 +55,16 @@ def unzip_nested_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every workbook's first sheet as CSV, and return its rows as they are read back from that."""
     staged = unpacking.stage_sheets(Warehouse.fresh(spark), Inputs(spark, data_dir).objects())
-    dialect = Dialect()
-    rows = fields_of_each(read_records(F.col("content"), dialect), dialect.delimiter)
+    rows = F.posexplode_outer(split_records(F.col("content").cast("string"), ","))
     return (
-        staged.select(*OBJECT_ID, F.posexplode_outer(rows).alias("row_no", "cells"), "status")
-        .where("cells IS NOT NULL OR status = 'damaged'")
-        .withColumn("row_no", F.zeroifnull(F.col("row_no").cast("bigint") + 1))
+        staged.select(*OBJECT_ID, rows.alias("index", "record"), "status")
+        .where("record IS NOT NULL OR status = 'damaged'")
+        .select(
+            *OBJECT_ID,
+            F.zeroifnull(F.col("index").cast("bigint") + 1).alias("row_no"),
+            F.transform(split_fields(F.col("record"), ","), field_value).alias("cells"),
+            "status",
+        )
     )
 
 
@@ -70,7 +74,7 @@ def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = inputs.catalog()
     entities = [entity for entity in catalog.entities if entity.preproc == PLAIN]
     has_header = F.col("table_id").isin([entity.table_id for entity in entities if entity.has_header])
-    return records.all_records(records.readable_files(inputs.objects(), catalog, entities), entities).select(
+    return records.read_records(records.routed_files(inputs.objects(), catalog), entities, headers=True).select(
         *OBJECT_ID,
         F.col("row_no").alias("record_no"),
         "table_id",
@@ -95,8 +99,8 @@ def preview_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five data records of every readable file, be it CSV, zip or workbook."""
     inputs = Inputs(spark, data_dir)
     catalog = inputs.catalog()
-    files = records.readable_files(inputs.objects(), catalog, catalog.entities)
-    preview = records.data_records(files, catalog.entities, PREVIEW_RECORDS)
+    files = records.routed_files(inputs.objects(), catalog)
+    preview = records.leading_records(files, catalog.entities, PREVIEW_RECORDS)
     return preview.select(*OBJECT_ID, "row_no", "table_id", "fields")
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lakedock.functions.columns import columns, quoted, row_of
+from lakedock.functions.columns import columns, row_of
 from lakedock.session import checkpoint
 
 # Slices have about this many rows, or more where that would give too many for each shuffle partition.
@@ -17,12 +19,12 @@ ROWS_PER_SLICE_SETTING = "spark.lakedock.minRowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 5_000
 SLICES_PER_PARTITION = 16
 
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 
 _SLICE = "_slice"
 _GROUP = "_group"
 _CARRY = "_carry"
-_KEY_HASH = "_key_hash"
+_ALL_PARTITIONS = 2**31 - 1
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -66,28 +68,60 @@ class KeyedOrder:
         )
         if not self.cut_count:
             return result.drop(_SLICE)
-        sums = self._hot_slices(rows).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        sums = self._hot_slices(self._sliced(rows)).agg(*(F.sum(part).alias(name) for name, part in amounts.items()))
         carry = F.struct(*(F.sum(name).over(self._other_slices()).alias(name) for name in amounts))
         totals = {name: F.col(name) + F.zeroifnull(F.col(_CARRY)[name]) for name in amounts}
-        return self._with_carry(result, sums, carry).withColumns(totals).drop(_CARRY)
+        return self._with_carry(result, sums.withColumn(_CARRY, carry)).withColumns(totals).drop(_CARRY)
 
     def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the nearest non-null ``value`` among the key's earlier rows."""
-        return self._nearest(rows, name, value, backwards=False)
-
-    def following(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the nearest non-null ``value`` among the key's later rows."""
-        return self._nearest(rows, name, value, backwards=True)
-
-    def _nearest(self, rows: DataFrame, name: str, value: Column, backwards: bool) -> DataFrame:
-        passed = self._within_slice(backwards).rowsBetween(Window.unboundedPreceding, -1)
-        result = self._sliced(rows).withColumn(name, F.last(value, ignorenulls=True).over(passed))
+        sliced, passed = self._sliced(rows), self._within_slice().rowsBetween(Window.unboundedPreceding, -1)
+        result = sliced.withColumn(name, F.last(value, ignorenulls=True).over(passed))
         if not self.cut_count:
             return result.drop(_SLICE)
-        at_edge = F.min_by if backwards else F.max_by
-        edges = self._hot_slices(rows).agg(at_edge(value, F.when(value.isNotNull(), self._position)).alias(name))
-        carry = F.last(name, ignorenulls=True).over(self._other_slices(backwards))
-        return self._with_carry(result, edges, carry).withColumn(name, F.coalesce(name, _CARRY)).drop(_CARRY)
+        lasts = self._hot_slices(sliced).agg(F.max_by(value, F.when(value.isNotNull(), self._position)).alias(name))
+        carries = lasts.withColumn(_CARRY, F.last(name, ignorenulls=True).over(self._other_slices()))
+        return self._with_carry(result, carries).withColumn(name, F.coalesce(name, _CARRY)).drop(_CARRY)
+
+    def runs(self, rows: DataFrame, alike: Sequence[str], start: str) -> DataFrame:
+        """The first row of each run of successive rows that are equal in the ``alike`` columns.
+
+        ``_is_first`` marks a key's first run, and ``_next_start`` is the non-null ``start`` of the run that
+        follows, if any. The rows are read and shuffled once, right away.
+        """
+        value, in_slice = row_of(alike), self._within_slice()
+        heads = checkpoint(
+            self._sliced(rows)
+            .withColumn("_before", F.lag(value).over(in_slice))
+            .where(~value.eqNullSafe(F.col("_before")))
+            .withColumns({"_is_first": F.col("_before").isNull(), "_next_start": F.lead(start).over(in_slice)})
+            .drop("_before")
+        )
+        if not self.cut_count:
+            return heads.drop(_SLICE)
+
+        # So far each slice was taken for a whole key, so a run that crosses a cut has a head on both sides.
+        opening = F.when(F.col("_is_first"), F.struct(value.alias("value"), F.col(start).alias("start"), "_next_start"))
+        continues = F.col("_before").eqNullSafe(F.col("_opening.value"))
+        first_true_start = F.when(continues, F.col("_opening._next_start")).otherwise(F.col("_opening.start"))
+        carry = F.struct(
+            F.col("_before").isNotNull().alias("follows"),
+            continues.alias("continues"),
+            F.last(first_true_start, ignorenulls=True).over(self._other_slices(later=True)).alias("next_start"),
+        )
+        carries = checkpoint(
+            self._hot_slices(heads)
+            .agg(F.min(opening).alias("_opening"), F.max_by(value, self._position).alias("_closing"))
+            .withColumn("_before", F.last("_closing").over(self._other_slices()))
+            .select(_GROUP, _SLICE, carry.alias(_CARRY))
+        )
+        return (
+            self._with_carry(heads, carries)
+            .where(f"NOT _is_first OR {_CARRY}.continues IS NOT TRUE")
+            .withColumn("_is_first", F.expr(f"_is_first AND {_CARRY}.follows IS NOT TRUE"))
+            .withColumn("_next_start", F.coalesce("_next_start", f"{_CARRY}.next_start"))
+            .drop(_CARRY)
+        )
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice: for a hot key, the number of cuts at or before it, found by binary search."""
@@ -100,21 +134,21 @@ class KeyedOrder:
         steps = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
         return rows.withColumn(_SLICE, F.when(self._is_hot, F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0))
 
-    def _hot_slices(self, rows: DataFrame) -> GroupedData:
+    def _hot_slices(self, sliced: DataFrame) -> GroupedData:
         """The rows of hot keys by key and slice. There are fewer than two such groups per cut."""
-        return self._sliced(rows.where(self._is_hot)).groupBy(row_of(self.keys).alias(_GROUP), _SLICE)
+        return sliced.where(self._is_hot).groupBy(row_of(self.keys).alias(_GROUP), _SLICE)
 
-    def _with_carry(self, rows: DataFrame, summaries: DataFrame, carry: Column) -> DataFrame:
-        carries = F.broadcast(summaries.select(_GROUP, _SLICE, carry.alias(_CARRY)))
-        return rows.withColumn(_GROUP, row_of(self.keys)).join(carries, [_GROUP, _SLICE], "left").drop(_GROUP, _SLICE)
+    def _with_carry(self, sliced: DataFrame, carries: DataFrame) -> DataFrame:
+        carries = F.broadcast(carries.select(_GROUP, _SLICE, _CARRY))
+        return sliced.withColumn(_GROUP, row_of(self.keys)).join(carries, [_GROUP, _SLICE], "left").drop(_GROUP, _SLICE)
 
-    def _within_slice(self, backwards: bool = False) -> WindowSpec:
-        order = [name.desc() if backwards else name for name in columns(self.order)]
-        return Window.partitionBy(*columns(self.keys), _SLICE).orderBy(*order)
+    def _within_slice(self) -> WindowSpec:
+        return Window.partitionBy(*columns(self.keys), _SLICE).orderBy(*columns(self.order))
 
     @staticmethod
-    def _other_slices(backwards: bool = False) -> WindowSpec:
-        order = F.desc(_SLICE) if backwards else F.asc(_SLICE)
+    def _other_slices(later: bool = False) -> WindowSpec:
+        """A key's earlier or later slices, with the nearest one last."""
+        order = F.desc(_SLICE) if later else F.asc(_SLICE)
         return Window.partitionBy(_GROUP).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -137,14 +171,10 @@ def join_on_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: s
     """Join ``rows``, in which a key may be hot, to a side with at most one row per key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A side
-    that was just aggregated by the key is not shuffled again, which silently turns that off. Joining
-    on the key's hash as well gives both sides a shuffle of their own. Small sides are still broadcast.
+    that was just aggregated by the key is not shuffled again, which silently turns that off. A coalesce
+    that merges nothing makes Spark forget that partitioning. Small sides are still broadcast.
     """
-    types = dict(rows.dtypes)
-    same_types = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys)
-    key_hash = F.expr(f"xxhash64({same_types})")
-    left, right = rows.withColumn(_KEY_HASH, key_hash), per_key.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    return rows.join(per_key.coalesce(_ALL_PARTITIONS), list(keys), how)
 
 
 def measured_side(rows: DataFrame) -> DataFrame:
@@ -158,3 +188,17 @@ def measured_side(rows: DataFrame) -> DataFrame:
     if size == 0:
         return rows.limit(0)
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
+def with_serial(rows: DataFrame, name: str, after: int) -> tuple[DataFrame, int]:
+    """Checkpoint the rows and give them the numbers that follow ``after``, without a shuffle. Also returns the last."""
+    rows = checkpoint(rows.withColumns({"_task": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    # One row per task.
+    tasks = rows.groupBy("_task").agg(F.min(name).alias("first"), F.count("*").alias("size")).collect()
+    taken = list(accumulate((task.size for task in tasks), initial=after))
+    shifts = {
+        "_task": pa.array([task["_task"] for task in tasks], pa.int32()),
+        "_shift": pa.array([before + 1 - task.first for task, before in zip(tasks, taken)], pa.int64()),
+    }
+    shifted = rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(shifts))), "_task")
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(*shifts), taken[-1]

@@ -14,6 +14,9 @@ from lakedock.functions.columns import columns
 from lakedock.model import OBJECT_ID
 from lakedock.sources.blobs import map_files
 
+# An object travels as one Spark row, and its text as one Java string, which holds half as much as a row.
+MAX_OBJECT_BYTES = 1_000_000_000
+
 
 class ObjectStore(Protocol):
     def fetch(self, files: DataFrame) -> DataFrame:
@@ -35,7 +38,8 @@ class ObjectTable:
 class Buckets:
     """Objects as files below a URI per bucket, such as ``s3://raw-landing`` or a mounted folder.
 
-    Tasks read exactly the files that are asked for, so a bucket is never listed.
+    Tasks read exactly the files that are asked for, so a bucket is never listed. A file of more than
+    MAX_OBJECT_BYTES is not fetched: it fails alone, where reading it would fail the whole run.
     """
 
     roots: Mapping[str, str]
@@ -50,7 +54,8 @@ class Buckets:
                 connections[bucket] = fs.FileSystem.from_uri(roots[bucket])
             file_system, root = connections[bucket]
             path = f"{root}/{key_path}"
-            if not file_system.get_file_info(path).is_file:
+            found = file_system.get_file_info(path)
+            if not found.is_file or found.size > MAX_OBJECT_BYTES:
                 return (None,)
             with file_system.open_input_file(path) as source:
                 return (source.read(),)

@@ -34,8 +34,9 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/control/{_folder_name(name)}")
 
     def archive(self, originals: DataFrame) -> DataFrame:
-        """Store one batch of raw files, arranged by ``name`` and ``subfolder``."""
-        return store(self.spark, originals, unused_folder(f"{self.root}/archive"), ["name", "subfolder"])
+        """Store one batch of raw files, arranged by ``name`` and ``subfolder``, and by ``table_id`` once routed."""
+        levels = [level for level in ("name", "subfolder", "table_id") if level in originals.columns]
+        return store(self.spark, originals, unused_folder(f"{self.root}/archive"), levels)
 
     def staging_area(self) -> str:
         return unused_folder(f"{self.root}/staging")

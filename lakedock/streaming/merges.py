@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from lakedock.functions.columns import columns, has_key, pick, row_of
 from lakedock.model import LINE_ID, LINE_ORDER
 from lakedock.operators import scd1, scd2
-from lakedock.skew import join_on_key
-from lakedock.operators.staged import latest_lines
+from lakedock.operators.staged import latest_lines, line_order
 from lakedock.session import checkpoint
+from lakedock.skew import join_on_key
 from lakedock.sources.table import Table
 from lakedock.sources.warehouse import Warehouse
 from lakedock.streaming.batches import Batch, run_batches
@@ -37,8 +37,10 @@ def upsert_stream(
             return
         latest = latest_lines(batch.rows, keys).withColumn(WRITTEN_BY, row_of(LINE_ORDER))
         portion = target.holding(pick(batch.rows, keys))
+        if WRITTEN_BY in portion.rows.columns:
+            latest = _not_overtaken(latest, portion.rows, keys)
         rows = portion.rows.unionByName(latest.select(WRITTEN_BY).limit(0), allowMissingColumns=True)
-        target.replace(portion, scd1.upsert(rows, latest, keys, guard=False, version=WRITTEN_BY), batch.notes)
+        target.replace(portion, scd1.upsert(rows, latest, keys, guard=False), batch.notes)
 
     run_batches(_keyless_once(lines, keys), warehouse, f"upsert.{table}", merge, every=every)
     return warehouse.target(table)
@@ -55,8 +57,8 @@ def track_history(
     """Merge lines into a type 2 table, slotting late ones into their place in the history.
 
     A line that changed nothing may come to matter once a late one lands before it, so all lines are
-    logged. Each batch winds its keys back to their earliest new line and replays the log from there.
-    Lines that come in order wind nothing back. The stream must be the table's only writer.
+    logged. A key with a late line is wound back to that line's time, and its log is replayed from there.
+    A batch without late lines is a plain replay. The stream must be the table's only writer.
     """
 
     def merge(batch: Batch) -> None:
@@ -65,15 +67,22 @@ def track_history(
             return
         keyed = batch.rows.where(has_key(keys))
         if batch.is_new_to(line_log):
-            line_log.append(keyed.dropDuplicates(LINE_ID), batch.notes)
-
-        since = keyed.groupBy(*columns(keys)).agg(F.min("arrived_at").alias("_since"))
-        again = join_on_key(line_log.read(), since, keys).where("arrived_at >= _since").drop("_since")
-        again = checkpoint(again.unionByName(batch.rows.where(~has_key(keys))))
+            line_log.append(keyed.withColumn("_batch", F.lit(batch.number).cast("bigint")), batch.notes)
         portion = target.holding(pick(keyed, keys))
-        rewound = checkpoint(_rewind(portion.rows, since, keys))
-        versions = scd2.open_versions(again, F.col("arrived_at")).withColumn(FROM_STREAM, F.lit(True))
-        target.replace(portion, scd2.replay(rewound, versions, keys, tracked, LINE_ORDER), batch.notes)
+        history, due = _with_origin(portion.rows), batch.rows
+
+        if batch.number > 0:
+            since = keyed.groupBy(*columns(keys)).agg(F.min("arrived_at").alias("_since"))
+            # Parquet statistics skip the log's files from before the batch's earliest line.
+            recent = line_log.read().where(F.col("arrived_at") >= keyed.agg(F.min("arrived_at")).scalar())
+            overtaken = join_on_key(recent.where(F.col("_batch") < batch.number), since, keys)
+            overtaken = checkpoint(overtaken.where("arrived_at >= _since"))
+            if not overtaken.isEmpty():
+                history = checkpoint(_rewind(history, pick(overtaken, [*keys, "_since"]).distinct(), keys))
+                due = due.unionByName(pick(overtaken, due.columns))
+
+        versions = scd2.open_versions(due.distinct(), F.col("arrived_at")).withColumn(FROM_STREAM, F.lit(True))
+        target.replace(portion, scd2.replay(history, versions, line_order(due, keys), tracked), batch.notes)
 
     run_batches(_keyless_once(lines, keys), warehouse, f"history.{table}", merge, every=every)
     return warehouse.target(table)
@@ -84,10 +93,19 @@ def _keyless_once(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lines.where(has_key(keys)).unionByName(lines.where(~has_key(keys)).dropDuplicates(LINE_ID))
 
 
+def _not_overtaken(latest: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lines whose key was not written by a later line already."""
+    written = rows.where(F.col(WRITTEN_BY).isNotNull()).groupBy(*columns(keys)).agg(F.max(WRITTEN_BY).alias("_held"))
+    return join_on_key(latest, written, keys, "left").where(f"(_held >= {WRITTEN_BY}) IS NOT TRUE").drop("_held")
+
+
+def _with_origin(history: DataFrame) -> DataFrame:
+    known = F.col(FROM_STREAM) if FROM_STREAM in history.columns else F.lit(None)
+    return history.withColumn(FROM_STREAM, F.coalesce(known, F.when(F.col("is_current"), False)))
+
+
 def _rewind(history: DataFrame, since: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Undo what the stream did to each key at or after its ``_since``."""
-    known = F.col(FROM_STREAM) if FROM_STREAM in history.columns else F.lit(None)
-    history = history.withColumn(FROM_STREAM, F.coalesce(known, F.when(F.col("is_current"), False)))
     reopen = F.expr(f"({FROM_STREAM} IS NOT NULL AND NOT is_current AND end_date >= _since) IS TRUE")
     return (
         join_on_key(history, since, keys, "left")

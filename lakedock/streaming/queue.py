@@ -51,13 +51,10 @@ def drain_queue(warehouse: Warehouse, messages: DataFrame, job_id: str) -> bool:
 def route_arrivals(
     warehouse: Warehouse, messages: DataFrame, catalog: Catalog, every: str | None = None
 ) -> list[Table]:
-    """Sort announced files into the tables routed_arrivals and discarded_arrivals, and return both.
-
-    Message ids are remembered without a time limit, since a redelivery may come at any time.
-    """
+    """Sort announced files into the tables routed_arrivals and discarded_arrivals, and return both."""
     outputs = {"routed": "routed_arrivals", "discarded": "discarded_arrivals"}
-    files = announced_records(inspect_messages(messages)).select("message_id", "record_no", "bucket", "key_path", "file")
-    decided = with_entity(route(files.dropDuplicates(["message_id", "record_no"]), catalog), catalog, "preproc")
+    files = _announced_once(messages).select("message_id", "record_no", "bucket", "key_path", "file")
+    decided = with_entity(route(files, catalog), catalog, "preproc")
     decision = F.when(F.col("table_id").isNull(), "discarded").otherwise("routed").alias("decision")
 
     def append(batch: Batch) -> None:
@@ -75,7 +72,10 @@ def route_arrivals(
 
 def track_volume(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> Table:
     """Keep the table arrival_volume up to date. There is no watermark, so no event is ever too late."""
-    files = announced_records(inspect_messages(messages))
-    files = files.select("message_id", "record_no", "bucket", "file_size", "created", "sent_at")
-    volume = hourly_volume(files.dropDuplicates(["message_id", "record_no"]))
+    volume = hourly_volume(_announced_once(messages))
     return maintain_aggregate(warehouse, volume, "arrival_volume", ["bucket", "hour_start"], every)
+
+
+def _announced_once(messages: DataFrame) -> DataFrame:
+    """Message ids are remembered without a time limit, since a redelivery may come at any time."""
+    return announced_records(inspect_messages(messages.dropDuplicates(["message_id"])))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakedock.functions import names, times
-from lakedock.functions.delimited import fields_of_each, split_records
+from lakedock.functions.delimited import split_table
 from lakedock.functions.encodings import decode_text, standard_encoding
 from lakedock.functions.patterns import spark_pattern
 from lakedock.functions.values import parse_value, type_name
@@ -21,7 +21,7 @@ def check(spark, data_type, cases, expression):
 
 
 def split(spark, texts, delimiter):
-    return evaluate(spark, "string", texts, lambda text: fields_of_each(split_records(text, delimiter), delimiter))
+    return evaluate(spark, "string", texts, lambda text: split_table(text, delimiter))
 
 
 def test_keys_decode_as_in_the_standard_library(spark):

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakedock import skew
-from lakedock.skew import KeyedOrder, join_on_key, measured_side
+from lakedock.skew import KeyedOrder, join_on_key, measured_side, with_serial
 from tests.helpers import assert_same_rows, day, frame, plan_of
 
 
@@ -22,18 +22,36 @@ def test_sliced_windows_equal_plain_ones(rows, tiny_slices):
     assert order.cut_count > 20
     value = F.col("value")
     actual = order.running_totals(order.numbered(rows, "place"), {"total": value})
-    actual = order.following(order.previous(actual, "before", value), "after", value)
+    actual = order.previous(actual, "before", value)
 
     window = Window.partitionBy("`the.key`").orderBy("at", "n")
     expected = {
         "place": F.row_number().over(window),
         "total": F.zeroifnull(F.sum(value).over(window)),
         "before": F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1)),
-        "after": F.first(value, ignorenulls=True).over(window.rowsBetween(1, Window.unboundedFollowing)),
     }
     assert_same_rows(actual, rows.withColumns(expected))
 
 
+@pytest.mark.parametrize("run_length", [1, 9, 150])
+def test_runs_are_found_across_any_number_of_cuts(rows, tiny_slices, run_length):
+    rows = rows.withColumn("phase", F.expr(f"nullif(n div {run_length} % 3, 0)"))
+    window, phase = Window.partitionBy("`the.key`").orderBy("n"), F.struct("phase")
+    expected = (
+        rows.withColumns({"changed": ~phase.eqNullSafe(F.lag(phase).over(window))})
+        .where("changed")
+        .withColumns({"_is_first": F.row_number().over(window) == 1, "_next_start": F.lead("n").over(window)})
+    )
+    assert_same_rows(KeyedOrder(rows, ["the.key"], ["n"]).runs(rows, ["phase"], "n"), expected.drop("changed"))
+
+
+@pytest.mark.parametrize("count", [0, 700])
+def test_serial_numbers_have_no_gaps_however_the_rows_are_spread(spark, count):
+    rows, last = with_serial(spark.range(1000, numPartitions=7).where(F.col("id") < count), "serial", after=41)
+    assert sorted(row.serial for row in rows.collect()) == list(range(42, 42 + count))
+    assert last == 41 + count
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
