@@ -1,8 +1,8 @@
 """CSV held in a text column, split into records and fields.
 
 Spark's CSV reader takes paths or single lines. Here a whole file is one value, and its quoted
-fields may hold line breaks, so the splitting is done by two regular expressions. Their quantifiers
-are possessive, which keeps the time linear and the stack flat however long a field is.
+fields may hold line breaks, so the splitting is done by two regular expressions. They never
+backtrack, which keeps the time linear and the stack flat however long a field is.
 
 A quote is special only at the start of a field. One that is never closed is ordinary text.
 """
@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# An atomic group means the same as a possessive quantifier, but Java runs it as a tighter loop.
+_QUOTED = r'"(?>[^"]*)(?:""(?>[^"]*))*+"'
 
 
 @dataclass(frozen=True)
@@ -29,15 +30,15 @@ class Dialect:
 
 def split_records(text: Column, delimiter: str) -> Column:
     """The text of each record. Records end at LF or CRLF outside quotes; empty lines are none."""
-    record = rf'(?:[^"\r\n]++|(?<=\A|\n|{_escaped(delimiter)}){_QUOTED}|"|\r(?!\n))++'
+    record = rf'(?:(?>[^"\r\n]+)|(?<=\A|\n|{_escaped(delimiter)}){_QUOTED}|"|\r(?!\n))++'
     return F.regexp_extract_all(text, F.lit(record), 0)
 
 
 def split_fields(record: Column, delimiter: str) -> Column:
     """The fields of one record as they are written, quotes included."""
     whole = _escaped(delimiter)
-    unquoted = f"[^{whole}]" if len(delimiter) == 1 else f"(?s:(?!{whole}).)"
-    field = f"{whole}((?:{_QUOTED})?+{unquoted}*+)"
+    unquoted = f"[^{whole}]*" if len(delimiter) == 1 else f"(?s:(?!{whole}).)*+"
+    field = f"{whole}((?:{_QUOTED})?+{unquoted})"
     around_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(field), 1)
     return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, re.escape(delimiter)))
 

@@ -5,28 +5,35 @@ turn comes. The table holds a key from the start, or from the first file with it
 then for good. So one file's fate can hang on another's, but only through keys that some file repeats.
 
 The work is done on *claims*: one row per such key and file that has it, with whether the file
-``_repeats`` it and is still undecided. The table's own keys are claims of file 0.
+``_repeats`` the key and is known to have ``_passed``. The table's own keys are claims of file 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from functools import reduce
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakedock.functions.columns import columns, has_key, pick
 from lakedock.session import checkpoint
-from lakedock.skew import join_on_key, measured_side
+from lakedock.skew import broadcast_if_small, join_on_key
+from lakedock.sources.storage import scratch_table
 
 # A file's place in the load order: a positive number, higher for later files.
 LOAD_NO = "_load_no"
 
-# How many claims of chained files are followed one by one in a pass.
-CHAIN_CLAIMS = 10_000
+CLAIMS_PER_TASK = 200_000
+
+# A file either has a key on which it fails, or has passed, or is still undecided.
+_VERDICT = pa.schema([(LOAD_NO, pa.int64()), ("clashing_key", pa.string()), ("_passes", pa.bool_())])
 
 
 def repeated_in_file(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,78 +43,87 @@ def repeated_in_file(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def failing_files(rows: DataFrame, repeats: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The LOAD_NO of the files in ``rows`` that fail, given their ``repeats`` and the rows ``held`` at first.
+    """The files in ``rows`` that fail, given their ``repeats`` and the rows ``held`` at first.
+
+    Each comes with its LOAD_NO and, as text, one ``clashing_key``.
 
-    A chain of files that hang on each other can only be followed link by link, so each pass does that
-    for a bounded number of the earliest claims. Repeats are rare, and those are often all there are.
-    Otherwise the pass goes on to decide, in parallel, every file that hangs on no undecided one.
+    A pass cuts the load order into ranges, one per task. It decides all of the first range, and every
+    other file that hangs on no undecided file of an earlier range. Few claims are left for the next.
     """
     claims, failed = _all_claims(rows, repeats, held, keys), []
-    while True:
-        claims = checkpoint(claims)
-        key_text = F.array(*(part.cast("string") for part in columns(keys)))
-        earliest = claims.orderBy(LOAD_NO).select(LOAD_NO, key_text, "_repeats").take(CHAIN_CLAIMS + 1)
-        cut_file = earliest[-1][LOAD_NO] if len(earliest) > CHAIN_CLAIMS else None
-        in_turn = _fail_in_turn([claim for claim in earliest if claim[LOAD_NO] != cut_file])
-        chained = rows.sparkSession.createDataFrame(pa.table({LOAD_NO: pa.array(in_turn, pa.int64())}))
-        if cut_file is None:
-            return measured_side(reduce(DataFrame.unionByName, failed, chained)) if failed else chained
-
-        claims = claims.join(chained, LOAD_NO, "left_anti")
-        claims = claims.withColumn("_repeats", F.col("_repeats") & (F.col(LOAD_NO) >= cut_file))
-        doubts = checkpoint(_doubtful_files(claims, keys))
-        failed += [chained, doubts.where("_fails").select(LOAD_NO)]
-        claims = _undecided(claims, doubts, keys)
+    with ExitStack() as scratch:
+        while True:
+            # A checkpoint would keep Spark's size estimate, which the joins of each pass square.
+            claims = scratch.enter_context(scratch_table(rows.sparkSession, claims))
+            ranges = math.ceil(claims.where("NOT _passed").count() / CLAIMS_PER_TASK) or 1
+            verdicts = checkpoint(_judge_in_turn(_open_claims(claims, keys), ranges))
+            failed.append(verdicts.where("clashing_key IS NOT NULL").drop("_passes"))
+            if ranges == 1:
+                return broadcast_if_small(reduce(DataFrame.unionByName, failed))
+            claims = _still_contested(claims, verdicts, keys)
 
 
 def _all_claims(rows: DataFrame, repeats: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
     uses = pick(rows, [*keys, LOAD_NO]).unionByName(pick(held, keys).withColumn(LOAD_NO, F.lit(0)))
     return (
         join_on_key(uses, pick(repeats, keys).distinct(), keys, "left_semi")
-        .withColumn("_repeats", F.lit(False))
-        .unionByName(repeats.withColumn("_repeats", F.lit(True)))
         .groupBy(*columns(keys), LOAD_NO)
-        .agg(F.bool_or("_repeats").alias("_repeats"))
+        .agg((F.count("*") > 1).alias("_repeats"))
+        .withColumn("_passed", F.col(LOAD_NO) == 0)
     )
 
 
-def _doubtful_files(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The files that repeat a key which an earlier file has. Each ``_fails`` if that one is sure to pass."""
-    load_no, repeats = F.col(LOAD_NO), claims.where("_repeats")
-    undecided = repeats.select(LOAD_NO, F.lit(True).alias("_undecided")).distinct()
-    firsts = (
-        join_on_key(claims, undecided, [LOAD_NO], "left")
-        .groupBy(*columns(keys))
-        .agg(F.min(load_no).alias("_first"), F.min(F.when(F.col("_undecided").isNull(), load_no)).alias("_first_sure"))
+def _open_claims(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The claims of undecided files, with the first file that has the key and whether it is surely held."""
+    load_no = F.col(LOAD_NO)
+    firsts = claims.groupBy(*columns(keys)).agg(
+        F.min(load_no).alias("_first"), F.min(F.when(F.col("_passed"), load_no)).alias("_first_passed")
     )
-    return (
-        join_on_key(repeats, firsts, keys)
-        .where(F.col("_first") < load_no)
-        .groupBy(LOAD_NO)
-        .agg((F.count_if(F.col("_first_sure") < load_no) > 0).alias("_fails"))
+    return join_on_key(claims.where("NOT _passed"), firsts, keys).select(
+        LOAD_NO,
+        F.to_json(F.struct(*(part.cast("string").alias(key) for key, part in zip(keys, columns(keys))))).alias("key"),
+        F.col("_repeats").alias("repeats"),
+        F.col("_first").alias("first_file"),
+        (F.col("_first_passed") < load_no).alias("is_held"),
     )
 
 
-def _undecided(claims: DataFrame, doubts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The claims on keys that still doubtful files repeat. Of the files that pass, a key's first is enough."""
-    doubtful = F.col("_fails").isNotNull()
-    claims = claims.join(doubts, LOAD_NO, "left").where("_fails IS NOT TRUE")
-    claims = claims.withColumn("_repeats", F.col("_repeats") & doubtful)
+def _judge_in_turn(open_claims: DataFrame, ranges: int) -> DataFrame:
+    """One verdict per file. A chain of files can only be followed link by link, so each task walks its range."""
+
+    def walk(claims: Iterator[dict]) -> Iterator[tuple[int, str | None, bool | None]]:
+        held, doubtful, range_start = set(), set(), None
+        for load_no, group in groupby(claims, itemgetter(LOAD_NO)):
+            range_start, own = range_start or load_no, list(group)
+            repeated = [claim for claim in own if claim["repeats"]]
+            if clashes := [claim["key"] for claim in repeated if claim["is_held"] or claim["key"] in held]:
+                yield load_no, min(clashes), False
+            elif any(claim["first_file"] < range_start or claim["key"] in doubtful for claim in repeated):
+                doubtful.update(claim["key"] for claim in own)
+                yield load_no, None, None
+            else:
+                held.update(claim["key"] for claim in own)
+                yield load_no, None, True
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        verdicts = walk(claim for batch in batches for claim in batch.to_pylist())
+        yield pa.RecordBatch.from_struct_array(pa.array(verdicts, pa.struct(_VERDICT)))
+
+    in_order = open_claims.repartitionByRange(ranges, LOAD_NO).sortWithinPartitions(LOAD_NO)
+    return in_order.mapInArrow(judge, from_arrow_schema(_VERDICT))
+
+
+def _still_contested(claims: DataFrame, verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The claims on keys that undecided files repeat. Of the files that passed, a key's first is enough."""
+    claims = (
+        join_on_key(claims, verdicts, [LOAD_NO], "left")
+        .where("_passes IS NOT FALSE")
+        .withColumn("_passed", F.expr("_passed OR _passes IS TRUE"))
+    )
+    contested = pick(claims.where("_repeats AND NOT _passed"), keys).distinct()
     return (
-        join_on_key(claims, claims.where("_repeats").select(*columns(keys)).distinct(), keys, "left_semi")
-        .groupBy(*columns(keys), F.when(doubtful, F.col(LOAD_NO)).alias("_file"))
+        join_on_key(claims, contested, keys, "left_semi")
+        .groupBy(*columns(keys), "_passed", F.when(~F.col("_passed"), F.col(LOAD_NO)).alias("_file"))
         .agg(F.min(LOAD_NO).alias(LOAD_NO), F.bool_or("_repeats").alias("_repeats"))
         .drop("_file")
     )
-
-
-def _fail_in_turn(claims: list[Row]) -> list[int]:
-    """The files that fail, among claims in load order."""
-    held, failed = set(), []
-    for load_no, group in groupby(claims, lambda claim: claim[LOAD_NO]):
-        of_file = {tuple(key): repeats for _, key, repeats in group}
-        if any(repeats and key in held for key, repeats in of_file.items()):
-            failed.append(load_no)
-        else:
-            held.update(of_file)
-    return failed

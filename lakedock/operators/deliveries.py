@@ -14,20 +14,21 @@ from lakedock.functions.columns import has_key, pick
 from lakedock.operators import scd1, scd2
 from lakedock.operators.conflicts import LOAD_NO, failing_files, repeated_in_file
 from lakedock.operators.staged import latest_per_key, require_columns
-from lakedock.skew import KeyedOrder, measured_side
+from lakedock.session import checkpoint
+from lakedock.skew import KeyedOrder, broadcast_if_small
 
 
 def merge_files(
     target: DataFrame, rows: DataFrame, keys: Sequence[str], tracked: Sequence[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The table after all files, and the LOAD_NO of those that failed and changed nothing.
+    """The table after all files, and the ``failing_files``, which changed nothing.
 
     ``rows`` are the files' typed rows, each with its LOAD_NO. With ``tracked`` the merge keeps history,
     and the rows must have their audit columns.
     """
     require_columns(keys, "key")
     held = target if tracked is None else target.where("is_current")
-    repeats = measured_side(repeated_in_file(rows, keys))
+    repeats = broadcast_if_small(checkpoint(repeated_in_file(rows, keys)))
     failed = failing_files(rows, repeats, held, keys)
     accepted = rows.join(failed, LOAD_NO, "left_anti")
 

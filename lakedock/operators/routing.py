@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.catalog import Catalog, Entity, target_table
-from lakedock.functions.columns import first_match
+from lakedock.functions.columns import computed_once, first_match
 from lakedock.functions.names import file_name, name_shape
 from lakedock.model import ARRIVAL_ORDER, REGISTERED
 from lakedock.skew import KeyedOrder
@@ -19,7 +19,7 @@ def route(files: DataFrame, catalog: Catalog) -> DataFrame:
 
     The patterns form one CASE expression, so each is compiled once, and routing needs no join.
     """
-    return files.withColumn("table_id", first_match(_pattern_tests(catalog), "bigint"))
+    return files.withColumn("table_id", computed_once(first_match(_pattern_tests(catalog), "bigint")))
 
 
 def route_objects(objects: DataFrame, catalog: Catalog) -> DataFrame:

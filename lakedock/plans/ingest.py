@@ -124,19 +124,18 @@ def _load_tables(warehouse: Warehouse, catalog: Catalog, csvs: DataFrame) -> tup
 
 def _with_outcome(files: DataFrame, catalog: Catalog, receipts: list[DataFrame]) -> DataFrame:
     """Give the files that were ready for a load their outcome, rows_read and error."""
-    none = files.limit(0).selectExpr("id", "string(NULL) AS outcome", "bigint(NULL) AS rows_read")
-    merged = reduce(DataFrame.unionByName, receipts, none).withColumnRenamed("outcome", "merged")
+    none = files.limit(0).selectExpr("id", "outcome", "bigint(NULL) AS rows_read", "error")
+    merged = reduce(DataFrame.unionByName, receipts, none).withColumnsRenamed({"outcome": "merged", "error": "clash"})
     unloaded = F.when(F.col("problems").isNotNull(), outcomes.BAD_CATALOG).otherwise(outcomes.LOAD_ERROR)
     error = (
         F.when(F.col("outcome") == outcomes.BAD_CATALOG, F.array_join("problems", ", "))
-        .when(F.col("outcome") == outcomes.CONFLICT, "two rows share a key that the table holds")
         .when(F.col("outcome") == outcomes.LOAD_ERROR, "the table could not be written")
-        .otherwise(F.col("error"))
+        .otherwise(F.coalesce("error", "clash"))
     )
     return (
         files.join(merged, "id", "left")
         .join(catalog.broadcast(catalog_problems(catalog)), "table_id", "left")
         .withColumn("outcome", F.coalesce("outcome", "merged", unloaded))
         .withColumn("error", error)
-        .drop("merged", "problems", LOAD_NO)
+        .drop("merged", "clash", "problems", LOAD_NO)
     )

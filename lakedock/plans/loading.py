@@ -26,11 +26,11 @@ from lakedock.sources.storage import scratch_table, store
 from lakedock.sources.table import Portion, Table
 from lakedock.sources.warehouse import Warehouse
 
-_RECEIPT = "id bigint, table_id bigint, outcome string, rows_read bigint"
+_RECEIPT = "id bigint, table_id bigint, outcome string, rows_read bigint, error string"
 
 
 def load_table(warehouse: Warehouse, catalog: Catalog, entity: Entity, csvs: DataFrame) -> DataFrame:
-    """Merge staged files in LOAD_NO order, in one atomic change. Returns each one's outcome and rows_read.
+    """Merge staged files in LOAD_NO order, in one atomic change. Returns their outcome, rows_read and error.
 
     A history row becomes current when its file was created. The change carries a receipt of the files
     in it, so a run that stops before it has cleaned up the registry does not apply them a second time.
@@ -106,15 +106,17 @@ def _typed_rows(csvs: DataFrame, entity: Entity, layout: Layout) -> DataFrame:
 
 
 def _receipt(files: DataFrame, rows: DataFrame, failed: DataFrame) -> DataFrame:
+    clashing_key = F.max("clashing_key")
     return (
         files.unionByName(rows.select(LOAD_NO, F.lit(True).alias("is_row")), allowMissingColumns=True)
-        .unionByName(failed.withColumn("has_failed", F.lit(True)), allowMissingColumns=True)
+        .unionByName(failed, allowMissingColumns=True)
         .groupBy(LOAD_NO)
         .agg(
             F.max("id").alias("id"),
             F.max("table_id").alias("table_id"),
-            F.when(F.bool_or("has_failed"), CONFLICT).otherwise(LOADED).alias("outcome"),
+            F.when(clashing_key.isNull(), LOADED).otherwise(CONFLICT).alias("outcome"),
             F.count("is_row").alias("rows_read"),
+            F.concat(F.lit("several rows match the table's key "), clashing_key).alias("error"),
         )
         .drop(LOAD_NO)
     )

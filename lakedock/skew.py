@@ -177,12 +177,11 @@ def join_on_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: s
     return rows.join(per_key.coalesce(_ALL_PARTITIONS), list(keys), how)
 
 
-def measured_side(rows: DataFrame) -> DataFrame:
-    """Checkpoint one side of later joins, and mark it for broadcast only if it is measured to be small.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure one side of later joins, which should be stored, and mark it for broadcast only if it is small.
 
     Spark overestimates what comes out of a join, and would shuffle the large side before finding out.
     """
-    rows = checkpoint(rows)
     row_bytes = F.octet_length(row_of(rows.columns).cast("string")) + 16 * len(rows.columns)
     (size,) = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()
     if size == 0:

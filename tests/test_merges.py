@@ -2,7 +2,6 @@ import random
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from lakedock.functions.times import moment
 from lakedock.operators import conflicts, scd1, scd2
@@ -96,9 +95,9 @@ def test_merging_the_same_lines_again_adds_only_those_without_a_key(spark, wareh
 
 
 @pytest.mark.parametrize("tracked", [None, ["tracked"]])
-@pytest.mark.parametrize(("seed", "chain_claims"), [(1, 10_000), (2, 25), (3, 0)])
-def test_merging_many_files_at_once_equals_merging_them_in_turn(spark, tiny_slices, monkeypatch, tracked, seed, chain_claims):
-    monkeypatch.setattr(conflicts, "CHAIN_CLAIMS", chain_claims)
+@pytest.mark.parametrize(("seed", "per_task"), [(1, 10_000), (2, 25), (3, 1)])
+def test_merging_files_at_once_equals_merging_them_in_turn(spark, tiny_slices, monkeypatch, tracked, seed, per_task):
+    monkeypatch.setattr(conflicts, "CLAIMS_PER_TASK", per_task)
     rng = random.Random(seed)
     held = random_table(rng, tracked)
     expected, failing, rows = Target(held, ["k"], tracked), [], []
@@ -110,16 +109,19 @@ def test_merging_many_files_at_once_equals_merging_them_in_turn(spark, tiny_slic
         rows += [{**row, **audit_columns(day(load_no // 3)), LOAD_NO: load_no} for row in file]
 
     schema = HISTORY if tracked else PLAIN
-    merged, failed = merge_files(frame(spark, schema, held), frame(spark, f"{schema}, {LOAD_NO} bigint", rows), ["k"], tracked)
-    assert_same_rows(failed, failing)
+    incoming = frame(spark, f"{schema}, {LOAD_NO} bigint", rows)
+    merged, failed = merge_files(frame(spark, schema, held), incoming, ["k"], tracked)
+    assert_same_rows(failed.select(LOAD_NO), failing)
     assert_same_rows(merged, expected.rows)
 
 
-def test_a_long_chain_of_files_that_hang_on_each_other_is_followed_to_its_end(spark):
+@pytest.mark.parametrize("per_task", [100_000, 5_000])
+def test_a_long_chain_of_files_that_hang_on_each_other_is_followed_to_its_end(spark, monkeypatch, per_task):
     """File n repeats keys n and n + 1, so it passes exactly if the one before it failed."""
-    rows = spark.range(1, 12_001).select(F.explode(F.expr("array(id, id, id + 1, id + 1)")).alias("k"), F.col("id").alias(LOAD_NO))
+    monkeypatch.setattr(conflicts, "CLAIMS_PER_TASK", per_task)
+    rows = spark.range(1, 12_001).selectExpr("explode(array(id, id, id + 1, id + 1)) AS k", f"id AS {LOAD_NO}")
     failed = conflicts.failing_files(rows, conflicts.repeated_in_file(rows, ["k"]), rows.limit(0), ["k"])
-    assert sorted(load_no for (load_no,) in failed.collect()) == list(range(2, 12_001, 2))
+    assert sorted(failed.collect()) == [(n, f'{{"k":"{n}"}}') for n in range(2, 12_001, 2)]
 
 
 @pytest.mark.parametrize("tracked", [["tracked"], ["tracked", "other"], ["k"]])

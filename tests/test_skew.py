@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakedock import skew
-from lakedock.skew import KeyedOrder, join_on_key, measured_side, with_serial
+from lakedock.skew import KeyedOrder, broadcast_if_small, join_on_key, with_serial
 from tests.helpers import assert_same_rows, day, frame, plan_of
 
 
@@ -92,6 +92,6 @@ def test_keys_of_different_widths_match_and_null_keys_do_not(spark):
 def test_a_side_is_broadcast_only_below_the_size_limit(spark, configure, monkeypatch, limit, is_broadcast):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
-    joined = spark.range(1000).join(measured_side(spark.range(100)), "id")
+    joined = spark.range(1000).join(broadcast_if_small(spark.range(100)), "id")
     assert joined.count() == 100
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
