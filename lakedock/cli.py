@@ -8,10 +8,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
+
 from lakedock import queries
 from lakedock.operators.arrivals import LandingZone
-from lakedock.plans import ingest, loading, preparation
-from lakedock.plans.outcomes import reconcile_tables
+from lakedock.plans import ingest, loading, outcomes, preparation
+from lakedock.plans.merges import changes_since
+from lakedock.plans.rebuild import rebuild_table
 from lakedock.plans.registry import Registry, Run
 from lakedock.session import build_session
 from lakedock.sources.inputs import Inputs
@@ -19,6 +22,8 @@ from lakedock.sources.warehouse import Warehouse
 from lakedock.streaming.ingest import follow_queue, ingest_queue
 from lakedock.streaming.queue import drain_queue
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Job:
@@ -68,6 +73,15 @@ class Job:
         """Put the files that a crashed run left Running or Ready back in line."""
         Registry(self.warehouse).requeue_stuck(self.this_run.now, timeout)
 
+    def retry(self, table: str | None) -> None:
+        """Put failed files back in line, once their objects or the catalog have been put right."""
+        entity = self.inputs.catalog().entity(table) if table else None
+        outcomes.requeue_failed(self.warehouse, self.this_run.now, entity)
+
+    def rebuild(self, table: str, into: str) -> None:
+        """Build a new table from another's archived files, read by the catalog as it is now."""
+        rebuild_table(self.warehouse, self.inputs.catalog(), table, into)
+
     def drain(self) -> None:
         """Register all that the queue announces, then load it."""
         ingest_queue(self.warehouse, self.inputs, self.this_run)
@@ -80,15 +94,22 @@ class Job:
     def status(self) -> None:
         """Show each table's loaded and failed files and its rows."""
         catalog = self.inputs.catalog()
-        reconcile_tables(self.warehouse, catalog).orderBy("table_id").show(len(catalog.entities), truncate=False)
+        tables = outcomes.reconcile_tables(self.warehouse, catalog)
+        tables.orderBy("table_id").show(len(catalog.entities), truncate=False)
+
+    def failures(self, output: str | None) -> None:
+        """List the files that failed and still wait for a retry, each with its sender and error."""
+        _deliver(outcomes.open_failures(self.warehouse), output)
+
+    def changes(self, table: str, since: int | None, output: str | None) -> None:
+        """List the rows that a table has gained and lost."""
+        target = self.warehouse.target(table)
+        log.info("%s is at version %d", table, target.version)
+        _deliver(changes_since(target, target.version - 1 if since is None else since), output)
 
     def query(self, name: str, output: str | None) -> None:
-        """Run one of the ready-made queries on the inputs; show its first rows, or write all of them."""
-        result = queries.by_name()[name](self.inputs.spark, self.inputs.folder)
-        if output:
-            result.write.parquet(output)
-        else:
-            result.show()
+        """Run one of the ready-made queries on the inputs."""
+        _deliver(queries.by_name()[name](self.inputs.spark, self.inputs.folder), output)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -140,6 +161,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command(Job.resume)
     requeue = command(Job.requeue)
+    command(Job.retry).add_argument("--table", metavar="DATABASE.TABLE", help="only the files of this table")
+
+    rebuild = command(Job.rebuild)
+    rebuild.add_argument("table", metavar="DATABASE.TABLE")
+    rebuild.add_argument("--into", required=True, metavar="DATABASE.TABLE", help="the name of the new table")
+
     command(Job.drain, job_id="drain")
     follow = command(Job.follow, job_id="follow")
     follow.add_argument("--every", help="an interval such as '1 minute'; without it, stop when caught up")
@@ -149,12 +176,24 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--timeout", type=_minutes, default="60", help="minutes after which a silent run is dead")
 
     command(Job.status)
+    failures = command(Job.failures)
+    changes = command(Job.changes)
+    changes.add_argument("table", metavar="DATABASE.TABLE")
+    changes.add_argument("--since", type=int, metavar="VERSION", help="without it, those of the latest change")
     query = command(Job.query)
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME")
-    query.add_argument("--output", help="a new Parquet folder for the result")
+    for sub in (failures, changes, query):
+        sub.add_argument("--output", help="a new Parquet folder for all rows; without it, the first are shown")
     return parser
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=80)
+
+
 def _bucket(text: str) -> tuple[str, str]:
     name, uri = text.split("=", 1)
     return name, uri

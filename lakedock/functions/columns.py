@@ -7,6 +7,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Options for Spark's JSON functions, which otherwise cut times to milliseconds.
+EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -30,6 +36,13 @@ def row_of(names: Iterable[str]) -> Column:
     return F.expr(f"struct({', '.join(map(quoted, names))})")
 
 
+def row_digest(table: DataFrame) -> Column:
+    """A SHA-256 of the table's columns, to compare wide rows without shuffling them."""
+    # Adding 0 turns -0.0 into 0.0, so that equal values have equal text.
+    values = (column(name) + 0 if kind == "double" else column(name) for name, kind in table.dtypes)
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), EXACT_JSON), 256))
+
+
 def has_key(keys: Iterable[str]) -> Column:
     """True where no key column is null. Only such rows ever match in a merge."""
     return F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))

@@ -30,8 +30,12 @@ class Dialect:
 
 def split_records(text: Column, delimiter: str) -> Column:
     """The text of each record. Records end at LF or CRLF outside quotes; empty lines are none."""
-    record = rf'(?:(?>[^"\r\n]+)|(?<=\A|\n|{_escaped(delimiter)}){_QUOTED}|"|\r(?!\n))++'
-    return F.regexp_extract_all(text, F.lit(record), 0)
+    return F.regexp_extract_all(text, F.lit(_record_pattern(delimiter)), 0)
+
+
+def first_record(text: Column, delimiter: str) -> Column:
+    """The first of ``split_records``; empty if there is none."""
+    return F.regexp_extract(text, _record_pattern(delimiter), 0)
 
 
 def split_fields(record: Column, delimiter: str) -> Column:
@@ -50,10 +54,13 @@ def field_value(written: Column) -> Column:
     return F.when(written.isin("", '""'), None).when(is_quoted, inside).otherwise(written)
 
 
-def split_table(text: Column, delimiter: str) -> Column:
-    """The values of every record, as one list of lists."""
-    records = split_records(text, delimiter)
-    return F.transform(records, lambda record: F.transform(split_fields(record, delimiter), field_value))
+def split_values(record: Column, delimiter: str) -> Column:
+    """The value of each field of one record."""
+    return F.transform(split_fields(record, delimiter), field_value)
+
+
+def _record_pattern(delimiter: str) -> str:
+    return rf'(?:(?>[^"\r\n]+)|(?<=\A|\n|{_escaped(delimiter)}){_QUOTED}|"|\r(?!\n))++'
 
 
 def _escaped(text: str) -> str:

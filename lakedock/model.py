@@ -26,6 +26,12 @@ FILE_REGISTRY = """
     last_updated timestamp_ntz
 """
 
+OUTCOME_LOG = """
+    id bigint, owner_acc string, bucket string, key_path string, file string, created timestamp_ntz,
+    table_id bigint, outcome string, final_state string, rows_read bigint, error string, job_id string,
+    finished_at timestamp_ntz
+"""
+
 STATE_CHANGES = "change_id bigint, file_id bigint, new_state string, job_id string, changed_at timestamp_ntz"
 
 ENTITY_CATALOG = """

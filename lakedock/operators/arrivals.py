@@ -68,13 +68,10 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
         .when(F.exists(elements, _lacks_field), "missing_field")
         .otherwise("bad_value")
     )
-    is_creation = (_text(document, "$.source") == _EVENT_SOURCE) & (
-        _text(document, "$['detail-type']") == _CREATED_EVENT
-    )
     return (
-        messages.withColumn("_document", computed_once(_strict_object(F.col("body"))))
+        _with_document(messages)
         .withColumn("records", computed_once(F.transform(elements, lambda item: _facts(item, _RECORD_PATHS))))
-        .withColumns({"reason": reason, "event": F.when(is_creation, _facts(document, _DETAIL_PATHS))})
+        .withColumns({"reason": reason, "event": _created_object(document)})
         .withColumn("records", F.when(F.col("reason").isNull(), records))
         .drop("_document")
     )
@@ -91,9 +88,10 @@ def announced_objects(inspected: DataFrame) -> DataFrame:
     return _one_row_each(inspected, F.flatten(F.array_compact(F.array("records", event)))).drop("key")
 
 
-def landing_events(inspected: DataFrame, zone: LandingZone) -> DataFrame:
+def landing_events(messages: DataFrame, zone: LandingZone) -> DataFrame:
     """The object-created detail messages whose key, as sent, lies in the landing zone."""
-    return _one_row_each(inspected, F.array("event")).where(zone.holds("key")).drop("key")
+    event = _created_object(F.col("_document"))
+    return _one_row_each(_with_document(messages), F.array(event)).where(zone.holds("key")).drop("key")
 
 
 def faulty_messages(inspected: DataFrame) -> DataFrame:
@@ -161,16 +159,23 @@ def _one_row_each(inspected: DataFrame, objects: Column) -> DataFrame:
     )
 
 
-def _strict_object(body: Column) -> Column:
-    """The body as a variant if it is exactly one JSON object, else null.
+def _with_document(messages: DataFrame) -> DataFrame:
+    """Add ``_document``: the body as a variant if it is exactly one JSON object, else null.
 
     Spark's parser ignores whatever follows the first value. So the body is parsed inside a list,
     ahead of its own hash, and counts only if that hash comes out as the second element.
     """
+    body = F.col("body")
     seal = F.xxhash64(body)
     parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
     sealed = F.filter(F.array(parsed), lambda items: F.try_variant_get(items, "$[1]", "bigint") == seal)
-    return F.when(body.rlike(r"^\s*\{"), _member(F.get(sealed, 0), "$[0]"))
+    document = F.when(body.rlike(r"^\s*\{"), _member(F.get(sealed, 0), "$[0]"))
+    return messages.withColumn("_document", computed_once(document))
+
+
+def _created_object(document: Column) -> Column:
+    source, event_type = _text(document, "$.source"), _text(document, "$['detail-type']")
+    return F.when((source == _EVENT_SOURCE) & (event_type == _CREATED_EVENT), _facts(document, _DETAIL_PATHS))
 
 
 def _facts(source: Column, paths: dict[str, str]) -> Column:

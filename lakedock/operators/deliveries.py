@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakedock.functions.columns import has_key, pick
+from lakedock.model import ARRIVAL_ORDER
 from lakedock.operators import scd1, scd2
 from lakedock.operators.conflicts import LOAD_NO, failing_files, repeated_in_file
 from lakedock.operators.staged import latest_per_key, require_columns
@@ -18,6 +20,15 @@ from lakedock.session import checkpoint
 from lakedock.skew import KeyedOrder, broadcast_if_small
 
 
+def in_load_order(files: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, limit: int | None = None) -> DataFrame:
+    """Add LOAD_NO. It may have gaps, so a sort over all tasks gives it, however many files one table has.
+
+    The numbers can differ from one evaluation to the next, so checkpoint the result before using it twice.
+    """
+    files = files.orderBy(*order) if limit is None else files.orderBy(*order).limit(limit)
+    return files.withColumn(LOAD_NO, F.monotonically_increasing_id() + 1)
+
+
 def merge_files(
     target: DataFrame, rows: DataFrame, keys: Sequence[str], tracked: Sequence[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakedock.catalog import Catalog
-from lakedock.functions.columns import first_match
+from lakedock.functions.columns import computed_once, first_match
 from lakedock.functions.encodings import begins_with
 from lakedock.functions.values import PARSED_TYPES, parse_value
 from lakedock.model import OVERWRITE, PLAIN, UNZIP, WORKBOOK
 from lakedock.operators.routing import route_objects
-from lakedock.skew import join_on_key
-from lakedock.operators.sniffing import sniff
+from lakedock.operators.sniffing import data_records, sniff
 from lakedock.operators.unpack import has_ending, open_files
 from lakedock.session import checkpoint
+from lakedock.skew import join_on_key
 
 # Real files are dirty, so a type or a key need only hold for this share of a feed's values.
 TYPE_SHARE = 0.9
@@ -82,7 +82,8 @@ def _unrouted_csvs(objects: DataFrame, catalog: Catalog) -> DataFrame:
         "content",
     )
     members = open_files(files, F.col("preproc")).select("file_pattern", "table_nm", "preproc", F.inline("members"))
-    return sniff(members.where(has_ending(F.col("name"), ".csv"))).where(F.col("delimiter").isNotNull())
+    csvs = sniff(members.where(has_ending(F.col("name"), ".csv"))).where(F.col("delimiter").isNotNull())
+    return csvs.withColumn("records", computed_once(data_records(F.col("text"))))
 
 
 def _feed_pattern(file: Column) -> Column:

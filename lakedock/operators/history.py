@@ -1,4 +1,4 @@
-"""Reading and auditing loaded tables, whose keys and intervals no load enforces."""
+"""Reading, auditing and mending loaded tables, whose keys and intervals no load enforces."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.functions.columns import column, columns, has_key, row_of
+from lakedock.functions.columns import column, columns, has_key, pick, row_digest, row_of
 from lakedock.functions.times import moment
-from lakedock.skew import KeyedOrder, join_on_key
 from lakedock.session import checkpoint
+from lakedock.skew import KeyedOrder, join_on_key
 
 
 def audit_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,26 +33,67 @@ def audit_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the faults that interrupted or concurrent loads leave in its chain of versions."""
+    versions = history.where(has_key(keys)).withColumn("_is_open", F.col("end_date").isNull())
+    order = ["effective_date", "_is_open", "end_date"]
+    intervals = versions.groupBy(*columns(keys), *order).agg(
+        F.count("*").alias("_rows"), F.count_if("is_current").alias("_current")
+    )
+    # Of the rows with one interval, the first follows the interval before, and the others follow each other.
     faults = {
-        "gaps": "_before.end_date < effective_date",
-        "overlap_count": "_before._is_open OR _before.end_date > effective_date",
-        "backward_rows": "end_date < effective_date",
-        "flag_errors": "(is_current IS TRUE) != _is_open",
+        "gaps": "if(_before.end_date < effective_date, 1, 0) + if(end_date < effective_date, _rows - 1, 0)",
+        "overlap_count": """
+            if(_before._is_open OR _before.end_date > effective_date, 1, 0)
+            + if(_is_open OR end_date > effective_date, _rows - 1, 0)
+        """,
+        "backward_rows": "if(end_date < effective_date, _rows, 0)",
+        "flag_errors": "if(_is_open, _rows - _current, _current)",
     }
-    versions = history.where(has_key(keys)).withColumn("_is_open", F.col("end_date").isNull())
     return (
-        KeyedOrder(versions, keys, ["effective_date", "_is_open", "end_date"])
-        .previous(versions, "_before", F.struct("_is_open", "end_date"))
+        KeyedOrder(versions, keys, order)
+        .previous(intervals, "_before", F.struct("_is_open", "end_date"))
         .groupBy(*columns(keys))
         .agg(
-            F.count("*").alias("versions"),
-            F.count_if("is_current").alias("current_rows"),
-            *(F.count_if(F.expr(fault)).alias(name) for name, fault in faults.items()),
+            F.sum("_rows").alias("versions"),
+            F.sum("_current").alias("current_rows"),
+            *(F.sum(F.expr(fault)).alias(name) for name, fault in faults.items()),
         )
         .withColumn("sound", (F.col("current_rows") == 1) & (F.greatest(*faults) == 0))
     )
 
 
+def mend_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The history without repeated rows, gaps, overlaps, backward intervals and wrong flags.
+
+    Each version ends when the next one begins. A key's last version is current if it was, or had no
+    end; otherwise it stays closed. Of versions that begin together, a current one comes last. Rows
+    with a null key form no chain, and stay as they are.
+    """
+    versions = history.where(has_key(keys)).withColumn("_digest", row_digest(history))
+    own_end = F.when(F.expr("NOT is_current AND end_date IS NOT NULL"), F.greatest("effective_date", "end_date"))
+    mended = (
+        KeyedOrder(versions, keys, ["effective_date", "is_current", "_digest"])
+        .runs(versions.distinct(), ["_digest"], "effective_date")
+        .withColumn("end_date", F.coalesce("_next_start", own_end))
+        .withColumn("is_current", F.col("end_date").isNull())
+    )
+    return pick(mended, history.columns).unionByName(history.where(~has_key(keys)))
+
+
+def dangling_keys(table: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that rows of ``table`` refer to but that have no current row in ``history``.
+
+    Each has its number of ``referring_rows``, and a ``status``: 'expired' with past versions, else 'unknown'.
+    """
+    used = table.where(has_key(keys)).groupBy(*columns(keys)).agg(F.count("*").alias("referring_rows"))
+    known = history.groupBy(*columns(keys)).agg(F.count_if("is_current").alias("_current_rows"))
+    return (
+        used.join(known, list(keys), "left")
+        .where(F.zeroifnull("_current_rows") == 0)
+        .withColumn("status", F.when(F.col("_current_rows").isNull(), "unknown").otherwise("expired"))
+        .drop("_current_rows")
+    )
+
+
 def as_of(history: DataFrame, keys: Sequence[str], time: datetime) -> DataFrame:
     """The rows that were valid at ``time``. ``valid_versions`` above 1 marks a key with several."""
     at = moment(time)
@@ -73,11 +114,12 @@ def attach_version(
     never paired with versions: they are sorted into the key's timeline and take the entry before them.
     """
     timeline = _timeline(history, keys, values).withColumnRenamed("_from", time).withColumn("_is_fact", F.lit(False))
-    facts_only = facts.withColumn("_is_fact", F.lit(True))
+    # The hash lets the facts of one key and time be cut into slices.
+    facts_only = facts.withColumns({"_is_fact": F.lit(True), "_hash": F.hash(*columns(facts.columns))})
     placeable = has_key([*keys, time])
     events = facts_only.where(placeable).unionByName(checkpoint(timeline), allowMissingColumns=True)
     return (
-        KeyedOrder(events, keys, [time, "_is_fact"])
+        KeyedOrder(events, keys, [time, "_is_fact", "_hash"])
         .previous(events, "_valid", F.when(~F.col("_is_fact"), F.struct("_version")))
         .where("_is_fact")
         .select(*columns(facts.columns), "_valid._version.*")

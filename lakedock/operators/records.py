@@ -37,15 +37,16 @@ def routed_files(objects: DataFrame, catalog: Catalog, keep: Sequence[str] = OBJ
 
 def read_records(files: DataFrame, entities: Collection[Entity], *, headers: bool = False) -> DataFrame:
     """Every data record of every file, and the headers too if asked."""
-    is_bulk = F.length("content") > BULK_FILE_BYTES
-    ordinary = _record_texts(files.where(~is_bulk), entities, headers)
-    bulk = _record_texts(files.where(is_bulk), entities, headers).repartition("row_no")
+    texts, is_bulk = _record_texts(entities, headers), F.length("content") > BULK_FILE_BYTES
+    ordinary = _one_row_each(files.where(~is_bulk), entities, texts)
+    bulk = _one_row_each(files.where(is_bulk), entities, texts).repartition("row_no")
     return _with_fields(ordinary.unionByName(bulk), entities)
 
 
 def leading_records(files: DataFrame, entities: Collection[Entity], count: int, *, headers: bool = False) -> DataFrame:
     """The first ``count`` of what ``read_records`` gives for each file."""
-    return _with_fields(_record_texts(files, entities, headers).where(F.col("row_no") <= count), entities)
+    texts = F.slice(_record_texts(entities, headers), 1, count)
+    return _with_fields(_one_row_each(files, entities, texts), entities)
 
 
 def typed_columns(layout: Layout) -> list[Column]:
@@ -63,7 +64,9 @@ def typed_rows(objects: DataFrame, catalog: Catalog, table: str, keep: Sequence[
     return records.select(*keep, "row_no", *typed_columns(catalog.layout(entity)))
 
 
-def _record_texts(files: DataFrame, entities: Collection[Entity], headers: bool) -> DataFrame:
+def _record_texts(entities: Collection[Entity], headers: bool) -> Column:
+    """The text of each record in an opened file's ``members``."""
+
     def text_of(member: Column) -> Column:
         return _by_dialect(entities, "encoding", lambda encoding: decode_text(member["content"], encoding), "string")
 
@@ -72,10 +75,13 @@ def _record_texts(files: DataFrame, entities: Collection[Entity], headers: bool)
         skipped = _by_dialect(entities, "has_header", F.lit, "int")
         return records if headers else F.filter(records, lambda _, index: index >= skipped)
 
-    opened = to_csvs(files, [entity for entity in entities if entity.is_readable])
-    texts = F.flatten(F.transform(F.transform("members", text_of), records_of))
+    return F.flatten(F.transform(F.transform("members", text_of), records_of))
+
+
+def _one_row_each(files: DataFrame, entities: Collection[Entity], texts: Column) -> DataFrame:
     return (
-        opened.select("*", F.posexplode(texts).alias("row_no", "_record"))
+        to_csvs(files, [entity for entity in entities if entity.is_readable])
+        .select("*", F.posexplode(texts).alias("row_no", "_record"))
         .withColumn("row_no", F.col("row_no").cast("bigint") + 1)
         .drop("members", "error")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from lakedock.catalog import Catalog, Entity, target_table
 from lakedock.functions.columns import computed_once, first_match
 from lakedock.functions.names import file_name, name_shape
+from lakedock.functions.times import millis_between, moment
 from lakedock.model import ARRIVAL_ORDER, REGISTERED
 from lakedock.skew import KeyedOrder
 
@@ -70,6 +72,33 @@ def claim_schedule(registry: DataFrame, catalog: Catalog, batch_size: int) -> Da
     )
 
 
+def freshness(registry: DataFrame, catalog: Catalog, now: datetime) -> DataFrame:
+    """Per entity, how long its files have waited and how long its feed has been silent.
+
+    A feed ``is_overdue`` if it has been silent for longer than it ever was between two of its files.
+    """
+    files = route(registry, catalog).where(F.col("table_id").isNotNull())
+    created, is_waiting = F.col("created"), F.col("state") == REGISTERED
+    feeds = (
+        KeyedOrder(files, ["table_id"], ARRIVAL_ORDER)
+        .previous(files, "before", created)
+        .groupBy("table_id")
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(is_waiting).alias("waiting_files"),
+            millis_between(F.min(F.when(is_waiting, created)), moment(now)).alias("longest_wait_ms"),
+            millis_between(F.max(created), moment(now)).alias("silent_ms"),
+            F.max(millis_between(F.col("before"), created)).alias("longest_silence_ms"),
+        )
+    )
+    return (
+        catalog.entity_rows.select("table_id", "table_nm")
+        .join(feeds, "table_id", "left")
+        .fillna(0, ["files", "waiting_files"])
+        .withColumn("is_overdue", F.expr("(silent_ms > longest_silence_ms) IS TRUE"))
+    )
+
+
 def ambiguous_files(files: DataFrame, catalog: Catalog) -> DataFrame:
     """The files that several patterns match, with all their entities and the one that routing takes."""
     return (

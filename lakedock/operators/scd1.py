@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.functions.columns import changed_columns, column, columns, has_key, names_where, pick, row_of
+from lakedock.functions.columns import changed_columns, column, columns, has_key, names_where, pick, row_digest, row_of
 from lakedock.model import LINE_ID, LINE_ORDER
 from lakedock.operators.staged import INCOMING, check_single_matches, require_columns, with_incoming
 from lakedock.session import checkpoint
@@ -80,7 +80,7 @@ def repeated_keys(target: DataFrame, staged: DataFrame, keys: Sequence[str]) ->
     """The keys that stand on several lines of one file. They are ``fatal`` if the target holds them."""
     repeats = (
         staged.where(has_key(keys))
-        .select(*LINE_ID, *columns(keys), F.sha2(F.to_json(_normalised_row(target)), 256).alias("_variant"))
+        .select(*LINE_ID, *columns(keys), row_digest(target).alias("_variant"))
         .distinct()
         .groupBy("file_id", *columns(keys))
         .agg(
@@ -95,8 +95,3 @@ def repeated_keys(target: DataFrame, staged: DataFrame, keys: Sequence[str]) ->
     return with_incoming(repeats, held, keys).select(
         *columns(repeats.columns), target_rows.alias("target_rows"), (target_rows > 0).alias("fatal")
     )
-
-
-def _normalised_row(table: DataFrame) -> Column:
-    """The table's columns as a struct whose text is equal for equal rows: adding 0 turns -0.0 into 0.0."""
-    return F.struct(*(column(name) + 0 if kind == "double" else column(name) for name, kind in table.dtypes))

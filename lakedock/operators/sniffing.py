@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import codecs
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.functions.columns import computed_once, first_match
-from lakedock.functions.delimited import split_table
+from lakedock.functions.delimited import first_record, split_records, split_values
 from lakedock.functions.encodings import begins_with, decode_text
 
 DELIMITERS = [",", ";", "\t", "|"]
@@ -23,39 +24,55 @@ _COLUMN_NAME = r"^ *[\p{L}_][\p{L}\d_ .-]*\z"
 
 
 def sniff(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by its likely ``encoding``, ``delimiter``, ``header`` and data ``records``.
+    """Replace ``content`` by its ``text`` and its likely ``encoding``, ``delimiter`` and ``header``.
 
     The encoding is null for pure ASCII, which fits several. The delimiter is the most frequent of
-    DELIMITERS outside quotes; binary data and text without any have none, and then no records. The
-    header is the first record, lower-cased and trimmed, if all its fields look like names; else null.
+    DELIMITERS outside quotes; binary data and text without any have none. The header is the first
+    record, lower-cased and trimmed, if all its fields look like names; else null.
     """
-    content, text = F.col("content"), F.col("_text")
-    encodings = [(begins_with(content, little) | begins_with(content, big), name) for name, (little, big) in _MARKS.items()]
-    encodings += [(F.is_valid_utf8(content.cast("string")), "UTF-8"), (F.lit(True), "ISO-8859-1")]
-    encoding = first_match(((fits, F.lit(name)) for fits, name in encodings), "string")
-    decoded = first_match(((fits, decode_text(content, name)) for fits, name in encodings), "string")
-    records = first_match(
-        ((F.col("delimiter") == option, split_table(text, option)) for option in DELIMITERS),
-        "array<array<string>>",
-    )
-    first = F.get("records", 0)
-    is_header = F.forall(first, lambda field: field.rlike(_COLUMN_NAME))
+    content, text, header = F.col("content"), F.col("text"), F.col("header")
+    tests = _encoding_tests(content)
+    encoding = first_match(((fits, F.lit(name)) for name, fits in tests.items()), "string")
+    decoded = first_match(((fits, decode_text(content, name)) for name, fits in tests.items()), "string")
+    first = _by_delimiter(lambda option: split_values(first_record(text, option), option), "array<string>")
+    is_header = F.forall(header, lambda field: field.rlike(_COLUMN_NAME))
     return (
-        files.withColumn("_text", computed_once(decoded))
+        files.withColumn("text", computed_once(decoded))
         .withColumn("encoding", F.when((encoding != "UTF-8") | (F.length(text) != F.length(content)), encoding))
         .withColumn("delimiter", computed_once(_likely_delimiter(text)))
-        .withColumn("records", computed_once(records))
-        .withColumn("header", F.when(is_header, F.transform(first, lambda name: F.trim(F.lower(name)))))
-        .withColumn("records", F.filter("records", lambda _, index: (index > 0) | F.col("header").isNull()))
-        .drop("content", "_text")
+        .withColumn("header", computed_once(first))
+        .withColumn("header", F.when(is_header, F.transform(header, lambda name: F.trim(F.lower(name)))))
+        .drop("content")
     )
 
 
+def data_records(text: Column) -> Column:
+    """The values of each record after the header, in the dialect of a sniffed file; null without a delimiter."""
+
+    def split(delimiter: str) -> Column:
+        records = F.filter(split_records(text, delimiter), lambda _, index: (index > 0) | F.col("header").isNull())
+        return F.transform(records, lambda record: split_values(record, delimiter))
+
+    return _by_delimiter(split, "array<array<string>>")
+
+
+def _by_delimiter(build: Callable[[str], Column], data_type: str) -> Column:
+    return first_match(((F.col("delimiter") == option, build(option)) for option in DELIMITERS), data_type)
+
+
+def _encoding_tests(content: Column) -> dict[str, Column]:
+    """Whether the bytes fit each encoding, in the order in which to try them."""
+    marked = {name: begins_with(content, little) | begins_with(content, big) for name, (little, big) in _MARKS.items()}
+    return {**marked, "UTF-8": F.is_valid_utf8(content.cast("string")), "ISO-8859-1": F.lit(True)}
+
+
 def _likely_delimiter(text: Column) -> Column:
     def most_frequent(found: Column) -> Column:
-        counts = (F.length(found) - F.length(F.replace(found, F.lit(option))) for option in DELIMITERS)
-        best = F.greatest(*(F.struct(count.alias("n"), F.lit(option).alias("d")) for count, option in zip(counts, DELIMITERS)))
-        return F.when(found != "", best["d"])
+        counted = (
+            F.struct(F.length(found) - F.length(F.replace(found, F.lit(option))), F.lit(option).alias("delimiter"))
+            for option in DELIMITERS
+        )
+        return F.when(found != "", F.greatest(*counted)["delimiter"])
 
-    candidates = F.regexp_replace(text, f'"[^"]*+"?|[^"{"".join(DELIMITERS)}]++', "")
-    return F.when(~text.rlike(_CONTROL_CHARACTER), F.transform(F.array(candidates), most_frequent)[0])
+    outside_quotes = F.regexp_replace(text, f'"[^"]*"?|[^"{"".join(DELIMITERS)}]+', "")
+    return F.when(~text.rlike(_CONTROL_CHARACTER), F.transform(F.array(outside_quotes), most_frequent)[0])

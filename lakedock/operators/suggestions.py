@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakedock.catalog import Catalog
 from lakedock.model import OBJECT_ID, PLAIN
 from lakedock.operators.routing import route_objects
-from lakedock.operators.sniffing import sniff
+from lakedock.operators.sniffing import data_records, sniff
 from lakedock.session import checkpoint
 
 FOLDS = 3
@@ -33,8 +33,8 @@ def suggest_entities(objects: DataFrame, catalog: Catalog) -> DataFrame:
     """
     plain = [entity.table_id for entity in catalog.entities if entity.preproc == PLAIN]
     files = route_objects(objects, catalog).where(F.col("table_id").isNull() | F.col("table_id").isin(plain))
-    files = files.where(F.length("content") > 0).select(
-        *OBJECT_ID, F.col("table_id").alias("routed_table_id"), F.pmod(F.xxhash64("content"), FOLDS).alias("fold"), "content"
+    files = files.where(F.length("content") > 0).withColumns(
+        {"routed_table_id": F.col("table_id"), "fold": F.pmod(F.xxhash64("content"), FOLDS)}
     )
     described = sniff(files).select(*OBJECT_ID, "routed_table_id", "fold", _traits().alias("traits"))
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES, binary=True)
@@ -75,12 +75,15 @@ def _traits() -> Column:
     def placed(kind: str, values: Column) -> Column:
         return F.transform(values, lambda value, index: F.concat_ws(":", F.lit(kind), index, value))
 
-    shapes = F.flatten(F.transform("records", lambda record: placed("shape", F.transform(record, _shape))))
+    def or_free_text(shape: Column) -> Column:
+        return F.when(F.length(shape) > LONGEST_SHAPE, "text").otherwise(shape)
+
+    records = data_records(_shape(F.col("text")))
+    shapes = F.flatten(F.transform(records, lambda record: placed("shape", F.transform(record, or_free_text))))
     dialect = F.array(F.concat_ws(":", F.lit("delimiter"), "delimiter"))
     return F.flatten(F.array_compact(F.array(dialect, placed("name", F.col("header")), F.array_distinct(shapes))))
 
 
-def _shape(value: Column) -> Column:
+def _shape(text: Column) -> Column:
     """'Row 12' becomes 'a99', and '2025-03-01' becomes '9999-99-99'."""
-    shape = F.translate(F.regexp_replace(value, r"[\p{L}\p{M}\s]+", "a"), "012345678", "999999999")
-    return F.when(F.length(shape) > LONGEST_SHAPE, "text").otherwise(shape)
+    return F.translate(F.regexp_replace(text, r"[\p{L}\p{M} ]+", "a"), "012345678", "999999999")

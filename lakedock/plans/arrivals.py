@@ -37,9 +37,7 @@ def register_once(warehouse: Warehouse, inspected: DataFrame, zone: LandingZone,
     announced = arrivals.announced_objects(inspected)
 
     def unknown(registry: DataFrame) -> DataFrame:
-        known, finished = registry.select(*ARRIVAL_ID), outcome_log(warehouse)
-        if finished.exists:
-            known = known.unionByName(finished.read().select(*ARRIVAL_ID))
-        return arrivals.new_arrivals(announced, known, zone)
+        finished = outcome_log(warehouse).read().select(*ARRIVAL_ID)
+        return arrivals.new_arrivals(announced, registry.select(*ARRIVAL_ID).unionByName(finished), zone)
 
     return Registry(warehouse).register(unknown, job_id)

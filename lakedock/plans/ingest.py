@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lakedock import model
 from lakedock.catalog import Catalog, Entity
 from lakedock.operators.conflicts import LOAD_NO
+from lakedock.operators.deliveries import in_load_order
 from lakedock.operators.routing import belongs_to, route
 from lakedock.operators.specs import catalog_problems
 from lakedock.plans import outcomes
@@ -60,7 +61,7 @@ def ingest(
         files = files.withColumn("table_id", F.when(F.col("state") != model.DISCARDED, F.col("table_id")))
         if table is not None:
             files = files.where(belongs_to(entities))
-        return _in_load_order(files, order, limit)
+        return in_load_order(files, order, limit)
 
     log.info("run %s started", run.job_id)
     claimed = Registry(warehouse).claim(choose, run)
@@ -79,18 +80,12 @@ def merge_preprocessed(warehouse: Warehouse, catalog: Catalog, run: Run) -> Data
 
     def choose(registry: DataFrame) -> DataFrame:
         staged = csvs.where("member_no <= 1").select("id", "table_id")
-        return _in_load_order(registry.where(run.holds(model.RUNNING, model.READY)).join(staged, "id"))
+        return in_load_order(registry.where(run.holds(model.RUNNING, model.READY)).join(staged, "id"))
 
     files = Registry(warehouse).claim(choose, run).withColumns({"outcome": F.lit(None), "error": F.lit(None)})
     return _finish(warehouse, catalog, Prepared(files, csvs.join(files.select("id", LOAD_NO), "id")), run)
 
 
-def _in_load_order(files: DataFrame, order: Sequence[str] = model.ARRIVAL_ORDER, limit: int | None = None) -> DataFrame:
-    """LOAD_NO may have gaps, so a sort over all tasks gives it, however many files one table has."""
-    files = files.orderBy(*order) if limit is None else files.orderBy(*order).limit(limit)
-    return files.withColumn(LOAD_NO, F.monotonically_increasing_id() + 1)
-
-
 def _finish(warehouse: Warehouse, catalog: Catalog, prepared: Prepared, run: Run) -> DataFrame:
     receipts, errors = _load_tables(warehouse, catalog, prepared.csvs)
     finished = outcomes.settle(warehouse, _with_outcome(prepared.files, catalog, receipts), run)

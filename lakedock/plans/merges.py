@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakedock.functions.columns import pick
 from lakedock.functions.times import moment
 from lakedock.operators import scd1, scd2
+from lakedock.operators.differences import net_changes
 from lakedock.operators.staged import latest_lines, line_order
 from lakedock.sources.table import Notes, Table
 
@@ -47,9 +48,15 @@ def backfill_staged(table: Table, staged: DataFrame, keys: Sequence[str], tracke
     table.replace(portion, scd2.replay(portion.rows, versions, line_order(staged, keys), tracked))
 
 
-def repair_history(table: Table, staged: DataFrame, keys: Sequence[str], load_time: datetime) -> DataFrame:
+def insert_missing(table: Table, staged: DataFrame, keys: Sequence[str], load_time: datetime) -> DataFrame:
     """Give each staged key that has no current row one. Returns the added rows, each with its ``kind``."""
     versions = scd2.open_versions(latest_lines(staged, keys), moment(load_time))
     missing = scd2.missing_versions(table.read(), versions, keys)
     table.append(missing.drop("kind"))
     return missing
+
+
+def changes_since(table: Table, version: int) -> DataFrame:
+    """The ``net_changes`` that merges made after ``version``. Files that none of them rewrote are not read."""
+    earlier = table.at(version)
+    return net_changes(earlier.not_shared_with(table), table.not_shared_with(earlier))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.catalog import Catalog
+from lakedock.catalog import Catalog, Entity
 from lakedock.functions.columns import first_match
 from lakedock.functions.times import moment
-from lakedock.model import DELETED, FAILED, OBJECT_ID, READY, RUNNING
+from lakedock.model import DELETED, FAILED, OUTCOME_LOG, READY, RUNNING
+from lakedock.operators.lifecycle import STATE_COLUMNS
 from lakedock.plans.merges import upsert_rows
 from lakedock.plans.registry import Registry, Run
 from lakedock.session import checkpoint
@@ -31,14 +33,14 @@ LOAD_ERROR = "load_error"
 # The state in which the registry keeps a file after each outcome. Loaded and discarded files leave it.
 FINAL_STATES = {UNSUPPORTED: RUNNING, UNREADABLE: FAILED, BAD_CATALOG: READY, CONFLICT: READY, LOAD_ERROR: READY}
 
-# What a step may say about a file besides its outcome, and all the columns of the log.
+# What a step may say about a file besides its outcome.
 _DETAILS = {"rows_read": "bigint", "error": "string"}
-_LOGGED = ["id", *OBJECT_ID, "file", "created", "table_id", "outcome", "final_state", *_DETAILS, "job_id", "finished_at"]
+_LAST_CHANGE = ["id", *STATE_COLUMNS]
 
 
 def outcome_log(warehouse: Warehouse) -> Table:
     """The latest outcome of every file that a run has finished with."""
-    return warehouse.control("outcomes")
+    return warehouse.control("outcomes", OUTCOME_LOG)
 
 
 def settle(warehouse: Warehouse, files: DataFrame, run: Run, notes: Notes | None = None) -> DataFrame:
@@ -52,19 +54,29 @@ def settle(warehouse: Warehouse, files: DataFrame, run: Run, notes: Notes | None
     blanks = {name: F.lit(None).cast(kind) for name, kind in _DETAILS.items() if name not in files.columns}
     files = checkpoint(files.withColumns({"final_state": final_state, "finished_at": moment(run.now), **blanks}))
 
-    _record(warehouse, files.where(F.col("outcome").isNotNull()).select(*_LOGGED))
+    _record(warehouse, files.where(F.col("outcome").isNotNull()))
     Registry(warehouse).update(files.withColumns(run.stamp(F.coalesce("final_state", F.lit(DELETED)))), notes)
     _report(run, files)
     return files
 
 
+def open_failures(warehouse: Warehouse) -> DataFrame:
+    """The log's rows for the files that failed and have not been put back in line or taken up since."""
+    return _as_last_left(warehouse).join(Registry(warehouse).read(), _LAST_CHANGE, "left_semi")
+
+
+def requeue_failed(warehouse: Warehouse, now: datetime, entity: Entity | None = None) -> None:
+    """Put failed files back in line, once their objects or the catalog have been put right."""
+    failed = _as_last_left(warehouse)
+    if entity is not None:
+        failed = failed.where(F.col("table_id") == entity.table_id)
+    Registry(warehouse).requeue(lambda registry: registry.join(failed, _LAST_CHANGE, "left_semi"), now)
+
+
 def reconcile_tables(warehouse: Warehouse, catalog: Catalog) -> DataFrame:
     """Per entity, the files routed, loaded and failed so far, and the rows that its table now has."""
-    counts = []
-    if (finished := outcome_log(warehouse)).exists:
-        loaded = F.col("outcome") == LOADED
-        per_entity = finished.read().groupBy("table_id")
-        counts.append(per_entity.agg(F.count_if(loaded).alias("loaded"), F.count_if(~loaded).alias("failed")))
+    per_entity, loaded = outcome_log(warehouse).read().groupBy("table_id"), F.col("outcome") == LOADED
+    counts = [per_entity.agg(F.count_if(loaded).alias("loaded"), F.count_if(~loaded).alias("failed"))]
     for entity in catalog.entities:
         if (table := warehouse.target(entity.name)).exists:
             current = F.count_if("is_current") if entity.keeps_history else F.lit(None)
@@ -90,9 +102,16 @@ def reconcile_tables(warehouse: Warehouse, catalog: Catalog) -> DataFrame:
     )
 
 
+def _as_last_left(warehouse: Warehouse) -> DataFrame:
+    """The logged failures, with the columns of _LAST_CHANGE as the registry got them."""
+    failed = outcome_log(warehouse).read().where(F.col("error").isNotNull())
+    return failed.withColumnsRenamed({"final_state": "state", "finished_at": "last_updated"})
+
+
 @retry_on_conflict
 def _record(warehouse: Warehouse, outcomes: DataFrame) -> None:
-    upsert_rows(outcome_log(warehouse), outcomes, ["id"])
+    table = outcome_log(warehouse)
+    upsert_rows(table, outcomes.select(*table.schema.names), ["id"])
 
 
 def _report(run: Run, files: DataFrame) -> None:

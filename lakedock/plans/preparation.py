@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakedock.catalog import Catalog, Entity
 from lakedock.functions.names import archive_place
-from lakedock.model import DISCARDED, FAILED, OBJECT_ID, PLAIN, READY, RUNNING, UNZIP, WORKBOOK
+from lakedock.model import DISCARDED, FAILED, OBJECT_ID, PLAIN, PREPROCESSORS, READY, RUNNING, UNZIP, WORKBOOK
 from lakedock.operators.routing import belongs_to, route
 from lakedock.operators.unpack import PLAIN_MEMBER, one_row_per_member, to_csvs
 from lakedock.plans import outcomes
@@ -23,6 +23,8 @@ MISSING_OBJECT = "the object is not in the store"
 OVERSIZED_OBJECT = "the object is too large for a run; load it with load-csv"
 UNKNOWN_PREPROC = "the entity's preproc is unknown"
 
+# The registry columns that the archive keeps. A file that is claimed again is archived again.
+_ARCHIVED = ["id", *OBJECT_ID, "file", "created", "last_updated"]
 _STAGED_CSVS = "id bigint, table_id bigint, created timestamp_ntz, member_no int, content binary, error string"
 
 
@@ -44,7 +46,7 @@ def archive_originals(warehouse: Warehouse, files: DataFrame, objects: ObjectSto
 
 def archive_registry(warehouse: Warehouse, objects: ObjectStore, run: Run) -> DataFrame:
     """Archive every registered file, whatever its state. Those without an object go to the table missing_objects."""
-    files = Registry(warehouse).read().select("id", *OBJECT_ID, "file", "created")
+    files = Registry(warehouse).read().select(*_ARCHIVED)
     archived = archive_originals(warehouse, files, objects)
     missing = files.join(archived, "id", "left_anti").withColumn("job_id", F.lit(run.job_id))
     warehouse.control("missing_objects").append(missing)
@@ -60,35 +62,41 @@ def prepare(
     carry: Sequence[str] = (),
     area: str | None = None,
 ) -> Prepared:
-    """Archive routed files and unpack them to CSVs, which keep the ``carry`` columns.
+    """Archive routed files and ``stage_csvs``, which keep the ``carry`` columns.
+
+    Files without an entity are only archived. Nothing is tried for an entity with an unknown preproc.
+    """
+    is_supported = belongs_to(entity for entity in entities if entity.preproc in PREPROCESSORS)
+    wanted = files.where(F.col("table_id").isNull() | is_supported).select(*_ARCHIVED, "table_id", *carry)
+    archived = archive_originals(warehouse, wanted, objects).select("id", "table_id", "created", *carry, "content")
+    csvs = stage_csvs(warehouse, entities, archived, area)
+    return Prepared(_with_state(files, csvs, is_supported), csvs.where(F.col("error").isNull()))
+
+
+def stage_csvs(
+    warehouse: Warehouse, entities: Collection[Entity], archived: DataFrame, area: str | None = None
+) -> DataFrame:
+    """The CSVs in archived files, one row each. A damaged file has one row with its ``error``.
 
     With an ``area``, all the CSVs are staged there. Without one, only those that come out of zips and
     workbooks are staged, and plain files are read from the archive, which saves writing them twice.
-
-    Files without an entity are only archived. Nothing is tried for an entity with an unknown preproc.
     """
-    plain = [entity for entity in entities if entity.preproc == PLAIN]
-    packed = [entity for entity in entities if entity.preproc in (UNZIP, WORKBOOK)]
-    is_supported = belongs_to(plain + packed)
-    passed = ["id", "table_id", "created", *carry]
-    wanted = files.where(F.col("table_id").isNull() | is_supported).select(*passed, *OBJECT_ID, "file")
-    archived = archive_originals(warehouse, wanted, objects).select(*passed, "content")
-
-    csvs = _as_they_are(archived.where(belongs_to(plain)))
-    if packed:
+    csvs = _as_they_are(archived.where(belongs_to(entity for entity in entities if entity.preproc == PLAIN)))
+    if packed := [entity for entity in entities if entity.preproc in (UNZIP, WORKBOOK)]:
         unpacked = _unpacked(archived, packed)
         csvs = csvs.unionByName(unpacked if area else warehouse.stage(unpacked, ["table_id"]))
-    if area:
-        csvs = store(warehouse.spark, csvs, area, ["table_id"])
-    return Prepared(_with_state(files, csvs, is_supported), csvs.where(F.col("error").isNull()))
+    return store(warehouse.spark, csvs, area, ["table_id"]) if area else csvs
 
 
 def route_files(warehouse: Warehouse, catalog: Catalog, objects: ObjectStore, run: Run) -> DataFrame:
     """Claim the backlog and route it. Files that match no pattern are archived, then leave the registry."""
     files = Registry(warehouse).claim(lambda registry: route(registry.where(run.may_take(RUNNING)), catalog), run)
     unmatched = F.col("table_id").isNull()
-    archive_originals(warehouse, files.where(unmatched).select("id", *OBJECT_ID, "file", "created"), objects)
-    ending = {"state": F.when(unmatched, DISCARDED).otherwise(RUNNING), "outcome": F.when(unmatched, outcomes.DISCARDED)}
+    archive_originals(warehouse, files.where(unmatched).select(*_ARCHIVED), objects)
+    ending = {
+        "state": F.when(unmatched, DISCARDED).otherwise(RUNNING),
+        "outcome": F.when(unmatched, outcomes.DISCARDED),
+    }
     files = outcomes.settle(warehouse, files.withColumns(ending), run)
     return files.withColumns(archive_place(F.col("file"), F.col("created")))
 

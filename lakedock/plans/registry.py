@@ -9,7 +9,6 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakedock.functions.times import moment
 from lakedock.model import ARRIVAL_ORDER, DISCARDED, FILE_REGISTRY, REGISTERED, RUNNING
@@ -54,11 +53,11 @@ class Registry:
 
     def adopt(self, existing: DataFrame) -> Registry:
         """Start from the rows of an existing registry, unless the warehouse has one already."""
-        self.warehouse.control("file_reg").adopt(existing)
+        self.table().adopt(existing)
         return self
 
     def table(self) -> Table:
-        return self.warehouse.control("file_reg").create(StructType.fromDDL(FILE_REGISTRY))
+        return self.warehouse.control("file_reg", FILE_REGISTRY)
 
     def read(self) -> DataFrame:
         return self.table().read()
@@ -101,11 +100,14 @@ class Registry:
         self._apply(self.table(), updates, notes)
 
     @retry_on_conflict
+    def requeue(self, choose: Choice, now: datetime) -> None:
+        """Put the chosen files back in line."""
+        table = self.table()
+        self._apply(table, choose(table.read()).withColumns({"state": F.lit(REGISTERED), "last_updated": moment(now)}))
+
     def requeue_stuck(self, now: datetime, timeout: timedelta) -> None:
         """Put the files that a crashed run left Running or Ready back in line."""
-        table = self.table()
-        stuck = table.read().where(lifecycle.is_stuck(now, timeout))
-        self._apply(table, stuck.withColumns({"state": F.lit(REGISTERED), "last_updated": moment(now)}))
+        self.requeue(lambda registry: registry.where(lifecycle.is_stuck(now, timeout)), now)
 
     @staticmethod
     def _apply(table: Table, updates: DataFrame, notes: Notes | None = None) -> None:
@@ -115,6 +117,6 @@ class Registry:
     @staticmethod
     def _last_id(table: Table) -> int:
         """The highest id ever given. Rows get deleted, so the current ones cannot tell."""
-        if "last_id" in table.notes:
-            return table.notes["last_id"]
-        return Table(table.spark, table.path, version=1).read().agg(F.max("id")).first()[0] or 0
+        if "last_id" in table.notes or not table.exists:
+            return table.notes.get("last_id", 0)
+        return table.at(1).read().agg(F.max("id")).first()[0] or 0

@@ -22,8 +22,8 @@ def parse_arrival_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The object-created events for the landing folder, one per message."""
-    inspected = inspect_messages(Inputs(spark, data_dir).read("queue_messages").distinct())
-    return landing_events(inspected, LandingZone()).select("message_id", "key_path", "file_size", "created")
+    events = landing_events(Inputs(spark, data_dir).read("queue_messages"), LandingZone())
+    return events.select("message_id", "key_path", "file_size", "created").distinct()
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakedock.functions.delimited import field_value, split_fields, split_records
+from lakedock.functions.delimited import split_records, split_values
 from lakedock.model import OBJECT_ID, PLAIN, READY
 from lakedock.operators import quality, records
 from lakedock.operators.inventory import FINGERPRINT, fingerprinted
@@ -62,7 +62,7 @@ def workbook_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             *OBJECT_ID,
             F.zeroifnull(F.col("index").cast("bigint") + 1).alias("row_no"),
-            F.transform(split_fields(F.col("record"), ","), field_value).alias("cells"),
+            split_values(F.col("record"), ",").alias("cells"),
             "status",
         )
     )

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakedock.catalog import Catalog
-from lakedock.model import HISTORY, OVERWRITE
+from lakedock.model import HISTORY, OBJECT_ID, OVERWRITE
 from lakedock.plans.ingest import ingest, resume
 from lakedock.plans.loading import loaded_rows
-from lakedock.plans.outcomes import reconcile_tables
+from lakedock.plans.merges import changes_since
+from lakedock.plans.outcomes import open_failures, reconcile_tables
+from lakedock.plans.rebuild import rebuild_table
 from lakedock.plans.registry import Registry, Run
 from lakedock.queries.film import JOB_ID, KEYS, warehouse_with
 from lakedock.sources.inputs import Inputs
+from lakedock.sources.warehouse import Warehouse
 from lakedock.streaming.ingest import follow_queue, ingest_queue
 
 
@@ -22,6 +25,14 @@ def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return finished.select("id", "table_id", "outcome", "final_state", "rows_read")
 
 
+def failed_file_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the whole backlog to its tables, and say for each file that failed who sent it and what is wrong."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = warehouse_with(inputs, KEYS, registry=True)
+    ingest(warehouse, inputs.catalog(), inputs.store(), Run())
+    return open_failures(warehouse).select("id", "owner_acc", *OBJECT_ID, "table_id", "outcome", "state", "error")
+
+
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a stopped run's files along with the backlog, and return what stays in the registry, and why."""
     inputs = Inputs(spark, data_dir)
@@ -83,10 +94,25 @@ def first_load_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return venues.withColumnsRenamed({"venue name": "venue_name", "group": "group_nm"})
 
 
+def load_changes_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting files of reviews, and return only the rows that the table gained and lost."""
+    warehouse, _ = _after_load(Inputs(spark, data_dir), "reviews", OVERWRITE)
+    return changes_since(warehouse.target("film.reviews"), version=1)
+
+
+def rebuild_cast_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting cast credits, build the table a second time from the archived zips, and return that one."""
+    warehouse, catalog = _after_load(Inputs(spark, data_dir), "cast_credits", OVERWRITE)
+    return rebuild_table(warehouse, catalog, "film.cast_credits", into="film.cast_credits_rebuilt").read()
+
+
 def _load(spark: SparkSession, data_dir: str, name: str, default_scd_type: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
+    return loaded_rows(*_after_load(Inputs(spark, data_dir), name, default_scd_type), f"film.{name}")
+
+
+def _after_load(inputs: Inputs, name: str, default_scd_type: str) -> tuple[Warehouse, Catalog]:
     entities = inputs.read("entity_catalog").fillna({"scd_type": default_scd_type})
     catalog = Catalog(entities, inputs.read("attribute_catalog"))
     warehouse = warehouse_with(inputs, KEYS.keys() & {name}, registry=True)
     ingest(warehouse, catalog, inputs.store(), Run(), table=f"film.{name}")
-    return loaded_rows(warehouse, catalog, f"film.{name}")
+    return warehouse, catalog

@@ -64,7 +64,7 @@ def scd2_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a current row for each staged movie that has none, and return those rows."""
     inputs = Inputs(spark, data_dir)
     table = warehouse_with(inputs, ["movies"]).target("film.movies")
-    return merges.repair_history(table, inputs.read("staged_movies"), MOVIE_KEY, NOW)
+    return merges.insert_missing(table, inputs.read("staged_movies"), MOVIE_KEY, NOW)
 
 
 def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from lakedock.functions.times import compact_time
 from lakedock.operators import routing, specs
 from lakedock.plans.preparation import route_files
 from lakedock.plans.registry import CLAIM_SIZE, Run
-from lakedock.queries.film import warehouse_with
+from lakedock.queries.film import NOW, warehouse_with
 from lakedock.sources.inputs import Inputs
 
 
@@ -18,13 +20,11 @@ def route_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     catalog = inputs.catalog()
     files = route_files(warehouse_with(inputs, registry=True), catalog, inputs.store(), Run())
-    settings = ["database_nm", "table_nm", "preproc"]
+    copied, settings = ["id", "bucket", "key_path", "file", "file_size"], ["database_nm", "table_nm", "preproc"]
     return (
         routing.with_entity(files, catalog, *settings)
         .withColumn("time_text", compact_time(F.col("created")))
-        .select(
-            "id", "bucket", "key_path", "file", "file_size", "time_text", "state", "table_id", *settings, "name", "subfolder"
-        )
+        .select(*copied, "time_text", "state", "table_id", *settings, "name", "subfolder")
     )
 
 
@@ -40,6 +40,12 @@ def plan_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.load_plan(inputs.read("file_reg"), inputs.catalog())
 
 
+def feed_freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Per feed, how long its backlog has waited and whether it has gone silent for unusually long."""
+    inputs = Inputs(spark, data_dir)
+    return routing.freshness(inputs.read("file_reg"), inputs.catalog(), now)
+
+
 def route_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered files whose name matches several entities."""
     inputs = Inputs(spark, data_dir)

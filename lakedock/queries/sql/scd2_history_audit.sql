@@ -6,8 +6,9 @@ FROM (
            count(*) FILTER (end_date < effective_date) AS backward_rows,
            count(*) FILTER (is_current = (end_date IS NOT NULL)) AS flag_errors
     FROM (
-        SELECT *, lead(effective_date) OVER (PARTITION BY movie_id ORDER BY effective_date, end_date NULLS LAST) AS next_start
+        SELECT *, lead(effective_date) OVER chain AS next_start
         FROM movies WHERE movie_id IS NOT NULL
+        WINDOW chain AS (PARTITION BY movie_id ORDER BY effective_date, end_date NULLS LAST)
     )
     GROUP BY movie_id
 )

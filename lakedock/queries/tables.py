@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.operators import history, sketches
-from lakedock.queries.film import KEYS
+from lakedock.queries.film import KEYS, warehouse_with
 from lakedock.sources.inputs import Inputs
 
 
@@ -19,6 +19,19 @@ def scd2_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.audit_history(Inputs(spark, data_dir).read("movies"), KEYS["movies"])
 
 
+def scd2_mend_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the movie history so that each version ends when the next begins, and return the table."""
+    table = warehouse_with(Inputs(spark, data_dir), ["movies"]).target("film.movies")
+    return table.replace(table.whole(), history.mend_history(table.read(), KEYS["movies"]))
+
+
+def dangling_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movie ids in reviews and credits that have no current movie, since feeds load independently."""
+    inputs = Inputs(spark, data_dir)
+    movies, referring = inputs.read("movies"), [name for name in KEYS if name != "movies"]
+    return _per_table(inputs, referring, lambda _, rows: history.dangling_keys(rows, movies, KEYS["movies"]))
+
+
 def target_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each loaded table breaks its declared key."""
     return _per_table(Inputs(spark, data_dir), KEYS, lambda name, rows: history.audit_keys(rows, KEYS[name]))

@@ -1,31 +1,32 @@
-"""Windows and joins that stay parallel when one key holds a large share of the rows."""
+"""Windows, joins and deduplication that stay parallel when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lakedock.functions.columns import columns, row_of
-from lakedock.session import checkpoint
+from lakedock.functions.columns import EXACT_JSON, columns, row_of
+from lakedock.session import checkpoint, shuffle_partitions
 
 # Slices have about this many rows, or more where that would give too many for each shuffle partition.
 ROWS_PER_SLICE_SETTING = "spark.lakedock.minRowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 5_000
 SLICES_PER_PARTITION = 16
 
+COPIES_PER_TASK = 1_000
 MAX_BROADCAST_BYTES = 64 << 20
 
 _SLICE = "_slice"
 _GROUP = "_group"
 _CARRY = "_carry"
 _ALL_PARTITIONS = 2**31 - 1
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class KeyedOrder:
@@ -53,7 +54,7 @@ class KeyedOrder:
         self.cut_count = len(cuts)
         if cuts:
             schema = ArrayType(positions.schema["position"].dataType)
-            self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), schema, _EXACT_TIMES))
+            self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), schema, EXACT_JSON))
             self._is_hot = key_hash.isin(hot)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
@@ -109,7 +110,7 @@ class KeyedOrder:
             continues.alias("continues"),
             F.last(first_true_start, ignorenulls=True).over(self._other_slices(later=True)).alias("next_start"),
         )
-        carries = checkpoint(
+        carries = (
             self._hot_slices(heads)
             .agg(F.min(opening).alias("_opening"), F.max_by(value, self._position).alias("_closing"))
             .withColumn("_before", F.last("_closing").over(self._other_slices()))
@@ -139,7 +140,7 @@ class KeyedOrder:
         return sliced.where(self._is_hot).groupBy(row_of(self.keys).alias(_GROUP), _SLICE)
 
     def _with_carry(self, sliced: DataFrame, carries: DataFrame) -> DataFrame:
-        carries = F.broadcast(carries.select(_GROUP, _SLICE, _CARRY))
+        carries = broadcast_if_small(checkpoint(carries.select(_GROUP, _SLICE, _CARRY)))
         return sliced.withColumn(_GROUP, row_of(self.keys)).join(carries, [_GROUP, _SLICE], "left").drop(_GROUP, _SLICE)
 
     def _within_slice(self) -> WindowSpec:
@@ -154,15 +155,15 @@ class KeyedOrder:
 
 def _one_row_per_slice(positions: DataFrame) -> list[Row]:
     """Random rows, with their position as JSON. Their number is bounded by settings, not by the data."""
-    settings = positions.sparkSession.conf
-    rows_per_slice = int(settings.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    most_slices = SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    spark = positions.sparkSession
+    rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    most_slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
     return (
         positions.sample(1 / rows_per_slice, seed=0)
         .withColumn("draw", F.rand(seed=1 << 32) * most_slices)
         .groupBy(F.floor("draw"))
         .agg(F.min_by(F.struct("key_hash", "position"), "draw").alias("drawn"))
-        .select("drawn.key_hash", F.to_json("drawn.position", _EXACT_TIMES).alias("position"))
+        .select("drawn.key_hash", F.to_json("drawn.position", EXACT_JSON).alias("position"))
         .collect()
     )
 
@@ -177,6 +178,40 @@ def join_on_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: s
     return rows.join(per_key.coalesce(_ALL_PARTITIONS), list(keys), how)
 
 
+def join_bulky(rows: DataFrame, bulky: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of narrow ``rows`` to a side with one large row per key.
+
+    Adaptive execution goes by the bytes that enter a join, so it does not see that a key on many narrow
+    rows makes one task write as many copies of a large one. Such keys are salted.
+    """
+    keys = list(keys)
+    salts = F.ceil(F.count("*") / COPIES_PER_TASK).alias("_salts")
+    hot = rows.groupBy(*columns(keys)).agg(salts).where("_salts > 1")
+    if hot.isEmpty():
+        return bulky.join(rows, keys)
+    salted = join_on_key(rows, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(*columns(rows.columns)), "_salts"))
+    copies = bulky.join(hot, keys).select(*columns(bulky.columns), F.expr("explode(sequence(0, _salts - 1)) AS _salt"))
+    copies = copies.repartition(shuffle_partitions(rows.sparkSession), *columns(keys), "_salt")
+    of_hot_keys = copies.hint("shuffle_hash").join(salted, [*keys, "_salt"]).drop("_salt", "_salts")
+    return bulky.join(join_on_key(rows, hot, keys, "left_anti"), keys).unionByName(of_hot_keys)
+
+
+def once_each(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Drop a stream's repeats, however late they come. Rows that are equal in ``identity`` must be copies.
+
+    On a stream, Spark sends all copies of a row to one task, so each task first drops those it can see.
+    """
+    identity = list(identity)
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(identity)).append_column("_place", [np.arange(len(batch))])
+            firsts = places.group_by(identity, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
+
+    return stream.mapInArrow(without_repeats, stream.schema).dropDuplicates(identity)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure one side of later joins, which should be stored, and mark it for broadcast only if it is small.
 

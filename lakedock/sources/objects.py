@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from lakedock.functions.columns import columns
 from lakedock.model import OBJECT_ID
+from lakedock.session import shuffle_partitions
+from lakedock.skew import join_bulky
 from lakedock.sources.blobs import map_files
 
 # An object travels as one Spark row, and its text as one Java string, which holds half as much as a row.
@@ -31,7 +33,7 @@ class ObjectTable:
 
     def fetch(self, files: DataFrame) -> DataFrame:
         # An inner join lets Spark broadcast a small claim and leave the bytes where they are.
-        return self.objects.select(*OBJECT_ID, "content").join(files, OBJECT_ID)
+        return join_bulky(files, self.objects.select(*OBJECT_ID, "content"), OBJECT_ID)
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,6 @@ class Buckets:
                 return (source.read(),)
 
         # The rows are tiny and the files are not, so the number of tasks is not left to adaptive execution.
-        tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fetched = map_files(files.repartition(tasks), files.columns, read, columns(OBJECT_ID), "content binary")
+        files = files.repartition(shuffle_partitions(files.sparkSession))
+        fetched = map_files(files, files.columns, read, columns(OBJECT_ID), "content binary")
         return fetched.where(F.col("content").isNotNull())

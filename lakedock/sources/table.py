@@ -16,13 +16,12 @@ from contextlib import suppress
 from dataclasses import dataclass
 from functools import wraps
 from typing import Any, ParamSpec, TypeVar
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakedock.functions.names import file_name
 from lakedock.session import unused_folder
 from lakedock.skew import join_on_key
 from lakedock.sources import storage
@@ -61,13 +60,16 @@ class Portion:
 
 
 class Table:
-    """A table as it stood when it was opened, plus the changes made through this object."""
+    """A table as it stood when it was opened, plus the changes made through this object.
 
-    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
+    If a ``schema`` is given, an absent table reads as an empty one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None, schema: StructType | None = None):
         self.spark = spark
         self.path = path
-        self.version = version or self._latest_version()
-        self._state = {"schema": None, "files": [], "notes": {}}
+        self.version = self._latest_version() if version is None else version
+        self._state = {"schema": schema and schema.jsonValue(), "files": [], "notes": {}}
         if self.exists:
             self._state = json.loads(storage.read_text(spark, self._version_file(self.version)))
 
@@ -75,6 +77,12 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def schema(self) -> StructType:
+        if self._state["schema"] is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return StructType.fromJson(self._state["schema"])
+
     @property
     def files(self) -> list[str]:
         return self._state["files"]
@@ -86,6 +94,14 @@ class Table:
     def read(self) -> DataFrame:
         return self.whole().rows
 
+    def at(self, version: int) -> Table:
+        """The table as it stood at an earlier version. Version 0 is the empty table before the first change."""
+        return Table(self.spark, self.path, version, self.schema)
+
+    def not_shared_with(self, other: Table) -> DataFrame:
+        """The rows of the data files that another version lacks. All differences lie in these."""
+        return self._portion(set(self.files) - set(other.files)).rows
+
     def whole(self) -> Portion:
         return self._portion(self.files)
 
@@ -98,23 +114,20 @@ class Table:
         if len(self.files) <= 1:
             return self.whole()
         large = self.read().where(F.col("_metadata.file_size") >= SMALL_FILE_BYTES)
-        large = large.withColumn("_data_file", file_name(F.col("_metadata.file_path")))
+        large = large.withColumn("_data_file", F.col("_metadata.file_path"))
         hits = join_on_key(large if among is None else large.where(among), keys.distinct(), keys.columns, "left_semi")
         untouched = large.select("_data_file").distinct().subtract(hits.select("_data_file").distinct())
         # At most one row for each entry of the version's file list.
-        names = {name for (name,) in untouched.collect()}
-        return self._portion(file for file in self.files if file.rpartition("/")[2] not in names)
-
-    def create(self, schema: StructType) -> Table:
-        """If the table is absent, start it without rows."""
-        if not self.exists:
-            self._commit(schema, [], {})
-        return self
+        paths = {urlsplit(file).path for (file,) in untouched.collect()}
+        return self._portion(file for file in self.files if urlsplit(file).path not in paths)
 
     def adopt(self, existing: DataFrame) -> Table:
         """If the table is absent, start it from the Parquet files of a plain scan, without copying them."""
         if not self.exists:
-            self._commit(existing.schema, existing.inputFiles(), {})
+            files, names = existing.inputFiles(), existing.columns
+            if any(f"/{name}=" in file for name in names for file in files):
+                raise ValueError("a partitioned table keeps values in its folder names; append its rows instead")
+            self._commit(existing.schema, files, {"adopted": True})
         return self
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
@@ -136,8 +149,7 @@ class Table:
         """New columns are added, and read as null in older files; none may vanish or change its type."""
         if not self.exists:
             return written
-        schema = StructType.fromJson(self._state["schema"])
-        offered = {field.simpleString() for field in written}
+        schema, offered = self.schema, {field.simpleString() for field in written}
         lacking = [field.simpleString() for field in schema if field.simpleString() not in offered]
         if lacking:
             raise ValueError(f"rows for {self.path} lack the columns {lacking}")
@@ -152,12 +164,10 @@ class Table:
         self.version, self._state = self.version + 1, state
 
     def _portion(self, files: Iterable[str]) -> Portion:
-        if not self.exists:
-            raise FileNotFoundError(f"there is no table at {self.path}")
         files = frozenset(files)
         # Spark lists files as URIs, but takes paths as glob patterns.
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in sorted(files)]
-        return Portion(files, self.spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*paths))
+        return Portion(files, self.spark.read.schema(self.schema).parquet(*paths))
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"

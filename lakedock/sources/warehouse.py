@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lakedock.session import shared_root, unused_folder
 from lakedock.sources.storage import store
@@ -29,15 +30,21 @@ class Warehouse:
         database, _, table = name.partition(".")
         return Table(self.spark, f"{self.root}/tables/{_folder_name(database)}/{_folder_name(table)}")
 
-    def control(self, name: str) -> Table:
-        """A table of the jobs' own, such as the registry or a quarantine."""
-        return Table(self.spark, f"{self.root}/control/{_folder_name(name)}")
+    def control(self, name: str, schema: StructType | str | None = None) -> Table:
+        """A table of the jobs' own, such as the registry. With a ``schema`` it is empty until it is written."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return Table(self.spark, f"{self.root}/control/{_folder_name(name)}", schema=schema)
 
     def archive(self, originals: DataFrame) -> DataFrame:
         """Store one batch of raw files, arranged by ``name`` and ``subfolder``, and by ``table_id`` once routed."""
         levels = [level for level in ("name", "subfolder", "table_id") if level in originals.columns]
         return store(self.spark, originals, unused_folder(f"{self.root}/archive"), levels)
 
+    def archived(self, table_id: int) -> DataFrame:
+        """Every archived copy of one entity's files. There must be at least one."""
+        copies = self.spark.read.parquet(f"{self.root}/archive/*/name=*/subfolder=*/table_id={table_id:d}")
+        return copies.selectExpr("*", f"{table_id:d}L AS table_id")
+
     def staging_area(self) -> str:
         return unused_folder(f"{self.root}/staging")
 

@@ -64,9 +64,8 @@ def append_stream(warehouse: Warehouse, rows: DataFrame, name: str, every: str |
         if batch.is_new_to(table):
             table.append(batch.rows, batch.notes)
 
-    warehouse.control(name).create(rows.schema)
     _run(rows.writeStream.foreachBatch(append), warehouse, name, every)
-    return warehouse.control(name)
+    return warehouse.control(name, rows.schema)
 
 
 def maintain_aggregate(
@@ -79,9 +78,8 @@ def maintain_aggregate(
         if batch.is_new_to(table):
             upsert_rows(table, batch.rows, keys, batch.notes)
 
-    warehouse.control(name).create(aggregate.schema)
     run_batches(aggregate, warehouse, name, upsert, every=every, output_mode="update")
-    return warehouse.control(name)
+    return warehouse.control(name, aggregate.schema)
 
 
 def _run(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> None:

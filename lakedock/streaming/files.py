@@ -10,6 +10,7 @@ from lakedock.model import OBJECT_ID
 from lakedock.operators.lifecycle import latest_states
 from lakedock.operators.records import typed_rows
 from lakedock.operators.scd2 import open_versions
+from lakedock.skew import once_each
 from lakedock.sources.table import Table
 from lakedock.sources.warehouse import Warehouse
 from lakedock.streaming.batches import append_stream, maintain_aggregate
@@ -17,7 +18,7 @@ from lakedock.streaming.batches import append_stream, maintain_aggregate
 
 def track_file_states(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> Table:
     """Keep the table file_states up to date from updates that may come late, twice or out of order."""
-    states = latest_states(changes.dropDuplicates(["change_id"]))
+    states = latest_states(once_each(changes, ["change_id"]))
     return maintain_aggregate(warehouse, states, "file_states", ["file_id"], every)
 
 

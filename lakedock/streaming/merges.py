@@ -15,7 +15,7 @@ from lakedock.model import LINE_ID, LINE_ORDER
 from lakedock.operators import scd1, scd2
 from lakedock.operators.staged import latest_lines, line_order
 from lakedock.session import checkpoint
-from lakedock.skew import join_on_key
+from lakedock.skew import join_on_key, once_each
 from lakedock.sources.table import Table
 from lakedock.sources.warehouse import Warehouse
 from lakedock.streaming.batches import Batch, run_batches
@@ -90,7 +90,7 @@ def track_history(
 
 def _keyless_once(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A repeat of a line with a key changes nothing, so only the lines without one are remembered."""
-    return lines.where(has_key(keys)).unionByName(lines.where(~has_key(keys)).dropDuplicates(LINE_ID))
+    return lines.where(has_key(keys)).unionByName(once_each(lines.where(~has_key(keys)), LINE_ID))
 
 
 def _not_overtaken(latest: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

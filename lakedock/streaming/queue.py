@@ -12,6 +12,7 @@ from lakedock.operators.arrivals import announced_records, hourly_volume, inspec
 from lakedock.operators.routing import route, with_entity
 from lakedock.plans.arrivals import message_quarantine, quarantine
 from lakedock.plans.registry import Registry
+from lakedock.skew import once_each
 from lakedock.sources.table import Table
 from lakedock.sources.warehouse import Warehouse
 from lakedock.streaming.batches import Batch, maintain_aggregate, run_batches
@@ -64,10 +65,8 @@ def route_arrivals(
                 table.append(batch.rows.where(F.col("decision") == kind), batch.notes)
 
     rows = decided.select(*files.columns, "table_id", "preproc", decision)
-    for name in outputs.values():
-        warehouse.control(name).create(rows.schema)
     run_batches(rows, warehouse, "routing", append, every=every)
-    return [warehouse.control(name) for name in outputs.values()]
+    return [warehouse.control(name, rows.schema) for name in outputs.values()]
 
 
 def track_volume(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> Table:
@@ -78,4 +77,4 @@ def track_volume(warehouse: Warehouse, messages: DataFrame, every: str | None =
 
 def _announced_once(messages: DataFrame) -> DataFrame:
     """Message ids are remembered without a time limit, since a redelivery may come at any time."""
-    return announced_records(inspect_messages(messages.dropDuplicates(["message_id"])))
+    return announced_records(inspect_messages(once_each(messages, ["message_id"])))

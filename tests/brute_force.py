@@ -142,10 +142,10 @@ def audit_columns(time):
 
 def load_lines(rows, staged, keys, tracked=None):
     """The table after each distinct staged line has been loaded alone, in order."""
-    target = Target(rows, keys, tracked)
-    lines = {(line["arrived_at"], line["file_id"], line["line_no"]): line for line in staged}
+    target, order = Target(rows, keys, tracked), ("arrived_at", "file_id", "line_no")
+    lines = {tuple(line[name] for name in order): line for line in staged}
     for (time, _, _), line in sorted(lines.items()):
-        target.load([{name: value for name, value in line.items() if name not in ("arrived_at", "file_id", "line_no")}], time)
+        target.load([{name: value for name, value in line.items() if name not in order}], time)
     return target.rows
 
 

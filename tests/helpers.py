@@ -25,7 +25,8 @@ def day(number, seconds=0):
 def arrow_table(schema, rows):
     """Rows are tuples, or dicts in which missing columns are null."""
     schema = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark, schema, rows):

@@ -68,7 +68,8 @@ def test_the_landing_filter_is_exact(spark):
 
 def test_a_landing_is_registered_once_across_shapes_and_runs(spark, warehouse):
     same = [records_body(record("land/a+b", 5, "2025-03-01T02:00:00+02:00"))] * 2 + [detail_body("land/a%20b", 7)]
-    messages = inspected(spark, [*same, detail_body("land/a+b", None, "2025-03-01T00:00:01Z"), detail_body(time="soon")])
+    later = detail_body("land/a+b", None, "2025-03-01T00:00:01Z")
+    messages = inspected(spark, [*same, later, detail_body(time="soon")])
     assert_same_rows(
         register_once(warehouse, messages, LandingZone(), "job").select("created", "file_size", "announcements"),
         [

@@ -49,9 +49,9 @@ def test_drafts_recover_entities_that_were_taken_out_of_the_catalog(spark, data_
     inputs = Inputs(spark, data_dir)
     real = inputs.catalog()
     drafts = spark.createDataFrame(draft_catalog(inputs.objects(), catalog_of(spark, [])).toArrow())
-    feeds = {"reviews": "reviews", "movies": "movies", "venues": "venues", "cast": "cast_credits", "boxoffice": "box_office"}
-    for feed, table in feeds.items():
-        entity, draft = real.entity(f"film.{table}"), as_catalog(drafts, feed)
+    tables = {"cast": "cast_credits", "boxoffice": "box_office"}
+    for feed in ("reviews", "movies", "venues", *tables):
+        entity, draft = real.entity(f"film.{tables.get(feed, feed)}"), as_catalog(drafts, feed)
         (drafted,) = draft.entities
         assert (drafted.preproc, drafted.dialect) == (entity.preproc, entity.dialect)
         columns = zip(draft.layout(drafted).columns, real.layout(entity).columns, strict=True)

@@ -11,6 +11,7 @@ from lakedock import queries
 ALWAYS_REPORT = {
     "approx_distinct_values",
     "column_profile",
+    "feed_freshness",
     "ingest_continuously",
     "ingest_queue_to_tables",
     "pattern_coverage",

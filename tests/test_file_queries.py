@@ -5,6 +5,7 @@ from itertools import zip_longest
 
 import pytest
 
+from lakedock.operators.records import BULK_FILE_BYTES
 from lakedock.queries import files
 from tests import brute_force
 from tests.brute_force import data_records
@@ -51,13 +52,16 @@ def test_csv_records(spark, data_dir, store):
     assert_same_rows(files.csv_records(spark, data_dir), expected)
 
 
-def test_csv_scan_reviews(spark, data_dir, store):
+@pytest.mark.parametrize("bulk_bytes", [BULK_FILE_BYTES, 500])
+def test_csv_scan_reviews(spark, data_dir, store, monkeypatch, bulk_bytes):
+    monkeypatch.setattr("lakedock.operators.records.BULK_FILE_BYTES", bulk_bytes)
     assert_same_rows(files.csv_scan_reviews(spark, data_dir), [row for _, row in typed_rows(store, "film.reviews")])
 
 
 def test_stream_stage_movies(spark, data_dir, store):
     expected = [
-        {**row, **brute_force.audit_columns(stored["last_modified"])} for stored, row in typed_rows(store, "film.movies")
+        {**row, **brute_force.audit_columns(stored["last_modified"])}
+        for stored, row in typed_rows(store, "film.movies")
     ]
     assert_same_rows(files.stream_stage_movies(spark, data_dir), expected)
 
@@ -78,13 +82,14 @@ def test_header_drift(spark, data_dir, store):
         header = next((records[0] for records in csvs if records), [])
         found = [(name or "").lower().strip(" ") for name in header]
         if entity["header_row"] and expected and found and expected != found:
+            agreement = [left == right for left, right in zip_longest(expected, found)]
             drifted.append(
                 {
                     **place(stored),
                     "table_id": entity["table_id"],
                     "missing_cols": [name for name in expected if name not in found],
                     "unexpected_cols": [name for name in found if name not in expected],
-                    "first_difference": [left == right for left, right in zip_longest(expected, found)].index(False) + 1,
+                    "first_difference": agreement.index(False) + 1,
                 }
             )
     assert_same_rows(files.header_drift(spark, data_dir), drifted)
@@ -97,9 +102,10 @@ def test_reject_bad_rows(spark, data_dir, store):
         required = [column["col_nm"] for column in columns if column["primary_key_ind"] or column["nullable"] is False]
         for number, fields in enumerate(data_records(entity, csvs) if columns else [], 1):
             row, surplus = store.typed(entity, fields), len(fields) - len(columns)
+            filled = [name for name, field in zip(row, fields) if field is not None]
             faults = {
                 "field_surplus": max(surplus, 0) if entity["preproc"] == "exceltocsv" else surplus,
-                "unparsable_cols": [name for name, field in zip(row, fields) if field is not None and row[name] is None],
+                "unparsable_cols": [name for name in filled if row[name] is None],
                 "null_cols": [name for name in required if row[name] is None],
             }
             if any(faults.values()):
@@ -184,7 +190,8 @@ def test_preprocess_files(spark, data_dir, store):
         elif (csvs := stored and store.csvs(entity, stored["content"])) is None:
             expected.append({**row, "state": "Failed"})
         else:
-            expected.append({**row, **{name: entity[name] for name in settings}, "state": "Ready", "staged_files": len(csvs)})
+            row.update((name, entity[name]) for name in settings)
+            expected.append({**row, "state": "Ready", "staged_files": len(csvs)})
     actual = dicts(files.preprocess_files(spark, data_dir))
     assert all((row.pop("staged_key") is not None) == (row["state"] == "Ready") for row in actual)
     assert_same_rows(actual, expected)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakedock.functions import names, times
-from lakedock.functions.delimited import split_table
+from lakedock.functions.delimited import split_records, split_values
 from lakedock.functions.encodings import decode_text, standard_encoding
 from lakedock.functions.patterns import spark_pattern
 from lakedock.functions.values import parse_value, type_name
@@ -21,11 +21,14 @@ def check(spark, data_type, cases, expression):
 
 
 def split(spark, texts, delimiter):
-    return evaluate(spark, "string", texts, lambda text: split_table(text, delimiter))
+    def values(text):
+        return F.transform(split_records(text, delimiter), lambda record: split_values(record, delimiter))
+
+    return evaluate(spark, "string", texts, values)
 
 
 def test_keys_decode_as_in_the_standard_library(spark):
-    pieces = ["a", "+", "/", "é", "%", "%2", "%2B", "%25", "%zz", "%-1", "%C3", "%a9", "%E9", "%ED", "%A0", "%80", "%F0"]
+    pieces = "a + / é % %2 %2B %25 %zz %-1 %C3 %a9 %E9 %ED %A0 %80 %F0".split()
     rng = random.Random(1)
     keys = ["".join(rng.choices(pieces, k=rng.randint(0, 6))) for _ in range(3000)]
     assert evaluate(spark, "string", keys, names.decode_key) == [unquote_plus(key) for key in keys]
@@ -84,8 +87,8 @@ def test_values_are_parsed_strictly(spark, type_nm, parsed, refused):
 
 def test_declared_names_are_folded_but_not_trimmed(spark):
     check(spark, "string", {"Long": "long", " long ": "string", "int": "string", "decimal(9,2)": "string"}, type_name)
-    encodings = {None: "UTF-8", "Utf8": "UTF-8", "latin1": "ISO-8859-1", "utf-16le": "UTF-16LE", "UTF-8 ": None, "": None}
-    check(spark, "string", encodings, standard_encoding)
+    encodings = {None: "UTF-8", "Utf8": "UTF-8", "latin1": "ISO-8859-1", "utf-16le": "UTF-16LE"}
+    check(spark, "string", {**encodings, "UTF-8 ": None, "": None}, standard_encoding)
 
 
 @pytest.mark.parametrize(
@@ -118,9 +121,10 @@ def test_damaged_text_decodes_as_in_the_standard_library(spark, encoding, writte
 @pytest.mark.parametrize("delimiter", [",", "|", "\t", "\\", " ", "]"])
 def test_csv_round_trip(spark, delimiter):
     rng = random.Random(3)
+    pieces = ["a", '"', delimiter, "\n", "\r\n", "\r", "\\", " ", "$1", "é"]
 
     def field():
-        return "".join(rng.choices(["a", '"', delimiter, "\n", "\r\n", "\r", "\\", " ", "$1", "é"], k=rng.randint(0, 4)))
+        return "".join(rng.choices(pieces, k=rng.randint(0, 4)))
 
     tables = [[[field() for _ in range(rng.randint(1, 4))] for _ in range(rng.randint(0, 4))] for _ in range(500)]
     texts = []
@@ -166,6 +170,8 @@ def test_patterns_mean_what_they_do_in_postgresql(spark, pattern, matching, othe
     check(spark, "string", cases, lambda name: name.rlike(spark_pattern(spark, pattern)))
 
 
-@pytest.mark.parametrize("pattern", [None, "(", "[a", "*a", "a\\", "[[:digits:]]", r"\p{L}", "a*+", "a(?i)b", "(?<n>a)"])
+@pytest.mark.parametrize(
+    "pattern", [None, "(", "[a", "*a", "a\\", "[[:digits:]]", r"\p{L}", "a*+", "a(?i)b", "(?<n>a)"]
+)
 def test_invalid_patterns_are_refused(spark, pattern):
     assert spark_pattern(spark, pattern) is None

@@ -3,7 +3,9 @@ import random
 import pytest
 
 from lakedock.operators import history
-from tests.helpers import assert_same_rows, day, frame
+from lakedock.queries import tables
+from tests.brute_force import read
+from tests.helpers import assert_same_rows, day, dicts, frame
 
 VERSIONS = "k int, title string, effective_date timestamp_ntz, end_date timestamp_ntz, is_current boolean"
 
@@ -15,6 +17,9 @@ def test_each_fact_gets_the_version_that_trying_all_of_them_finds(spark, tiny_sl
     def key():
         return rng.choice([0, 0, 0, None, rng.randrange(30), rng.randrange(30)])
 
+    def precedence(start, title):
+        return day(0) - start, title is None, title or ""
+
     versions = []
     for _ in range(300):
         start = rng.randrange(200)
@@ -26,7 +31,7 @@ def test_each_fact_gets_the_version_that_trying_all_of_them_finds(spark, tiny_sl
     for k, at in facts:
         own = [version for version in versions if at and k is not None and version[0] == k]
         valid = [(start, title) for _, title, start, end, _ in own if start <= at and (end is None or end > at)]
-        start, title = min(valid, key=lambda found: (day(0) - found[0], found[1] is None, found[1] or ""), default=(None, None))
+        start, title = min(valid, key=lambda found: precedence(*found), default=(None, None))
         expected.append({"k": k, "at": at, "effective_date": start, "title": title})
     actual = history.attach_version(
         frame(spark, "k int, at timestamp_ntz", facts), frame(spark, VERSIONS, versions), ["k"], "at", ["title"]
@@ -35,7 +40,8 @@ def test_each_fact_gets_the_version_that_trying_all_of_them_finds(spark, tiny_sl
 
 
 def test_a_version_is_valid_from_its_start_up_to_but_not_at_its_end(spark):
-    versions = [(1, "ended", day(0), day(1), True), (1, "begun", day(1), None, False), *[(None, "keyless", day(0), None, True)] * 2]
+    versions = [(1, "ended", day(0), day(1), True), (1, "begun", day(1), None, False)]
+    versions += [(None, "keyless", day(0), None, True)] * 2
     valid = history.as_of(frame(spark, VERSIONS, versions), ["k"], day(1))
     assert sorted(valid.select("title", "valid_versions").collect()) == [("begun", 1), ("keyless", 1), ("keyless", 1)]
 
@@ -46,11 +52,50 @@ def test_the_audit_names_each_kind_of_fault(spark):
         2: [(0, 1, False), (2, None, True)],
         3: [(0, None, True), (0, None, True)],
         4: [(2, 1, True)],
+        5: [(0, 1, False)] * 3 + [(2, 1, False)] * 2,
     }
-    versions = [(k, "", day(start), end and day(end), current) for k, chain in chains.items() for start, end, current in chain]
+    versions = [(k, "", day(start), end and day(end), current) for k in chains for start, end, current in chains[k]]
     assert sorted(history.audit_history(frame(spark, VERSIONS, versions), ["k"]).collect()) == [
         (1, 2, 1, 0, 0, 0, 0, True),
         (2, 2, 1, 1, 0, 0, 0, False),
         (3, 2, 2, 0, 1, 0, 0, False),
         (4, 1, 1, 0, 0, 1, 1, False),
+        (5, 5, 0, 2, 2, 2, 0, False),
     ]
+
+
+def test_mending_closes_gaps_and_overlaps_and_revives_no_closed_key(spark, tiny_slices):
+    def versions(*chain):
+        rows = [(k, title, day(start), end and day(end), current) for k, title, start, end, current in chain]
+        return frame(spark, VERSIONS, rows)
+
+    keyless = [(None, "keyless", 3, 1, True)] * 2
+    broken = versions(
+        *[(1, "gap", 0, 1, False)] * 2,
+        (1, "never closed", 2, None, True),
+        (1, "current with an end", 3, 9, True),
+        (2, "current", 1, None, True),
+        (2, "begun together", 1, 5, False),
+        (3, "backward", 2, 1, False),
+        *keyless,
+    )
+    mended = versions(
+        (1, "gap", 0, 2, False),
+        (1, "never closed", 2, 3, False),
+        (1, "current with an end", 3, None, True),
+        (2, "current", 1, None, True),
+        (2, "begun together", 1, 1, False),
+        (3, "backward", 2, 2, False),
+        *keyless,
+    )
+    assert_same_rows(history.mend_history(broken, ["k"]), mended)
+
+
+def test_a_mended_history_keeps_every_version_and_has_no_faults(spark, data_dir, tiny_slices):
+    def begun(rows):
+        return {repr({**row, "end_date": None, "is_current": None}) for row in rows}
+
+    mended = tables.scd2_mend_history(spark, data_dir)
+    assert begun(dicts(mended)) == begun(read(data_dir, "movies"))
+    audit = history.audit_history(mended, ["movie_id"])
+    assert audit.where("current_rows > 1 OR gaps + overlap_count + backward_rows + flag_errors > 0").isEmpty()

@@ -1,6 +1,8 @@
 """The loading queries against loading each file, or each line, by itself."""
 
+import json
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 
@@ -10,7 +12,7 @@ from lakedock.queries import arrivals, film, loads, merges
 from lakedock.sources.inputs import Inputs
 from tests import brute_force
 from tests.brute_force import Store, in_load_order, read
-from tests.helpers import assert_same_rows, dicts
+from tests.helpers import assert_same_rows, bag, dicts
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +46,7 @@ def reconciliation(store, outcomes, tables):
         (loads.load_workbook_crew_scd2, "film.crew_credits"),
         (loads.first_load_scd1, "film.box_office"),
         (loads.first_load_scd2, "film.venues"),
+        (loads.rebuild_cast_from_archive, "film.cast_credits"),
     ],
 )
 def test_loading_one_table(spark, data_dir, one_by_one, query, table):
@@ -57,6 +60,30 @@ def test_ingest_run(spark, data_dir, one_by_one):
     assert_same_rows(loads.ingest_run(spark, data_dir), outcomes)
 
 
+def test_failed_file_notices_name_a_key_that_a_conflicting_file_repeats(spark, data_dir, one_by_one):
+    outcomes, _ = one_by_one
+    notices = {row["id"]: row for row in dicts(loads.failed_file_notices(spark, data_dir))}
+    assert {file_id: (row["outcome"], row["state"]) for file_id, row in notices.items()} == {
+        row["id"]: (row["outcome"], row["final_state"]) for row in outcomes if row["final_state"]
+    }
+    store = Store(data_dir)
+    for notice in (row for row in notices.values() if row["outcome"] == "conflict"):
+        key = json.loads(notice["error"][notice["error"].index("{") :])
+        entity = store.route(notice["key_path"])
+        csvs = store.csvs(entity, store.objects[notice["bucket"], notice["key_path"]]["content"])
+        rows = [store.typed(entity, fields) for fields in brute_force.data_records(entity, csvs)]
+        assert [{name: str(row[name]) for name in key} for row in rows].count(key) > 1
+
+
+def test_load_changes_reviews(spark, data_dir, one_by_one):
+    _, tables = one_by_one
+    before, after = bag(read(data_dir, "reviews")), bag(tables["film.reviews"])
+    changed = {"added": [], "removed": []}
+    for row in dicts(loads.load_changes_reviews(spark, data_dir)):
+        changed[row.pop("row_change")] += [row] * row.pop("copies")
+    assert (bag(changed["added"]), bag(changed["removed"])) == (after - before, before - after)
+
+
 def test_a_run_leaves_every_table_and_the_registry_as_loading_one_by_one_does(spark, data_dir, one_by_one, tiny_slices):
     outcomes, tables = one_by_one
     inputs = Inputs(spark, data_dir)
@@ -85,7 +112,7 @@ def test_ingest_resume_after_stop(spark, data_dir):
 
 def test_ingest_queue_to_tables(spark, data_dir):
     store = Store(data_dir)
-    files = sorted(brute_force.announced_files(data_dir), key=lambda row: (row["created"], row["bucket"], row["key_path"]))
+    files = sorted(brute_force.announced_files(data_dir), key=itemgetter("created", "bucket", "key_path"))
     assert_same_rows(loads.ingest_queue_to_tables(spark, data_dir), list(reconciliation(store, *store.ingest(files))))
 
 

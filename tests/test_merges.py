@@ -19,7 +19,8 @@ STAGED = f"file_id bigint, line_no int, arrived_at timestamp_ntz, {PLAIN}"
 
 HELD = [(1, "a", 1.0), (2, "b", 2.0), (3, None, 3.0), (4, "d", 4.0), (4, "e", 4.5), (8, "h", 8.0), (None, "n", 0.0)]
 VERSIONS = [(*row, day(0), None, True) for row in HELD] + [(7, "g", 7.0, day(0), day(1), False)]
-DELIVERY = [(1, "a", 9.0), (2, "B", None), (3, "c", 3.0), (4, "e", 0.0), (6, "p", 1.0), (6, "q", 2.0), (7, "g", 7.0), (None, "n", 0.0)]
+DELIVERY = [(1, "a", 9.0), (2, "B", None), (3, "c", 3.0), (4, "e", 0.0)]
+DELIVERY += [(6, "p", 1.0), (6, "q", 2.0), (7, "g", 7.0), (None, "n", 0.0)]
 
 
 def in_duckdb(table, *statements):
@@ -46,7 +47,8 @@ def random_table(rng, keeps_history):
 
 def test_upsert_equals_sql_merge(spark):
     expected = in_duckdb(
-        arrow_table(PLAIN, HELD), "MERGE INTO t USING s ON t.k = s.k WHEN MATCHED THEN UPDATE WHEN NOT MATCHED THEN INSERT"
+        arrow_table(PLAIN, HELD),
+        "MERGE INTO t USING s ON t.k = s.k WHEN MATCHED THEN UPDATE WHEN NOT MATCHED THEN INSERT",
     )
     assert_same_rows(scd1.upsert(frame(spark, PLAIN, HELD), frame(spark, PLAIN, DELIVERY), ["k"]), expected)
 
@@ -56,7 +58,8 @@ def test_history_merge_equals_sql_update_then_insert(spark):
         arrow_table(HISTORY, VERSIONS),
         f"UPDATE t SET end_date = '{day(5)}', is_current = false FROM s "
         "WHERE t.k = s.k AND is_current AND t.tracked IS DISTINCT FROM s.tracked",
-        f"INSERT INTO t SELECT *, '{day(5)}', NULL, true FROM s WHERE NOT EXISTS (FROM t WHERE t.k = s.k AND is_current)",
+        f"INSERT INTO t SELECT *, '{day(5)}', NULL, true FROM s "
+        "WHERE NOT EXISTS (FROM t WHERE t.k = s.k AND is_current)",
     )
     versions = scd2.open_versions(frame(spark, PLAIN, DELIVERY), moment(day(5)))
     assert_same_rows(scd2.merge(frame(spark, HISTORY, VERSIONS), versions, ["k"], ["tracked"]), expected)
@@ -65,9 +68,9 @@ def test_history_merge_equals_sql_update_then_insert(spark):
 def test_two_rows_that_match_one_table_row_fail_the_merge_even_if_nothing_changes(spark):
     twice = frame(spark, PLAIN, [HELD[0], HELD[0]])
     with pytest.raises(MergeConflictError, match="match the key {'k': 1}"):
-        scd1.upsert(frame(spark, PLAIN, HELD), twice, ["k"]).count()
+        scd1.upsert(frame(spark, PLAIN, HELD), twice, ["k"])
     with pytest.raises(MergeConflictError, match="match the key {'k': 1}"):
-        scd2.merge(frame(spark, HISTORY, VERSIONS), scd2.open_versions(twice, moment(day(5))), ["k"], ["tracked"]).count()
+        scd2.merge(frame(spark, HISTORY, VERSIONS), scd2.open_versions(twice, moment(day(5))), ["k"], ["tracked"])
 
 
 @pytest.mark.parametrize(("keys", "tracked"), [([], ["tracked"]), (["k"], [])])
@@ -128,7 +131,9 @@ def test_a_long_chain_of_files_that_hang_on_each_other_is_followed_to_its_end(sp
 def test_a_backfill_equals_loading_each_line_alone(spark, warehouse, tiny_slices, tracked):
     rng = random.Random(7)
     held = random_table(rng, keeps_history=True)
-    lines = [{"file_id": -n, "line_no": 1, "arrived_at": day(rng.randrange(30)), **random_row(rng, 60)} for n in range(400)]
+    lines = [
+        {"file_id": -n, "line_no": 1, "arrived_at": day(rng.randrange(30)), **random_row(rng, 60)} for n in range(400)
+    ]
     table = warehouse.target("shop.items")
     table.append(frame(spark, HISTORY, held))
     merges.backfill_staged(table, frame(spark, STAGED, lines + lines[:40]), ["k"], tracked)
@@ -136,7 +141,13 @@ def test_a_backfill_equals_loading_each_line_alone(spark, warehouse, tiny_slices
 
 
 def test_variants_of_a_repeated_key_are_told_apart_by_value(spark):
-    values = [("a", 0.0), ("a", -0.0), (None, float("nan")), (None, float("nan")), ("null", None), (None, None), ("a ", 0.0)]
+    values = [("a", 0.0), ("a", -0.0), *[(None, float("nan"))] * 2, ("null", None), (None, None), ("a ", 0.0)]
     staged = frame(spark, STAGED, [(1, number, day(0), 4, *row) for number, row in enumerate(values)])
     (repeat,) = scd1.repeated_keys(frame(spark, PLAIN, HELD), staged, ["k"]).collect()
     assert (repeat.line_count, repeat.variants, repeat.target_rows, repeat.fatal) == (7, 5, 2, True)
+
+
+def test_variants_may_differ_by_one_microsecond(spark):
+    lines = [(1, number, 4, day(0, number / 1e6)) for number in (1, 2)]
+    staged = frame(spark, "file_id bigint, line_no int, k int, at timestamp_ntz", lines)
+    assert scd1.repeated_keys(staged.select("k", "at"), staged, ["k"]).first().variants == 2

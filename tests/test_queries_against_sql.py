@@ -13,6 +13,7 @@ from tests.helpers import assert_same_rows
 STATED = sorted(path.name[:-4] for path in files("lakedock.queries.sql").iterdir() if path.name.endswith(".sql"))
 ORDERED_WITHIN_KEYS = [
     "drain_backlog_batches",
+    "feed_freshness",
     "illegal_state_changes",
     "plan_loads",
     "resent_objects",

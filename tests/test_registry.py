@@ -35,7 +35,8 @@ def test_the_gate_opens_if_something_waits_and_nothing_runs(spark, present, expe
 
 
 def test_successive_claims_take_the_oldest_files_and_share_none(registry_of):
-    registry = registry_of(*(registry_row(n, "a", created=day(-n)) for n in range(1, 4)), registry_row(4, "a", state="Hold"))
+    waiting = [registry_row(n, "a", created=day(-n)) for n in range(1, 4)]
+    registry = registry_of(*waiting, registry_row(4, "a", state="Hold"))
     claims = [{row.id for row in registry.claim_next(Run(), size=2).collect()} for _ in range(3)]
     assert claims == [{2, 3}, {1}, set()]
     assert states(registry) == {1: "Running", 2: "Running", 3: "Running", 4: "Hold"}

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakedock import skew
-from lakedock.skew import KeyedOrder, broadcast_if_small, join_on_key, with_serial
+from lakedock.skew import KeyedOrder, broadcast_if_small, join_bulky, join_on_key, with_serial
 from tests.helpers import assert_same_rows, day, frame, plan_of
 
 
@@ -13,7 +13,8 @@ from tests.helpers import assert_same_rows, day, frame, plan_of
 def rows(spark):
     rng = random.Random(6)
     keys = ["hot", "hot", "hot", None, None, 'é"', *map(str, range(5))]
-    values = [(rng.choice(keys), rng.choice([None, day(0), day(0, 0.000001), day(1)]), n, rng.choice([None, n])) for n in range(400)]
+    times = [None, day(0), day(0, 0.000001), day(1)]
+    values = [(rng.choice(keys), rng.choice(times), n, rng.choice([None, n])) for n in range(400)]
     return frame(spark, "`the.key` string, at timestamp_ntz, n int, value bigint", values)
 
 
@@ -83,6 +84,17 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_just_aggregated(spark,
     assert "skew=true" not in plan_of(plain)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_copies_of_a_bulky_row_are_made_by_many_tasks(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    bulky = spark.range(1000).selectExpr("id AS key", "concat('bytes of ', id) AS content")
+    joined = join_bulky(rows, bulky, ["key"])
+    assert_same_rows(joined, rows.join(bulky, "key"))
+    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert per_task.agg(F.max("count")).first()[0] < 30_000 / 3
+
+
 def test_keys_of_different_widths_match_and_null_keys_do_not(spark):
     rows, per_key = frame(spark, "key int", [(1,), (None,)]), frame(spark, "key bigint", [(1,), (None,), (2**40,)])
     assert join_on_key(rows, per_key, ["key"]).collect() == [(1,)]

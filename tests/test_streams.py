@@ -72,7 +72,10 @@ def test_file_states(spark, given, warehouse, in_pieces):
 
 
 def test_staging_a_feed(spark, given, warehouse, in_pieces):
-    staged = in_pieces("landed_objects", "movies", lambda rows: stage_feed(warehouse, rows, given.catalog(), "film.movies"))
+    def job(objects):
+        return stage_feed(warehouse, objects, given.catalog(), "film.movies")
+
+    staged = in_pieces("landed_objects", "movies", job)
     assert_same_rows(staged.read(), files.stream_stage_movies(spark, given.folder))
 
 

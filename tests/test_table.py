@@ -3,7 +3,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from lakedock.plans.merges import upsert_rows
+from lakedock.plans.merges import changes_since, upsert_rows
 from lakedock.sources import storage
 from lakedock.sources import table as table_module
 from lakedock.sources.table import ConcurrentWriteError, Table
@@ -50,6 +50,23 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, warehouse, mo
     assert sorted(table.read().collect()) == [(n, "new" if n in (12, 13, 99) else "old") for n in [*range(30), 99]]
 
 
+def test_changes_are_found_without_reading_the_files_that_two_versions_share(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(table_module, "SMALL_FILE_BYTES", 0)
+    table = warehouse.target("shop.odd name%")
+    table.append(rows(spark, 0, 3))
+    (shared,) = table.files
+    table.append(rows(spark, 3, 6).union(rows(spark, 5, 6)))
+    upsert_rows(table, rows(spark, 4, 5).union(rows(spark, 5, 7, "new")), ["id"])
+    assert shared in table.files and shared not in table.not_shared_with(table.at(2)).inputFiles()
+    assert sorted(changes_since(table, 2).collect()) == [
+        ("added", 1, 6, "new"),
+        ("added", 2, 5, "new"),
+        ("removed", 2, 5, "old"),
+    ]
+    assert changes_since(table, 0).count() == 7
+    assert changes_since(table, 3).isEmpty()
+
+
 def test_small_files_do_not_pile_up(spark, warehouse):
     table = warehouse.target("shop.items")
     for start in range(25):
@@ -86,6 +103,12 @@ def test_adopted_files_are_neither_copied_nor_changed(spark, warehouse, tmp_path
     assert dict(table.adopt(original).read().collect()) == {0: "new", 1: "old"}
 
 
+def test_a_partitioned_table_is_not_adopted_without_its_partition_values(spark, warehouse, tmp_path):
+    original = storage.store(spark, rows(spark, 0, 2), str(tmp_path / "old"), partition_by=["value"])
+    with pytest.raises(ValueError, match="partitioned"):
+        warehouse.target("shop.items").adopt(original)
+
+
 def test_a_scratch_table_is_gone_after_its_block(spark):
     with storage.scratch_table(spark, rows(spark, 0, 2)) as kept:
         (file,) = kept.inputFiles()

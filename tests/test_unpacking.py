@@ -42,7 +42,9 @@ def test_cells_keep_their_text_and_their_column():
     assert containers.first_sheet_as_csv(content).decode() == ',"say ""hi""","2.50"\n' + "," * 27 + '" a\r\nb "\n'
 
 
-@pytest.mark.parametrize("content", [b"", zipped({"a.csv": "1"}), workbook("<row>"), workbook('<row><c t="s"><v>3</v></c></row>')])
+@pytest.mark.parametrize(
+    "content", [b"", zipped({"a.csv": "1"}), workbook("<row>"), workbook('<row><c t="s"><v>3</v></c></row>')]
+)
 def test_what_is_no_workbook_counts_as_damage(content):
     with pytest.raises(containers.DAMAGE):
         containers.first_sheet_as_csv(content)
