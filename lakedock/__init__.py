@@ -1 +1,10 @@
 """Catalog-driven loading of arriving files into analytic tables, on Spark."""
+
+from lakedock.catalog import Catalog
+from lakedock.plans.ingest import ingest, resume
+from lakedock.plans.registry import Registry, Run
+from lakedock.session import build_session
+from lakedock.sources.inputs import Inputs
+from lakedock.sources.warehouse import Warehouse
+
+__all__ = ["Catalog", "Inputs", "Registry", "Run", "Warehouse", "build_session", "ingest", "resume"]

@@ -4,7 +4,8 @@ Spark's CSV reader takes paths or single lines. Here a whole file is one value,
 fields may hold line breaks, so the splitting is done by two regular expressions. They never
 backtrack, which keeps the time linear and the stack flat however long a field is.
 
-A quote is special only at the start of a field. One that is never closed is ordinary text.
+A quote is special only at the start of a field. One that is never closed is ordinary text, and so is
+whatever follows a closing quote.
 """
 
 from __future__ import annotations
@@ -49,9 +50,9 @@ def split_fields(record: Column, delimiter: str) -> Column:
 
 def field_value(written: Column) -> Column:
     """A field without its quotes, untrimmed. An empty one, quoted or not, is null."""
-    is_quoted = written.startswith('"') & written.endswith('"') & (written != '"')
-    inside = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit('""'), F.lit('"'))
-    return F.when(written.isin("", '""'), None).when(is_quoted, inside).otherwise(written)
+    # Each match runs from the opening or a doubled quote up to the closing or the next doubled one.
+    unquoted = F.regexp_replace(written, r'(?:\A"|\G(?<=""))([^"]*)"("?)', "$1$2")
+    return F.when(written.isin("", '""'), None).when(written.startswith('"'), unquoted).otherwise(written)
 
 
 def split_values(record: Column, delimiter: str) -> Column:

@@ -140,7 +140,7 @@ def _timeline(history: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
     edges = checkpoint(KeyedOrder(times, keys, ["_from"]).numbered(times.distinct(), "_no"))
     sizes = edges.groupBy(*key).agg(F.count("*").alias("_edges"))
 
-    spans = join_on_key(versions, sizes, keys)
+    spans = join_on_key(pick(versions, [*keys, "effective_date", "end_date", *values]).distinct(), sizes, keys)
     for bound, number in (("effective_date", "_low"), ("end_date", "_high")):
         spans = join_on_key(spans, edges.withColumnsRenamed({"_from": bound, "_no": number}), [*keys, bound], "left")
     precedence = F.struct(-F.col("_low"), *(part for name in values for part in (column(name).isNull(), column(name))))

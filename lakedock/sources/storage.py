@@ -10,10 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakedock.session import shared_root, unused_folder
 
+# For rows that hold whole files. By default Parquet buffers at least 100 rows, however large they are.
+# Small row groups keep a reader's batches small, and let many tasks share the costly parsing. Copies of
+# one file compress to almost nothing, so for those only the limit on rows does that.
+_WHOLE_FILE_OPTIONS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.block.size": 4 << 20,
+    "maxRecordsPerFile": 5_000,
+}
+
 
 def store(spark: SparkSession, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as ``spark`` reads them from there."""
-    rows.write.parquet(folder, partitionBy=list(partition_by))
+    options = _WHOLE_FILE_OPTIONS if ("content", "binary") in rows.dtypes else {}
+    rows.write.options(**options).parquet(folder, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -36,9 +36,13 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/control/{_folder_name(name)}", schema=schema)
 
     def archive(self, originals: DataFrame) -> DataFrame:
-        """Store one batch of raw files, arranged by ``name`` and ``subfolder``, and by ``table_id`` once routed."""
+        """Store one batch of raw files, arranged by ``name`` and ``subfolder``, and by ``table_id`` once routed.
+
+        The bytes are shuffled to their folders, with large folders split. Otherwise every task would
+        write a file into every folder.
+        """
         levels = [level for level in ("name", "subfolder", "table_id") if level in originals.columns]
-        return store(self.spark, originals, unused_folder(f"{self.root}/archive"), levels)
+        return store(self.spark, originals.hint("rebalance", *levels), unused_folder(f"{self.root}/archive"), levels)
 
     def archived(self, table_id: int) -> DataFrame:
         """Every archived copy of one entity's files. There must be at least one."""

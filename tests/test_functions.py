@@ -143,6 +143,11 @@ def test_unusual_csv_splits_as_by_hand(spark, delimiter):
     assert split(spark, texts, delimiter) == [brute_force.csv_records(text, delimiter) for text in texts]
 
 
+def test_broken_quoting_damages_only_its_own_field(spark):
+    # Made up for the test: a record in another dialect, and a quote that is never closed.
+    assert split(spark, ['"a"|"b",c\n"d,e\nf'], ",") == [[['a|"b"', "c"], ['"d', "e"], ["f"]]]
+
+
 def test_very_long_and_very_wide_records_stay_whole(spark):
     long_field, wide = 'say "hi",\n' * 200_000, ["x"] * 100_000
     text = '"' + long_field.replace('"', '""') + '",1\n' + ",".join(f'"{value}"' for value in wide)

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
@@ -109,6 +110,14 @@ def test_a_partitioned_table_is_not_adopted_without_its_partition_values(spark,
         warehouse.target("shop.items").adopt(original)
 
 
+def test_the_archive_has_few_data_files_and_never_buffers_many_large_originals(spark, warehouse, tmp_path):
+    noise = F.expr("unhex(concat_ws('', transform(sequence(1, 40000), n -> sha2(concat(id, ':', n), 512))))")
+    originals = spark.range(6, numPartitions=6).selectExpr("id", "'feed' AS name", "'202503' AS subfolder")
+    assert warehouse.archive(originals.withColumn("content", noise)).count() == 6
+    (file,) = tmp_path.glob("warehouse/archive/*/name=feed/subfolder=202503/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups >= 3
+
+
 def test_a_scratch_table_is_gone_after_its_block(spark):
     with storage.scratch_table(spark, rows(spark, 0, 2)) as kept:
         (file,) = kept.inputFiles()
