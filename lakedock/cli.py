@@ -181,6 +181,8 @@ def _parser() -> argparse.ArgumentParser:
     changes.add_argument("table", metavar="DATABASE.TABLE")
     changes.add_argument("--since", type=int, metavar="VERSION", help="without it, those of the latest change")
     query = command(Job.query)
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in queries.by_name().items())
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME")
     for sub in (failures, changes, query):
         sub.add_argument("--output", help="a new Parquet folder for all rows; without it, the first are shown")

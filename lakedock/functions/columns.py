@@ -31,6 +31,12 @@ def pick(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.selectExpr(*map(quoted, dict.fromkeys(names)))
 
 
+def widened(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Add the columns that only ``other`` has, as nulls."""
+    lacking = [field for field in other.schema if field.name not in rows.columns]
+    return rows.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in lacking))
+
+
 def row_of(names: Iterable[str]) -> Column:
     """The columns as one struct. Structs compare field by field, with null equal to null."""
     return F.expr(f"struct({', '.join(map(quoted, names))})")

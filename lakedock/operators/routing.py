@@ -102,7 +102,7 @@ def freshness(registry: DataFrame, catalog: Catalog, now: datetime) -> DataFrame
 def ambiguous_files(files: DataFrame, catalog: Catalog) -> DataFrame:
     """The files that several patterns match, with all their entities and the one that routing takes."""
     return (
-        files.select("id", "file", _all_matches(catalog).alias("table_ids"))
+        files.select("id", "file", computed_once(_all_matches(catalog)).alias("table_ids"))
         .where(F.size("table_ids") > 1)
         .withColumn("chosen_table_id", F.get("table_ids", 0))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.catalog import Catalog, Entity, Layout
-from lakedock.functions.columns import pick
+from lakedock.functions.columns import pick, widened
 from lakedock.functions.times import moment
 from lakedock.operators import scd1, scd2
 from lakedock.operators.conflicts import LOAD_NO
@@ -94,7 +94,9 @@ def _checked_layout(catalog: Catalog, entity: Entity) -> Layout:
 
 
 def _affected(table: Table, rows: DataFrame, entity: Entity, layout: Layout) -> Portion:
-    return table.holding(pick(rows, layout.keys), F.col("is_current") if entity.keeps_history else None)
+    """The part of the table that ``rows`` can change, with any columns that the catalog has gained."""
+    portion = table.holding(pick(rows, layout.keys), F.col("is_current") if entity.keeps_history else None)
+    return Portion(portion.files, widened(portion.rows, rows.drop(LOAD_NO)))
 
 
 def _typed_rows(csvs: DataFrame, entity: Entity, layout: Layout) -> DataFrame:
@@ -106,19 +108,16 @@ def _typed_rows(csvs: DataFrame, entity: Entity, layout: Layout) -> DataFrame:
 
 
 def _receipt(files: DataFrame, rows: DataFrame, failed: DataFrame) -> DataFrame:
-    clashing_key = F.max("clashing_key")
     return (
-        files.unionByName(rows.select(LOAD_NO, F.lit(True).alias("is_row")), allowMissingColumns=True)
-        .unionByName(failed, allowMissingColumns=True)
-        .groupBy(LOAD_NO)
-        .agg(
-            F.max("id").alias("id"),
-            F.max("table_id").alias("table_id"),
-            F.when(clashing_key.isNull(), LOADED).otherwise(CONFLICT).alias("outcome"),
-            F.count("is_row").alias("rows_read"),
-            F.concat(F.lit("several rows match the table's key "), clashing_key).alias("error"),
+        files.join(rows.groupBy(LOAD_NO).count(), LOAD_NO, "left")
+        .join(failed, LOAD_NO, "left")
+        .select(
+            "id",
+            "table_id",
+            F.when(F.col("clashing_key").isNull(), LOADED).otherwise(CONFLICT).alias("outcome"),
+            F.zeroifnull("count").alias("rows_read"),
+            F.concat(F.lit("several rows match the table's key "), "clashing_key").alias("error"),
         )
-        .drop(LOAD_NO)
     )
 
 

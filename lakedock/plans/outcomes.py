@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakedock.catalog import Catalog, Entity
 from lakedock.functions.columns import first_match
 from lakedock.functions.times import moment
-from lakedock.model import DELETED, FAILED, OUTCOME_LOG, READY, RUNNING
+from lakedock.model import DELETED, FAILED, OBJECT_ID, OUTCOME_LOG, READY, RUNNING
 from lakedock.operators.lifecycle import STATE_COLUMNS
 from lakedock.plans.merges import upsert_rows
 from lakedock.plans.registry import Registry, Run
@@ -61,8 +61,9 @@ def settle(warehouse: Warehouse, files: DataFrame, run: Run, notes: Notes | None
 
 
 def open_failures(warehouse: Warehouse) -> DataFrame:
-    """The log's rows for the files that failed and have not been put back in line or taken up since."""
-    return _as_last_left(warehouse).join(Registry(warehouse).read(), _LAST_CHANGE, "left_semi")
+    """The files that failed and have not been put back in line or taken up since, with sender and error."""
+    failed = _as_last_left(warehouse).join(Registry(warehouse).read(), _LAST_CHANGE, "left_semi")
+    return failed.select("id", "owner_acc", *OBJECT_ID, "table_id", "outcome", "state", "error")
 
 
 def requeue_failed(warehouse: Warehouse, now: datetime, entity: Entity | None = None) -> None:

@@ -15,26 +15,38 @@ from lakedock.streaming import queue
 
 
 def parse_arrival_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per file that a faultless records message announces; redeliveries count once."""
+    """One typed row per file that a faultless records message announces; redeliveries count once.
+
+    message_id and record_no trace each file back to the message that announced it.
+    """
     inspected = inspect_messages(Inputs(spark, data_dir).read("queue_messages").distinct())
     return announced_records(inspected).drop("sent_at")
 
 
 def landing_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The object-created events for the landing folder, one per message."""
+    """The object-created events for the landing folder, one per message.
+
+    The queue also carries deletions, test events and events of other folders, none of which may start a load.
+    """
     events = landing_events(Inputs(spark, data_dir).read("queue_messages"), LandingZone())
     return events.select("message_id", "key_path", "file_size", "created").distinct()
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the messages that cannot be registered to the quarantine, and return it."""
+    """Write the messages that cannot be registered to the quarantine, and return it.
+
+    Set aside with their reason, they hold up no other message and can be looked into later.
+    """
     table = message_quarantine(Warehouse.fresh(spark))
     quarantine(table, inspect_messages(Inputs(spark, data_dir).read("queue_messages")))
     return table.read()
 
 
 def register_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the queue into the registry, a row for every announcement, and return the registry."""
+    """Drain the queue into the registry, a row for every announcement, and return the registry.
+
+    A message counts as consumed only once its rows are stored, so a restart loses and doubles nothing.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with(inputs, registry=True)
     queue.drain_queue(warehouse, inputs.stream("queue_messages"), JOB_ID)
@@ -42,7 +54,10 @@ def register_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_arrivals_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register each landing that the registry lacks once, from both message shapes, and return those."""
+    """Register each landing that the registry lacks once, from both message shapes, and return those.
+
+    A landing that is announced twice would otherwise load twice, and double its rows without a key.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with(inputs, registry=True)
     with scratch_table(spark, queue.inspect_stream(inputs.read("queue_messages"))) as inspected:
@@ -52,12 +67,18 @@ def register_arrivals_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_route_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route files as their messages arrive, and return the routed and the discarded ones together."""
+    """Route files as their messages arrive, and return the routed and the discarded ones together.
+
+    This shows where files will go without waiting for a run. Redeliveries are ignored, however late.
+    """
     inputs = Inputs(spark, data_dir)
     routed, discarded = queue.route_arrivals(Warehouse.fresh(spark), inputs.stream("queue_messages"), inputs.catalog())
     return routed.read().unionByName(discarded.read())
 
 
 def stream_arrival_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly files, bytes and queue delay per bucket, kept up to date from the stream."""
+    """Hourly files, bytes and queue delay per bucket, kept up to date from the stream.
+
+    Late events still count in the hour in which they happened, so a slow queue shows as delay, not as a dip.
+    """
     return queue.track_volume(Warehouse.fresh(spark), Inputs(spark, data_dir).stream("queue_messages")).read()

@@ -16,6 +16,9 @@ def suggest_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def draft_catalog_for_new_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draft catalog rows for the feeds without an entity: pattern, dialect, columns, types and key."""
+    """Draft catalog rows for the feeds without an entity: pattern, dialect, columns, types and key.
+
+    The drafts are a starting point for whoever adds the feed; nothing is written to the catalogs.
+    """
     inputs = Inputs(spark, data_dir)
     return draft_catalog(inputs.objects(), inputs.catalog())

@@ -21,7 +21,10 @@ PREVIEW_RECORDS = 5
 
 
 def archive_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every registered file, and describe the copies as they are read back."""
+    """Archive every registered file, and describe the copies as they are read back.
+
+    Feeds overwrite and delete their objects, so the archive is the only lasting record of what was sent.
+    """
     inputs = Inputs(spark, data_dir)
     archived = preparation.archive_registry(warehouse_with(inputs, registry=True), inputs.store(), Run())
     return fingerprinted(archived).select("id", *OBJECT_ID, "file", *FINGERPRINT, "name", "subfolder")
@@ -69,7 +72,10 @@ def workbook_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records of every plain landed file, each read in its own entity's dialect."""
+    """The raw records of every plain landed file, each read in its own entity's dialect.
+
+    Nothing is typed or dropped, so this shows what a feed really sent.
+    """
     inputs = Inputs(spark, data_dir)
     catalog = inputs.catalog()
     entities = [entity for entity in catalog.entities if entity.preproc == PLAIN]
@@ -84,7 +90,10 @@ def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All landed review files as typed rows."""
+    """All landed review files as typed rows.
+
+    Schema and dialect come from the catalogs, and quoted text keeps its line breaks.
+    """
     inputs = Inputs(spark, data_dir)
     return records.typed_rows(inputs.objects(), inputs.catalog(), "film.reviews")
 
@@ -105,7 +114,10 @@ def preview_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files whose header no longer fits the catalog."""
+    """The files whose header no longer fits the catalog.
+
+    Loads go by position, so a swapped or added column would silently put values in the wrong place.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.drifted_headers(inputs.objects(), inputs.catalog())
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakedock.catalog import Catalog
-from lakedock.model import HISTORY, OBJECT_ID, OVERWRITE
+from lakedock.model import HISTORY, OVERWRITE
 from lakedock.plans.ingest import ingest, resume
 from lakedock.plans.loading import loaded_rows
 from lakedock.plans.merges import changes_since
@@ -30,11 +30,14 @@ def failed_file_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with(inputs, KEYS, registry=True)
     ingest(warehouse, inputs.catalog(), inputs.store(), Run())
-    return open_failures(warehouse).select("id", "owner_acc", *OBJECT_ID, "table_id", "outcome", "state", "error")
+    return open_failures(warehouse)
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finish a stopped run's files along with the backlog, and return what stays in the registry, and why."""
+    """Finish a stopped run's files along with the backlog, and return what stays in the registry, and why.
+
+    Each table records the files it holds, so a load that was stored before the stop is not applied again.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with(inputs, KEYS, registry=True)
     before = Registry(warehouse).read().selectExpr("id", "state AS previous_state")
@@ -56,7 +59,10 @@ def ingest_queue_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_continuously(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the continuous job until it has caught up with the queue, and reconcile files and rows per table."""
+    """Run the continuous job until it has caught up with the queue, and reconcile files and rows per table.
+
+    Each batch of messages registers its new landings and, if no other run is active, loads them.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with(inputs, KEYS, registry=True)
     follow_queue(warehouse, inputs, JOB_ID)

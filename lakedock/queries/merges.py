@@ -17,7 +17,10 @@ MOVIE_KEY = KEYS["movies"]
 
 
 def scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert all staged reviews in one merge, and return the table."""
+    """Upsert all staged reviews in one merge, and return the table.
+
+    The latest line of each review wins, so the table is written once for any number of deliveries.
+    """
     inputs = Inputs(spark, data_dir)
     table = warehouse_with(inputs, ["reviews"]).target("film.reviews")
     merges.upsert_staged(table, inputs.read("staged_reviews"), REVIEW_KEY)
@@ -25,7 +28,10 @@ def scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd1_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each staged review inserts, updates or changes nothing."""
+    """Whether each staged review inserts, updates or changes nothing.
+
+    An upsert keeps no history, so this is the only record of which line changed which columns.
+    """
     inputs = Inputs(spark, data_dir)
     return scd1.change_feed(inputs.read("reviews"), inputs.read("staged_reviews"), REVIEW_KEY)
 
@@ -37,7 +43,10 @@ def merge_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_scd1_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the stream of staged reviews, and return the table."""
+    """Upsert the stream of staged reviews, and return the table.
+
+    Each row remembers the line that wrote it, so that a late line never overwrites a newer one.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with(inputs, ["reviews"])
     table = upsert_stream(warehouse, inputs.stream("staged_reviews"), "film.reviews", REVIEW_KEY)
@@ -50,7 +59,10 @@ def scd2_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_ignored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The updates to movies that a load drops because no tracked column changed."""
+    """The updates to movies that a load drops because no tracked column changed.
+
+    Many of these suggest that the catalog should track another column.
+    """
     return scd2.ignored_changes(*_movies_and_latest(spark, data_dir), MOVIE_KEY, MOVIE_TRACKED)
 
 
@@ -61,14 +73,20 @@ def scd2_expire(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append a current row for each staged movie that has none, and return those rows."""
+    """Append a current row for each staged movie that has none, and return those rows.
+
+    This is the second half of a load, and the repair after one that stopped between the halves.
+    """
     inputs = Inputs(spark, data_dir)
     table = warehouse_with(inputs, ["movies"]).target("film.movies")
     return merges.insert_missing(table, inputs.read("staged_movies"), MOVIE_KEY, NOW)
 
 
 def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the latest staged state of each movie in one load, and return the table."""
+    """Apply the latest staged state of each movie in one load, and return the table.
+
+    Closed rows and their successors are stored together, so no reader finds a movie without a current row.
+    """
     inputs = Inputs(spark, data_dir)
     table = warehouse_with(inputs, ["movies"]).target("film.movies")
     merges.merge_staged(table, inputs.read("staged_movies"), MOVIE_KEY, MOVIE_TRACKED, NOW)
@@ -76,7 +94,10 @@ def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all staged movies, keeping every version in between, and return the table."""
+    """Replay all staged movies, keeping every version in between, and return the table.
+
+    A plain merge of a backlog would keep only each movie's last state.
+    """
     inputs = Inputs(spark, data_dir)
     table = warehouse_with(inputs, ["movies"]).target("film.movies")
     merges.backfill_staged(table, inputs.read("staged_movies"), MOVIE_KEY, MOVIE_TRACKED)
@@ -84,7 +105,10 @@ def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_scd2_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the movie history up to date from the stream of staged movies, and return the table."""
+    """Keep the movie history up to date from the stream of staged movies, and return the table.
+
+    A late line is slotted into its place, so the history does not depend on when lines are read.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with(inputs, ["movies"])
     table = track_history(warehouse, inputs.stream("staged_movies"), "film.movies", MOVIE_KEY, MOVIE_TRACKED)

@@ -19,12 +19,18 @@ from lakedock.streaming.files import track_file_states
 
 
 def start_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a new load run may start."""
+    """Whether a new load run may start.
+
+    It may if files are waiting and none is running, so that two runs never write one table.
+    """
     return lifecycle.gate(Inputs(spark, data_dir).read("file_reg"))
 
 
 def claim_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claim the 100 files that have waited longest."""
+    """Claim the 100 files that have waited longest.
+
+    They are marked Running in the registry, so that no other run takes them too.
+    """
     claimed = _registry(spark, data_dir).claim_next(Run(JOB_ID, NOW))
     return claimed.select(
         "id",
@@ -45,7 +51,10 @@ def registry_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requeue_stuck_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put claimed files that have been silent for over an hour back in line; show each file before and after."""
+    """Put claimed files that have been silent for over an hour back in line; show each file before and after.
+
+    Files that a crashed run left Running would otherwise keep the start gate shut for good.
+    """
     registry = _registry(spark, data_dir)
     before = registry.read().selectExpr("id", "state AS previous_state")
     registry.requeue_stuck(NOW, timedelta(hours=1))
@@ -71,7 +80,10 @@ def stream_file_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_registry_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unregistered, vanished, overwritten and twice-registered files."""
+    """Unregistered, vanished, overwritten and twice-registered files.
+
+    The registry knows only what the queue told it, so lost and repeated messages show up only here.
+    """
     inputs = Inputs(spark, data_dir)
     return inventory.reconcile(inputs.read("file_reg"), inputs.objects(), LandingZone())
 

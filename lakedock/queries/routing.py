@@ -29,13 +29,19 @@ def route_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drain_backlog_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims of 100 files that work off the backlog, each summarised."""
+    """The claims of 100 files that work off the backlog, each summarised.
+
+    This tells beforehand how many runs of that size it takes, and how heavy each is.
+    """
     inputs = Inputs(spark, data_dir)
     return routing.claim_schedule(inputs.read("file_reg"), inputs.catalog(), CLAIM_SIZE)
 
 
 def plan_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backlog per target table, in load order."""
+    """The backlog per target table, in load order.
+
+    Files of one table must be merged in order by one writer; different tables can load at the same time.
+    """
     inputs = Inputs(spark, data_dir)
     return routing.load_plan(inputs.read("file_reg"), inputs.catalog())
 
@@ -47,7 +53,10 @@ def feed_freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
 
 
 def route_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registered files whose name matches several entities."""
+    """The registered files whose name matches several entities.
+
+    Routing takes the lowest table_id, so these may reach the wrong table.
+    """
     inputs = Inputs(spark, data_dir)
     return routing.ambiguous_files(inputs.read("file_reg"), inputs.catalog())
 
@@ -59,18 +68,27 @@ def pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_name_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that routing would discard, grouped by the shape of their name."""
+    """The files that routing would discard, grouped by the shape of their name.
+
+    A large family is a misnamed feed or one that the catalog lacks.
+    """
     inputs = Inputs(spark, data_dir)
     return routing.unmatched_families(inputs.read("file_reg"), inputs.catalog())
 
 
 def schema_from_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every target table's typed column list."""
+    """Every target table's typed column list.
+
+    Unknown type names silently mean string, so this is where to see what a table will really get.
+    """
     return specs.table_columns(Inputs(spark, data_dir).catalog())
 
 
 def table_load_specs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entity's file options and column roles."""
+    """Every entity's file options and column roles.
+
+    Defaults are filled in and encodings standardised, exactly as a load uses them.
+    """
     return specs.load_settings(Inputs(spark, data_dir).catalog())
 
 

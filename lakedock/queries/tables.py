@@ -15,7 +15,10 @@ from lakedock.sources.inputs import Inputs
 
 
 def scd2_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per movie, missing or doubled current rows, gaps and overlaps."""
+    """Per movie, missing or doubled current rows, gaps and overlaps.
+
+    Interrupted and concurrent loads leave such faults, and they make lookups by time ambiguous.
+    """
     return history.audit_history(Inputs(spark, data_dir).read("movies"), KEYS["movies"])
 
 
@@ -33,12 +36,18 @@ def dangling_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each loaded table breaks its declared key."""
+    """How far each loaded table breaks its declared key.
+
+    Loads never enforce keys, so null and repeated ones gather unnoticed.
+    """
     return _per_table(Inputs(spark, data_dir), KEYS, lambda name, rows: history.audit_keys(rows, KEYS[name]))
 
 
 def scd2_as_of(spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 1, 1)) -> DataFrame:
-    """The crew credits as they stood at ``time``."""
+    """The crew credits as they stood at ``time``.
+
+    Overlapping versions all stay, and valid_versions marks them, since no rule can tell which is right.
+    """
     return history.as_of(Inputs(spark, data_dir).read("crew_credits"), KEYS["crew_credits"], time)
 
 
@@ -50,18 +59,27 @@ def reviews_with_movie_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_file_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail file sizes per target table."""
+    """Estimated median and tail file sizes per target table.
+
+    They tell how many files to claim at a time, and how much memory a task needs.
+    """
     inputs = Inputs(spark, data_dir)
     return sketches.file_size_quantiles(inputs.read("file_reg"), inputs.catalog())
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct values of every column of the loaded tables."""
+    """Estimated distinct values of every column of the loaded tables.
+
+    A key should have about as many as there are rows, and a column with very few is cheap to track.
+    """
     return _per_table(Inputs(spark, data_dir), KEYS, lambda _, rows: sketches.distinct_values(rows))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movie ids that stand on 1% or more of a staged or loaded table's rows."""
+    """The movie ids that stand on 1% or more of a staged or loaded table's rows.
+
+    These are the keys that slow a join down, so it pays to know them before a merge.
+    """
     names = ["staged_movies", "staged_reviews", *KEYS]
     return _per_table(Inputs(spark, data_dir), names, lambda _, rows: sketches.hot_values(rows, "movie_id"))
 

@@ -1,6 +1,7 @@
 """Merging streams of staged lines into target tables, whatever order the lines are read in.
 
-Both jobs add one bookkeeping column to their table. Its name starts with an underscore.
+Both jobs add one bookkeeping column to their table, whose name starts with an underscore, and must
+then be its only writer.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.functions.columns import columns, has_key, pick, row_of
+from lakedock.functions.columns import columns, has_key, pick, row_of, widened
 from lakedock.model import LINE_ID, LINE_ORDER
 from lakedock.operators import scd1, scd2
 from lakedock.operators.staged import latest_lines, line_order
@@ -39,8 +40,7 @@ def upsert_stream(
         portion = target.holding(pick(batch.rows, keys))
         if WRITTEN_BY in portion.rows.columns:
             latest = _not_overtaken(latest, portion.rows, keys)
-        rows = portion.rows.unionByName(latest.select(WRITTEN_BY).limit(0), allowMissingColumns=True)
-        target.replace(portion, scd1.upsert(rows, latest, keys, guard=False), batch.notes)
+        target.replace(portion, scd1.upsert(widened(portion.rows, latest), latest, keys, guard=False), batch.notes)
 
     run_batches(_keyless_once(lines, keys), warehouse, f"upsert.{table}", merge, every=every)
     return warehouse.target(table)
@@ -58,7 +58,7 @@ def track_history(
 
     A line that changed nothing may come to matter once a late one lands before it, so all lines are
     logged. A key with a late line is wound back to that line's time, and its log is replayed from there.
-    A batch without late lines is a plain replay. The stream must be the table's only writer.
+    A batch without late lines is a plain replay.
     """
 
     def merge(batch: Batch) -> None:
