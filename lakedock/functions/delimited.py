@@ -40,19 +40,17 @@ def first_record(text: Column, delimiter: str) -> Column:
 
 
 def split_fields(record: Column, delimiter: str) -> Column:
-    """The fields of one record as they are written, quotes included."""
+    """The text of each field of one record, without its quotes and untrimmed."""
     whole = _escaped(delimiter)
-    unquoted = f"[^{whole}]*" if len(delimiter) == 1 else f"(?s:(?!{whole}).)*+"
-    field = f"{whole}((?:{_QUOTED})?+{unquoted})"
-    around_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(field), 1)
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, re.escape(delimiter)))
+    plain = f"[^{whole}]*" if len(delimiter) == 1 else f"(?s:(?!{whole}).)*+"
+    field = f"{whole}((?:{_QUOTED})?+{plain})"
+    written = F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(field), 1)
+    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, re.escape(delimiter)))
 
 
-def field_value(written: Column) -> Column:
-    """A field without its quotes, untrimmed. An empty one, quoted or not, is null."""
-    # Each match runs from the opening or a doubled quote up to the closing or the next doubled one.
-    unquoted = F.regexp_replace(written, r'(?:\A"|\G(?<=""))([^"]*)"("?)', "$1$2")
-    return F.when(written.isin("", '""'), None).when(written.startswith('"'), unquoted).otherwise(written)
+def field_value(field: Column) -> Column:
+    """An empty field, quoted or not, is null."""
+    return F.when(field != "", field)
 
 
 def split_values(record: Column, delimiter: str) -> Column:
@@ -60,6 +58,12 @@ def split_values(record: Column, delimiter: str) -> Column:
     return F.transform(split_fields(record, delimiter), field_value)
 
 
+def _unquote(written: Column) -> Column:
+    """Each match runs from the opening or a doubled quote up to the closing or the next doubled one."""
+    inside = F.regexp_replace(written, r'(?:\A"|\G(?<=""))([^"]*)"("?)', "$1$2")
+    return F.when(written.startswith('"'), inside).otherwise(written)
+
+
 def _record_pattern(delimiter: str) -> str:
     return rf'(?:(?>[^"\r\n]+)|(?<=\A|\n|{_escaped(delimiter)}){_QUOTED}|"|\r(?!\n))++'
 

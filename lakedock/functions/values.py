@@ -34,7 +34,7 @@ def parse_value(text: Column, type_nm: str) -> Column:
         return text
     data_type, shape = PARSED_TYPES[type_nm]
     value = text.try_cast(data_type)
-    fits = text.rlike(rf"^{shape}\z")
+    fits = F.rlike(text, F.lit(rf"^{shape}\z"))
     if type_nm == "double":
         fits &= F.abs(value) < float("inf")
     return F.when(fits, value)

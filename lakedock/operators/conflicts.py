@@ -31,6 +31,8 @@ from lakedock.sources.storage import scratch_table
 LOAD_NO = "_load_no"
 
 CLAIMS_PER_TASK = 200_000
+# Keys are compared whole; this limits only how much of one an error message shows.
+SHOWN_KEY_LENGTH = 200
 
 # A file either has a key on which it fails, or has passed, or is still undecided.
 _VERDICT = pa.schema([(LOAD_NO, pa.int64()), ("clashing_key", pa.string()), ("_passes", pa.bool_())])
@@ -59,8 +61,10 @@ def failing_files(rows: DataFrame, repeats: DataFrame, held: DataFrame, keys: Se
             verdicts = checkpoint(_judge_in_turn(_open_claims(claims, keys), ranges))
             failed.append(verdicts.where("clashing_key IS NOT NULL").drop("_passes"))
             if ranges == 1:
-                return broadcast_if_small(reduce(DataFrame.unionByName, failed))
+                break
             claims = _still_contested(claims, verdicts, keys)
+    # A single range gives at most CLAIMS_PER_TASK short rows.
+    return F.broadcast(failed[0]) if len(failed) == 1 else broadcast_if_small(reduce(DataFrame.unionByName, failed))
 
 
 def _all_claims(rows: DataFrame, repeats: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,7 +101,7 @@ def _judge_in_turn(open_claims: DataFrame, ranges: int) -> DataFrame:
             range_start, own = range_start or load_no, list(group)
             repeated = [claim for claim in own if claim["repeats"]]
             if clashes := [claim["key"] for claim in repeated if claim["is_held"] or claim["key"] in held]:
-                yield load_no, min(clashes), False
+                yield load_no, min(clashes)[:SHOWN_KEY_LENGTH], False
             elif any(claim["first_file"] < range_start or claim["key"] in doubtful for claim in repeated):
                 doubtful.update(claim["key"] for claim in own)
                 yield load_no, None, None

@@ -16,7 +16,6 @@ from lakedock.model import ARRIVAL_ORDER
 from lakedock.operators import scd1, scd2
 from lakedock.operators.conflicts import LOAD_NO, failing_files, repeated_in_file
 from lakedock.operators.staged import latest_per_key, require_columns
-from lakedock.session import checkpoint
 from lakedock.skew import KeyedOrder, broadcast_if_small
 
 
@@ -39,7 +38,7 @@ def merge_files(
     """
     require_columns(keys, "key")
     held = target if tracked is None else target.where("is_current")
-    repeats = broadcast_if_small(checkpoint(repeated_in_file(rows, keys)))
+    repeats = broadcast_if_small(repeated_in_file(rows, keys))
     failed = failing_files(rows, repeats, held, keys)
     accepted = rows.join(failed, LOAD_NO, "left_anti")
 

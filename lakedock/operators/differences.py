@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.functions.columns import columns, row_digest
-from lakedock.session import checkpoint
 from lakedock.skew import broadcast_if_small, join_on_key
 
 
@@ -22,7 +21,7 @@ def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     digest, gain = row_digest(rows).alias("_digest"), F.col("_gain")
     changed = signed.groupBy(digest).agg(F.sum("_sign").alias("_gain")).where(gain != 0)
     return (
-        join_on_key(rows.select("*", digest), broadcast_if_small(checkpoint(changed)), ["_digest"])
+        join_on_key(rows.select("*", digest), broadcast_if_small(changed), ["_digest"])
         .select(
             F.when(gain > 0, "added").otherwise("removed").alias("row_change"),
             F.abs(gain).alias("copies"),

@@ -74,7 +74,7 @@ def profile_columns(objects: DataFrame, catalog: Catalog) -> DataFrame:
     place = ["table_id", "position"]
     counts = (
         read_records(routed_files(objects, catalog), catalog.entities)
-        .select("table_id", F.posexplode("written_fields").alias("index", "field"))
+        .select("table_id", F.posexplode("field_texts").alias("index", "field"))
         .withColumns({"position": F.col("index") + 1, "field": field_value(F.col("field"))})
         .join(catalog.broadcast(catalog.attribute_rows), place)
         .groupBy(*place)

@@ -4,7 +4,7 @@ The input has one row per file, with its ``table_id`` and ``content``. Every fil
 in its own entity's dialect. Files that are damaged or belong to none of the given entities give no rows.
 
 The output has one row per record: the other input columns, ``row_no`` from 1 through all the CSVs of
-the file, the untyped values as ``fields``, and the same with their quotes as ``written_fields``.
+the file, the untyped values as ``fields``, and the same as ``field_texts``, where empty ones are not null.
 All of this works on streams too.
 """
 
@@ -52,7 +52,7 @@ def leading_records(files: DataFrame, entities: Collection[Entity], count: int,
 def typed_columns(layout: Layout) -> list[Column]:
     """The entity's columns, taken from a record by position. Missing and unparsable fields are null."""
     return [
-        parse_value(field_value(F.get("written_fields", index)), type_nm).alias(name)
+        parse_value(field_value(F.get("field_texts", index)), type_nm).alias(name)
         for index, (name, type_nm) in enumerate(layout.columns)
     ]
 
@@ -89,10 +89,10 @@ def _one_row_each(files: DataFrame, entities: Collection[Entity], texts: Column)
 
 def _with_fields(texts: DataFrame, entities: Collection[Entity]) -> DataFrame:
     record = F.col("_record")
-    written = _by_dialect(entities, "delimiter", lambda delimiter: split_fields(record, delimiter), "array<string>")
+    fields = _by_dialect(entities, "delimiter", lambda delimiter: split_fields(record, delimiter), "array<string>")
     return (
-        texts.withColumn("written_fields", computed_once(written))
-        .withColumn("fields", F.transform("written_fields", field_value))
+        texts.withColumn("field_texts", computed_once(fields))
+        .withColumn("fields", F.transform("field_texts", field_value))
         .drop("_record")
     )
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from lakedock.functions.columns import changed_columns, column, columns, has_key, names_where, pick, row_digest, row_of
 from lakedock.model import LINE_ID, LINE_ORDER
 from lakedock.operators.staged import INCOMING, check_single_matches, require_columns, with_incoming
-from lakedock.session import checkpoint
 from lakedock.skew import KeyedOrder, broadcast_if_small, join_on_key
 
 
@@ -31,8 +30,7 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], *, guard
     if guard:
         check_single_matches(target, incoming, keys)
     held, incoming = pick(target, keys), pick(incoming, target.columns)
-    matched = join_on_key(held, pick(incoming, keys).distinct(), keys, "left_semi").distinct()
-    matched = broadcast_if_small(checkpoint(matched))
+    matched = broadcast_if_small(join_on_key(held, pick(incoming, keys).distinct(), keys, "left_semi").distinct())
 
     kept = join_on_key(target, matched, keys, "left_anti")
     updated = join_on_key(held, incoming, keys)

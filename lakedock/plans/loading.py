@@ -45,8 +45,8 @@ def load_table(warehouse: Warehouse, catalog: Catalog, entity: Entity, csvs: Dat
         if table.exists:
             portion = _affected(table, rows, entity, layout)
         else:
-            (first_file,) = files.agg(F.min(LOAD_NO)).first()
-            portion = Portion(frozenset(), rows.where(F.col(LOAD_NO) == first_file).drop(LOAD_NO))
+            first_file = [file[LOAD_NO] for file in files.orderBy(LOAD_NO).take(1)]
+            portion = Portion(frozenset(), rows.where(F.col(LOAD_NO).isin(first_file)).drop(LOAD_NO))
         merged, failed = merge_files(portion.rows, rows, layout.keys, layout.tracked if entity.keeps_history else None)
 
         receipt, folder = _receipt(files, rows, failed), unused_folder(f"{table.path}/receipts")

@@ -22,6 +22,8 @@ SLICES_PER_PARTITION = 16
 
 COPIES_PER_TASK = 1_000
 MAX_BROADCAST_BYTES = 64 << 20
+# Spark's estimates go by the size of files. Their rows are taken to be up to so many times larger.
+_COMPRESSION = 16
 
 _SLICE = "_slice"
 _GROUP = "_group"
@@ -110,7 +112,7 @@ class KeyedOrder:
             continues.alias("continues"),
             F.last(first_true_start, ignorenulls=True).over(self._other_slices(later=True)).alias("next_start"),
         )
-        carries = (
+        carries = checkpoint(
             self._hot_slices(heads)
             .agg(F.min(opening).alias("_opening"), F.max_by(value, self._position).alias("_closing"))
             .withColumn("_before", F.last("_closing").over(self._other_slices()))
@@ -140,7 +142,7 @@ class KeyedOrder:
         return sliced.where(self._is_hot).groupBy(row_of(self.keys).alias(_GROUP), _SLICE)
 
     def _with_carry(self, sliced: DataFrame, carries: DataFrame) -> DataFrame:
-        carries = broadcast_if_small(checkpoint(carries.select(_GROUP, _SLICE, _CARRY)))
+        carries = broadcast_if_small(carries.select(_GROUP, _SLICE, _CARRY))
         return sliced.withColumn(_GROUP, row_of(self.keys)).join(carries, [_GROUP, _SLICE], "left").drop(_GROUP, _SLICE)
 
     def _within_slice(self) -> WindowSpec:
@@ -213,14 +215,17 @@ def once_each(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure one side of later joins, which should be stored, and mark it for broadcast only if it is small.
+    """Mark one side of later joins for broadcast only if it is small; otherwise it is shuffled as usual.
 
-    Spark overestimates what comes out of a join, and would shuffle the large side before finding out.
+    Spark overestimates what comes out of a join or an aggregate, and would shuffle the large side before
+    finding out. So unless even its estimate is small, the rows are checkpointed and measured.
     """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate * _COMPRESSION <= MAX_BROADCAST_BYTES:
+        return F.broadcast(rows)
+    rows = checkpoint(rows)
     row_bytes = F.octet_length(row_of(rows.columns).cast("string")) + 16 * len(rows.columns)
     (size,) = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()
-    if size == 0:
-        return rows.limit(0)
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 

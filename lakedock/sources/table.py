@@ -96,6 +96,8 @@ class Table:
 
     def at(self, version: int) -> Table:
         """The table as it stood at an earlier version. Version 0 is the empty table before the first change."""
+        if not 0 <= version <= self.version:
+            raise LookupError(f"{self.path} has no version {version}")
         return Table(self.spark, self.path, version, self.schema)
 
     def not_shared_with(self, other: Table) -> DataFrame:

@@ -40,7 +40,8 @@ def upsert_stream(
         portion = target.holding(pick(batch.rows, keys))
         if WRITTEN_BY in portion.rows.columns:
             latest = _not_overtaken(latest, portion.rows, keys)
-        target.replace(portion, scd1.upsert(widened(portion.rows, latest), latest, keys, guard=False), batch.notes)
+        held = widened(portion.rows, latest.select(WRITTEN_BY))
+        target.replace(portion, scd1.upsert(held, latest, keys, guard=False), batch.notes)
 
     run_batches(_keyless_once(lines, keys), warehouse, f"upsert.{table}", merge, every=every)
     return warehouse.target(table)
