@@ -1,3 +1,5 @@
+import random
+
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,6 +10,7 @@ from lakedock.plans.merges import changes_since, upsert_rows
 from lakedock.sources import storage
 from lakedock.sources import table as table_module
 from lakedock.sources.table import ConcurrentWriteError, Table
+from tests.helpers import frame
 
 
 def rows(spark, start, end, value="old"):
@@ -110,11 +113,16 @@ def test_a_partitioned_table_is_not_adopted_without_its_partition_values(spark,
         warehouse.target("shop.items").adopt(original)
 
 
-def test_the_archive_has_few_data_files_and_never_buffers_many_large_originals(spark, warehouse, tmp_path):
-    noise = F.expr("unhex(concat_ws('', transform(sequence(1, 40000), n -> sha2(concat(id, ':', n), 512))))")
-    originals = spark.range(6, numPartitions=6).selectExpr("id", "'feed' AS name", "'202503' AS subfolder")
-    assert warehouse.archive(originals.withColumn("content", noise)).count() == 6
-    (file,) = tmp_path.glob("warehouse/archive/*/name=feed/subfolder=202503/*.parquet")
+def test_the_archive_does_not_get_a_data_file_from_every_task(spark, warehouse, tmp_path):
+    originals = spark.range(6, numPartitions=6).selectExpr("'feed' AS name", "'202503' AS subfolder", "X'' AS content")
+    assert warehouse.archive(originals).count() == 6
+    assert len(list(tmp_path.glob("warehouse/archive/*/name=feed/subfolder=202503/*.parquet"))) == 1
+
+
+def test_large_files_are_not_buffered_by_the_hundred(spark, tmp_path):
+    contents = [(random.Random(seed).randbytes(17 << 20),) for seed in range(6)]
+    storage.store(spark, frame(spark, "content binary", contents).coalesce(1), str(tmp_path / "files"))
+    (file,) = tmp_path.glob("files/*.parquet")
     assert pq.ParquetFile(file).num_row_groups >= 3
 
 
