@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lakedock.functions.columns import columns, has_key, pick
+from lakedock.functions.columns import column, columns, has_key, pick
 from lakedock.session import checkpoint
 from lakedock.skew import broadcast_if_small, join_on_key
 from lakedock.sources.storage import scratch_table
@@ -78,17 +78,25 @@ def _all_claims(rows: DataFrame, repeats: DataFrame, held: DataFrame, keys: Sequ
 
 
 def _open_claims(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The claims of undecided files, with the first file that has the key and whether it is surely held."""
+    """The claims of undecided files, with the first file that has the key and whether it is surely held.
+
+    Only a key that links undecided files needs a row of its own. Of a file's other claims, one of each
+    kind is enough, which keeps a bulk file from filling a task.
+    """
     load_no = F.col(LOAD_NO)
-    firsts = claims.groupBy(*columns(keys)).agg(
-        F.min(load_no).alias("_first"), F.min(F.when(F.col("_passed"), load_no)).alias("_first_passed")
+    per_key = claims.groupBy(*columns(keys)).agg(
+        F.count("*").alias("_files"),
+        F.min(load_no).alias("_first"),
+        F.min(F.when(F.col("_passed"), load_no)).alias("_first_passed"),
     )
-    return join_on_key(claims.where("NOT _passed"), firsts, keys).select(
-        LOAD_NO,
-        F.to_json(F.struct(*(part.cast("string").alias(key) for key, part in zip(keys, columns(keys))))).alias("key"),
-        F.col("_repeats").alias("repeats"),
-        F.col("_first").alias("first_file"),
-        (F.col("_first_passed") < load_no).alias("is_held"),
+    key_text = F.to_json(F.struct(*(column(key).cast("string").alias(key) for key in keys)))
+    is_held = (F.col("_first_passed") < load_no).eqNullSafe(True)
+    link = F.when(~is_held & (F.col("_files") > 1), key_text)
+    return (
+        join_on_key(claims.where("NOT _passed"), per_key, keys)
+        .groupBy(LOAD_NO, F.col("_repeats").alias("repeats"), is_held.alias("is_held"), link.alias("link"))
+        .agg(F.min(key_text).alias("key"), F.min("_first").alias("first_file"))
+        .drop("link")
     )
 
 

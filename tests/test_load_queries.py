@@ -116,6 +116,13 @@ def test_ingest_queue_to_tables(spark, data_dir):
     assert_same_rows(loads.ingest_queue_to_tables(spark, data_dir), list(reconciliation(store, *store.ingest(files))))
 
 
+def test_ingest_continuously_loads_the_backlog_the_abandoned_files_and_each_new_landing(spark, data_dir):
+    store = Store(data_dir)
+    files = in_load_order(data_dir, "Registered", "Running") + dicts(arrivals.register_arrivals_once(spark, data_dir))
+    files.sort(key=itemgetter("created", "bucket", "key_path"))
+    assert_same_rows(loads.ingest_continuously(spark, data_dir), list(reconciliation(store, *store.ingest(files))))
+
+
 def test_register_arrivals(spark, data_dir):
     registry = dicts(arrivals.register_arrivals(spark, data_dir))
     old_ids = {row["id"] for row in read(data_dir, "file_reg")}
