@@ -58,7 +58,7 @@ def failing_files(rows: DataFrame, repeats: DataFrame, held: DataFrame, keys: Se
             # A checkpoint would keep Spark's size estimate, which the joins of each pass square.
             claims = scratch.enter_context(scratch_table(rows.sparkSession, claims))
             ranges = math.ceil(claims.where("NOT _passed").count() / CLAIMS_PER_TASK) or 1
-            verdicts = checkpoint(_judge_in_turn(_open_claims(claims, keys), ranges))
+            verdicts = checkpoint(_decide_in_turn(_open_claims(claims, keys), ranges))
             failed.append(verdicts.where("clashing_key IS NOT NULL").drop("_passes"))
             if ranges == 1:
                 break
@@ -100,7 +100,7 @@ def _open_claims(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _judge_in_turn(open_claims: DataFrame, ranges: int) -> DataFrame:
+def _decide_in_turn(open_claims: DataFrame, ranges: int) -> DataFrame:
     """One verdict per file. A chain of files can only be followed link by link, so each task walks its range."""
 
     def walk(claims: Iterator[dict]) -> Iterator[tuple[int, str | None, bool | None]]:
@@ -117,12 +117,12 @@ def _judge_in_turn(open_claims: DataFrame, ranges: int) -> DataFrame:
                 held.update(claim["key"] for claim in own)
                 yield load_no, None, True
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         verdicts = walk(claim for batch in batches for claim in batch.to_pylist())
         yield pa.RecordBatch.from_struct_array(pa.array(verdicts, pa.struct(_VERDICT)))
 
     in_order = open_claims.repartitionByRange(ranges, LOAD_NO).sortWithinPartitions(LOAD_NO)
-    return in_order.mapInArrow(judge, from_arrow_schema(_VERDICT))
+    return in_order.mapInArrow(decide, from_arrow_schema(_VERDICT))
 
 
 def _still_contested(claims: DataFrame, verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:

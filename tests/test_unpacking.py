@@ -70,6 +70,7 @@ def test_a_zip_that_would_not_fit_in_a_row_is_refused_before_it_is_unpacked(monk
 
 
 def test_nothing_is_staged_from_a_damaged_zip_or_outside_the_staging_area(spark, warehouse, tmp_path):
+    # Made up for the test: a zip with one byte changed, and member names that try to leave their folder.
     wrong_checksum = zipped({"good.csv": "fine", "bad.csv": "hello"}, zipfile.ZIP_STORED).replace(b"hello", b"jello")
     contents = {
         "a.ZIP": zipped({"dir/": "", "../../../../escape.csv": "1", "/é.txt": ""}),
