@@ -114,12 +114,12 @@ def attach_version(
     never paired with versions: they are sorted into the key's timeline and take the entry before them.
     """
     timeline = _timeline(history, keys, values).withColumnRenamed("_from", time).withColumn("_is_fact", F.lit(False))
-    # The hash lets the facts of one key and time be cut into slices.
-    facts_only = facts.withColumns({"_is_fact": F.lit(True), "_hash": F.hash(*columns(facts.columns))})
     placeable = has_key([*keys, time])
-    events = facts_only.where(placeable).unionByName(checkpoint(timeline), allowMissingColumns=True)
+    # Facts pass nothing on, so those of one key and time may be cut into slices by the task that read them.
+    facts_only = facts.where(placeable).withColumns({"_is_fact": F.lit(True), "_task": F.spark_partition_id()})
+    events = facts_only.unionByName(checkpoint(timeline), allowMissingColumns=True)
     return (
-        KeyedOrder(events, keys, [time, "_is_fact", "_hash"])
+        KeyedOrder(events, keys, [time, "_is_fact", "_task"])
         .previous(events, "_valid", F.when(~F.col("_is_fact"), F.struct("_version")))
         .where("_is_fact")
         .select(*columns(facts.columns), "_valid._version.*")
