@@ -70,6 +70,11 @@ def without_copies(block: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
     return block.take(firsts), np.diff(firsts, append=len(block))
 
 
+def digest_hashes(block: pa.RecordBatch) -> np.ndarray:
+    """A 64-bit hash of each row's text, taken from its ``digest``."""
+    return eight_bytes(flat(block["digest"])[0])[::DIGEST_BYTES].copy()
+
+
 def folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the texts in lower case, with spaces for punctuation and after each text, and their offsets."""
     nothing, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
@@ -101,3 +106,13 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     tails = mixed(limbs(starts[word] + skipped, lengths[word] - skipped) + skipped.astype(np.uint64) * GOLDEN)
     hashes[long] += np.add.reduceat(tails, offsets_of(more)[:-1])
     return hashes, np.searchsorted(starts, offsets)
+
+
+def gram_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` words that start at each position, as far as so many follow."""
+    count = max(len(words) - width + 1, 0)
+    grams = words[:count].copy()
+    for skipped in range(1, width):
+        grams *= GOLDEN
+        grams += words[skipped : skipped + count]
+    return grams
