@@ -13,9 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakedock.llm import language, secret_scan, sharding, token_files, top_k
+from lakedock.llm import decontamination, language, secret_scan, sharding, token_files, top_k
+from lakedock.llm.line_chunks import remove_repeated_chunks
 from lakedock.llm.mixing import Mixer
+from lakedock.llm.near_duplicates import duplicate_classes
 from lakedock.llm.quotas import Source
+from lakedock.llm.repeats import remove_repeats
 from lakedock.llm.scratch import new_folder
 from lakedock.sources.inputs import Inputs
 
@@ -24,6 +27,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, at a weighted similarity of 0.8 over shingles of five words."""
+    return duplicate_classes(_documents(spark, data_dir)).drop("digest")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many secrets of each known form it holds, and all findings as kind:start:end."""
     docs = _documents(spark, data_dir)
@@ -54,6 +62,12 @@ def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized(_documents(spark, data_dir))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, with up to a fifth of the item's words changed."""
+    docs = _documents(spark, data_dir)
+    return decontamination.flag_leaks(docs, decontamination.find_leaks(docs, Inputs(spark, data_dir).read("benchmark")))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to 64 shards, and give each one's shard and size as they were stored."""
     stored = sharding.write_shards(_documents(spark, data_dir), new_folder(spark), SHARDS)
@@ -67,6 +81,12 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that occur earlier in the corpus."""
+    cleaned = remove_repeated_chunks(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_chunks", F.size("removed").alias("n_removed_chunks"), "text")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document, beside its source's size and target."""
     mixer = Mixer(_documents(spark, data_dir), F.array("source"), carry=["doc_id", "source"])
@@ -81,6 +101,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much is covered by strings of 200 bytes that occur twice, and a digest of the rest."""
+    return remove_repeats(_documents(spark, data_dir), length=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def language_model(docs: DataFrame) -> language.LanguageModel:
     """Learn from the labels of the documents that are not held out."""
     return language.train(docs.where(~_is_held_out()))
