@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from lakedock import queries
 from lakedock.operators.arrivals import LandingZone
 from lakedock.plans import ingest, loading, outcomes, preparation
-from lakedock.plans.merges import changes_since
+from lakedock.plans.merges import latest_changes
 from lakedock.plans.rebuild import rebuild_table
 from lakedock.plans.registry import Registry, Run
 from lakedock.session import build_session
@@ -101,11 +101,9 @@ class Job:
         """List the files that failed and still wait for a retry, each with its sender and error."""
         _deliver(outcomes.open_failures(self.warehouse), output)
 
-    def changes(self, table: str, since: int | None, output: str | None) -> None:
-        """List the rows that a table has gained and lost."""
-        target = self.warehouse.target(table)
-        log.info("%s is at version %d", table, target.version)
-        _deliver(changes_since(target, target.version - 1 if since is None else since), output)
+    def changes(self, table: str, output: str | None) -> None:
+        """List the rows that a table gained and lost in its latest merge."""
+        _deliver(latest_changes(self.warehouse.target(table)), output)
 
     def query(self, name: str, output: str | None) -> None:
         """Run one of the ready-made queries on the inputs."""
@@ -179,7 +177,6 @@ def _parser() -> argparse.ArgumentParser:
     failures = command(Job.failures)
     changes = command(Job.changes)
     changes.add_argument("table", metavar="DATABASE.TABLE")
-    changes.add_argument("--since", type=int, metavar="VERSION", help="without it, those of the latest change")
     query = command(Job.query)
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in queries.by_name().items())

@@ -77,6 +77,15 @@ def first_match(branches: Iterable[tuple[Column, Column]], data_type: str) -> Co
     return (F.lit(None) if chain is None else chain).cast(data_type)
 
 
+def count_up_to(ascending: Column, size: int, value: Column) -> Column:
+    """How many of an array's ``size`` elements are at most ``value``, by binary search."""
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(size.bit_length()))]), F.lit(0), advance)
+
+
 def computed_once(value: Column) -> Column:
     """A costly value for ``withColumn``. Catalyst would copy a plain one into every filter that uses it."""
     return F.explode(F.array(value))

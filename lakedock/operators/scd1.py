@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakedock.functions.columns import changed_columns, column, columns, has_key, names_where, pick, row_digest, row_of
 from lakedock.model import LINE_ID, LINE_ORDER
 from lakedock.operators.staged import INCOMING, check_single_matches, require_columns, with_incoming
-from lakedock.skew import KeyedOrder, broadcast_if_small, join_on_key
+from lakedock.skew import KeyedOrder, broadcast_if_small, join_bulky, join_on_key
 
 
 def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], *, guard: bool = True) -> DataFrame:
@@ -33,7 +33,7 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], *, guard
     matched = broadcast_if_small(join_on_key(held, pick(incoming, keys).distinct(), keys, "left_semi").distinct())
 
     kept = join_on_key(target, matched, keys, "left_anti")
-    updated = join_on_key(held, incoming, keys)
+    updated = join_bulky(held, incoming, keys)
     added = join_on_key(incoming, matched, keys, "left_anti")
     return pick(kept, target.columns).unionByName(updated).unionByName(added)
 

@@ -6,6 +6,7 @@ So its rows with a null key enter twice, and if it repeats a key, it fails but i
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -43,10 +44,10 @@ def load_table(warehouse: Warehouse, catalog: Catalog, entity: Entity, csvs: Dat
 
     with scratch_table(warehouse.spark, _typed_rows(csvs, entity, layout)) as rows:
         if table.exists:
-            portion = _affected(table, rows, entity, layout)
+            portion = _affected(table, rows, layout)
         else:
             first_file = [file[LOAD_NO] for file in files.orderBy(LOAD_NO).take(1)]
-            portion = Portion(frozenset(), rows.where(F.col(LOAD_NO).isin(first_file)).drop(LOAD_NO))
+            portion = Portion(frozenset(), rows.where(F.col(LOAD_NO).isin(first_file)).drop(LOAD_NO), layout.keys[0])
         merged, failed = merge_files(portion.rows, rows, layout.keys, layout.tracked if entity.keeps_history else None)
 
         receipt, folder = _receipt(files, rows, failed), unused_folder(f"{table.path}/receipts")
@@ -68,7 +69,7 @@ def load_csv(
     with scratch_table(warehouse.spark, delivery) as rows:
         if not table.exists:
             table.append(rows)
-        portion = _affected(table, rows, entity, layout)
+        portion = _affected(table, rows, layout)
         if entity.keeps_history:
             table.replace(portion, scd2.merge(portion.rows, rows, layout.keys, layout.tracked))
         else:
@@ -93,10 +94,10 @@ def _checked_layout(catalog: Catalog, entity: Entity) -> Layout:
     return layout
 
 
-def _affected(table: Table, rows: DataFrame, entity: Entity, layout: Layout) -> Portion:
+def _affected(table: Table, rows: DataFrame, layout: Layout) -> Portion:
     """The part of the table that ``rows`` can change, with any columns that the catalog has gained."""
-    portion = table.holding(pick(rows, layout.keys), F.col("is_current") if entity.keeps_history else None)
-    return Portion(portion.files, widened(portion.rows, rows.drop(LOAD_NO)))
+    portion = table.holding(pick(rows, layout.keys))
+    return replace(portion, rows=widened(portion.rows, rows.drop(LOAD_NO)))
 
 
 def _typed_rows(csvs: DataFrame, entity: Entity, layout: Layout) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Merges into stored tables. Each is one atomic change that rewrites only the files its keys are in."""
+"""Merges into stored tables. Each is one atomic change that rewrites only the key ranges it touches."""
 
 from __future__ import annotations
 
@@ -13,13 +13,15 @@ from lakedock.functions.times import moment
 from lakedock.operators import scd1, scd2
 from lakedock.operators.differences import net_changes
 from lakedock.operators.staged import latest_lines, line_order
-from lakedock.sources.table import Notes, Table
+from lakedock.session import checkpoint
+from lakedock.sources.storage import scratch_table
+from lakedock.sources.table import Notes, Portion, Table
 
 
 def upsert_rows(table: Table, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
     """Upsert one row per key, creating the table if it is absent."""
-    if not table.files:
-        table.append(rows, notes)
+    if not table.exists:
+        table.replace(Portion(frozenset(), rows, keys[0]), rows, notes)
         return
     portion = table.holding(pick(rows, keys))
     table.replace(portion, scd1.upsert(portion.rows, rows, keys, guard=False), notes)
@@ -36,27 +38,26 @@ def merge_staged(
     table: Table, staged: DataFrame, keys: Sequence[str], tracked: Sequence[str], load_time: datetime
 ) -> None:
     """Apply the latest line of each key to a history table. Expiry and insert are stored together."""
-    versions = scd2.open_versions(latest_lines(staged, keys), moment(load_time))
-    portion = table.holding(pick(staged, keys), F.col("is_current"))
-    table.replace(portion, scd2.merge(portion.rows, versions, keys, tracked, guard=False))
+    with scratch_table(table.spark, latest_lines(staged, keys)) as latest:
+        portion, versions = table.holding(pick(latest, keys)), scd2.open_versions(latest, moment(load_time))
+        table.replace(portion, scd2.merge(portion.rows, versions, keys, tracked, guard=False))
 
 
 def backfill_staged(table: Table, staged: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> None:
     """Apply every line to a history table, so that each version in between is kept with its own time."""
     versions = scd2.open_versions(staged.distinct(), F.col("arrived_at"))
-    portion = table.holding(pick(staged, keys), F.col("is_current"))
+    portion = table.holding(pick(staged, keys))
     table.replace(portion, scd2.replay(portion.rows, versions, line_order(staged, keys), tracked))
 
 
 def insert_missing(table: Table, staged: DataFrame, keys: Sequence[str], load_time: datetime) -> DataFrame:
     """Give each staged key that has no current row one. Returns the added rows, each with its ``kind``."""
     versions = scd2.open_versions(latest_lines(staged, keys), moment(load_time))
-    missing = scd2.missing_versions(table.read(), versions, keys)
+    missing = checkpoint(scd2.missing_versions(table.holding(pick(staged, keys)).rows, versions, keys))
     table.append(missing.drop("kind"))
     return missing
 
 
-def changes_since(table: Table, version: int) -> DataFrame:
-    """The ``net_changes`` that merges made after ``version``. Files that none of them rewrote are not read."""
-    earlier = table.at(version)
-    return net_changes(earlier.not_shared_with(table), table.not_shared_with(earlier))
+def latest_changes(table: Table) -> DataFrame:
+    """The ``net_changes`` between what the latest merge read and what it wrote. Other key ranges are not read."""
+    return net_changes(*table.latest_change())

@@ -17,7 +17,8 @@ from lakedock.operators.lifecycle import STATE_COLUMNS
 from lakedock.plans.merges import upsert_rows
 from lakedock.plans.registry import Registry, Run
 from lakedock.session import checkpoint
-from lakedock.sources.table import Notes, Table, retry_on_conflict
+from lakedock.sources.pointer import retry_on_conflict
+from lakedock.sources.table import Notes, Table
 from lakedock.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -29,7 +29,7 @@ def rebuild_table(warehouse: Warehouse, catalog: Catalog, name: str, into: str)
     if rebuilt.exists:
         raise FileExistsError(f"the table {into} exists already")
     if original.notes.get("adopted"):
-        rebuilt.adopt(original.at(1).read())
+        rebuilt.adopt(original.as_adopted())
 
     merged = outcome_log(warehouse).read().where(belongs_to([entity]) & F.col("outcome").isin(LOADED, CONFLICT))
     files = checkpoint(in_load_order(merged.select("id", "created")).drop("created"))

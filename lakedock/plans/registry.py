@@ -16,7 +16,8 @@ from lakedock.operators import lifecycle
 from lakedock.operators.routing import backlog
 from lakedock.session import checkpoint
 from lakedock.skew import with_serial
-from lakedock.sources.table import Notes, Table, retry_on_conflict
+from lakedock.sources.pointer import retry_on_conflict
+from lakedock.sources.table import Notes, Table
 from lakedock.sources.warehouse import Warehouse
 
 CLAIM_SIZE = 100
@@ -119,4 +120,4 @@ class Registry:
         """The highest id ever given. Rows get deleted, so the current ones cannot tell."""
         if "last_id" in table.notes or not table.exists:
             return table.notes.get("last_id", 0)
-        return table.at(1).read().agg(F.max("id")).first()[0] or 0
+        return table.as_adopted().agg(F.max("id")).first()[0] or 0

@@ -126,7 +126,8 @@ def reject_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that a load would damage, with their raw fields, and say what is wrong."""
     inputs = Inputs(spark, data_dir)
     rejected = Warehouse.fresh(spark).control("rejected_records")
-    return rejected.append(quality.bad_records(inputs.objects(), inputs.catalog())).drop("fields")
+    rejected.append(quality.bad_records(inputs.objects(), inputs.catalog()))
+    return rejected.read().drop("fields")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

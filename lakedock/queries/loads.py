@@ -8,7 +8,7 @@ from lakedock.catalog import Catalog
 from lakedock.model import HISTORY, OVERWRITE
 from lakedock.plans.ingest import ingest, resume
 from lakedock.plans.loading import loaded_rows
-from lakedock.plans.merges import changes_since
+from lakedock.plans.merges import latest_changes
 from lakedock.plans.outcomes import open_failures, reconcile_tables
 from lakedock.plans.rebuild import rebuild_table
 from lakedock.plans.registry import Registry, Run
@@ -103,7 +103,7 @@ def first_load_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_changes_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting files of reviews, and return only the rows that the table gained and lost."""
     warehouse, _ = _after_load(Inputs(spark, data_dir), "reviews", OVERWRITE)
-    return changes_since(warehouse.target("film.reviews"), version=1)
+    return latest_changes(warehouse.target("film.reviews"))
 
 
 def rebuild_cast_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def scd2_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_mend_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the movie history so that each version ends when the next begins, and return the table."""
     table = warehouse_with(Inputs(spark, data_dir), ["movies"]).target("film.movies")
-    return table.replace(table.whole(), history.mend_history(table.read(), KEYS["movies"]))
+    table.replace(table.whole(), history.mend_history(table.read(), KEYS["movies"]))
+    return table.read()
 
 
 def dangling_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:

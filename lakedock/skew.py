@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lakedock.functions.columns import EXACT_JSON, columns, row_of
+from lakedock.functions.columns import EXACT_JSON, columns, count_up_to, row_of
 from lakedock.session import checkpoint, shuffle_partitions
 
 # Slices have about this many rows, or more where that would give too many for each shuffle partition.
@@ -130,12 +130,8 @@ class KeyedOrder:
         """Add each row's slice: for a hot key, the number of cuts at or before it, found by binary search."""
         if not self.cut_count:
             return rows.withColumn(_SLICE, F.lit(0))
-
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.get(self._cuts, found + step - 1) <= self._position, found + step).otherwise(found)
-
-        steps = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
-        return rows.withColumn(_SLICE, F.when(self._is_hot, F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0))
+        cuts_passed = count_up_to(self._cuts, self.cut_count, self._position)
+        return rows.withColumn(_SLICE, F.when(self._is_hot, cuts_passed).otherwise(0))
 
     def _hot_slices(self, sliced: DataFrame) -> GroupedData:
         """The rows of hot keys by key and slice. There are fewer than two such groups per cut."""

@@ -28,18 +28,46 @@ def store(spark: SparkSession, rows: DataFrame, folder: str, partition_by: Seque
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder. Whatever is written there goes at the end of the block."""
+    folder = unused_folder(f"{shared_root(spark)}/lakedock-scratch")
+    try:
+        yield folder
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
 @contextmanager
 def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the shared folder for the length of a block.
 
     Unlike a checkpoint, the copy is columnar, so passes that need only the keys read only those.
     """
-    folder = unused_folder(f"{shared_root(spark)}/lakedock-scratch")
-    try:
+    with scratch_folder(spark) as folder:
         yield store(spark, rows, folder)
-    finally:
-        file_system, path = _locate(spark, folder)
-        file_system.delete(path, True)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location in full, with the scheme of the file system on which Spark finds it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    file_system, path = _locate(spark, pattern)
+    return (status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -1,62 +1,50 @@
-"""Parquet tables that change atomically.
+"""Changing a Parquet table in one step.
 
-Plain Parquet has no MERGE, and a folder cannot be overwritten while it is read. So each change is
-written to a new folder, and then one small version file says which data files make up the table.
-Readers see the old list or the new one. A version also carries notes, with which a job records
-its progress in the same step as its rows.
+Plain Parquet has no MERGE, and a folder cannot be overwritten while it is read. So the partitions that change
+are written to a new folder, and then the table's pointer moves to them. The pointer also carries notes, with
+which a job records its progress in the same step as its rows.
 """
 
 from __future__ import annotations
 
-import json
+import posixpath
 import re
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping
-from contextlib import suppress
-from dataclasses import dataclass
-from functools import wraps
-from typing import Any, ParamSpec, TypeVar
-from urllib.parse import unquote, urlsplit
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lakedock.functions.columns import pick, widened
 from lakedock.session import unused_folder
-from lakedock.skew import join_on_key
-from lakedock.sources import storage
-
-CONFLICT_RETRIES = 5
-SMALL_FILE_BYTES = 4 << 20
+from lakedock.sources import key_ranges, storage
+from lakedock.sources.key_ranges import KEY_RANGE
+from lakedock.sources.pointer import Pointer
 
 Notes = Mapping[str, Any]
-P = ParamSpec("P")
-T = TypeVar("T")
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table after it was opened. Nothing was changed by this one."""
-
 
-def retry_on_conflict(change: Callable[P, T]) -> Callable[P, T]:
-    """Run a function that opens and changes a table again if another job gets in between."""
 
-    @wraps(change)
-    def retrying(*args: P.args, **kwargs: P.kwargs) -> T:
-        for _ in range(CONFLICT_RETRIES):
-            with suppress(ConcurrentWriteError):
-                return change(*args, **kwargs)
-        return change(*args, **kwargs)
+@dataclass(frozen=True)
+class Portion:
+    """Some of a table's partitions and all the rows in them, and the ``key`` by which a merge goes."""
 
-    return retrying
+    partitions: frozenset[str]
+    rows: DataFrame
+    key: str | None = None
 
 
 @dataclass(frozen=True)
-class Portion:
-    """Some of a table's data files and all the rows in them."""
+class State:
+    """What a table's pointer holds. ``before`` and ``after`` are the folders that the latest change swapped."""
 
-    files: frozenset[str]
-    rows: DataFrame
+    schema: dict | None = None
+    folders: dict[str, str] = field(default_factory=dict)
+    range_key: str | None = None
+    notes: dict[str, Any] = field(default_factory=dict)
+    before: list[str] = field(default_factory=list)
+    after: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -65,122 +53,141 @@ class Table:
     If a ``schema`` is given, an absent table reads as an empty one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, version: int | None = None, schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path
-        self.version = self._latest_version() if version is None else version
-        self._state = {"schema": schema and schema.jsonValue(), "files": [], "notes": {}}
-        if self.exists:
-            self._state = json.loads(storage.read_text(spark, self._version_file(self.version)))
+        self._pointer = Pointer(spark, f"{path}/versions")
+        self._state = State(**self._pointer.state) if self.version else State(schema and schema.jsonValue())
+
+    @property
+    def version(self) -> int:
+        return self._pointer.version
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
+        return bool(self._state.folders)
 
     @property
     def schema(self) -> StructType:
-        if self._state["schema"] is None:
+        if self._state.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return StructType.fromJson(self._state["schema"])
-
-    @property
-    def files(self) -> list[str]:
-        return self._state["files"]
+        return StructType.fromJson(self._state.schema)
 
     @property
     def notes(self) -> Notes:
-        return self._state["notes"]
+        return self._state.notes
 
     def read(self) -> DataFrame:
-        return self.whole().rows
+        return self._rows_in(self._state.folders.values())
 
-    def at(self, version: int) -> Table:
-        """The table as it stood at an earlier version. Version 0 is the empty table before the first change."""
-        if not 0 <= version <= self.version:
-            raise LookupError(f"{self.path} has no version {version}")
-        return Table(self.spark, self.path, version, self.schema)
+    def as_adopted(self) -> DataFrame:
+        """The rows that the table started from; none unless it was adopted."""
+        return self._rows_in(self.notes.get("adopted", []))
 
-    def not_shared_with(self, other: Table) -> DataFrame:
-        """The rows of the data files that another version lacks. All differences lie in these."""
-        return self._portion(set(self.files) - set(other.files)).rows
+    def latest_change(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that the latest change replaced, and those that it wrote."""
+        return self._rows_in(self._state.before), self._rows_in(self._state.after)
 
     def whole(self) -> Portion:
-        return self._portion(self.files)
+        return Portion(frozenset(self._state.folders), self.read(), self._state.range_key)
 
-    def holding(self, keys: DataFrame, among: Column | None = None) -> Portion:
-        """The files with a row that equals a row of ``keys`` in its columns and meets ``among``.
+    def holding(self, keys: DataFrame) -> Portion:
+        """The partitions in which rows with these keys lie or would lie. A merge reads and writes only those.
 
-        A merge needs to read and write only these, however large the rest of the table is. Small files
-        are always included, so that merges keep folding them together.
+        A table is partitioned by the first key column once it has grown large; until then this is all of it.
         """
-        if len(self.files) <= 1:
-            return self.whole()
-        large = self.read().where(F.col("_metadata.file_size") >= SMALL_FILE_BYTES)
-        large = large.withColumn("_data_file", F.col("_metadata.file_path"))
-        hits = join_on_key(large if among is None else large.where(among), keys.distinct(), keys.columns, "left_semi")
-        untouched = large.select("_data_file").distinct().subtract(hits.select("_data_file").distinct())
-        # At most one row for each entry of the version's file list.
-        paths = {urlsplit(file).path for (file,) in untouched.collect()}
-        return self._portion(file for file in self.files if urlsplit(file).path not in paths)
+        key = keys.columns[0]
+        if key != self._state.range_key:
+            return replace(self.whole(), key=key)
+        # At most one row per partition.
+        starts = keys.select(key_ranges.range_of(keys, key, self._range_starts())).distinct().collect()
+        partitions = frozenset(key_ranges.partition_name(start) for (start,) in starts)
+        return Portion(partitions, self._rows_in(self._state.folders[name] for name in partitions), key)
 
     def adopt(self, existing: DataFrame) -> Table:
-        """If the table is absent, start it from the Parquet files of a plain scan, without copying them."""
+        """If the table is absent, start it from a plain scan. One Parquet file or flat folder is not copied."""
         if not self.exists:
-            files, names = existing.inputFiles(), existing.columns
-            if any(f"/{name}=" in file for name in names for file in files):
-                raise ValueError("a partitioned table keeps values in its folder names; append its rows instead")
-            self._commit(existing.schema, files, {"adopted": True})
+            # Spark lists files as URIs.
+            files = [unquote(file) for file in existing.inputFiles()]
+            places = files if len(files) == 1 else list({posixpath.dirname(file) for file in files})
+            if len(places) != 1 or any(f"/{name}=" in places[0] for name in existing.columns):
+                places = [self._stored(existing)]
+            state = State(existing.schema.jsonValue(), {"": places[0]}, notes={"adopted": places}, after=places)
+            self._commit(state)
         return self
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """Add rows, creating the table if it is absent. Returns them as stored."""
-        return self._write(rows, frozenset(), notes)
-
-    def replace(self, portion: Portion, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """Put ``rows`` in the place of ``portion``. Returns them as stored."""
-        return self._write(rows, portion.files, notes)
-
-    def _write(self, rows: DataFrame, replaced: frozenset[str], notes: Notes | None) -> DataFrame:
-        schema = self._schema_after(rows.schema)
-        stored = storage.store(self.spark, rows, unused_folder(f"{self.path}/data"))
-        kept = [file for file in self.files if file not in replaced]
-        self._commit(schema, kept + stored.inputFiles(), notes or {})
-        return stored
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Add rows, creating the table if it is absent."""
+        if portion := self._extended_by(rows):
+            self._schema_after(rows.schema)
+            rows = widened(portion.rows, rows).unionByName(rows)
+        self.replace(portion or Portion(frozenset(), rows), rows, notes)
+
+    def replace(self, portion: Portion, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Put ``rows`` in the place of ``portion``."""
+        schema, folders = self._schema_after(rows.schema), dict(self._state.folders)
+        before = [folders.pop(partition) for partition in sorted(portion.partitions)]
+        written, range_key = self._write(portion, rows)
+        if folders.keys() & written.keys():
+            raise ValueError(f"rows for {self.path} have keys outside the portion that they replace")
+        notes = {**self.notes, **(notes or {})}
+        self._commit(State(schema.jsonValue(), folders | written, range_key, notes, before, list(written.values())))
+
+    def _extended_by(self, rows: DataFrame) -> Portion | None:
+        """The partitions that must be written again to take in these rows."""
+        return self.holding(pick(rows, [self._state.range_key])) if self._state.range_key else None
+
+    def _write(self, portion: Portion, rows: DataFrame) -> tuple[dict[str, str], str | None]:
+        """The new folder of each partition, and the key if those are its ranges. Overgrown ones are cut."""
+        key, is_ranged = portion.key, portion.key is not None and portion.key == self._state.range_key
+        if is_ranged:
+            starts = self._range_starts()
+            written = self._stored_by_range(rows, key, starts, portion.partitions)
+        else:
+            starts, folder = {key_ranges.LOWEST}, self._stored(rows)
+            if key is None or not key_ranges.is_overgrown(storage.size_of(self.spark, folder)):
+                return {posixpath.basename(folder): folder}, None
+            written = {key_ranges.partition_name(key_ranges.LOWEST): folder}
+
+        sizes = {partition: storage.size_of(self.spark, folder) for partition, folder in written.items()}
+        if overgrown := [partition for partition, size in sizes.items() if key_ranges.is_overgrown(size)]:
+            large = self.spark.read.schema(rows.schema).parquet(*map(written.get, overgrown))
+            if cuts := key_ranges.further_starts(large, key, sum(map(sizes.get, overgrown))) - starts:
+                written |= self._stored_by_range(large, key, starts | cuts, overgrown)
+        return written, key
+
+    def _stored(self, rows: DataFrame, partition_by: Collection[str] = ()) -> str:
+        folder = unused_folder(f"{self.path}/data")
+        rows.write.parquet(folder, partitionBy=list(partition_by))
+        return folder
+
+    def _stored_by_range(self, rows: DataFrame, key: str, starts: set[int], due: Iterable[str]) -> dict[str, str]:
+        """The ``due`` partitions get a folder even if no row is left in them."""
+        ranged = rows.select("*", key_ranges.range_of(rows, key, starts)).hint("rebalance", KEY_RANGE)
+        folder = self._stored(ranged, [KEY_RANGE])
+        filled = {posixpath.basename(path) for path in storage.matching(self.spark, f"{folder}/{KEY_RANGE}=*")}
+        for partition in set(due) - filled:
+            storage.make_folder(self.spark, f"{folder}/{partition}")
+        return {partition: f"{folder}/{partition}" for partition in filled.union(due)}
+
+    def _range_starts(self) -> set[int]:
+        return set(map(key_ranges.start_of, self._state.folders))
 
     def _schema_after(self, written: StructType) -> StructType:
         """New columns are added, and read as null in older files; none may vanish or change its type."""
         if not self.exists:
             return written
-        schema, offered = self.schema, {field.simpleString() for field in written}
-        lacking = [field.simpleString() for field in schema if field.simpleString() not in offered]
+        schema, offered = self.schema, {column.simpleString() for column in written}
+        lacking = [column.simpleString() for column in schema if column.simpleString() not in offered]
         if lacking:
             raise ValueError(f"rows for {self.path} lack the columns {lacking}")
-        return StructType([*schema, *(field for field in written if field.name not in schema.names)])
-
-    def _commit(self, schema: StructType, files: list[str], notes: Notes) -> None:
-        state = {"schema": schema.jsonValue(), "files": files, "notes": {**self.notes, **notes}}
-        try:
-            storage.publish_text(self.spark, self._version_file(self.version + 1), json.dumps(state))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} was changed by another job") from error
-        self.version, self._state = self.version + 1, state
-
-    def _portion(self, files: Iterable[str]) -> Portion:
-        files = frozenset(files)
-        # Spark lists files as URIs, but takes paths as glob patterns.
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in sorted(files)]
-        return Portion(files, self.spark.read.schema(self.schema).parquet(*paths))
-
-    def _version_file(self, version: int) -> str:
-        return f"{self.path}/versions/{version:010d}.json"
-
-    def _latest_version(self) -> int:
-        """Versions count from 1 without gaps, so the last is found without listing them all."""
-
-        def absent(version: int) -> bool:
-            return not storage.exists(self.spark, self._version_file(version))
-
-        beyond = 1
-        while not absent(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
+        return StructType([*schema, *(column for column in written if column.name not in schema.names)])
+
+    def _commit(self, state: State) -> None:
+        self._pointer.move(asdict(state))
+        self._state = state
+
+    def _rows_in(self, folders: Iterable[str]) -> DataFrame:
+        # Spark takes paths as glob patterns.
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in sorted(folders)]
+        return self.spark.read.schema(self.schema).parquet(*paths)

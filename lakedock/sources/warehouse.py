@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakedock.session import shared_root, unused_folder
+from lakedock.sources.named import TRIALS, open_table
 from lakedock.sources.storage import store
 from lakedock.sources.table import Table
 
@@ -23,12 +24,12 @@ class Warehouse:
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared folder, for a run that must not touch a real one."""
-        return cls(spark, unused_folder(f"{shared_root(spark)}/lakedock-warehouses"))
+        return cls(spark, unused_folder(f"{shared_root(spark)}/{TRIALS}"))
 
     def target(self, name: str) -> Table:
-        """The target table called ``database.table``. No name can lead out of the warehouse."""
+        """The table that Spark's catalog calls ``database.table``. No name can lead out of the warehouse."""
         database, _, table = name.partition(".")
-        return Table(self.spark, f"{self.root}/tables/{_folder_name(database)}/{_folder_name(table)}")
+        return open_table(self.spark, f"{self.root}/tables/{_folder_name(database)}/{_folder_name(table)}", name)
 
     def control(self, name: str, schema: StructType | str | None = None) -> Table:
         """A table of the jobs' own, such as the registry. With a ``schema`` it is empty until it is written."""

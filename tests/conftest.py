@@ -12,9 +12,10 @@ from tests.helpers import STOPPED
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -50,7 +51,10 @@ def tiny_slices(configure):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    """An empty warehouse. The names that its tables take in the session's catalog are free again afterwards."""
+    yield Warehouse(spark, str(tmp_path / "warehouse"))
+    for database in ("shop", "film"):
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
 @pytest.fixture

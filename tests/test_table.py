@@ -6,11 +6,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from lakedock.plans.merges import changes_since, upsert_rows
-from lakedock.sources import storage
-from lakedock.sources import table as table_module
-from lakedock.sources.table import ConcurrentWriteError, Table
-from tests.helpers import frame
+from lakedock.plans.merges import latest_changes, upsert_rows
+from lakedock.sources import key_ranges, storage
+from lakedock.sources.pointer import ConcurrentWriteError
+from lakedock.sources.table import Table
+from lakedock.sources.warehouse import Warehouse
+from tests.helpers import STOPPED, assert_same_rows, frame
 
 
 def rows(spark, start, end, value="old"):
@@ -43,32 +44,87 @@ def test_the_second_of_two_concurrent_writers_is_refused(spark, warehouse):
     assert warehouse.target("shop.items").read().count() == 1
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(table_module, "SMALL_FILE_BYTES", 0)
+@pytest.fixture
+def small_ranges(monkeypatch):
+    monkeypatch.setattr(key_ranges, "RANGE_BYTES", 8_000)
+
+
+def test_a_merge_of_adjacent_keys_into_unsorted_rows_leaves_most_files_untouched(spark, warehouse, small_ranges):
+    table = warehouse.target("shop.items")
+    upsert_rows(table, rows(spark, 0, 20_000).repartition(8, F.xxhash64("id")), ["id"])
+    before = set(table.read().inputFiles())
+    upsert_rows(table, rows(spark, 7_000, 7_100, "new"), ["id"])
+    assert len(before) >= 8 and len(before - set(table.read().inputFiles())) <= 2
+    expected = {n: "new" if 7_000 <= n < 7_100 else "old" for n in range(20_000)}
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    assert_same_rows(spark.table("shop.items").drop(key_ranges.KEY_RANGE), table.read())
+    assert len(table.latest_change()[0].inputFiles()) <= 2 and latest_changes(table).count() == 200
+
+    with pytest.raises(ValueError, match="outside the portion"):
+        table.replace(table.holding(spark.range(1)), rows(spark, 19_999, 20_000))
+
+
+@pytest.mark.parametrize("key", ["id", "string(id)", "date_from_unix_date(id)"])
+def test_a_range_that_grows_is_cut_again_and_loses_no_row(spark, warehouse, small_ranges, key):
+    def keyed(start, end, value):
+        return rows(spark, start, end, value).withColumn("id", F.expr(f"if(id % 5000 = 0, NULL, {key})"))
+
     table = warehouse.target("shop.items")
-    for start in (0, 10, 20):
-        table.append(rows(spark, start, start + 10))
-    first, middle, last = table.files
-    upsert_rows(table, rows(spark, 12, 14, "new").union(rows(spark, 99, 100, "new")), ["id"])
-    assert first in table.files and last in table.files and middle not in table.files
-    assert sorted(table.read().collect()) == [(n, "new" if n in (12, 13, 99) else "old") for n in [*range(30), 99]]
+    upsert_rows(table, keyed(0, 5_000, "old"), ["id"])
+    ranges = spark.sql("SHOW PARTITIONS shop.items").count()
+    upsert_rows(table, keyed(4_000, 16_000, "new"), ["id"])
+    table.append(keyed(16_000, 16_001, "new"))
+    assert spark.sql("SHOW PARTITIONS shop.items").count() > ranges > 1
+    expected = keyed(0, 4_000, "old").union(keyed(4_000, 16_001, "new"))
+    assert_same_rows(spark.table("shop.items").drop(key_ranges.KEY_RANGE), expected)
 
 
-def test_changes_are_found_without_reading_the_files_that_two_versions_share(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(table_module, "SMALL_FILE_BYTES", 0)
+def test_the_changes_of_a_merge_count_copies(spark, warehouse):
     table = warehouse.target("shop.odd name%")
     table.append(rows(spark, 0, 3))
-    (shared,) = table.files
     table.append(rows(spark, 3, 6).union(rows(spark, 5, 6)))
     upsert_rows(table, rows(spark, 4, 5).union(rows(spark, 5, 7, "new")), ["id"])
-    assert shared in table.files and shared not in table.not_shared_with(table.at(2)).inputFiles()
-    assert sorted(changes_since(table, 2).collect()) == [
+    assert sorted(latest_changes(table).collect()) == [
         ("added", 1, 6, "new"),
         ("added", 2, 5, "new"),
         ("removed", 2, 5, "old"),
     ]
-    assert changes_since(table, 0).count() == 7
-    assert changes_since(table, 3).isEmpty()
+
+
+def test_a_table_is_read_by_name_and_enters_the_catalog_of_a_later_session(spark, warehouse):
+    warehouse.target("shop.items").append(rows(spark, 0, 1))
+    warehouse.target("shop.items").append(rows(spark, 1, 2).withColumn("a b", F.lit(5)))
+    assert sorted(spark.table("shop.items").collect()) == [(0, "old", None), (1, "old", 5)]
+    spark.sql("DROP DATABASE shop CASCADE")
+    assert_same_rows(warehouse.target("shop.items").read(), spark.newSession().table("shop.items"))
+
+
+@pytest.mark.parametrize("partition_by", [[], ["value"]])
+def test_a_table_of_other_jobs_keeps_its_name_its_partitioning_and_their_rows(spark, warehouse, stop_at_commit, partition_by):
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop")
+    theirs = frame(spark, "id long, value string", [(0, "gone"), (1, "it's a/b"), (2, None)])
+    theirs.write.saveAsTable("shop.items", partitionBy=partition_by)
+
+    stop_at_commit("/items/versions", stored=True)
+    with pytest.raises(RuntimeError, match=STOPPED):
+        upsert_rows(warehouse.target("shop.items"), rows(spark, 0, 1, "new"), ["id"], {"done": 1})
+    assert_same_rows(spark.table("shop.items"), theirs)
+    assert warehouse.target("shop.items").notes["done"] == 1
+
+    spark.sql("INSERT INTO shop.items VALUES (3, 'theirs')")
+    upsert_rows(warehouse.target("shop.items"), rows(spark, 4, 5, "new"), ["id"])
+    assert sorted(spark.table("shop.items").collect()) == list(enumerate(["new", "it's a/b", None, "theirs", "new"]))
+    assert [column.name for column in spark.catalog.listColumns("shop.items") if column.isPartition] == partition_by
+
+
+def test_a_trial_or_a_second_warehouse_never_takes_the_name_of_a_real_table(spark, warehouse, tmp_path):
+    Warehouse.fresh(spark).target("shop.items").append(rows(spark, 0, 5))
+    warehouse.target("shop.items").append(rows(spark, 0, 1))
+    rows(spark, 0, 1).write.saveAsTable("shop.theirs")
+    second, trial = Warehouse(spark, str(tmp_path / "second")), Warehouse.fresh(spark)
+    for other, name in ((second, "shop.items"), (trial, "shop.items"), (trial, "shop.theirs")):
+        other.target(name).append(rows(spark, 0, 3))
+        assert (other.target(name).read().count(), spark.table(name).count()) == (3, 1)
 
 
 def test_small_files_do_not_pile_up(spark, warehouse):
@@ -77,7 +133,7 @@ def test_small_files_do_not_pile_up(spark, warehouse):
         upsert_rows(table, rows(spark, start, start + 1), ["id"])
         assert Table(spark, table.path).version == start + 1
     assert table.read().count() == 25
-    assert len(table.files) < 15
+    assert len(table.read().inputFiles()) < 15
 
 
 def test_a_column_may_be_added_but_not_dropped_or_retyped(spark, warehouse):
@@ -101,16 +157,15 @@ def test_awkward_names_stay_inside_the_warehouse(spark, warehouse, tmp_path):
 def test_adopted_files_are_neither_copied_nor_changed(spark, warehouse, tmp_path):
     original = storage.store(spark, rows(spark, 0, 2), str(tmp_path / "old table"))
     table = warehouse.target("shop.items").adopt(original)
-    assert table.files == original.inputFiles()
+    assert table.read().inputFiles() == original.inputFiles()
     upsert_rows(table, rows(spark, 0, 1, "new"), ["id"])
     assert dict(original.collect()) == {0: "old", 1: "old"}
     assert dict(table.adopt(original).read().collect()) == {0: "new", 1: "old"}
 
 
-def test_a_partitioned_table_is_not_adopted_without_its_partition_values(spark, warehouse, tmp_path):
+def test_a_partitioned_folder_is_adopted_with_its_partition_values(spark, warehouse, tmp_path):
     original = storage.store(spark, rows(spark, 0, 2), str(tmp_path / "old"), partition_by=["value"])
-    with pytest.raises(ValueError, match="partitioned"):
-        warehouse.target("shop.items").adopt(original)
+    assert_same_rows(warehouse.target("shop.items").adopt(original).read(), original)
 
 
 def test_the_archive_does_not_get_a_data_file_from_every_task(spark, warehouse, tmp_path):
