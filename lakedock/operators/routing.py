@@ -72,28 +72,31 @@ def claim_schedule(registry: DataFrame, catalog: Catalog, batch_size: int) -> Da
     )
 
 
-def freshness(registry: DataFrame, catalog: Catalog, now: datetime) -> DataFrame:
+def freshness(objects: DataFrame, registry: DataFrame, catalog: Catalog, now: datetime) -> DataFrame:
     """Per entity, how long its files have waited and how long its feed has been silent.
 
-    A feed ``is_overdue`` if it has been silent for longer than it ever was between two of its files.
+    A feed ``is_overdue`` if it has been silent for longer than it ever was between two of its files. The
+    registry forgets loaded files, so that is judged by when the ``objects`` landed.
     """
-    files = route(registry, catalog).where(F.col("table_id").isNotNull())
-    created, is_waiting = F.col("created"), F.col("state") == REGISTERED
+    landed = route_objects(objects.select("key_path", "last_modified"), catalog).where(F.col("table_id").isNotNull())
+    time = F.col("last_modified")
     feeds = (
-        KeyedOrder(files, ["table_id"], ARRIVAL_ORDER)
-        .previous(files, "before", created)
+        KeyedOrder(landed, ["table_id"], ["last_modified", "key_path"])
+        .previous(landed, "before", time)
         .groupBy("table_id")
         .agg(
             F.count("*").alias("files"),
-            F.count_if(is_waiting).alias("waiting_files"),
-            millis_between(F.min(F.when(is_waiting, created)), moment(now)).alias("longest_wait_ms"),
-            millis_between(F.max(created), moment(now)).alias("silent_ms"),
-            F.max(millis_between(F.col("before"), created)).alias("longest_silence_ms"),
+            millis_between(F.max(time), moment(now)).alias("silent_ms"),
+            F.max(millis_between(F.col("before"), time)).alias("longest_silence_ms"),
         )
     )
+    waited = millis_between(F.min("created"), moment(now)).alias("longest_wait_ms")
+    waiting = route(backlog(registry), catalog).groupBy("table_id").agg(F.count("*").alias("waiting_files"), waited)
     return (
         catalog.entity_rows.select("table_id", "table_nm")
         .join(feeds, "table_id", "left")
+        .join(waiting, "table_id", "left")
+        .select("table_id", "table_nm", "files", "waiting_files", "longest_wait_ms", "silent_ms", "longest_silence_ms")
         .fillna(0, ["files", "waiting_files"])
         .withColumn("is_overdue", F.expr("(silent_ms > longest_silence_ms) IS TRUE"))
     )

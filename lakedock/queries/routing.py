@@ -49,7 +49,7 @@ def plan_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Per feed, how long its backlog has waited and whether it has gone silent for unusually long."""
     inputs = Inputs(spark, data_dir)
-    return routing.freshness(inputs.read("file_reg"), inputs.catalog(), now)
+    return routing.freshness(inputs.objects(), inputs.read("file_reg"), inputs.catalog(), now)
 
 
 def route_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
