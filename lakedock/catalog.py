@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -14,7 +15,9 @@ from lakedock.functions.delimited import Dialect
 from lakedock.functions.encodings import standard_encoding
 from lakedock.functions.patterns import spark_pattern
 from lakedock.functions.values import spark_type, type_name
-from lakedock.model import HISTORY, OVERWRITE, PLAIN, PREPROCESSORS, WORKBOOK
+from lakedock.model import HISTORY, OVERWRITE, PREPROCESSORS, WORKBOOK
+
+log = logging.getLogger(__name__)
 
 # Catalogs are configuration: they become expressions and are broadcast, so their size is checked.
 MAX_ENTITIES = 10_000
@@ -54,11 +57,6 @@ class Entity:
             return Dialect(has_header=self.has_header)
         return Dialect(self.delimiter, self.encoding, self.has_header)
 
-    @property
-    def unpacked(self) -> Entity:
-        """The entity as one that delivers its unpacked CSVs as plain files."""
-        return replace(self, preproc=PLAIN, delimiter=self.dialect.delimiter, encoding=self.dialect.encoding)
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -74,10 +72,14 @@ class Layout:
 
 
 class Catalog:
-    """The entity and attribute catalogs, with defaults filled in and names standardised."""
+    """The entity and attribute catalogs, with defaults filled in and names standardised.
 
-    def __init__(self, entity_catalog: DataFrame, attribute_catalog: DataFrame):
+    An entity whose scd_type is null cannot be loaded, unless a ``default_scd_type`` is given.
+    """
+
+    def __init__(self, entity_catalog: DataFrame, attribute_catalog: DataFrame, default_scd_type: str | None = None):
         self.spark = entity_catalog.sparkSession
+        self._default_scd_type = default_scd_type
         self._entity_catalog = entity_catalog
         self._attribute_catalog = attribute_catalog
 
@@ -89,7 +91,7 @@ class Catalog:
             "table_nm",
             F.col("file_pattern").alias("pattern"),
             "preproc",
-            "scd_type",
+            F.coalesce("scd_type", F.lit(self._default_scd_type)).alias("scd_type"),
             F.expr("header_row IS TRUE AS has_header"),
             F.expr("coalesce(nullif(delim_cd, ''), ',') AS delimiter"),
             standard_encoding(F.col("file_encd")).alias("encoding"),
@@ -156,6 +158,12 @@ class Catalog:
         }
         return [problem for problem, applies in found.items() if applies]
 
+    def validate(self) -> None:
+        """Warn of each entity that cannot be loaded, before a run takes up files that have been waiting for a fix."""
+        for entity in self.entities:
+            if problems := self.problems(entity):
+                log.warning("the files of %s cannot be loaded: %s", entity.name, ", ".join(problems))
+
     @property
     def orphaned_ids(self) -> set[int]:
         """The table_ids that have columns but no entity."""

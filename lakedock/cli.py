@@ -11,13 +11,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from lakedock import queries
+from lakedock.model import HISTORY, OVERWRITE
 from lakedock.operators.arrivals import LandingZone
-from lakedock.plans import ingest, loading, outcomes, preparation
+from lakedock.plans import ingest, loading, outcomes, preparation, recovery
 from lakedock.plans.merges import latest_changes
 from lakedock.plans.rebuild import rebuild_table
 from lakedock.plans.registry import Registry, Run
 from lakedock.session import build_session
-from lakedock.sources.inputs import Inputs
+from lakedock.sources.inputs import CATALOGS, Inputs
 from lakedock.sources.warehouse import Warehouse
 from lakedock.streaming.ingest import follow_queue, ingest_queue
 from lakedock.streaming.queue import drain_queue
@@ -56,11 +57,15 @@ class Job:
         """Load the CSVs that preprocess staged under the same job id."""
         ingest.merge_preprocessed(self.warehouse, self.inputs.catalog(), self.this_run)
 
-    def load(self, table: str | None, limit: int | None) -> None:
+    def load(self, table: str | None, limit: int | None, default_scd_type: str | None) -> None:
         """Take the backlog all the way to its tables."""
-        catalog, store = self.inputs.catalog(), self.inputs.store()
+        catalog, store = self.inputs.catalog(default_scd_type), self.inputs.store()
         ingest.ingest(self.warehouse, catalog, store, self.this_run, table=table, limit=limit)
 
+    def load_keys(self, bucket_name: str, keys: Sequence[str]) -> None:
+        """Register and load files of any size that lie in a bucket but that no message announces."""
+        ingest.ingest_keys(self.warehouse, self.inputs.catalog(), self.inputs.store(), self.this_run, bucket_name, keys)
+
     def load_csv(self, table: str, path: str, single_line: bool) -> None:
         """Merge the CSV at a path into a table, without the registry."""
         loading.load_csv(self.warehouse, self.inputs.catalog(), table, path, self.this_run.now, not single_line)
@@ -78,6 +83,14 @@ class Job:
         entity = self.inputs.catalog().entity(table) if table else None
         outcomes.requeue_failed(self.warehouse, self.this_run.now, entity)
 
+    def reload(self) -> None:
+        """Route and load all failed files anew, under catalogs that have been corrected."""
+        recovery.retry_failed(self.warehouse, self.inputs.catalog(), self.inputs.store(), self.this_run)
+
+    def replay(self) -> None:
+        """Load discarded files from the archive, now that the catalogs know their feeds."""
+        recovery.replay_discarded(self.warehouse, self.inputs.catalog(), self.this_run)
+
     def rebuild(self, table: str, into: str) -> None:
         """Build a new table from another's archived files, read by the catalog as it is now."""
         rebuild_table(self.warehouse, self.inputs.catalog(), table, into)
@@ -116,7 +129,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("lakedock").setLevel(logging.INFO)
 
     spark = build_session()
-    inputs = Inputs(spark, options.pop("inputs"), dict(options.pop("bucket", [])), options.pop("files_per_batch", None))
+    buckets, catalogs = dict(options.pop("bucket", [])), options.pop("catalogs", CATALOGS)
+    inputs = Inputs(spark, options.pop("inputs"), buckets, options.pop("files_per_batch", None), catalogs)
     root, job_id = options.pop("warehouse", None), options.pop("job_id", None)
     job = Job(inputs, Warehouse(spark, root) if root else Warehouse.fresh(spark), Run(job_id) if job_id else Run())
     options.pop("command")(job, **options)
@@ -134,6 +148,13 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--warehouse", required=True, help="the folder that the jobs write to")
             sub.add_argument("--job-id", default=job_id, help="give an earlier run's id to go on with its files")
             sub.add_argument("--files-per-batch", type=int, help="the most input files in one batch of a stream")
+            sub.add_argument(
+                "--catalogs",
+                nargs=2,
+                default=CATALOGS,
+                metavar=("ENTITIES", "ATTRIBUTES"),
+                help="the input datasets to use as the two catalogs",
+            )
             sub.add_argument(
                 "--bucket",
                 action="append",
@@ -151,6 +172,11 @@ def _parser() -> argparse.ArgumentParser:
     load = command(Job.load)
     load.add_argument("--table", metavar="DATABASE.TABLE", help="only the files of this table")
     load.add_argument("--limit", type=int, help="only so many files, the oldest first")
+    load.add_argument("--default-scd-type", choices=[OVERWRITE, HISTORY], help="for entities whose scd_type is null")
+
+    load_keys = command(Job.load_keys)
+    load_keys.add_argument("bucket_name", metavar="BUCKET")
+    load_keys.add_argument("keys", nargs="+", metavar="KEY")
 
     load_csv = command(Job.load_csv)
     load_csv.add_argument("table", metavar="DATABASE.TABLE")
@@ -160,6 +186,8 @@ def _parser() -> argparse.ArgumentParser:
     command(Job.resume)
     requeue = command(Job.requeue)
     command(Job.retry).add_argument("--table", metavar="DATABASE.TABLE", help="only the files of this table")
+    command(Job.reload, job_id="reload")
+    command(Job.replay, job_id="replay")
 
     rebuild = command(Job.rebuild)
     rebuild.add_argument("table", metavar="DATABASE.TABLE")

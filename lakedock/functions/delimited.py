@@ -34,6 +34,11 @@ def split_records(text: Column, delimiter: str) -> Column:
     return F.regexp_extract_all(text, F.lit(_record_pattern(delimiter)), 0)
 
 
+def leading_text(text: Column, delimiter: str, count: int) -> Column:
+    """The start of the text that holds its first ``count`` records. The rest is not looked at."""
+    return F.regexp_extract(text, rf"\A(?:(?:\r?\n)*+{_record_pattern(delimiter)}){{0,{count:d}}}", 0)
+
+
 def first_record(text: Column, delimiter: str) -> Column:
     """The first of ``split_records``; empty if there is none."""
     return F.regexp_extract(text, _record_pattern(delimiter), 0)

@@ -26,10 +26,14 @@ FILE_REGISTRY = """
     last_updated timestamp_ntz
 """
 
+# The archive keeps what the registry knew of a file. A file that is claimed again is archived again.
+ARCHIVED_COLUMNS = "id owner_acc bucket region key_path file file_size file_ext created last_updated".split()
+ARCHIVED_FILES = f"{FILE_REGISTRY}, content binary, size bigint, location string"
+
 OUTCOME_LOG = """
     id bigint, owner_acc string, bucket string, key_path string, file string, created timestamp_ntz,
-    table_id bigint, outcome string, final_state string, rows_read bigint, error string, job_id string,
-    finished_at timestamp_ntz
+    table_id bigint, outcome string, final_state string, rows_read bigint, error string, clashing_key string,
+    job_id string, finished_at timestamp_ntz
 """
 
 STATE_CHANGES = "change_id bigint, file_id bigint, new_state string, job_id string, changed_at timestamp_ntz"

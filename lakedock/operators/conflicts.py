@@ -31,8 +31,6 @@ from lakedock.sources.storage import scratch_table
 LOAD_NO = "_load_no"
 
 CLAIMS_PER_TASK = 200_000
-# Keys are compared whole; this limits only how much of one an error message shows.
-SHOWN_KEY_LENGTH = 200
 
 # A file either has a key on which it fails, or has passed, or is still undecided.
 _VERDICT = pa.schema([(LOAD_NO, pa.int64()), ("clashing_key", pa.string()), ("_passes", pa.bool_())])
@@ -49,8 +47,9 @@ def failing_files(rows: DataFrame, repeats: DataFrame, held: DataFrame, keys: Se
 
     Each comes with its LOAD_NO and, as text, one ``clashing_key``.
 
-    A pass cuts the load order into ranges, one per task. It decides all of the first range, and every
-    other file that hangs on no undecided file of an earlier range. Few claims are left for the next.
+    A file that repeats no key passes, so joins settle which keys those files and the table hold. For the
+    other files, a pass cuts the load order into ranges, one per task. It decides all of the first range, and
+    every other file that hangs on no undecided file of an earlier range. Few claims are left for the next.
     """
     claims, failed = _all_claims(rows, repeats, held, keys), []
     with ExitStack() as scratch:
@@ -73,7 +72,8 @@ def _all_claims(rows: DataFrame, repeats: DataFrame, held: DataFrame, keys: Sequ
         join_on_key(uses, pick(repeats, keys).distinct(), keys, "left_semi")
         .groupBy(*columns(keys), LOAD_NO)
         .agg((F.count("*") > 1).alias("_repeats"))
-        .withColumn("_passed", F.col(LOAD_NO) == 0)
+        .join(repeats.select(LOAD_NO, F.lit(False).alias("_passed")).distinct(), LOAD_NO, "left")
+        .withColumn("_passed", F.col("_passed").isNull())
     )
 
 
@@ -109,7 +109,7 @@ def _decide_in_turn(open_claims: DataFrame, ranges: int) -> DataFrame:
             range_start, own = range_start or load_no, list(group)
             repeated = [claim for claim in own if claim["repeats"]]
             if clashes := [claim["key"] for claim in repeated if claim["is_held"] or claim["key"] in held]:
-                yield load_no, min(clashes)[:SHOWN_KEY_LENGTH], False
+                yield load_no, min(clashes), False
             elif any(claim["first_file"] < range_start or claim["key"] in doubtful for claim in repeated):
                 doubtful.update(claim["key"] for claim in own)
                 yield load_no, None, None

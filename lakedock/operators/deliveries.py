@@ -39,12 +39,15 @@ def merge_files(
     require_columns(keys, "key")
     held = target if tracked is None else target.where("is_current")
     repeats = broadcast_if_small(repeated_in_file(rows, keys))
-    failed = failing_files(rows, repeats, held, keys)
-    accepted = rows.join(failed, LOAD_NO, "left_anti")
-
-    # Where a file repeats a key and still passes, the key is new, and those rows are simply added.
-    target = target.unionByName(pick(accepted.join(repeats, [*keys, LOAD_NO], "left_semi"), target.columns))
-    singles = accepted.join(repeats, [*keys, LOAD_NO], "left_anti")
+    if repeats.isEmpty():
+        accepted = singles = rows
+        failed = rows.limit(0).select(LOAD_NO, F.lit(None).cast("string").alias("clashing_key"))
+    else:
+        failed = failing_files(rows, repeats, held, keys)
+        accepted = rows.join(failed, LOAD_NO, "left_anti")
+        # Where a file repeats a key and still passes, the key is new, and those rows are simply added.
+        target = target.unionByName(pick(accepted.join(repeats, [*keys, LOAD_NO], "left_semi"), target.columns))
+        singles = accepted.join(repeats, [*keys, LOAD_NO], "left_anti")
     if tracked is not None:
         return scd2.replay(target, singles, KeyedOrder(rows.where(has_key(keys)), keys, [LOAD_NO]), tracked), failed
     latest = latest_per_key(singles, keys, [LOAD_NO])

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.catalog import Catalog
 from lakedock.functions.columns import computed_once, first_match
 from lakedock.functions.encodings import begins_with
 from lakedock.functions.values import PARSED_TYPES, parse_value
-from lakedock.model import OVERWRITE, PLAIN, UNZIP, WORKBOOK
+from lakedock.model import OBJECT_ID, OVERWRITE, PLAIN, UNZIP, WORKBOOK
+from lakedock.operators.keys import guess_keys
 from lakedock.operators.routing import route_objects
-from lakedock.operators.sniffing import data_records, sniff
-from lakedock.operators.unpack import has_ending, open_files
+from lakedock.operators.sniffing import data_records, is_binary, sniff
+from lakedock.operators.unpack import csv_dialect, open_files, with_content
 from lakedock.session import checkpoint
-from lakedock.skew import join_on_key
+from lakedock.skew import broadcast_if_small, join_on_key
+from lakedock.sources.storage import scratch_folder, scratch_table
 
-# Real files are dirty, so a type or a key need only hold for this share of a feed's values.
+# Real files are dirty, so a type need only hold for this share of a column's values, and a key be so often filled.
 TYPE_SHARE = 0.9
-KEY_SHARE = 0.95
-LONGEST_KEY = 3
+KEY_FILLED_SHARE = 0.98
 
 _LAYOUT = ["preproc", "delimiter", "width", "header"]
 
@@ -27,31 +28,40 @@ _LAYOUT = ["preproc", "delimiter", "width", "header"]
 def draft_catalog(objects: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per column of each unrouted feed, with the entity's and the attribute's catalog fields.
 
-    A feed is the tabular files whose names share a beginning and an extension. Its draft describes the
-    layout that most of its CSVs have; ``csvs`` and ``fitting_csvs`` tell how typical that is. The key
-    is the shortest run of leading columns that tells the rows of a file apart. If the header is that
-    of an existing entity, ``known_table_id`` names it: the files are then misnamed, not a new feed.
+    A feed is the files whose names share a beginning and an extension. Its draft describes the layout
+    that most of its CSVs have; ``csvs`` and ``fitting_csvs`` tell how typical that is. The key, and how
+    sure it is, come from ``guess_keys``. If the header is that of an existing entity, ``known_table_id``
+    names it: the files are then misnamed, not a new feed.
+
+    A feed without any table in it has one row, with the usual reason why it is ``not_drafted``.
     """
-    counts = checkpoint(_column_counts(_unrouted_csvs(objects, catalog)))
-    feeds = (
-        counts.where("ordinal_pos = 1")
-        .groupBy("file_pattern")
-        .agg(F.sum("fitting_csvs").alias("csvs"), F.max(F.struct("fitting_csvs", *_LAYOUT)).alias("usual"))
-    )
+    spark = objects.sparkSession
+    with scratch_folder(spark) as folder, scratch_table(spark, _unrouted_csvs(objects, catalog, folder)) as pieces:
+        feeds = checkpoint(_feeds(pieces))
+        is_usual = F.struct(*_LAYOUT) == F.col("usual.layout")
+        fitting = join_on_key(pieces.where("is_first"), feeds, ["file_pattern"]).where(is_usual).select("file", "width")
+        records = pieces.drop("width").join(broadcast_if_small(fitting), "file")
+        records = records.select(F.col("file_pattern").alias("feed"), "file", "width", F.explode("records").alias("values"))
+        counts = checkpoint(_column_counts(records))
+        may_be_key = (F.col("filled") >= KEY_FILLED_SHARE * F.col("rows")) & (_data_type() != "double")
+        positions = F.sort_array(F.collect_list("ordinal_pos")).alias("positions")
+        keys = guess_keys(records, counts.where(may_be_key).groupBy("feed").agg(positions))
+
     known = (
         catalog.column_lists.join(catalog.entity_rows, "table_id", "left_semi")
         .groupBy(F.transform("columns.col_nm", lambda name: F.trim(F.lower(name))).alias("header"))
         .agg(F.min("table_id").alias("known_table_id"))
     )
-    tells_apart = (F.col("rows") > 0) & (F.col("distinct_so_far") >= KEY_SHARE * F.col("rows"))
-    key_length = F.min(F.when(tells_apart, F.col("ordinal_pos"))).over(Window.partitionBy("file_pattern"))
-    return (
-        join_on_key(counts, feeds, ["file_pattern"])
-        .where(F.struct("fitting_csvs", *_LAYOUT) == F.col("usual"))
+    is_key = F.expr("array_contains(key, ordinal_pos) IS TRUE")
+    drafts = (
+        feeds.selectExpr("file_pattern AS feed", "table_nm", "csvs", "usual.fitting_csvs", "usual.encoding", "usual.layout.*")
+        .withColumn("ordinal_pos", F.explode(F.sequence(F.lit(1), "width")))
+        .join(counts, ["feed", "ordinal_pos"], "left")
+        .join(keys, "feed", "left")
         .join(known, "header", "left")
-        .withColumn("primary_key_ind", F.col("ordinal_pos") <= F.zeroifnull(key_length))
         .select(
-            *("file_pattern", "table_nm", "csvs", "fitting_csvs", "known_table_id", "preproc"),
+            F.col("feed").alias("file_pattern"),
+            *("table_nm", "csvs", "fitting_csvs", "known_table_id", "preproc"),
             F.lit(OVERWRITE).alias("scd_type"),
             F.col("header").isNotNull().alias("header_row"),
             F.col("delimiter").alias("delim_cd"),
@@ -59,14 +69,17 @@ def draft_catalog(objects: DataFrame, catalog: Catalog) -> DataFrame:
             "ordinal_pos",
             F.expr("coalesce(get(header, ordinal_pos - 1), concat('column_', ordinal_pos)) AS col_nm"),
             _data_type().alias("data_type"),
-            (~F.col("primary_key_ind") & (F.col("filled") < F.col("rows"))).alias("nullable"),
-            "primary_key_ind",
+            (~is_key & F.expr("(filled < rows) IS NOT FALSE")).alias("nullable"),
+            is_key.alias("primary_key_ind"),
+            *("key_uniqueness", "key_stability"),
         )
     )
+    others = feeds.where("usual IS NULL").select("file_pattern", "table_nm", "csvs", "not_drafted")
+    return drafts.unionByName(others, allowMissingColumns=True)
 
 
-def _unrouted_csvs(objects: DataFrame, catalog: Catalog) -> DataFrame:
-    """The sniffed CSVs in the files without an entity. Zips and workbooks are known by their bytes."""
+def _unrouted_csvs(objects: DataFrame, catalog: Catalog, folder: str) -> DataFrame:
+    """The sniffed pieces of CSV in the files without an entity. Zips and workbooks are known by their bytes."""
     content, file = F.col("content"), F.col("file")
     preproc = (
         F.when(~begins_with(content, b"PK\x03\x04"), PLAIN)
@@ -79,11 +92,43 @@ def _unrouted_csvs(objects: DataFrame, catalog: Catalog) -> DataFrame:
         _feed_pattern(file).alias("file_pattern"),
         F.coalesce(F.nullif(F.array_join(words, "_"), F.lit("")), F.lit("unnamed")).alias("table_nm"),
         preproc.alias("preproc"),
+        F.xxhash64(*OBJECT_ID).alias("file"),
         "content",
     )
-    members = open_files(files, F.col("preproc")).select("file_pattern", "table_nm", "preproc", F.inline("members"))
-    csvs = sniff(members.where(has_ending(F.col("name"), ".csv"))).where(F.col("delimiter").isNotNull())
-    return csvs.withColumn("records", computed_once(data_records(F.col("text"))))
+    any_dialect = csv_dialect(F.lit(","), F.lit(None).cast("string"), skip_header=F.lit(True))
+    pieces = sniff(with_content(open_files(files, F.col("preproc"), folder, any_dialect)))
+    text, is_first = F.col("text"), F.col("skip") == 1
+    reason = (
+        F.when(F.col("error").isNotNull(), "damaged")
+        .when(text.isNull(), "no CSV inside")
+        .when(is_binary(text), "not text")
+        .when(~text.rlike(r"\S"), "empty")
+        .when(F.col("delimiter").isNull(), "one column, or an unusual delimiter")
+    )
+    return (
+        pieces.withColumn("header", F.when(is_first, F.col("header")))
+        .withColumn("records", computed_once(data_records(text)))
+        .select(
+            *("file_pattern", "table_nm", "preproc", "delimiter", "header", "encoding", "records"),
+            F.xxhash64("file", "member_no").alias("file"),
+            F.array_size(F.coalesce("header", F.get("records", 0))).alias("width"),
+            (is_first & reason.isNull()).alias("is_first"),
+            reason.alias("reason"),
+        )
+    )
+
+
+def _feeds(pieces: DataFrame) -> DataFrame:
+    """Per feed, its number of tabular CSVs and their ``usual`` layout, or else why it has none."""
+    layouts = pieces.where("is_first").groupBy("file_pattern", F.struct(*_LAYOUT).alias("layout"))
+    usual = (
+        layouts.agg(F.count("*").alias("fitting_csvs"), F.mode("encoding", deterministic=True).alias("encoding"))
+        .groupBy("file_pattern")
+        .agg(F.sum("fitting_csvs").alias("csvs"), F.max(F.struct("fitting_csvs", "layout", "encoding")).alias("usual"))
+    )
+    reason = F.mode("reason", deterministic=True).alias("not_drafted")
+    feeds = pieces.groupBy("file_pattern").agg(F.min("table_nm").alias("table_nm"), reason)
+    return feeds.join(usual, "file_pattern", "left").fillna(0, ["csvs"])
 
 
 def _feed_pattern(file: Column) -> Column:
@@ -98,36 +143,16 @@ def _feed_pattern(file: Column) -> Column:
     return F.concat_ws("", F.lit("^"), leading_digits, part(2), variable_part, part(4), F.lit("$"))
 
 
-def _column_counts(csvs: DataFrame) -> DataFrame:
-    """Per feed, layout and column, how many values are filled and parse as each type.
-
-    The counting is done inside each file, so only a few numbers per column are shuffled.
-    """
-
-    def column_at(position: Column) -> Column:
-        leading = F.transform("records", lambda record: F.xxhash64(F.slice(record, 1, position)))
-        return F.struct(
-            position.alias("ordinal_pos"),
-            F.size("records").alias("rows"),
-            F.array_compact(F.transform("records", lambda record: F.get(record, position - 1))).alias("values"),
-            F.when(position <= LONGEST_KEY, F.size(F.array_distinct(leading))).alias("distinct_so_far"),
-        )
-
-    def parsable_as(type_nm: str) -> Column:
-        return F.size(F.filter("values", lambda value: parse_value(value, type_nm).isNotNull()))
-
+def _column_counts(records: DataFrame) -> DataFrame:
+    """Per feed and column, how many values are filled and parse as each type."""
+    value = F.get("values", F.col("ordinal_pos") - 1)
     return (
-        csvs.withColumn("width", F.size(F.coalesce("header", F.get("records", 0))))
-        .select("*", F.inline(F.transform(F.sequence(F.lit(1), "width"), column_at)))
-        .groupBy("file_pattern", *_LAYOUT, "ordinal_pos")
+        records.withColumn("ordinal_pos", F.explode(F.sequence(F.lit(1), "width")))
+        .groupBy("feed", "ordinal_pos")
         .agg(
-            F.min("table_nm").alias("table_nm"),
-            F.count("*").alias("fitting_csvs"),
-            F.mode("encoding", deterministic=True).alias("encoding"),
-            F.sum("rows").alias("rows"),
-            F.sum("distinct_so_far").alias("distinct_so_far"),
-            F.sum(F.size("values")).alias("filled"),
-            *(F.sum(parsable_as(type_nm)).alias(type_nm) for type_nm in PARSED_TYPES),
+            F.count("*").alias("rows"),
+            F.count(value).alias("filled"),
+            *(F.count(parse_value(value, type_nm)).alias(type_nm) for type_nm in PARSED_TYPES),
         )
     )
 

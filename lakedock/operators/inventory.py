@@ -9,13 +9,20 @@ from lakedock.model import ARRIVAL_ORDER, OBJECT_ID
 from lakedock.operators.arrivals import LandingZone
 from lakedock.session import checkpoint
 from lakedock.skew import KeyedOrder, join_on_key
+from lakedock.sources import blobs
 
 FINGERPRINT = ["size_bytes", "sha256"]
 
 
 def fingerprinted(files: DataFrame) -> DataFrame:
-    """Add the length and SHA-256 of ``content``, which can be shuffled in place of the bytes."""
-    return files.withColumns({"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)})
+    """Add the length and SHA-256 of each file's ``content`` or ``location``, to be shuffled in place of the bytes."""
+    files = files.withColumns({"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)})
+    if "location" not in files.columns:
+        return files
+    location = F.col("location")
+    stored = blobs.per_file(blobs.size_and_sha256, "size_bytes bigint, sha256 string", location.isNotNull(), location)
+    measured = {name: F.coalesce(name, f"_stored.{name}") for name in FINGERPRINT}
+    return files.withColumn("_stored", stored).withColumns(measured).drop("_stored")
 
 
 def reconcile(registry: DataFrame, objects: DataFrame, zone: LandingZone) -> DataFrame:

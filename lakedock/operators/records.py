@@ -10,24 +10,22 @@ All of this works on streams too.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.catalog import Catalog, Entity, Layout
-from lakedock.functions.columns import computed_once, first_match
-from lakedock.functions.delimited import field_value, split_fields, split_records
+from lakedock.functions.columns import computed_once
+from lakedock.functions.delimited import field_value, leading_text, split_fields, split_records
 from lakedock.functions.encodings import decode_text
 from lakedock.functions.values import parse_value
-from lakedock.model import OBJECT_ID
+from lakedock.model import OBJECT_ID, PLAIN
 from lakedock.operators.routing import route_objects
-from lakedock.operators.unpack import to_csvs
+from lakedock.operators.unpack import as_they_are, by_entity, to_csvs
+from lakedock.sources.storage import spill_folder
 
-# The records of a larger file are dealt out to all tasks before they are split and typed. No others are shuffled.
-BULK_FILE_BYTES = 32 << 20
+_PIECE_COLUMNS = ["members", "error", "member_no", "member_name", "piece_no", "skip", "rows_before", "content"]
 
 
 def routed_files(objects: DataFrame, catalog: Catalog, keep: Sequence[str] = OBJECT_ID) -> DataFrame:
@@ -37,16 +35,37 @@ def routed_files(objects: DataFrame, catalog: Catalog, keep: Sequence[str] = OBJ
 
 def read_records(files: DataFrame, entities: Collection[Entity], *, headers: bool = False) -> DataFrame:
     """Every data record of every file, and the headers too if asked."""
-    texts, is_bulk = _record_texts(entities, headers), F.length("content") > BULK_FILE_BYTES
-    ordinary = _one_row_each(files.where(~is_bulk), entities, texts)
-    bulk = _one_row_each(files.where(is_bulk), entities, texts).repartition("row_no")
-    return _with_fields(ordinary.unionByName(bulk), entities)
+    readable = [entity for entity in entities if entity.is_readable]
+    return records_in(_pieces(files, readable, headers), readable)
 
 
 def leading_records(files: DataFrame, entities: Collection[Entity], count: int, *, headers: bool = False) -> DataFrame:
-    """The first ``count`` of what ``read_records`` gives for each file."""
-    texts = F.slice(_record_texts(entities, headers), 1, count)
-    return _with_fields(_one_row_each(files, entities, texts), entities)
+    """The first ``count`` of what ``read_records`` gives for each file. No others are split off."""
+    readable = [entity for entity in entities if entity.is_readable]
+    pieces = _pieces(files, readable, headers).where(F.col("rows_before") < count)
+    return records_in(pieces, readable, count + 1).where(F.col("row_no") <= count)
+
+
+def records_in(pieces: DataFrame, entities: Collection[Entity], count: int | None = None) -> DataFrame:
+    """The records in pieces of CSV as ``unpack`` gives them; with ``count``, among the first so many of each piece."""
+
+    def by_delimiter(build: Callable[[str], Column]) -> Column:
+        return by_entity(entities, lambda entity: entity.dialect.delimiter, "array<string>", build)
+
+    content, record = F.col("content"), F.col("_record")
+    text = by_entity(entities, lambda entity: entity.dialect.encoding, "string", lambda name: decode_text(content, name))
+
+    def records_of(text: Column) -> Column:
+        return by_delimiter(lambda mark: split_records(text if count is None else leading_text(text, mark, count), mark))
+
+    return (
+        pieces.select("*", F.posexplode(F.transform(F.array(text), records_of)[0]).alias("row_no", "_record"))
+        .where("row_no >= skip")
+        .withColumn("row_no", F.expr("rows_before + row_no - skip + 1"))
+        .withColumn("field_texts", computed_once(by_delimiter(lambda mark: split_fields(record, mark))))
+        .withColumn("fields", F.transform("field_texts", field_value))
+        .drop("_record", *_PIECE_COLUMNS)
+    )
 
 
 def typed_columns(layout: Layout) -> list[Column]:
@@ -64,45 +83,7 @@ def typed_rows(objects: DataFrame, catalog: Catalog, table: str, keep: Sequence[
     return records.select(*keep, "row_no", *typed_columns(catalog.layout(entity)))
 
 
-def _record_texts(entities: Collection[Entity], headers: bool) -> Column:
-    """The text of each record in an opened file's ``members``."""
-
-    def text_of(member: Column) -> Column:
-        return _by_dialect(entities, "encoding", lambda encoding: decode_text(member["content"], encoding), "string")
-
-    def records_of(text: Column) -> Column:
-        records = _by_dialect(entities, "delimiter", lambda delimiter: split_records(text, delimiter), "array<string>")
-        skipped = _by_dialect(entities, "has_header", F.lit, "int")
-        return records if headers else F.filter(records, lambda _, index: index >= skipped)
-
-    return F.flatten(F.transform(F.transform("members", text_of), records_of))
-
-
-def _one_row_each(files: DataFrame, entities: Collection[Entity], texts: Column) -> DataFrame:
-    return (
-        to_csvs(files, [entity for entity in entities if entity.is_readable])
-        .select("*", F.posexplode(texts).alias("row_no", "_record"))
-        .withColumn("row_no", F.col("row_no").cast("bigint") + 1)
-        .drop("members", "error")
-    )
-
-
-def _with_fields(texts: DataFrame, entities: Collection[Entity]) -> DataFrame:
-    record = F.col("_record")
-    fields = _by_dialect(entities, "delimiter", lambda delimiter: split_fields(record, delimiter), "array<string>")
-    return (
-        texts.withColumn("field_texts", computed_once(fields))
-        .withColumn("fields", F.transform("field_texts", field_value))
-        .drop("_record")
-    )
-
-
-def _by_dialect(entities: Collection[Entity], setting: str, build: Callable[[Any], Column], data_type: str) -> Column:
-    """``build`` of one dialect setting of the row's entity. Entities that agree on it share a branch."""
-    table_ids = defaultdict(list)
-    for entity in entities:
-        if entity.is_readable:
-            table_ids[getattr(entity.dialect, setting)].append(entity.table_id)
-    if len(table_ids) == 1:
-        return build(*table_ids).cast(data_type)
-    return first_match(((F.col("table_id").isin(ids), build(value)) for value, ids in table_ids.items()), data_type)
+def _pieces(files: DataFrame, entities: Collection[Entity], headers: bool) -> DataFrame:
+    if all(entity.preproc == PLAIN for entity in entities):
+        return as_they_are(files, entities, headers=headers)
+    return to_csvs(files, entities, spill_folder(files.sparkSession), headers=headers)

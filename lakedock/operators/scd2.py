@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.functions.columns import changed_columns, column, columns, differs_from, has_key, pick
+from lakedock.functions.columns import changed_columns, column, columns, differs_from, has_key, pick, row_of
 from lakedock.operators.staged import INCOMING, check_single_matches, require_columns, unmatched, with_incoming
 from lakedock.skew import KeyedOrder
 
@@ -85,6 +85,15 @@ def missing_versions(target: DataFrame, versions: DataFrame, keys: Sequence[str]
     )
 
 
+def overtaken(target: DataFrame, versions: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """The versions that would close a current row before it began, because they are older than it."""
+    value, held = row_of(tracked), F.col(INCOMING)
+    current = target.where("is_current").groupBy(*columns(keys))
+    current = current.agg(F.max("effective_date").alias("_since"), F.min(value).alias("_low"), F.max(value).alias("_high"))
+    is_stale = (F.col("effective_date") < held["_since"]) & ((value != held["_low"]) | (value != held["_high"]))
+    return with_incoming(versions, current, keys, "inner").where(is_stale).drop(INCOMING)
+
+
 def changed_rows(target: DataFrame, lines: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """The current rows that a load of one line per key would close, with that line and what it changes."""
     return (

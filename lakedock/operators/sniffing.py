@@ -46,6 +46,10 @@ def sniff(files: DataFrame) -> DataFrame:
     )
 
 
+def is_binary(text: Column) -> Column:
+    return text.rlike(_CONTROL_CHARACTER)
+
+
 def data_records(text: Column) -> Column:
     """The values of each record after the header, in the dialect of a sniffed file; null without a delimiter."""
 
@@ -75,4 +79,4 @@ def _likely_delimiter(text: Column) -> Column:
         return F.when(found != "", F.greatest(*counted)["delimiter"])
 
     outside_quotes = F.regexp_replace(text, f'"[^"]*"?|[^"{"".join(DELIMITERS)}]+', "")
-    return F.when(~text.rlike(_CONTROL_CHARACTER), F.transform(F.array(outside_quotes), most_frequent)[0])
+    return F.when(~is_binary(text), F.transform(F.array(outside_quotes), most_frequent)[0])

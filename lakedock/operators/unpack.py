@@ -1,92 +1,102 @@
-"""Turning landed files into the files they hold: zip members, a workbook's sheet, or themselves."""
+"""Turning landed files into the files they hold: zip members, a workbook's sheet, or themselves.
+
+Files are rows as ``sources.blobs`` describes them, and may have any size. The result has one row per piece, in
+place of the file's own content or location:
+
+- ``member_no`` and ``piece_no``, both from 1 through the file, ``member_name``, and the file's number of ``members``
+- the piece's ``content`` or ``location``
+- for CSV, how many header records to ``skip`` at its start, and how many of the file's ``rows_before`` it there are
+- ``error``, if the file is damaged. It then gives no pieces at all, and never affects another file.
+
+A file without pieces keeps one row, in which both numbers are 0.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection
+from typing import Any
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.catalog import Entity
 from lakedock.functions.columns import first_match
-from lakedock.model import PLAIN, PREPROCESSORS, UNZIP, WORKBOOK
-from lakedock.sources import containers
-from lakedock.sources.blobs import map_files
-
-# Send the readers along with each task, so that executors need no copy of this package.
-cloudpickle.register_pickle_by_value(containers)
-
-# A plain file is its own only member, under this name.
-PLAIN_MEMBER = "file.csv"
+from lakedock.model import PLAIN, PREPROCESSORS, UNZIP
+from lakedock.operators.routing import belongs_to
+from lakedock.sources import blobs, members, storage
+from lakedock.sources.members import PLAIN_MEMBER
 
 
 def has_ending(name: Column, ending: str) -> Column:
     return F.lower(name).endswith(ending)
 
 
-def open_files(files: DataFrame, preproc: Column) -> DataFrame:
-    """Replace ``content`` by the ``members`` inside it, or by an ``error`` if it is damaged.
+def csv_dialect(delimiter: Column, encoding: Column, skip_header: Column) -> Column:
+    return F.struct(delimiter.alias("delimiter"), encoding.alias("encoding"), skip_header.alias("skip_header"))
 
-    ``preproc`` says what each file is taken for. A damaged file gives no members at all, and never
-    affects another file.
-    """
-    readers = {
-        PLAIN: lambda content: [(PLAIN_MEMBER, content)],
-        UNZIP: containers.zip_members,
-        WORKBOOK: lambda content: [("sheet.csv", containers.first_sheet_as_csv(content))],
-    }
-
-    def open_one(kind: str, content: bytes) -> tuple[list[tuple[str, bytes]], str | None]:
-        try:
-            return readers[kind](content), None
-        except containers.DAMAGE as damage:
-            return [], f"{type(damage).__name__}: {damage}"
 
-    added = "members array<struct<name: string, content: binary>>, error string"
-    return map_files(files, files.drop("content").columns, open_one, [preproc, F.col("content")], added)
+def by_entity(
+    entities: Collection[Entity], setting: Callable[[Entity], Any], data_type: str, build: Callable[[Any], Column] = F.lit
+) -> Column:
+    """``build`` of one setting of the row's entity. Entities that agree on it share a branch."""
+    table_ids = defaultdict(list)
+    for entity in entities:
+        table_ids[setting(entity)].append(entity.table_id)
+    if len(table_ids) == 1:
+        return build(*table_ids).cast(data_type)
+    return first_match(((F.col("table_id").isin(ids), build(value)) for value, ids in table_ids.items()), data_type)
 
 
-def to_csvs(routed: DataFrame, entities: Collection[Entity]) -> DataFrame:
-    """Open the files of the given entities as their preproc says; ``members`` are then their CSVs.
+def open_files(files: DataFrame, preproc: Column, folder: str, dialect: Column | None = None) -> DataFrame:
+    """The pieces of each file, taken for what ``preproc`` says. What does not fit in a row goes below ``folder``.
 
-    Works on streams too. Python is not started if all the entities deliver plain CSV.
+    Without a ``dialect``, each member is one piece. With one, only the CSVs count, and are cut at record ends.
+    A small plain file is its own only piece, and none of its bytes reach Python.
     """
-    ids = {kind: [entity.table_id for entity in entities if entity.preproc == kind] for kind in PREPROCESSORS}
-    files = routed.where(F.col("table_id").isin([table_id for group in ids.values() for table_id in group]))
-    if not ids[UNZIP] and not ids[WORKBOOK]:
-        itself = F.array(F.struct(F.lit(PLAIN_MEMBER).alias("name"), "content"))
-        return files.withColumns({"members": itself, "error": F.lit(None).cast("string")}).drop("content")
-    preproc = first_match(((F.col("table_id").isin(group), F.lit(kind)) for kind, group in ids.items()), "string")
-    csvs = F.filter("members", lambda member: has_ending(member["name"], ".csv"))
-    return open_files(files, preproc).withColumn("members", csvs)
-
-
-def one_row_per_member(opened: DataFrame) -> DataFrame:
-    """Spread ``members`` over rows, numbered from 1. A file without any keeps one row, numbered 0."""
-    return (
-        opened.select("*", F.posexplode_outer("members").alias("_index", "_member"))
-        .withColumns(
-            {
-                "member_no": F.zeroifnull(F.col("_index") + 1),
-                "member_name": F.col("_member.name"),
-                "content": F.col("_member.content"),
-            }
-        )
-        .drop("members", "_index", "_member")
+    if "location" not in files.columns:
+        files = files.withColumn("location", F.lit(None).cast("string"))
+    opened = _opened(files, preproc, folder, dialect)
+    pieces = F.coalesce("_opened.pieces", F.array(_itself(F.lit(False) if dialect is None else dialect["skip_header"])))
+    counted = opened.withColumns({"members": F.coalesce("_opened.members", F.lit(1)), "error": F.col("_opened.error")})
+    return _spread(counted.withColumn("_piece", F.explode_outer(pieces))).fillna(0, ["member_no", "piece_no"])
+
+
+def with_content(pieces: DataFrame) -> DataFrame:
+    """Read the pieces that have only a location back into their rows."""
+    location = F.col("location")
+    loaded = pieces.withColumn("_loaded", blobs.per_file(blobs.read_file, "binary", location.isNotNull(), location))
+    return loaded.withColumn("content", F.coalesce("content", "_loaded")).drop("location", "_loaded")
+
+
+def to_csvs(routed: DataFrame, entities: Collection[Entity], folder: str, *, headers: bool = False) -> DataFrame:
+    """The CSVs in the files of the given entities, as pieces with their content. Works on streams too."""
+    dialect = csv_dialect(
+        by_entity(entities, lambda entity: entity.dialect.delimiter, "string"),
+        by_entity(entities, lambda entity: entity.dialect.encoding, "string"),
+        _skips_header(entities, headers),
     )
+    preproc = by_entity(entities, lambda entity: entity.preproc, "string")
+    files = routed.where(belongs_to(entity for entity in entities if entity.preproc in PREPROCESSORS))
+    return with_content(open_files(files, preproc, folder, dialect))
+
+
+def as_they_are(routed: DataFrame, entities: Collection[Entity], *, headers: bool = False) -> DataFrame:
+    """What ``to_csvs`` gives for plain files that are held in their rows, without starting Python."""
+    added = {"members": F.lit(1), "error": F.lit(None).cast("string"), "_piece": _itself(_skips_header(entities, headers))}
+    return _spread(routed.where(belongs_to(entities)).withColumns(added)).drop("location")
 
 
-def unpack(files: DataFrame, preproc: str) -> DataFrame:
-    """One row per member with status 'ok', and one row per damaged file with status 'damaged'."""
+def unpack(files: DataFrame, preproc: str, folder: str, dialect: Column | None = None) -> DataFrame:
+    """One row per piece with status 'ok', and one row per damaged file with status 'damaged'."""
     return (
-        one_row_per_member(open_files(files, F.lit(preproc)))
+        open_files(files, F.lit(preproc), folder, dialect)
         .where("member_no > 0 OR error IS NOT NULL")
         .withColumn("status", F.when(F.col("error").isNull(), "ok").otherwise("damaged"))
     )
 
 
-def unpack_level(zips: DataFrame, max_depth: int) -> DataFrame:
+def unpack_level(zips: DataFrame, max_depth: int, folder: str) -> DataFrame:
     """Go one level into zips that lie at ``member_path``, which is empty for landed objects.
 
     A sound zip gives way to its members; those named *.zip get status 'packed', for the next level.
@@ -94,16 +104,38 @@ def unpack_level(zips: DataFrame, max_depth: int) -> DataFrame:
     """
     path, inner = F.col("member_path"), F.size("member_path") > 0
 
-    def entry(member_path: Column, content: Column, status: Column) -> Column:
-        return F.struct(member_path.alias("member_path"), content.alias("content"), status.alias("status"))
-
     def member_entry(member: Column) -> Column:
-        status = F.when(has_ending(member["name"], ".zip"), "packed").otherwise("ok")
-        return entry(F.array_append(path, member["name"]), member["content"], status)
+        name = member["member_name"]
+        status = F.when(has_ending(name, ".zip"), "packed").otherwise("ok").alias("status")
+        held = (member[part].alias(part) for part in ("content", "location"))
+        return F.struct(F.array_append(path, name).alias("member_path"), *held, status)
 
-    refusal = F.when(inner & F.col("error").isNotNull(), "damaged").when(F.size(path) >= max_depth, "too_deep")
-    entries = F.when(refusal.isNull(), F.transform("members", member_entry)).otherwise(
-        F.array(entry(path, F.col("_packed"), refusal))
-    )
-    opened = open_files(zips.withColumn("_packed", F.when(inner, F.col("content"))), F.lit(UNZIP))
-    return opened.select(*zips.drop("member_path", "content").columns, F.inline(entries))
+    refusal = F.when(inner & F.col("_opened.error").isNotNull(), "damaged").when(F.size(path) >= max_depth, "too_deep")
+    unopened = F.array(F.struct(path, "content", "location", refusal.alias("status")))
+    entries = F.when(refusal.isNull(), F.transform("_opened.pieces", member_entry)).otherwise(unopened)
+    others = zips.drop("member_path", "content", "location").columns
+    return _opened(zips, F.lit(UNZIP), folder).select(*others, F.inline(entries))
+
+
+def _opened(files: DataFrame, preproc: Column, folder: str, dialect: Column | None = None) -> DataFrame:
+    content, location = F.col("content"), F.col("location")
+    needs_python = (preproc != PLAIN) | location.isNotNull()
+    if dialect is None:
+        dialect = F.lit(None).cast("string")
+    else:
+        needs_python |= F.length(content) > blobs.PIECE_BYTES
+    arguments = preproc, content, location, dialect, F.lit(storage.uri(files.sparkSession, folder))
+    return files.withColumn("_opened", blobs.per_file(members.open_members, members.OPENED, needs_python, *arguments))
+
+
+def _skips_header(entities: Collection[Entity], headers: bool) -> Column:
+    return by_entity(entities, lambda entity: entity.has_header and not headers, "boolean")
+
+
+def _itself(skip_header: Column) -> Column:
+    values = 1, PLAIN_MEMBER, 1, skip_header, 0, F.col("content"), None
+    return F.struct(*map(F.lit, values)).cast(members.PIECE)
+
+
+def _spread(opened: DataFrame) -> DataFrame:
+    return opened.drop("content", "location", "_opened").select("*", "_piece.*").drop("_piece")

@@ -7,9 +7,9 @@ A run that stops anywhere leaves its files Running, and ``resume`` brings them t
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from threading import Lock
 
 from pyspark import inheritable_thread_target
@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 
 from lakedock import model
 from lakedock.catalog import Catalog, Entity
+from lakedock.functions.names import extension, file_name
+from lakedock.functions.times import moment
 from lakedock.operators.conflicts import LOAD_NO
 from lakedock.operators.deliveries import in_load_order
 from lakedock.operators.routing import belongs_to, route
 from lakedock.operators.specs import catalog_problems
 from lakedock.plans import outcomes
-from lakedock.plans.loading import load_table
-from lakedock.plans.preparation import Prepared, prepare, staged_csvs
-from lakedock.plans.registry import Registry, Run
+from lakedock.plans.loading import HistoryRule, load_table
+from lakedock.plans.preparation import Originals, Prepared, archive_originals, prepare, staged_csvs
+from lakedock.plans.registry import Choice, Registry, Run
+from lakedock.skew import broadcast_if_small
 from lakedock.sources.objects import ObjectStore
 from lakedock.sources.warehouse import Warehouse
 
@@ -40,10 +43,11 @@ def ingest(
     objects: ObjectStore,
     run: Run,
     *,
-    wanted: Column | None = None,
+    wanted: Column | Choice | None = None,
     table: str | None = None,
     order: Sequence[str] = model.ARRIVAL_ORDER,
     limit: int | None = None,
+    rule: HistoryRule = HistoryRule(),
 ) -> DataFrame:
     """Take files from the registry to their tables, and return them with their outcomes.
 
@@ -55,17 +59,48 @@ def ingest(
     its files stay Ready; the errors are then raised together.
     """
     entities = catalog.entities if table is None else [catalog.entity(table)]
+    if wanted is None:
+        wanted = run.may_take(model.RUNNING, model.READY)
 
     def choose(registry: DataFrame) -> DataFrame:
-        files = route(registry.where(run.may_take(model.RUNNING, model.READY) if wanted is None else wanted), catalog)
+        files = route(registry.where(wanted) if isinstance(wanted, Column) else wanted(registry), catalog)
         files = files.withColumn("table_id", F.when(F.col("state") != model.DISCARDED, F.col("table_id")))
         if table is not None:
             files = files.where(belongs_to(entities))
         return in_load_order(files, order, limit)
 
+    originals = partial(archive_originals, warehouse, objects)
+    return load_claimed(warehouse, catalog, entities, Registry(warehouse).claim(choose, run), originals, run, rule)
+
+
+def load_claimed(
+    warehouse: Warehouse,
+    catalog: Catalog,
+    entities: Sequence[Entity],
+    claimed: DataFrame,
+    originals: Originals,
+    run: Run,
+    rule: HistoryRule,
+) -> DataFrame:
+    """The rest of a run, for claimed files that are routed and have their LOAD_NO."""
     log.info("run %s started", run.job_id)
-    claimed = Registry(warehouse).claim(choose, run)
-    return _finish(warehouse, catalog, prepare(warehouse, entities, claimed, objects, carry=[LOAD_NO]), run)
+    get_ready = partial(prepare, warehouse, entities, claimed, originals, carry=[LOAD_NO])
+    return _finish(warehouse, catalog, claimed, get_ready, run, rule)
+
+
+def ingest_keys(
+    warehouse: Warehouse, catalog: Catalog, objects: ObjectStore, run: Run, bucket: str, key_paths: Sequence[str]
+) -> DataFrame:
+    """Register files that no message announces, such as a full extract, and take them to their tables.
+
+    A file that is in the registry still, say after a stop, is taken up again and not registered a second time.
+    """
+    is_named = (F.col("bucket") == bucket) & F.col("key_path").isin(list(key_paths))
+    files = warehouse.spark.createDataFrame([{"bucket": bucket, "key_path": key} for key in key_paths], model.FILE_REGISTRY)
+    name = file_name(F.col("key_path"))
+    files = files.withColumns({"file": name, "file_ext": extension(name), "created": moment(run.now)})
+    Registry(warehouse).register(lambda known: files.join(known.where(is_named), model.OBJECT_ID, "left_anti"), run.job_id)
+    return ingest(warehouse, catalog, objects, run, wanted=is_named, order=["created", "key_path", "id"])
 
 
 def resume(warehouse: Warehouse, catalog: Catalog, objects: ObjectStore, run: Run) -> DataFrame:
@@ -83,18 +118,25 @@ def merge_preprocessed(warehouse: Warehouse, catalog: Catalog, run: Run) -> Data
         return in_load_order(registry.where(run.holds(model.RUNNING, model.READY)).join(staged, "id"))
 
     files = Registry(warehouse).claim(choose, run).withColumns({"outcome": F.lit(None), "error": F.lit(None)})
-    return _finish(warehouse, catalog, Prepared(files, csvs.join(files.select("id", LOAD_NO), "id")), run)
+    prepared = Prepared(files, csvs.join(broadcast_if_small(files.select("id", LOAD_NO)), "id"))
+    return _finish(warehouse, catalog, files, lambda: prepared, run, HistoryRule())
 
 
-def _finish(warehouse: Warehouse, catalog: Catalog, prepared: Prepared, run: Run) -> DataFrame:
-    receipts, errors = _load_tables(warehouse, catalog, prepared.csvs)
+def _finish(
+    warehouse: Warehouse, catalog: Catalog, claimed: DataFrame, get_ready: Callable[[], Prepared], run: Run, rule: HistoryRule
+) -> DataFrame:
+    with Registry(warehouse).kept_alive(claimed, run):
+        prepared = get_ready()
+        receipts, errors = _load_tables(warehouse, catalog, prepared.csvs, run, rule)
     finished = outcomes.settle(warehouse, _with_outcome(prepared.files, catalog, receipts), run)
     if errors:
         raise ExceptionGroup(f"run {run.job_id} could not load {len(errors)} of its tables", errors)
     return finished
 
 
-def _load_tables(warehouse: Warehouse, catalog: Catalog, csvs: DataFrame) -> tuple[list[DataFrame], list[Exception]]:
+def _load_tables(
+    warehouse: Warehouse, catalog: Catalog, csvs: DataFrame, run: Run, rule: HistoryRule
+) -> tuple[list[DataFrame], list[Exception]]:
     """Load each sound entity that has files. Different tables load at the same time; each has one writer."""
     # At most one value per entity.
     (table_ids,) = csvs.agg(F.collect_set("table_id")).first()
@@ -103,7 +145,7 @@ def _load_tables(warehouse: Warehouse, catalog: Catalog, csvs: DataFrame) -> tup
 
     def load(entity: Entity) -> DataFrame:
         with writer[entity.name]:
-            return load_table(warehouse, catalog, entity, csvs.where(F.col("table_id") == entity.table_id))
+            return load_table(warehouse, catalog, entity, csvs.where(F.col("table_id") == entity.table_id), run, rule)
 
     with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
         loads = {entity: pool.submit(inheritable_thread_target(warehouse.spark)(load), entity) for entity in loadable}
@@ -118,19 +160,20 @@ def _load_tables(warehouse: Warehouse, catalog: Catalog, csvs: DataFrame) -> tup
 
 
 def _with_outcome(files: DataFrame, catalog: Catalog, receipts: list[DataFrame]) -> DataFrame:
-    """Give the files that were ready for a load their outcome, rows_read and error."""
-    none = files.limit(0).selectExpr("id", "outcome", "bigint(NULL) AS rows_read", "error")
-    merged = reduce(DataFrame.unionByName, receipts, none).withColumnsRenamed({"outcome": "merged", "error": "clash"})
+    """Give the files that were ready for a load their outcome, rows_read, error and clashing_key."""
+    none = files.limit(0).selectExpr("id", "outcome", "bigint(NULL) AS rows_read", "string(NULL) AS clashing_key")
+    merged = reduce(DataFrame.unionByName, receipts, none).withColumnRenamed("outcome", "merged")
     unloaded = F.when(F.col("problems").isNotNull(), outcomes.BAD_CATALOG).otherwise(outcomes.LOAD_ERROR)
     error = (
         F.when(F.col("outcome") == outcomes.BAD_CATALOG, F.array_join("problems", ", "))
         .when(F.col("outcome") == outcomes.LOAD_ERROR, "the table could not be written")
-        .otherwise(F.coalesce("error", "clash"))
+        .when(F.col("outcome") == outcomes.LATE, "the table has newer versions of rows that the file changes")
+        .otherwise(F.coalesce("error", F.concat(F.lit("several rows match the table's key "), "clashing_key")))
     )
     return (
         files.join(merged, "id", "left")
         .join(catalog.broadcast(catalog_problems(catalog)), "table_id", "left")
         .withColumn("outcome", F.coalesce("outcome", "merged", unloaded))
         .withColumn("error", error)
-        .drop("merged", "clash", "problems", LOAD_NO)
+        .drop("merged", "problems", LOAD_NO)
     )

@@ -6,7 +6,7 @@ So its rows with a null key enter twice, and if it repeats a key, it fails but i
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,39 +18,67 @@ from lakedock.functions.times import moment
 from lakedock.operators import scd1, scd2
 from lakedock.operators.conflicts import LOAD_NO
 from lakedock.operators.deliveries import merge_files
-from lakedock.operators.records import read_records, typed_columns
-from lakedock.plans.outcomes import CONFLICT, LOADED
-from lakedock.plans.registry import Registry
+from lakedock.operators.records import records_in, typed_columns
+from lakedock.plans.outcomes import CONFLICT, LATE, LOADED
+from lakedock.plans.registry import Registry, Run
 from lakedock.session import unused_folder
+from lakedock.skew import broadcast_if_small
 from lakedock.sources.csv_files import scan_csv
+from lakedock.sources.pointer import retry_on_conflict
 from lakedock.sources.storage import scratch_table, store
 from lakedock.sources.table import Portion, Table
 from lakedock.sources.warehouse import Warehouse
 
-_RECEIPT = "id bigint, table_id bigint, outcome string, rows_read bigint, error string"
+_RECEIPT = "id bigint, table_id bigint, outcome string, rows_read bigint, clashing_key string"
 
 
-def load_table(warehouse: Warehouse, catalog: Catalog, entity: Entity, csvs: DataFrame) -> DataFrame:
-    """Merge staged files in LOAD_NO order, in one atomic change. Returns their outcome, rows_read and error.
+@dataclass(frozen=True)
+class HistoryRule:
+    """When the rows of a history table become current: at ``load_time``, or else when their file was created.
 
-    A history row becomes current when its file was created. The change carries a receipt of the files
-    in it, so a run that stops before it has cleaned up the registry does not apply them a second time.
+    With ``hold_late``, a file is not merged if it would close a row that began after it.
     """
-    table, layout = warehouse.target(entity.name), _checked_layout(catalog, entity)
-    stored = _stored_files(table, Registry(warehouse))
-    if stored is not None:
-        csvs = csvs.join(stored, "id", "left_anti")
-    files = csvs.where("member_no <= 1").select("id", "table_id", LOAD_NO)
 
-    with scratch_table(warehouse.spark, _typed_rows(csvs, entity, layout)) as rows:
+    load_time: datetime | None = None
+    hold_late: bool = False
+
+
+@retry_on_conflict
+def load_table(
+    warehouse: Warehouse,
+    catalog: Catalog,
+    entity: Entity,
+    csvs: DataFrame,
+    run: Run | None = None,
+    rule: HistoryRule = HistoryRule(),
+) -> DataFrame:
+    """Merge staged files in LOAD_NO order, in one atomic change. Returns their outcome, rows_read and clashing_key.
+
+    The change carries a receipt of the files in it, so a run that stops before it has cleaned up the registry
+    does not apply them a second time. Only files that ``run`` still holds once the table is open are merged.
+    If they are taken over later, one of the two runs finds the table changed and starts again.
+    """
+    table, layout, registry = warehouse.target(entity.name), _checked_layout(catalog, entity), Registry(warehouse)
+    if run is not None:
+        csvs = registry.still_held(csvs, run)
+    if (stored := _stored_files(table, registry)) is not None:
+        csvs = csvs.join(broadcast_if_small(stored.select("id")), "id", "left_anti")
+    files = csvs.where("piece_no <= 1").select("id", "table_id", LOAD_NO)
+
+    with scratch_table(warehouse.spark, _typed_rows(csvs, entity, layout, rule)) as rows:
         if table.exists:
             portion = _affected(table, rows, layout)
         else:
             first_file = [file[LOAD_NO] for file in files.orderBy(LOAD_NO).take(1)]
             portion = Portion(frozenset(), rows.where(F.col(LOAD_NO).isin(first_file)).drop(LOAD_NO), layout.keys[0])
-        merged, failed = merge_files(portion.rows, rows, layout.keys, layout.tracked if entity.keeps_history else None)
-
-        receipt, folder = _receipt(files, rows, failed), unused_folder(f"{table.path}/receipts")
+        late = files.select(LOAD_NO).limit(0)
+        if entity.keeps_history and rule.hold_late:
+            stale = scd2.overtaken(portion.rows, rows, layout.keys, layout.tracked)
+            late = broadcast_if_small(stale.select(LOAD_NO).distinct())
+        timely = rows.join(late, LOAD_NO, "left_anti")
+        merged, failed = merge_files(portion.rows, timely, layout.keys, layout.tracked if entity.keeps_history else None)
+
+        receipt, folder = _receipt(files, rows, failed, late), unused_folder(f"{table.path}/receipts")
         receipt = store(warehouse.spark, receipt if stored is None else receipt.unionByName(stored), folder)
         table.replace(portion, merged, {"receipt": folder})
     return receipt.where(F.col("table_id") == entity.table_id).drop("table_id")
@@ -100,25 +128,22 @@ def _affected(table: Table, rows: DataFrame, layout: Layout) -> Portion:
     return replace(portion, rows=widened(portion.rows, rows.drop(LOAD_NO)))
 
 
-def _typed_rows(csvs: DataFrame, entity: Entity, layout: Layout) -> DataFrame:
-    records = read_records(csvs.select("table_id", "created", LOAD_NO, "content"), [entity.unpacked])
+def _typed_rows(csvs: DataFrame, entity: Entity, layout: Layout, rule: HistoryRule) -> DataFrame:
+    records = records_in(csvs.select("created", LOAD_NO, "skip", "rows_before", "content"), [entity])
     if not entity.keeps_history:
         return records.select(*typed_columns(layout), LOAD_NO)
-    rows = records.select(*typed_columns(layout), LOAD_NO, F.col("created").alias("effective_date"))
+    since = F.col("created") if rule.load_time is None else moment(rule.load_time)
+    rows = records.select(*typed_columns(layout), LOAD_NO, since.alias("effective_date"))
     return scd2.open_versions(rows, F.col("effective_date"))
 
 
-def _receipt(files: DataFrame, rows: DataFrame, failed: DataFrame) -> DataFrame:
+def _receipt(files: DataFrame, rows: DataFrame, failed: DataFrame, late: DataFrame) -> DataFrame:
+    outcome = F.when(F.col("is_late"), LATE).when(F.col("clashing_key").isNull(), LOADED).otherwise(CONFLICT)
     return (
         files.join(rows.groupBy(LOAD_NO).count(), LOAD_NO, "left")
         .join(failed, LOAD_NO, "left")
-        .select(
-            "id",
-            "table_id",
-            F.when(F.col("clashing_key").isNull(), LOADED).otherwise(CONFLICT).alias("outcome"),
-            F.zeroifnull("count").alias("rows_read"),
-            F.concat(F.lit("several rows match the table's key "), "clashing_key").alias("error"),
-        )
+        .join(late.withColumn("is_late", F.lit(True)), LOAD_NO, "left")
+        .select("id", "table_id", outcome.alias("outcome"), F.zeroifnull("count").alias("rows_read"), "clashing_key")
     )
 
 

@@ -29,13 +29,14 @@ UNSUPPORTED = "unsupported"
 UNREADABLE = "unreadable"
 BAD_CATALOG = "bad_catalog"
 CONFLICT = "conflict"
+LATE = "late"
 LOAD_ERROR = "load_error"
 
 # The state in which the registry keeps a file after each outcome. Loaded and discarded files leave it.
-FINAL_STATES = {UNSUPPORTED: RUNNING, UNREADABLE: FAILED, BAD_CATALOG: READY, CONFLICT: READY, LOAD_ERROR: READY}
+FINAL_STATES = {UNSUPPORTED: RUNNING, UNREADABLE: FAILED} | dict.fromkeys([BAD_CATALOG, CONFLICT, LATE, LOAD_ERROR], READY)
 
 # What a step may say about a file besides its outcome.
-_DETAILS = {"rows_read": "bigint", "error": "string"}
+_DETAILS = {"rows_read": "bigint", "error": "string", "clashing_key": "string"}
 _LAST_CHANGE = ["id", *STATE_COLUMNS]
 
 
@@ -48,15 +49,17 @@ def settle(warehouse: Warehouse, files: DataFrame, run: Run, notes: Notes | None
     """End a step of a run: log the files that have an ``outcome``, and only then update the registry.
 
     The other files go on to the next step, and the registry keeps them in their ``state``. Returns all
-    of them, with the ``final_state`` that the registry now has, null if the row is gone.
+    of them, with the ``final_state`` that the registry now has, null if the row is gone. Files that
+    another run has taken over are left to that one.
     """
+    files = Registry(warehouse).still_held(files, run)
     kept_as = first_match(((F.col("outcome") == name, F.lit(state)) for name, state in FINAL_STATES.items()), "string")
     final_state = F.when(F.col("outcome").isNull(), F.col("state")).otherwise(kept_as)
     blanks = {name: F.lit(None).cast(kind) for name, kind in _DETAILS.items() if name not in files.columns}
     files = checkpoint(files.withColumns({"final_state": final_state, "finished_at": moment(run.now), **blanks}))
 
     _record(warehouse, files.where(F.col("outcome").isNotNull()))
-    Registry(warehouse).update(files.withColumns(run.stamp(F.coalesce("final_state", F.lit(DELETED)))), notes)
+    Registry(warehouse).update(files.withColumns(run.stamp(F.coalesce("final_state", F.lit(DELETED)))), notes, run)
     _report(run, files)
     return files
 
@@ -64,7 +67,13 @@ def settle(warehouse: Warehouse, files: DataFrame, run: Run, notes: Notes | None
 def open_failures(warehouse: Warehouse) -> DataFrame:
     """The files that failed and have not been put back in line or taken up since, with sender and error."""
     failed = _as_last_left(warehouse).join(Registry(warehouse).read(), _LAST_CHANGE, "left_semi")
-    return failed.select("id", "owner_acc", *OBJECT_ID, "table_id", "outcome", "state", "error")
+    return failed.select("id", "owner_acc", *OBJECT_ID, "table_id", "outcome", "state", "error", "clashing_key")
+
+
+def with_failure(warehouse: Warehouse, registry: DataFrame) -> DataFrame:
+    """Add ``failure`` to registry rows: the outcome that left a file as it is, or null if no failure did."""
+    failures = _as_last_left(warehouse).select(*_LAST_CHANGE, F.col("outcome").alias("failure"))
+    return registry.join(failures, _LAST_CHANGE, "left")
 
 
 def requeue_failed(warehouse: Warehouse, now: datetime, entity: Entity | None = None) -> None:

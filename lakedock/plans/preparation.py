@@ -2,52 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.catalog import Catalog, Entity
 from lakedock.functions.names import archive_place
-from lakedock.model import DISCARDED, FAILED, OBJECT_ID, PLAIN, PREPROCESSORS, READY, RUNNING, UNZIP, WORKBOOK
+from lakedock.model import ARCHIVED_COLUMNS, DISCARDED, FAILED, PLAIN, PREPROCESSORS, READY, RUNNING, UNZIP, WORKBOOK
 from lakedock.operators.routing import belongs_to, route
-from lakedock.operators.unpack import PLAIN_MEMBER, one_row_per_member, to_csvs
+from lakedock.operators.unpack import as_they_are, to_csvs
 from lakedock.plans import outcomes
 from lakedock.plans.registry import Registry, Run
-from lakedock.sources.objects import MAX_OBJECT_BYTES, ObjectStore
-from lakedock.sources.storage import store
+from lakedock.skew import broadcast_if_small
+from lakedock.sources import blobs
+from lakedock.sources.objects import ObjectStore
+from lakedock.sources.storage import scratch_folder, store
 from lakedock.sources.warehouse import Warehouse
 
 MISSING_OBJECT = "the object is not in the store"
-OVERSIZED_OBJECT = "the object is too large for a run; load it with load-csv"
 UNKNOWN_PREPROC = "the entity's preproc is unknown"
 
-# The registry columns that the archive keeps. A file that is claimed again is archived again.
-_ARCHIVED = ["id", *OBJECT_ID, "file", "created", "last_updated"]
-_STAGED_CSVS = "id bigint, table_id bigint, created timestamp_ntz, member_no int, content binary, error string"
+_STAGED_CSVS = """
+    id bigint, table_id bigint, created timestamp_ntz, piece_no int, skip int, rows_before bigint, content binary,
+    error string
+"""
+_BYTES = ["content", "size", "location"]
+
+# Gives files their size and their content or location, and leaves out those that have no object.
+Originals = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Prepared:
     """``files`` have their new state and staged_files and, if they end here, an outcome and error.
 
-    ``csvs`` are the CSVs of the Ready files. A Ready file without any has one row, with member_no 0.
+    ``csvs`` are the pieces of the Ready files' CSVs. A Ready file without any has one row, with piece_no 0.
     """
 
     files: DataFrame
     csvs: DataFrame
 
 
-def archive_originals(warehouse: Warehouse, files: DataFrame, objects: ObjectStore) -> DataFrame:
+def archive_originals(warehouse: Warehouse, objects: ObjectStore, files: DataFrame) -> DataFrame:
     """Copy each file's object into the archive, and return the copies with the columns of ``files``."""
-    return warehouse.archive(objects.fetch(files).withColumns(archive_place(F.col("file"), F.col("created"))))
+    return warehouse.archive(files.withColumns(archive_place(F.col("file"), F.col("created"))), objects)
+
+
+def latest_copies(archived: DataFrame, files: DataFrame) -> DataFrame:
+    """Give files the bytes of their last ``archived`` copy. It is chosen without reading any bytes."""
+    chosen = archived.groupBy("id").agg(F.max(F.struct("last_updated", "copy"))["copy"].alias("copy"))
+    return archived.select("id", "copy", *_BYTES).join(broadcast_if_small(files.join(chosen, "id")), ["id", "copy"])
 
 
 def archive_registry(warehouse: Warehouse, objects: ObjectStore, run: Run) -> DataFrame:
     """Archive every registered file, whatever its state. Those without an object go to the table missing_objects."""
-    files = Registry(warehouse).read().select(*_ARCHIVED)
-    archived = archive_originals(warehouse, files, objects)
+    files = Registry(warehouse).read().select(*ARCHIVED_COLUMNS)
+    archived = archive_originals(warehouse, objects, files)
     missing = files.join(archived, "id", "left_anti").withColumn("job_id", F.lit(run.job_id))
     warehouse.control("missing_objects").append(missing)
     return archived
@@ -57,18 +70,18 @@ def prepare(
     warehouse: Warehouse,
     entities: Collection[Entity],
     files: DataFrame,
-    objects: ObjectStore,
+    originals: Originals,
     *,
     carry: Sequence[str] = (),
     area: str | None = None,
 ) -> Prepared:
-    """Archive routed files and ``stage_csvs``, which keep the ``carry`` columns.
+    """Get the ``originals`` of routed files and ``stage_csvs``, which keep the ``carry`` columns.
 
     Files without an entity are only archived. Nothing is tried for an entity with an unknown preproc.
     """
     is_supported = belongs_to(entity for entity in entities if entity.preproc in PREPROCESSORS)
-    wanted = files.where(F.col("table_id").isNull() | is_supported).select(*_ARCHIVED, "table_id", *carry)
-    archived = archive_originals(warehouse, wanted, objects).select("id", "table_id", "created", *carry, "content")
+    wanted = files.where(F.col("table_id").isNull() | is_supported).select(*ARCHIVED_COLUMNS, "table_id", *carry)
+    archived = originals(wanted).select("id", "table_id", "created", *carry, *_BYTES)
     csvs = stage_csvs(warehouse, entities, archived, area)
     return Prepared(_with_state(files, csvs, is_supported), csvs.where(F.col("error").isNull()))
 
@@ -76,23 +89,30 @@ def prepare(
 def stage_csvs(
     warehouse: Warehouse, entities: Collection[Entity], archived: DataFrame, area: str | None = None
 ) -> DataFrame:
-    """The CSVs in archived files, one row each. A damaged file has one row with its ``error``.
+    """The CSVs in archived files, in pieces that each fit a row. A damaged file has one row with its ``error``.
 
-    With an ``area``, all the CSVs are staged there. Without one, only those that come out of zips and
-    workbooks are staged, and plain files are read from the archive, which saves writing them twice.
+    With an ``area``, all the CSVs are staged there. Without one, small plain files are read from the archive, which
+    saves writing them twice. Packed and large ones lie in other folders or row groups of it, so none is read twice.
     """
-    csvs = _as_they_are(archived.where(belongs_to(entity for entity in entities if entity.preproc == PLAIN)))
-    if packed := [entity for entity in entities if entity.preproc in (UNZIP, WORKBOOK)]:
-        unpacked = _unpacked(archived, packed)
-        csvs = csvs.unionByName(unpacked if area else warehouse.stage(unpacked, ["table_id"]))
-    return store(warehouse.spark, csvs, area, ["table_id"]) if area else csvs
+    plain = [entity for entity in entities if entity.preproc == PLAIN]
+    packed = [entity for entity in entities if entity.preproc in (UNZIP, WORKBOOK)]
+    is_large = F.col("size") > blobs.PIECE_BYTES
+    large = archived.where(belongs_to(plain) & is_large)
+    with scratch_folder(warehouse.spark) as folder:
+        if area:
+            return store(warehouse.spark, to_csvs(archived, entities, folder), area, ["table_id"])
+        csvs = as_they_are(archived.where(~is_large), plain)
+        if not packed and large.isEmpty():
+            return csvs
+        cut = to_csvs(archived.where(belongs_to(packed)).unionByName(large), entities, folder)
+        return csvs.unionByName(warehouse.stage(cut, ["table_id"]))
 
 
 def route_files(warehouse: Warehouse, catalog: Catalog, objects: ObjectStore, run: Run) -> DataFrame:
     """Claim the backlog and route it. Files that match no pattern are archived, then leave the registry."""
     files = Registry(warehouse).claim(lambda registry: route(registry.where(run.may_take(RUNNING)), catalog), run)
     unmatched = F.col("table_id").isNull()
-    archive_originals(warehouse, files.where(unmatched).select(*_ARCHIVED), objects)
+    archive_originals(warehouse, objects, files.where(unmatched).select(*ARCHIVED_COLUMNS, "table_id"))
     ending = {
         "state": F.when(unmatched, DISCARDED).otherwise(RUNNING),
         "outcome": F.when(unmatched, outcomes.DISCARDED),
@@ -111,7 +131,8 @@ def preprocess(warehouse: Warehouse, catalog: Catalog, objects: ObjectStore, run
         return route(registry.where(run.may_take(RUNNING, READY)), catalog).where(F.col("table_id").isNotNull())
 
     claimed, area = Registry(warehouse).claim(choose, run), warehouse.staging_area()
-    files = prepare(warehouse, catalog.entities, claimed, objects, area=area).files
+    originals = partial(archive_originals, warehouse, objects)
+    files = prepare(warehouse, catalog.entities, claimed, originals, area=area).files
     staged_key = F.concat(F.lit(f"{area}/table_id="), "table_id", F.lit("#id="), "id")
     files = files.withColumn("staged_key", F.when(F.col("state") == READY, staged_key))
     return outcomes.settle(warehouse, files, run, {"staged": {run.job_id: area}})
@@ -142,14 +163,14 @@ def _with_state(files: DataFrame, csvs: DataFrame, is_supported: Column) -> Data
     def ending(state: str, outcome: str | None = None, error: Column | str | None = None) -> Column:
         return F.struct(F.lit(state).alias("state"), F.lit(outcome).alias("outcome"), F.lit(error).alias("error"))
 
-    not_fetched = F.when(F.col("file_size") > MAX_OBJECT_BYTES, OVERSIZED_OBJECT).otherwise(MISSING_OBJECT)
     result = (
         F.when(F.col("table_id").isNull(), ending(DISCARDED, outcomes.DISCARDED))
         .when(~is_supported, ending(RUNNING, outcomes.UNSUPPORTED, UNKNOWN_PREPROC))
-        .when(F.col("staged_files").isNull(), ending(FAILED, outcomes.UNREADABLE, not_fetched))
+        .when(F.col("staged_files").isNull(), ending(FAILED, outcomes.UNREADABLE, MISSING_OBJECT))
         .when(F.col("error").isNotNull(), ending(FAILED, outcomes.UNREADABLE, F.col("error")))
         .otherwise(ending(READY))
     )
-    return files.join(csvs.where("member_no <= 1").select("id", "staged_files", "error"), "id", "left").withColumns(
+    staged = csvs.where("piece_no <= 1").selectExpr("id", "members AS staged_files", "error")
+    return files.join(staged, "id", "left").withColumns(
         {"staged_files": F.zeroifnull("staged_files"), **{name: result[name] for name in ("state", "outcome", "error")}}
     )

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from lakedock.catalog import Catalog
 from lakedock.operators.deliveries import in_load_order
 from lakedock.operators.routing import belongs_to
-from lakedock.operators.staged import latest_per_key
 from lakedock.plans.loading import load_table
-from lakedock.plans.outcomes import CONFLICT, LOADED, outcome_log
-from lakedock.plans.preparation import stage_csvs
+from lakedock.plans.outcomes import CONFLICT, LATE, LOADED, outcome_log
+from lakedock.plans.preparation import latest_copies, stage_csvs
 from lakedock.session import checkpoint
 from lakedock.sources.table import Table
 from lakedock.sources.warehouse import Warehouse
@@ -22,8 +21,8 @@ def rebuild_table(warehouse: Warehouse, catalog: Catalog, name: str, into: str)
     """Merge all the files that ever reached a table again, into a new table, and return that.
 
     The files are read by the catalog as it is now, and merged in the order in which they were created,
-    whichever runs took them. If the table was adopted, the new one starts from the same rows. The
-    table itself and the registry stay as they are.
+    whichever runs took them or held them as late. If the table was adopted, the new one starts from the
+    same rows. The table itself and the registry stay as they are.
     """
     entity, original, rebuilt = catalog.entity(name), warehouse.target(name), warehouse.target(into)
     if rebuilt.exists:
@@ -31,11 +30,10 @@ def rebuild_table(warehouse: Warehouse, catalog: Catalog, name: str, into: str)
     if original.notes.get("adopted"):
         rebuilt.adopt(original.as_adopted())
 
-    merged = outcome_log(warehouse).read().where(belongs_to([entity]) & F.col("outcome").isin(LOADED, CONFLICT))
-    files = checkpoint(in_load_order(merged.select("id", "created")).drop("created"))
+    merged = outcome_log(warehouse).read().where(belongs_to([entity]) & F.col("outcome").isin(LOADED, CONFLICT, LATE))
+    files = checkpoint(in_load_order(merged.select("id", "table_id", "created")))
     if not files.isEmpty():
-        copies = warehouse.archived(entity.table_id).select("id", "table_id", "created", "last_updated", "content")
-        originals = latest_per_key(copies, ["id"], ["last_updated"]).join(files, "id")
+        originals = latest_copies(warehouse.archived(entity.table_id), files)
         csvs = stage_csvs(warehouse, [entity], originals, warehouse.staging_area())
         database_nm, _, table_nm = into.partition(".")
         copy = replace(entity, database_nm=database_nm, table_nm=table_nm)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime, timedelta
+from threading import Event, Thread
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,8 @@ from lakedock.model import ARRIVAL_ORDER, DISCARDED, FILE_REGISTRY, REGISTERED,
 from lakedock.operators import lifecycle
 from lakedock.operators.routing import backlog
 from lakedock.session import checkpoint
-from lakedock.skew import with_serial
-from lakedock.sources.pointer import retry_on_conflict
+from lakedock.skew import broadcast_if_small, with_serial
+from lakedock.sources.pointer import ConcurrentWriteError, retry_on_conflict
 from lakedock.sources.table import Notes, Table
 from lakedock.sources.warehouse import Warehouse
 
@@ -26,12 +28,17 @@ CLAIM_SIZE = 100
 Choice = Callable[[DataFrame], DataFrame]
 
 
+def _clock() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 @dataclass(frozen=True)
 class Run:
-    """Who is changing the registry, and the time (UTC) that its changes are stamped with."""
+    """Who is changing the registry, the time (UTC) on its changes, and how often it shows that it is alive."""
 
     job_id: str = field(default_factory=lambda: str(uuid.uuid4()))
-    now: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
+    now: datetime = field(default_factory=_clock)
+    heartbeat: timedelta = timedelta(minutes=5)
 
     def stamp(self, state: Column) -> dict[str, Column]:
         """The registry columns of a file that this run puts in ``state``."""
@@ -88,28 +95,69 @@ class Registry:
         table = self.table()
         state = F.when(F.col("state") == DISCARDED, DISCARDED).otherwise(RUNNING)
         files = checkpoint(choose(table.read()).withColumns(run.stamp(state)))
-        self._apply(table, files)
+        self._apply(table, files, {"claimed_by": run.job_id})
         return files
 
+    @retry_on_conflict
+    def restore(self, files: Choice, run: Run) -> None:
+        """Bring files that had left the registry back under their former ids, as claimed by ``run``."""
+        table = self.table()
+        returning = files(table.read()).join(table.read(), "id", "left_anti").withColumns(run.stamp(F.lit(RUNNING)))
+        table.append(returning.select(*table.schema.names))
+
+    def still_held(self, files: DataFrame, run: Run) -> DataFrame:
+        """The rows of the claimed files that have not been taken from ``run`` since, whatever became of those."""
+        return self._held(self.table(), files, run)
+
+    @contextmanager
+    def kept_alive(self, claimed: DataFrame, run: Run) -> Iterator[None]:
+        """Renew a claim at every heartbeat for the length of a block, so that a slow run is not taken for dead."""
+        has_ended = Event()
+
+        def renew() -> None:
+            while not has_ended.wait(run.heartbeat.total_seconds()):
+                with suppress(ConcurrentWriteError):
+                    self.update(claimed.withColumns(replace(run, now=_clock()).stamp(F.col("state"))), holder=run)
+
+        renewals = Thread(target=renew, daemon=True)
+        renewals.start()
+        try:
+            yield
+        finally:
+            has_ended.set()
+            renewals.join()
+
     def claim_next(self, run: Run, size: int = CLAIM_SIZE) -> DataFrame:
         """Claim the ``size`` files that have waited longest."""
         return self.claim(lambda registry: backlog(registry).orderBy(*ARRIVAL_ORDER).limit(size), run)
 
     @retry_on_conflict
-    def update(self, updates: DataFrame, notes: Notes | None = None) -> None:
-        """Set state, job_id and last_updated from one row per ``id``. The state Deleted removes a file."""
-        self._apply(self.table(), updates, notes)
+    def update(self, updates: DataFrame, notes: Notes | None = None, holder: Run | None = None) -> None:
+        """Set state, job_id and last_updated from one row per ``id``. The state Deleted removes a file.
+
+        With a ``holder``, only the files that are ``still_held`` by it change.
+        """
+        table = self.table()
+        self._apply(table, self._held(table, updates, holder) if holder else updates, notes)
 
     @retry_on_conflict
     def requeue(self, choose: Choice, now: datetime) -> None:
         """Put the chosen files back in line."""
         table = self.table()
-        self._apply(table, choose(table.read()).withColumns({"state": F.lit(REGISTERED), "last_updated": moment(now)}))
+        waiting = choose(table.read()).withColumns({"state": F.lit(REGISTERED), "last_updated": moment(now)})
+        self._apply(table, waiting, {"claimed_by": None})
 
     def requeue_stuck(self, now: datetime, timeout: timedelta) -> None:
         """Put the files that a crashed run left Running or Ready back in line."""
         self.requeue(lambda registry: registry.where(lifecycle.is_stuck(now, timeout)), now)
 
+    @staticmethod
+    def _held(table: Table, files: DataFrame, run: Run) -> DataFrame:
+        if table.notes.get("claimed_by") == run.job_id:
+            return files
+        own = table.read().where((F.col("job_id") == run.job_id) & (F.col("state") != REGISTERED))
+        return files.join(broadcast_if_small(own.select("id")), "id", "left_semi")
+
     @staticmethod
     def _apply(table: Table, updates: DataFrame, notes: Notes | None = None) -> None:
         portion = table.holding(updates.select("id"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.model import OBJECT_ID, UNZIP, WORKBOOK
-from lakedock.operators.unpack import has_ending, unpack, unpack_level
+from lakedock.operators.unpack import csv_dialect, has_ending, unpack, unpack_level, with_content
+from lakedock.sources import storage
 from lakedock.sources.warehouse import Warehouse
 
 MAX_ZIP_DEPTH = 8
@@ -16,12 +18,14 @@ MAX_ZIP_DEPTH = 8
 
 def stage_zip_members(warehouse: Warehouse, objects: DataFrame) -> DataFrame:
     """Stage the members of each sound *.zip object. Damaged ones are listed apart, without content."""
-    return warehouse.stage(unpack(_named(objects, ".zip"), UNZIP), ["status"])
+    return _staged(warehouse, partial(unpack, _named(objects, ".zip"), UNZIP))
 
 
 def stage_sheets(warehouse: Warehouse, objects: DataFrame) -> DataFrame:
-    """Stage the first sheet of each sound *.xlsx object as CSV. Damaged ones are listed apart."""
-    return warehouse.stage(unpack(_named(objects, ".xlsx"), WORKBOOK), ["status"])
+    """Stage the first sheet of each sound *.xlsx object as pieces of CSV. Damaged ones are listed apart."""
+    dialect = csv_dialect(F.lit(","), F.lit("UTF-8"), skip_header=F.lit(False))
+    with storage.scratch_folder(warehouse.spark) as folder:
+        return warehouse.stage(with_content(unpack(_named(objects, ".xlsx"), WORKBOOK, folder, dialect)), ["status"])
 
 
 def stage_nested_members(warehouse: Warehouse, objects: DataFrame, max_depth: int = MAX_ZIP_DEPTH) -> DataFrame:
@@ -29,15 +33,21 @@ def stage_nested_members(warehouse: Warehouse, objects: DataFrame, max_depth: in
 
     Each level is written once, and the next reads back only the inner zips, spread over all tasks again.
     """
-    packed = _named(objects, ".zip").withColumn("member_path", F.array().cast("array<string>"))
+    packed = _named(objects, ".zip").selectExpr("*", "string(NULL) AS location", "array()::array<string> AS member_path")
     levels = []
     while True:
-        level = warehouse.stage(unpack_level(packed, max_depth), ["status"])
+        level = _staged(warehouse, partial(unpack_level, packed, max_depth))
         levels.append(level.where("status != 'packed'"))
         packed = level.where("status = 'packed'").drop("status")
         if packed.isEmpty():
             return reduce(DataFrame.unionByName, levels)
 
 
+def _staged(warehouse: Warehouse, members_with: Callable[[str], DataFrame]) -> DataFrame:
+    """Store members in a new staging area, given a function of the folder for the large ones."""
+    area = warehouse.staging_area()
+    return storage.store(warehouse.spark, members_with(storage.large_files(area)), area, ["status"])
+
+
 def _named(objects: DataFrame, ending: str) -> DataFrame:
     return objects.where(has_ending(F.col("key_path"), ending)).select(*OBJECT_ID, "content")

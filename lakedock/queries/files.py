@@ -60,11 +60,11 @@ def workbook_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = unpacking.stage_sheets(Warehouse.fresh(spark), Inputs(spark, data_dir).objects())
     rows = F.posexplode_outer(split_records(F.col("content").cast("string"), ","))
     return (
-        staged.select(*OBJECT_ID, rows.alias("index", "record"), "status")
+        staged.select(*OBJECT_ID, "rows_before", rows.alias("index", "record"), "status")
         .where("record IS NOT NULL OR status = 'damaged'")
         .select(
             *OBJECT_ID,
-            F.zeroifnull(F.col("index").cast("bigint") + 1).alias("row_no"),
+            F.zeroifnull(F.col("rows_before") + F.col("index") + 1).alias("row_no"),
             split_values(F.col("record"), ",").alias("cells"),
             "status",
         )

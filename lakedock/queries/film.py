@@ -11,6 +11,7 @@ from lakedock.sources.warehouse import Warehouse
 
 JOB_ID = "run-1"
 NOW = datetime(2025, 4, 1)
+CORRECTED_CATALOGS = ("entity_catalog_v2", "attribute_catalog_v2")
 
 KEYS = {
     "reviews": ["review_id"],
@@ -29,3 +30,12 @@ def warehouse_with(inputs: Inputs, tables: Iterable[str] = (), registry: bool =
     if registry:
         Registry(warehouse).adopt(inputs.read("file_reg"))
     return warehouse
+
+
+def save_as_tables(inputs: Inputs, trial: Warehouse) -> None:
+    """Store the film tables with Spark's own writer, below a fresh warehouse. Raises if a real table has such a name."""
+    inputs.spark.sql("CREATE DATABASE IF NOT EXISTS film")
+    for name in KEYS:
+        rows = inputs.read(name)
+        partition_by = ["is_current"] if "is_current" in rows.columns else []
+        rows.write.saveAsTable(f"film.{name}", "parquet", partitionBy=partition_by, path=f"{trial.root}/given/{name}")

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakedock.catalog import Catalog
-from lakedock.model import HISTORY, OVERWRITE
+from lakedock.model import HISTORY, OBJECT_ID, OVERWRITE
+from lakedock.operators.census import describe_named_tables
 from lakedock.plans.ingest import ingest, resume
 from lakedock.plans.loading import loaded_rows
 from lakedock.plans.merges import latest_changes
 from lakedock.plans.outcomes import open_failures, reconcile_tables
+from lakedock.plans.preparation import route_files
 from lakedock.plans.rebuild import rebuild_table
+from lakedock.plans.recovery import replay_discarded, retry_failed
 from lakedock.plans.registry import Registry, Run
-from lakedock.queries.film import JOB_ID, KEYS, warehouse_with
+from lakedock.queries.film import CORRECTED_CATALOGS, JOB_ID, KEYS, NOW, save_as_tables, warehouse_with
+from lakedock.session import checkpoint
 from lakedock.sources.inputs import Inputs
 from lakedock.sources.warehouse import Warehouse
 from lakedock.streaming.ingest import follow_queue, ingest_queue
@@ -33,6 +39,43 @@ def failed_file_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_failures(warehouse)
 
 
+def ingest_into_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the whole backlog to ordinary tables of Spark's catalog, and describe what any job reads from those by name.
+
+    The four film tables are stored as another job would have left them, the histories partitioned by is_current.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse, catalog = warehouse_with(inputs, registry=True), inputs.catalog()
+    # Opening a name frees it of the table of an earlier trial.
+    for entity in catalog.entities:
+        warehouse.target(entity.name)
+    save_as_tables(inputs, warehouse)
+    ingest(warehouse, catalog, inputs.store(), Run())
+    return checkpoint(describe_named_tables(catalog))
+
+
+def retry_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the backlog, retry all failed files under the corrected catalogs, and return how each retry ended."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, corrected = warehouse_with(inputs, KEYS, registry=True), _corrected_catalog(inputs)
+    ingest(warehouse, inputs.catalog(), inputs.store(), Run())
+    retried = retry_failed(warehouse, corrected, inputs.store(), Run(now=NOW))
+    files = retried.select("id", "previous_state", "table_id", "outcome", "final_state", "rows_read")
+    return _with_table_rows(files, warehouse, corrected)
+
+
+def replay_discarded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the backlog, replay its discarded files from the archive under the corrected catalogs, and list them.
+
+    This is how a feed that delivered before it was catalogued gets its early files loaded.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse, corrected = warehouse_with(inputs, KEYS, registry=True), _corrected_catalog(inputs)
+    route_files(warehouse, inputs.catalog(), inputs.store(), Run())
+    replayed = replay_discarded(warehouse, corrected, Run(now=NOW))
+    return _with_table_rows(replayed.select("id", *OBJECT_ID, "table_id", "outcome", "rows_read"), warehouse, corrected)
+
+
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a stopped run's files along with the backlog, and return what stays in the registry, and why.
 
@@ -61,7 +104,7 @@ def ingest_queue_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_continuously(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous job until it has caught up with the queue, and reconcile files and rows per table.
 
-    Each batch of messages registers its new landings and, if no other run is active, loads them.
+    It registers the new landings and, if no other run is active, loads them with the backlog and what dead runs left.
     """
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with(inputs, KEYS, registry=True)
@@ -112,13 +155,21 @@ def rebuild_cast_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_table(warehouse, catalog, "film.cast_credits", into="film.cast_credits_rebuilt").read()
 
 
+def _corrected_catalog(inputs: Inputs) -> Catalog:
+    return replace(inputs, catalogs=CORRECTED_CATALOGS).catalog()
+
+
+def _with_table_rows(files: DataFrame, warehouse: Warehouse, catalog: Catalog) -> DataFrame:
+    sizes = catalog.broadcast(reconcile_tables(warehouse, catalog).select("table_id", "table_rows"))
+    return files.join(sizes, "table_id", "left").select(*files.columns, "table_rows")
+
+
 def _load(spark: SparkSession, data_dir: str, name: str, default_scd_type: str) -> DataFrame:
     return loaded_rows(*_after_load(Inputs(spark, data_dir), name, default_scd_type), f"film.{name}")
 
 
 def _after_load(inputs: Inputs, name: str, default_scd_type: str) -> tuple[Warehouse, Catalog]:
-    entities = inputs.read("entity_catalog").fillna({"scd_type": default_scd_type})
-    catalog = Catalog(entities, inputs.read("attribute_catalog"))
+    catalog = inputs.catalog(default_scd_type)
     warehouse = warehouse_with(inputs, KEYS.keys() & {name}, registry=True)
     ingest(warehouse, catalog, inputs.store(), Run(), table=f"film.{name}")
     return warehouse, catalog

@@ -1 +1,9 @@
 """Where data is read from and written to."""
+
+from pyspark import cloudpickle
+
+from lakedock.sources import blobs, containers, members, pieces
+
+# These run inside tasks and travel with them, so that executors need no copy of this package.
+for _module in (blobs, containers, members, pieces):
+    cloudpickle.register_pickle_by_value(_module)

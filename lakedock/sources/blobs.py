@@ -1,46 +1,125 @@
-"""Running a Python function that gives whole files, once per row."""
+"""Files as rows. A small file is its ``content``; a larger one stays a file, and its row has its ``location``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import hashlib
+import io
+import posixpath
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
+from typing import BinaryIO
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+# Beyond this size, bytes travel in pieces or by location. It changes no result.
+PIECE_BYTES = 16 << 20
 BATCH_BYTES = 32 << 20
 
+_CHUNK_BYTES = 1 << 20
 
-def map_files(
-    rows: DataFrame, keep: Sequence[str], function: Callable[..., tuple], arguments: Sequence[Column], added: str
-) -> DataFrame:
-    """The ``keep`` columns, and the columns declared in ``added`` as ``function(*arguments)`` returns them.
 
-    A UDF would hold the results of a whole input batch at once, and a small batch of keys or zips can
-    stand for a huge amount of content. Here an output batch is sent as soon as it reaches BATCH_BYTES.
-    """
-    inputs = rows.select(*keep, F.struct(*(value.alias(f"_{n}") for n, value in enumerate(arguments))).alias("_inputs"))
-    added_fields = StructType.fromDDL(added)
-    schema = StructType([*inputs.schema[:-1], *added_fields])
-    added_types = to_arrow_schema(added_fields).types
+class StoreError(Exception):
+    """The store failed to deliver a file's bytes. That says nothing about the file, so the task must be run again."""
+
 
-    def bytes_in(value: object) -> int:
-        if isinstance(value, list | tuple):
-            return sum(map(bytes_in, value))
-        return len(value) if isinstance(value, bytes) else 0
+def per_file(function: Callable[..., object], result: str, wanted: Column, *arguments: Column) -> Column:
+    """``function(*arguments)`` in the ``wanted`` rows, else null. Nothing of the other rows reaches Python.
+
+    A small batch of keys or zips can stand for a huge amount of content, so results are sent back as soon as they
+    reach BATCH_BYTES.
+    """
+    result_type = to_arrow_type(DataType.fromDDL(result))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             results, held = [], 0
-            for done, values in enumerate(batch["_inputs"], 1):
-                results.append(function(*values.as_py().values()))
-                held += bytes_in(results[-1])
+            for done, values in enumerate(batch, 1):
+                results.append(function(*values.as_py().values()) if values.is_valid else None)
+                held += _bytes_in(results[-1])
                 if held >= BATCH_BYTES or done == len(batch):
-                    kept = batch[done - len(results) : done].columns[:-1]
-                    made = [pa.array(column, kind) for column, kind in zip(zip(*results), added_types)]
-                    yield pa.record_batch([*kept, *made], names=schema.names)
+                    yield pa.array(results, result_type)
                     results, held = [], 0
 
-    return inputs.mapInArrow(run, schema)
+    inputs = F.struct(*(value.alias(f"_{number}") for number, value in enumerate(arguments)))
+    # Otherwise Catalyst would repeat the call in every filter on its result.
+    return F.arrow_udf(run, result).asNondeterministic()(F.when(wanted, inputs))
+
+
+def below(root: str, path: str) -> str:
+    """The URI of a path below a root, which is a URI or a local folder."""
+    parts = urlsplit(root if urlsplit(root).scheme else Path(root).absolute().as_uri())
+    return parts._replace(path=f"{parts.path.rstrip('/')}/{quote(path)}").geturl()
+
+
+def open_file(content: bytes | None, location: str | None) -> BinaryIO:
+    """Random access to a row's bytes."""
+    return io.BytesIO(content) if location is None else io.BufferedReader(_StoredFile(location), _CHUNK_BYTES)
+
+
+def chunks_of(source: BinaryIO) -> Iterator[bytes]:
+    while chunk := source.read(_CHUNK_BYTES):
+        yield chunk
+
+
+def write_file(folder: str, chunks: Iterable[bytes]) -> str:
+    """Stream bytes to a new file below the URI ``folder``, and return its location. No two attempts share a name."""
+    location = below(folder, uuid.uuid4().hex)
+    file_system, path = FileSystem.from_uri(location)
+    file_system.create_dir(posixpath.dirname(path))
+    with file_system.open_output_stream(path) as sink:
+        for chunk in chunks:
+            sink.write(chunk)
+    return location
+
+
+def read_file(location: str) -> bytes:
+    with open_file(None, location) as source:
+        return b"".join(chunks_of(source))
+
+
+def size_and_sha256(location: str) -> tuple[int, str]:
+    with open_file(None, location) as source:
+        digest = hashlib.file_digest(source, "sha256")
+        return source.tell(), digest.hexdigest()
+
+
+class _StoredFile(io.RawIOBase):
+    """Tells the store's failures apart from the seeks to nowhere that a damaged zip causes."""
+
+    def __init__(self, location: str):
+        file_system, path = FileSystem.from_uri(location)
+        self._source, self._position = file_system.open_input_file(path), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = max(0, offset + (0, self._position, self._source.size())[whence])
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._source.size():
+            return 0
+        try:
+            data = self._source.read_at(len(buffer), self._position)
+        except OSError as error:
+            raise StoreError(str(error)) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+def _bytes_in(value: object) -> int:
+    if isinstance(value, list | tuple):
+        return sum(map(_bytes_in, value))
+    return len(value) if isinstance(value, bytes) else 0

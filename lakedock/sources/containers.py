@@ -2,75 +2,90 @@
 
 from __future__ import annotations
 
-import io
 import lzma
 import posixpath
 import re
 import struct
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
 from xml.etree import ElementTree
 
-# A file's members travel as one Spark row, and a row cannot reach 2 GiB.
-MAX_UNPACKED_BYTES = 2_000_000_000
-
-# What the standard library raises on cut, corrupt, encrypted or mislabelled content.
-DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-
+_CHUNK_BYTES = 1 << 16
 _CELL_ADDRESS = re.compile(r"([A-Z]{1,3})\d+")
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
+_STRING_NUMBER = re.compile(r"\s*[0-9]{1,18}\s*")
+
+# What zipfile and ElementTree raise on cut, corrupt, encrypted or mislabelled content.
+_UNZIPPING = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, OverflowError, RuntimeError)
+_PARSING = (ElementTree.ParseError, LookupError)
+
+
+class DamagedFileError(Exception):
+    """The bytes are not the sound zip or workbook that they were taken for."""
+
+
+def zip_members(source: BinaryIO) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """The name and the chunks of each file in directory order. Every checksum is tested, also of unread members."""
+    with _opened(source) as archive:
+        for entry in archive.infolist():
+            chunks = _chunks(archive, entry)
+            if not entry.filename.endswith("/"):
+                yield entry.filename, chunks
+            deque(chunks, maxlen=0)
+
+
+def first_sheet_as_csv(source: BinaryIO) -> Iterator[bytes]:
+    """The non-empty rows of an .xlsx workbook's first sheet, as lines of quoted UTF-8 CSV."""
+    with _opened(source) as archive:
+        for entry in archive.infolist():
+            deque(_chunks(archive, entry), maxlen=0)
+        workbook = _part_of_kind(_relations(archive, ""), "officeDocument") or "xl/workbook.xml"
+        relations = _relations(archive, workbook)
+        sheets = [dict(sheet.attrib) for sheet in _elements(archive, workbook, "sheet")]
+        ids = [value for sheet in sheets[:1] for name, value in sheet.items() if name.endswith("}id")]
+        if not ids or ids[0] not in relations:
+            raise DamagedFileError("the workbook has no sheet")
+
+        strings = _part_of_kind(relations, "sharedStrings") or "xl/sharedStrings.xml"
+        shared = [_text(item) for item in _elements(archive, strings, "si", required=False)]
+        for row in _elements(archive, relations[ids[0]][1], "row"):
+            if cells := _cells(row, shared):
+                yield _csv_line(cells).encode()
+
 
+@contextmanager
+def _as_damage(errors: tuple[type[Exception], ...]) -> Iterator[None]:
+    """Goes only around calls into the standard library, so that a mistake in this module is not blamed on a file."""
+    try:
+        yield
+    except (ValueError, *errors) as error:
+        raise DamagedFileError(f"{type(error).__name__}: {error}") from error
 
-def zip_members(content: bytes) -> list[tuple[str, bytes]]:
-    """The name and bytes of each file in directory order. Raises unless every checksum holds."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        entries = archive.infolist()
-        if sum(entry.file_size for entry in entries) > MAX_UNPACKED_BYTES:
-            raise ValueError(f"unpacks to more than {MAX_UNPACKED_BYTES} bytes")
-        members = [(entry.filename, archive.read(entry)) for entry in entries]
-    return [(name, data) for name, data in members if not name.endswith("/")]
 
+def _opened(source: BinaryIO) -> zipfile.ZipFile:
+    with _as_damage(_UNZIPPING):
+        return zipfile.ZipFile(source)
 
-def first_sheet_as_csv(content: bytes) -> bytes:
-    """The non-empty rows of an .xlsx workbook's first sheet, as quoted UTF-8 CSV."""
-    parts = dict(zip_members(content))
-    workbook = _part_of_kind(_relations(parts, ""), "officeDocument") or "xl/workbook.xml"
-    relations = _relations(parts, workbook)
-    sheet = ElementTree.fromstring(parts[workbook]).find("{*}sheets/{*}sheet")
-    if sheet is None:
-        raise ValueError("the workbook has no sheet")
-    (relation_id,) = (value for name, value in sheet.items() if name.endswith("}id"))
-    _, sheet_path = relations[relation_id]
 
-    strings = parts.get(_part_of_kind(relations, "sharedStrings") or "xl/sharedStrings.xml")
-    shared = [_text(item) for item in _elements(strings, "si")] if strings else []
-    rows = (_cells(row, shared) for row in _elements(parts[sheet_path], "row"))
-    return "".join(_csv_line(cells) for cells in rows if cells).encode()
+def _chunks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo | str) -> Iterator[bytes]:
+    with _as_damage(_UNZIPPING), archive.open(entry) as member:
+        while chunk := member.read(_CHUNK_BYTES):
+            yield chunk
 
 
-def _relations(parts: dict[str, bytes], source: str) -> dict[str, tuple[str, str]]:
+def _relations(archive: zipfile.ZipFile, source: str) -> dict[str, tuple[str, str]]:
     """The kind and path of each part that ``source`` points to, by relation id."""
     folder, name = posixpath.split(source)
-    listing = parts.get(posixpath.join(folder, "_rels", f"{name}.rels"), b"<none/>")
     return {
-        relation.attrib["Id"]: (
-            posixpath.basename(relation.attrib["Type"]),
-            posixpath.normpath(posixpath.join(folder, relation.attrib["Target"])).lstrip("/"),
+        relation.get("Id"): (
+            posixpath.basename(relation.get("Type", "")),
+            posixpath.normpath(posixpath.join(folder, relation.get("Target", ""))).lstrip("/"),
         )
-        for relation in ElementTree.fromstring(listing)
+        for relation in _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"), required=False)
     }
 
 
@@ -78,12 +93,25 @@ def _part_of_kind(relations: dict[str, tuple[str, str]], wanted: str) -> str | N
     return next((path for kind, path in relations.values() if kind == wanted), None)
 
 
-def _elements(xml: bytes, name: str) -> Iterator[ElementTree.Element]:
-    """The elements called ``name``, one at a time, so that a sheet is never held as a whole tree."""
-    for _, element in ElementTree.iterparse(io.BytesIO(xml)):
-        if element.tag.rpartition("}")[2] == name:
+def _elements(
+    archive: zipfile.ZipFile, part: str, name: str | None = None, required: bool = True
+) -> Iterator[ElementTree.Element]:
+    """A part's elements, or those called ``name``, one at a time, so that a sheet is never held as a whole tree."""
+    if part not in archive.namelist() or not archive.getinfo(part).file_size:
+        if required:
+            raise DamagedFileError(f"the workbook lacks {part}")
+        return
+    with archive.open(part) as xml:
+        for element in _parsed(xml):
+            if name in (None, element.tag.rpartition("}")[2]):
+                yield element
+                element.clear()
+
+
+def _parsed(xml: BinaryIO) -> Iterator[ElementTree.Element]:
+    with _as_damage(_PARSING):
+        for _, element in ElementTree.iterparse(xml):
             yield element
-            element.clear()
 
 
 def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str]:
@@ -96,6 +124,8 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str]:
         inline = cell.find(f"{space}is")
         value = cell.findtext(f"{space}v") if inline is None else _text(inline)
         if value and cell.get("t") == "s":
+            if not _STRING_NUMBER.fullmatch(value) or int(value) >= len(shared):
+                raise DamagedFileError(f"there is no shared string {value}")
             value = shared[int(value)]
         if value:
             cells[number] = value

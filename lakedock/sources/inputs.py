@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,8 @@ from lakedock.catalog import Catalog
 from lakedock.sources import storage
 from lakedock.sources.objects import Buckets, ObjectStore, ObjectTable
 
+CATALOGS = ("entity_catalog", "attribute_catalog")
+
 _SCHEMAS = {
     "queue_messages": model.QUEUE_MESSAGES,
     "file_reg": model.FILE_REGISTRY,
@@ -27,20 +29,23 @@ class Inputs:
     """Read-only access to the datasets. Each may be a single file or a folder of files.
 
     With ``buckets``, a URI for each bucket, jobs read objects from there and not from landed_objects.
-    ``files_per_batch`` bounds the micro-batches of streams.
+    ``files_per_batch`` bounds the micro-batches of streams. ``catalogs`` names the datasets that serve as
+    the entity and the attribute catalog.
     """
 
     spark: SparkSession
     folder: str
     buckets: Mapping[str, str] | None = None
     files_per_batch: int | None = None
+    catalogs: Sequence[str] = CATALOGS
 
     def has(self, name: str) -> bool:
         return storage.exists(self.spark, f"{self.folder}/{name}.parquet")
 
-    def read(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else self.spark.read
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+    def read(self, name: str, like: str | None = None) -> DataFrame:
+        """A dataset, in the schema that it or the one that it is ``like`` is known to have."""
+        schema = _SCHEMAS.get(like or name)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
         """The dataset as a stream that picks up files as they are added."""
@@ -50,8 +55,8 @@ class Inputs:
         # The file source refuses the plain path of a single file, but takes a glob that matches one.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
-    def catalog(self) -> Catalog:
-        return Catalog(self.read("entity_catalog"), self.read("attribute_catalog"))
+    def catalog(self, default_scd_type: str | None = None) -> Catalog:
+        return Catalog(*map(self.read, self.catalogs, CATALOGS), default_scd_type)
 
     def objects(self) -> DataFrame:
         return self.read("landed_objects")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -14,15 +14,16 @@ from lakedock.functions.columns import columns
 from lakedock.model import OBJECT_ID
 from lakedock.session import shuffle_partitions
 from lakedock.skew import join_bulky
-from lakedock.sources.blobs import map_files
-
-# An object travels as one Spark row, and its text as one Java string, which holds half as much as a row.
-MAX_OBJECT_BYTES = 1_000_000_000
+from lakedock.sources import blobs
 
 
 class ObjectStore(Protocol):
-    def fetch(self, files: DataFrame) -> DataFrame:
-        """Add the ``content`` at each row's bucket and key_path. Rows without an object are left out."""
+    def fetch(self, files: DataFrame, folder: str, together: Sequence[str] = ()) -> DataFrame:
+        """Add the ``size`` of the object at each row's bucket and key_path, and its ``content`` or ``location``.
+
+        An object that is too large for a row is copied below the URI ``folder``. Rows without an object are left
+        out. Where that moves no bytes, rows that are equal in the columns ``together`` come out in few tasks.
+        """
 
 
 @dataclass(frozen=True)
@@ -31,38 +32,39 @@ class ObjectTable:
 
     objects: DataFrame
 
-    def fetch(self, files: DataFrame) -> DataFrame:
+    def fetch(self, files: DataFrame, folder: str, together: Sequence[str] = ()) -> DataFrame:
         # An inner join lets Spark broadcast a small claim and leave the bytes where they are.
-        return join_bulky(files, self.objects.select(*OBJECT_ID, "content"), OBJECT_ID)
+        fetched = join_bulky(files, self.objects.select(*OBJECT_ID, "content"), OBJECT_ID)
+        return fetched.withColumns({"size": F.length("content").cast("bigint"), "location": F.lit(None).cast("string")})
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """Objects as files below a URI per bucket, such as ``s3://raw-landing`` or a mounted folder.
+    """Objects of any size as files below a URI per bucket, such as ``s3://raw-landing`` or a mounted folder.
 
-    Tasks read exactly the files that are asked for, so a bucket is never listed. A file of more than
-    MAX_OBJECT_BYTES is not fetched: it fails alone, where reading it would fail the whole run.
+    Tasks read exactly the files that are asked for, so a bucket is never listed.
     """
 
     roots: Mapping[str, str]
 
-    def fetch(self, files: DataFrame) -> DataFrame:
+    def fetch(self, files: DataFrame, folder: str, together: Sequence[str] = ()) -> DataFrame:
         roots, connections = dict(self.roots), {}
 
-        def read(bucket: str, key_path: str) -> tuple[bytes | None]:
-            if bucket not in roots or ".." in key_path.split("/"):
-                return (None,)
+        def read(bucket: str, key_path: str) -> tuple[bytes | None, int, str | None] | None:
             if bucket not in connections:
                 connections[bucket] = fs.FileSystem.from_uri(roots[bucket])
             file_system, root = connections[bucket]
-            path = f"{root}/{key_path}"
-            found = file_system.get_file_info(path)
-            if not found.is_file or found.size > MAX_OBJECT_BYTES:
-                return (None,)
-            with file_system.open_input_file(path) as source:
-                return (source.read(),)
-
+            found = file_system.get_file_info(f"{root}/{key_path}")
+            if not found.is_file:
+                return None
+            with file_system.open_input_file(found.path) as source:
+                if source.size() <= blobs.PIECE_BYTES:
+                    return source.read(), source.size(), None
+                return None, source.size(), blobs.write_file(folder, blobs.chunks_of(source))
+
+        is_inside = F.col("bucket").isin(list(roots)) & ~F.array_contains(F.split("key_path", "/"), "..")
+        found = blobs.per_file(read, "content binary, size bigint, location string", is_inside, *columns(OBJECT_ID))
         # The rows are tiny and the files are not, so the number of tasks is not left to adaptive execution.
-        files = files.repartition(shuffle_partitions(files.sparkSession))
-        fetched = map_files(files, files.columns, read, columns(OBJECT_ID), "content binary")
-        return fetched.where(F.col("content").isNotNull())
+        spread = F.xxhash64(*columns(files.columns))
+        files = files.repartitionByRange(shuffle_partitions(files.sparkSession), *together, spread)
+        return files.withColumn("_found", found).where("_found IS NOT NULL").select(*columns(files.columns), "_found.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,10 +29,20 @@ def store(spark: SparkSession, rows: DataFrame, folder: str, partition_by: Seque
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def large_files(folder: str) -> str:
+    """Where a Parquet folder of files keeps those that are too large for a row. Spark's reader passes it over."""
+    return f"{folder}/_large"
+
+
+def spill_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder."""
+    return unused_folder(f"{shared_root(spark)}/lakedock-scratch")
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new path in the shared folder. Whatever is written there goes at the end of the block."""
-    folder = unused_folder(f"{shared_root(spark)}/lakedock-scratch")
+    """A ``spill_folder`` that goes at the end of the block."""
+    folder = spill_folder(spark)
     try:
         yield folder
     finally:
@@ -55,6 +66,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """The location as PyArrow takes it, for tasks that read or write single files."""
+    return quote(qualified(spark, location), safe="/:@")
+
+
 def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     file_system, path = _locate(spark, pattern)
     return (status.getPath().toString() for status in file_system.globStatus(path) or ())

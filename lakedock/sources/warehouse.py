@@ -6,11 +6,14 @@ from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakedock.model import ARCHIVED_FILES
 from lakedock.session import shared_root, unused_folder
+from lakedock.sources import storage
 from lakedock.sources.named import TRIALS, open_table
-from lakedock.sources.storage import store
+from lakedock.sources.objects import ObjectStore
 from lakedock.sources.table import Table
 
 
@@ -36,26 +39,29 @@ class Warehouse:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return Table(self.spark, f"{self.root}/control/{_folder_name(name)}", schema=schema)
 
-    def archive(self, originals: DataFrame) -> DataFrame:
-        """Store one batch of raw files, arranged by ``name`` and ``subfolder``, and by ``table_id`` once routed.
+    def archive(self, files: DataFrame, objects: ObjectStore) -> DataFrame:
+        """Copy the objects of one batch of files, arranged by ``name`` and ``subfolder``, and by ``table_id`` once routed.
 
-        The bytes are shuffled to their folders, with large folders split. Otherwise every task would
-        write a file into every folder.
+        The task that fetches an object also writes it, so no bytes are shuffled to their folders.
         """
-        levels = [level for level in ("name", "subfolder", "table_id") if level in originals.columns]
-        return store(self.spark, originals.hint("rebalance", *levels), unused_folder(f"{self.root}/archive"), levels)
-
-    def archived(self, table_id: int) -> DataFrame:
-        """Every archived copy of one entity's files. There must be at least one."""
-        copies = self.spark.read.parquet(f"{self.root}/archive/*/name=*/subfolder=*/table_id={table_id:d}")
-        return copies.selectExpr("*", f"{table_id:d}L AS table_id")
+        folder = unused_folder(f"{self.root}/archive")
+        levels = [level for level in ("name", "subfolder", "table_id") if level in files.columns]
+        originals = objects.fetch(files, storage.uri(self.spark, storage.large_files(folder)), together=levels)
+        return storage.store(self.spark, originals, folder, levels)
+
+    def archived(self, table_id: int | None) -> DataFrame:
+        """Every archived copy of one entity's files, or with None of the files that routing discarded."""
+        level = "__HIVE_DEFAULT_PARTITION__" if table_id is None else f"{table_id:d}"
+        folders = f"{self.root}/archive/*/name=*/subfolder=*/table_id={level}"
+        copies = self.spark.read.schema(ARCHIVED_FILES).parquet(*[folders] * any(storage.matching(self.spark, folders)))
+        return copies.select("*", F.lit(table_id).cast("bigint").alias("table_id"), F.col("_metadata.file_path").alias("copy"))
 
     def staging_area(self) -> str:
         return unused_folder(f"{self.root}/staging")
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store rows in a new staging area. Staged files are rows, so their names never become paths."""
-        return store(self.spark, rows, self.staging_area(), partition_by)
+        return storage.store(self.spark, rows, self.staging_area(), partition_by)
 
     def stream_position(self, stream: str) -> str:
         return f"{self.root}/streams/{_folder_name(stream)}"

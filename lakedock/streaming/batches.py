@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakedock.plans.merges import upsert_rows
 from lakedock.sources.storage import scratch_table
@@ -31,16 +32,16 @@ class Batch:
         return table.notes.get(f"stream:{self.stream}", -1) < self.number
 
 
-def run_batches(
+@contextmanager
+def running_batches(
     rows: DataFrame,
     warehouse: Warehouse,
     name: str,
     handle: Callable[[Batch], None],
-    *,
     every: str | None = None,
     output_mode: str = "append",
-) -> None:
-    """Pass each micro-batch to ``handle``. Input counts as consumed only after that has returned.
+) -> Iterator[StreamingQuery]:
+    """For the length of a block, pass each micro-batch to ``handle``. Input counts as consumed once that has returned.
 
     The stream goes on where the one called ``name`` left off. It stops when its source is drained,
     unless ``every`` gives an interval such as '1 minute'.
@@ -53,7 +54,14 @@ def run_batches(
         with scratch_table(warehouse.spark, batch) as stored:
             handle(Batch(stored, name, number))
 
-    _run(rows.writeStream.outputMode(output_mode).foreachBatch(on_batch), warehouse, name, every)
+    with _running(rows.writeStream.outputMode(output_mode).foreachBatch(on_batch), warehouse, name, every) as query:
+        yield query
+
+
+def run_batches(rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[Batch], None], **options: str | None) -> None:
+    """Wait for the end of ``running_batches``."""
+    with running_batches(rows, warehouse, name, handle, **options) as query:
+        query.awaitTermination()
 
 
 def append_stream(warehouse: Warehouse, rows: DataFrame, name: str, every: str | None = None) -> Table:
@@ -64,7 +72,8 @@ def append_stream(warehouse: Warehouse, rows: DataFrame, name: str, every: str |
         if batch.is_new_to(table):
             table.append(batch.rows, batch.notes)
 
-    _run(rows.writeStream.foreachBatch(append), warehouse, name, every)
+    with _running(rows.writeStream.foreachBatch(append), warehouse, name, every) as query:
+        query.awaitTermination()
     return warehouse.control(name, rows.schema)
 
 
@@ -82,10 +91,11 @@ def maintain_aggregate(
     return warehouse.control(name, aggregate.schema)
 
 
-def _run(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> None:
+@contextmanager
+def _running(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> Iterator[StreamingQuery]:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", warehouse.stream_position(name)).start()
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()

@@ -9,18 +9,20 @@ from __future__ import annotations
 import logging
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.model import OBJECT_ID, REGISTERED, RUNNING
+from lakedock.model import OBJECT_ID, READY, RUNNING
 from lakedock.operators import lifecycle
 from lakedock.operators.arrivals import LandingZone
 from lakedock.plans.arrivals import register_once
 from lakedock.plans.ingest import ingest
+from lakedock.plans.loading import HistoryRule
+from lakedock.plans.outcomes import with_failure
 from lakedock.plans.registry import Registry, Run
 from lakedock.sources.inputs import Inputs
 from lakedock.sources.warehouse import Warehouse
-from lakedock.streaming.batches import Batch, run_batches
+from lakedock.streaming.batches import Batch, running_batches
 from lakedock.streaming.queue import drain_queue, inspect_stream, quarantine_batch
 
 log = logging.getLogger(__name__)
@@ -32,7 +34,7 @@ _EVENT_ORDER = ["created", *OBJECT_ID, "id"]
 def ingest_queue(warehouse: Warehouse, inputs: Inputs, run: Run) -> None:
     """Register everything that the queue announces, and when it is empty, load those files."""
     drain_queue(warehouse, inputs.stream("queue_messages"), run.job_id)
-    _ingest_if_idle(warehouse, inputs, run, abandoned=F.lit(False))
+    _ingest_if_idle(warehouse, inputs, run, abandoned=F.lit(False), rule=HistoryRule())
 
 
 def follow_queue(
@@ -43,28 +45,41 @@ def follow_queue(
     zone: LandingZone = LandingZone(),
     timeout: timedelta = timedelta(hours=1),
     every: str | None = None,
+    poll: timedelta = timedelta(seconds=15),
 ) -> None:
-    """With each batch of messages, register its new landings and, if no other run is active, load.
+    """Register new landings as their messages arrive, and load whenever files wait and no other run is active.
 
-    Each landing is loaded once, however often and in whichever shape it is announced. Catalogs and
-    objects are read anew for each batch. A run that has been silent for ``timeout`` counts as dead,
-    and its files are taken over.
+    With ``every``, the registry is looked at after each ``poll``, whether or not a message came. Without it, the
+    job loads once, when it has caught up with the queue. Catalogs and objects are read anew for each load.
+
+    Each landing is loaded once, however often and in whichever shape it is announced. A run that has sent no
+    heartbeat for ``timeout`` counts as dead, and its Running and Ready files are taken over, except those that
+    it reported as failed. A file that is older than a history row which it would close ends as 'late' and stays
+    Ready; a rebuild merges it in its place, and ``retry_failed`` as of that moment.
     """
 
-    def handle(batch: Batch) -> None:
-        run = Run(job_id)
+    def register(batch: Batch) -> None:
         quarantine_batch(warehouse, batch)
         register_once(warehouse, batch.rows, zone, job_id)
-        _ingest_if_idle(warehouse, inputs, run, abandoned=lifecycle.is_stuck(run.now, timeout))
-
-    run_batches(inspect_stream(inputs.stream("queue_messages")), warehouse, "continuous_ingest", handle, every=every)
-
 
-def _ingest_if_idle(warehouse: Warehouse, inputs: Inputs, run: Run, abandoned: Column) -> None:
-    wanted = run.may_take(RUNNING) | ((F.col("state") == RUNNING) & abandoned)
-    as_seen = Registry(warehouse).read().withColumn("state", F.when(wanted, REGISTERED).otherwise(F.col("state")))
-    gate = lifecycle.gate(as_seen).first()
-    if gate.may_start:
-        ingest(warehouse, inputs.catalog(), inputs.store(), run, wanted=wanted, order=_EVENT_ORDER)
-    else:
-        log.info("not loading: %d files are waiting, %d belong to another run", gate.registered, gate.running)
+    messages = inspect_stream(inputs.stream("queue_messages"))
+    with running_batches(messages, warehouse, "continuous_ingest", register, every) as query:
+        goes_on = True
+        while goes_on:
+            query.awaitTermination(poll.total_seconds() if every else None)
+            goes_on, run = query.isActive, Run(job_id)
+            _ingest_if_idle(warehouse, inputs, run, lifecycle.is_stuck(run.now, timeout), HistoryRule(hold_late=True))
+
+
+def _ingest_if_idle(warehouse: Warehouse, inputs: Inputs, run: Run, abandoned: Column, rule: HistoryRule) -> None:
+    def unsettled(registry: DataFrame) -> DataFrame:
+        return with_failure(warehouse, registry).where(F.col("failure").isNull())
+
+    is_free = run.may_take(RUNNING, READY) | abandoned
+    is_busy = (F.col("state") == RUNNING) & ~is_free
+    waiting, busy = unsettled(Registry(warehouse).read()).agg(F.count_if(is_free), F.count_if(is_busy)).first()
+    if waiting and busy:
+        log.info("not loading: %d files are waiting, %d belong to another run", waiting, busy)
+    elif waiting:
+        catalog, store = inputs.catalog(), inputs.store()
+        ingest(warehouse, catalog, store, run, wanted=lambda rows: unsettled(rows).where(is_free), order=_EVENT_ORDER, rule=rule)

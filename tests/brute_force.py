@@ -157,12 +157,12 @@ def read(data_dir, name):
 class Store:
     """The catalogs and landed objects of one input folder."""
 
-    def __init__(self, data_dir):
+    def __init__(self, data_dir, edition=""):
         self.data_dir = data_dir
-        self.entities = sorted(read(data_dir, "entity_catalog"), key=lambda entity: entity["table_id"])
+        self.entities = sorted(read(data_dir, f"entity_catalog{edition}"), key=lambda entity: entity["table_id"])
         self.objects = {(row["bucket"], row["key_path"]): row for row in read(data_dir, "landed_objects")}
         self.columns = defaultdict(list)
-        for attribute in sorted(read(data_dir, "attribute_catalog"), key=lambda row: row["ordinal_pos"]):
+        for attribute in sorted(read(data_dir, f"attribute_catalog{edition}"), key=lambda row: row["ordinal_pos"]):
             self.columns[attribute["table_id"]].append(attribute)
 
     def route(self, key_path):
@@ -212,11 +212,13 @@ class Store:
     def knows_encoding(entity):
         return (entity["file_encd"] or "UTF-8").upper() in ENCODINGS
 
-    def ingest(self, files):
+    def ingest(self, files, tables=None):
         """Load files in the given order. Returns each one's outcome, and the rows of every table by name."""
         targets, outcomes = {}, []
         for entity in self.entities:
-            if entity["database_nm"] == "film" and entity["table_nm"] in EXISTING_TABLES:
+            if table_name(entity) in (tables or {}):
+                targets[table_name(entity)] = self._target(entity, tables[table_name(entity)])
+            elif entity["database_nm"] == "film" and entity["table_nm"] in EXISTING_TABLES:
                 targets[table_name(entity)] = self._target(entity, read(self.data_dir, entity["table_nm"]))
         for file in files:
             entity = self.route(file["key_path"])

@@ -6,7 +6,7 @@ import pytest
 
 from lakedock.session import build_session
 from lakedock.skew import ROWS_PER_SLICE_SETTING
-from lakedock.sources import storage
+from lakedock.sources import blobs, storage
 from lakedock.sources.warehouse import Warehouse
 from tests.helpers import STOPPED
 
@@ -49,6 +49,12 @@ def tiny_slices(configure):
     configure({ROWS_PER_SLICE_SETTING: "3"})
 
 
+@pytest.fixture
+def tiny_pieces(monkeypatch):
+    """Make even a file of a few bytes travel by location and in pieces, as one of many gigabytes does."""
+    monkeypatch.setattr(blobs, "PIECE_BYTES", 8)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """An empty warehouse. The names that its tables take in the session's catalog are free again afterwards."""

@@ -1,3 +1,5 @@
+from itertools import product
+
 from pyspark.sql import functions as F
 
 from lakedock import model
@@ -58,6 +60,21 @@ def test_drafts_recover_entities_that_were_taken_out_of_the_catalog(spark, data_
         for (drafted_name, drafted_type), (name, type_nm) in columns:
             assert drafted_name == name or not entity.has_header
             assert drafted_type == type_nm or (drafted_type, type_nm) == ("long", "integer") or name == "fee"
+    for feed, table in {"crew": "crew_credits", **tables, **{name: name for name in ("genres", "movies", "reviews")}}.items():
+        layouts = real.layout(real.entity(f"film.{table}")), (draft := as_catalog(drafts, feed)).layout(draft.entities[0])
+        true_key, drafted_key = ([name in layout.keys for name, _ in layout.columns] for layout in layouts)
+        assert drafted_key == true_key, feed
+
+
+def test_a_key_may_be_any_set_of_columns_and_show_only_across_files(spark):
+    def csv(rows):
+        return "\n".join(["note,a,b,c,d", *(",".join(map(str, row)) for row in rows)]).encode()
+
+    contents = {"wide_1.csv": csv(("x", *values) for values in product(range(4), repeat=4))}
+    contents |= {f"single_{number}.csv": csv([("xy"[number % 2], 1, 1, number, 1)]) for number in range(20)}
+    keys = draft_catalog(objects(spark, contents), catalog_of(spark, [])).where("primary_key_ind")
+    expected = {("single", "c", 1.0, 1.0), *(("wide", name, 1.0, 1.0) for name in "abcd")}
+    assert set(keys.select("table_nm", "col_nm", "key_uniqueness", "key_stability").collect()) == expected
 
 
 def test_a_draft_reads_its_own_feed(spark):
@@ -72,7 +89,12 @@ def test_a_draft_reads_its_own_feed(spark):
     }
     catalog = catalog_of(spark, [entity_row(7, "items")], attribute_rows(7, {"id": "long", "name": "string"}))
     drafts = draft_catalog(objects(spark, contents), catalog)
-    assert dict(drafts.select("table_nm", "known_table_id").collect()) == {"sales_eu": None, "copy_of_items": 7}
+    assert set(drafts.select("table_nm", "known_table_id", "not_drafted").collect()) == {
+        ("sales_eu", None, None),
+        ("copy_of_items", 7, None),
+        ("notes", None, "one column, or an unusual delimiter"),
+        ("scan", None, "not text"),
+    }
 
     draft = as_catalog(drafts, "sales_eu")
     assert draft.layout(draft.entities[0]).keys == ["shop", "day"]

@@ -13,6 +13,7 @@ ALWAYS_REPORT = {
     "column_profile",
     "feed_freshness",
     "ingest_continuously",
+    "ingest_into_named_tables",
     "ingest_queue_to_tables",
     "pattern_coverage",
     "schema_from_attributes",
@@ -28,7 +29,7 @@ def empty_dir(small_data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for dataset in Path(small_data_dir).glob("*.parquet"):
         rows = pq.read_table(dataset)
-        pq.write_table(rows if dataset.stem.endswith("_catalog") else rows[:0], folder / dataset.name)
+        pq.write_table(rows if "_catalog" in dataset.stem else rows[:0], folder / dataset.name)
     return str(folder)
 
 

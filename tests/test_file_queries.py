@@ -5,8 +5,8 @@ from itertools import zip_longest
 
 import pytest
 
-from lakedock.operators.records import BULK_FILE_BYTES
 from lakedock.queries import files
+from lakedock.sources import blobs
 from tests import brute_force
 from tests.brute_force import data_records
 from tests.helpers import assert_same_rows, dicts
@@ -52,9 +52,16 @@ def test_csv_records(spark, data_dir, store):
     assert_same_rows(files.csv_records(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("bulk_bytes", [BULK_FILE_BYTES, 500])
-def test_csv_scan_reviews(spark, data_dir, store, monkeypatch, bulk_bytes):
-    monkeypatch.setattr("lakedock.operators.records.BULK_FILE_BYTES", bulk_bytes)
+@pytest.mark.parametrize(
+    "query", [files.preview_files, files.reject_bad_rows, files.unzip_members, files.unzip_nested_archives, files.workbook_to_csv]
+)
+def test_the_size_of_pieces_changes_no_result(spark, small_data_dir, monkeypatch, query):
+    whole = dicts(query(spark, small_data_dir))
+    monkeypatch.setattr(blobs, "PIECE_BYTES", 60)
+    assert_same_rows(query(spark, small_data_dir), whole)
+
+
+def test_csv_scan_reviews(spark, data_dir, store):
     assert_same_rows(files.csv_scan_reviews(spark, data_dir), [row for _, row in typed_rows(store, "film.reviews")])
 
 

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from copy import deepcopy
 from operator import itemgetter
 
 import pytest
@@ -68,7 +69,7 @@ def test_failed_file_notices_name_a_key_that_a_conflicting_file_repeats(spark, d
     }
     store = Store(data_dir)
     for notice in (row for row in notices.values() if row["outcome"] == "conflict"):
-        key = json.loads(notice["error"][notice["error"].index("{") :])
+        key = json.loads(notice["clashing_key"])
         entity = store.route(notice["key_path"])
         csvs = store.csvs(entity, store.objects[notice["bucket"], notice["key_path"]]["content"])
         rows = [store.typed(entity, fields) for fields in brute_force.data_records(entity, csvs)]
@@ -98,6 +99,51 @@ def test_a_run_leaves_every_table_and_the_registry_as_loading_one_by_one_does(sp
     assert_same_rows(Registry(warehouse).read().select("id", "state"), expected)
 
 
+def test_ingest_into_named_tables(spark, data_dir, one_by_one):
+    _, tables = one_by_one
+    expected = [
+        {
+            "target_table": name,
+            "position": position,
+            "col_nm": column,
+            "table_rows": len(rows),
+            "null_values": sum(row[column] is None for row in rows),
+            "distinct_values": len(bag([row[column] for row in rows if row[column] is not None])),
+        }
+        for name, rows in tables.items()
+        for position, column in enumerate(rows[0], 1)
+    ]
+    assert_same_rows(loads.ingest_into_named_tables(spark, data_dir).select(*expected[0]), expected)
+    assert_same_rows(spark.newSession().table("film.movies"), tables["film.movies"])
+    assert sorted(spark.sql("SHOW PARTITIONS film.movies").collect()) == [("is_current=false",), ("is_current=true",)]
+
+
+def under_corrected_catalogs(data_dir, files, tables=None):
+    store = Store(data_dir, edition="_v2")
+    outcomes, tables = store.ingest([{**file, "created": film.NOW} for file in files], tables)
+    names = {entity["table_id"]: brute_force.table_name(entity) for entity in store.entities}
+    for file, outcome in zip(files, outcomes):
+        rows = tables.get(names.get(outcome["table_id"]))
+        yield {**file, **outcome, "previous_state": file["state"], "table_rows": None if rows is None else len(rows)}
+
+
+def test_retry_failed_files(spark, data_dir, one_by_one):
+    outcomes, tables = one_by_one
+    left = {row["id"]: row["final_state"] for row in outcomes}
+    files = ({**file, "state": left.get(file["id"], file["state"])} for file in in_load_order(data_dir, "Registered", "Failed", "Ready"))
+    expected = under_corrected_catalogs(data_dir, [file for file in files if file["state"]], deepcopy(tables))
+    retried = loads.retry_failed_files(spark, data_dir)
+    assert_same_rows(retried, [{name: row[name] for name in retried.columns} for row in expected])
+
+
+def test_replay_discarded_files(spark, data_dir):
+    store = Store(data_dir)
+    waiting = (file for file in in_load_order(data_dir, "Registered") if (file["bucket"], file["key_path"]) in store.objects)
+    expected = under_corrected_catalogs(data_dir, [file for file in waiting if not store.route(file["key_path"])])
+    replayed = loads.replay_discarded_files(spark, data_dir)
+    assert_same_rows(replayed, [{name: row[name] for name in replayed.columns} for row in expected])
+
+
 def test_ingest_resume_after_stop(spark, data_dir):
     outcomes, _ = Store(data_dir).ingest(in_load_order(data_dir, "Registered", "Running", "Ready"))
     ended = {row["id"]: row for row in outcomes}
@@ -118,7 +164,8 @@ def test_ingest_queue_to_tables(spark, data_dir):
 
 def test_ingest_continuously_loads_the_backlog_the_abandoned_files_and_each_new_landing(spark, data_dir):
     store = Store(data_dir)
-    files = in_load_order(data_dir, "Registered", "Running") + dicts(arrivals.register_arrivals_once(spark, data_dir))
+    files = in_load_order(data_dir, "Registered", "Running", "Ready")
+    files += dicts(arrivals.register_arrivals_once(spark, data_dir))
     files.sort(key=itemgetter("created", "bucket", "key_path"))
     assert_same_rows(loads.ingest_continuously(spark, data_dir), list(reconciliation(store, *store.ingest(files))))
 

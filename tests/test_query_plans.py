@@ -6,6 +6,9 @@ import pytest
 
 from lakedock import queries
 from lakedock.operators import scd1
+from lakedock.operators.routing import route
+from lakedock.operators.unpack import to_csvs
+from lakedock.sources.inputs import Inputs
 from tests.helpers import plan_of
 
 
@@ -42,6 +45,24 @@ def test_reports_on_the_store_never_shuffle_its_bytes(plan, name):
     assert shuffled and "content" not in shuffled
 
 
+@pytest.mark.parametrize("name", ["csv_scan_reviews", "csv_records", "column_profile", "preview_files", "header_drift"])
+def test_the_bytes_are_read_once_and_only_those_of_packed_or_large_files_reach_python(plan, name):
+    text = plan(name)
+    assert len(re.findall("ReadSchema: .*content:binary", text)) == 1 and "MapInArrow" not in text
+    assert all(call.startswith("CASE WHEN") for call in re.findall(r"Arguments: \[run\((.*)", text))
+
+
+@pytest.mark.parametrize(("buckets", "most_shuffles"), [({"raw-landing": "/bucket"}, 0), (None, 1)])
+def test_fetching_and_unpacking_shuffle_the_bytes_only_to_join_a_table_of_them(
+    spark, small_data_dir, configure, tmp_path, buckets, most_shuffles
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    inputs = Inputs(spark, small_data_dir, buckets)
+    fetched = inputs.store().fetch(route(inputs.read("file_reg"), inputs.catalog()), str(tmp_path), ["table_id"])
+    text = plan_of(to_csvs(fetched, inputs.catalog().entities, str(tmp_path)))
+    assert len(re.findall(r"Exchange\nInput .*content#", text)) == most_shuffles
+
+
 @pytest.mark.parametrize("name", ["drain_backlog_batches", "reviews_with_movie_version", "scd1_change_feed"])
 def test_ordered_work_needs_no_single_task_and_no_pairs(plan, tiny_slices, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan(name))

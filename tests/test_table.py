@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakedock.plans.merges import latest_changes, upsert_rows
 from lakedock.sources import key_ranges, storage
+from lakedock.sources.objects import Buckets
 from lakedock.sources.pointer import ConcurrentWriteError
 from lakedock.sources.table import Table
 from lakedock.sources.warehouse import Warehouse
@@ -169,9 +170,12 @@ def test_a_partitioned_folder_is_adopted_with_its_partition_values(spark, wareho
 
 
 def test_the_archive_does_not_get_a_data_file_from_every_task(spark, warehouse, tmp_path):
-    originals = spark.range(6, numPartitions=6).selectExpr("'feed' AS name", "'202503' AS subfolder", "X'' AS content")
-    assert warehouse.archive(originals).count() == 6
-    assert len(list(tmp_path.glob("warehouse/archive/*/name=feed/subfolder=202503/*.parquet"))) == 1
+    (tmp_path / "file").write_bytes(b"")
+    files = spark.range(400, numPartitions=8).selectExpr(
+        "id", "'b' AS bucket", "'file' AS key_path", "'feed' || id % 10 AS name", "'202503' AS subfolder"
+    )
+    assert warehouse.archive(files, Buckets({"b": str(tmp_path)})).count() == 400
+    assert len(list(tmp_path.glob("warehouse/archive/*/name=*/subfolder=202503/*.parquet"))) < 10 + 8
 
 
 def test_large_files_are_not_buffered_by_the_hundred(spark, tmp_path):

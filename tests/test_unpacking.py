@@ -1,3 +1,4 @@
+import io
 import random
 import zipfile
 from contextlib import suppress
@@ -5,9 +6,12 @@ from contextlib import suppress
 import pytest
 
 from lakedock import model
+from lakedock.functions.delimited import split_records
+from lakedock.functions.encodings import decode_text
 from lakedock.plans import unpacking
 from lakedock.sources import blobs, containers
-from tests.helpers import frame, object_row, zipped
+from lakedock.sources.pieces import record_pieces
+from tests.helpers import evaluate, frame, object_row, zipped
 
 
 def workbook(sheet_data, strings=""):
@@ -28,6 +32,14 @@ def workbook(sheet_data, strings=""):
     )
 
 
+def members(content):
+    return {name: b"".join(chunks) for name, chunks in containers.zip_members(io.BytesIO(content))}
+
+
+def sheet(content):
+    return b"".join(containers.first_sheet_as_csv(io.BytesIO(content)))
+
+
 def objects(spark, contents):
     return frame(spark, model.LANDED_OBJECTS, [object_row(name, content) for name, content in contents.items()])
 
@@ -39,34 +51,58 @@ def test_cells_keep_their_text_and_their_column():
         '<row><c r="AB9" t="inlineStr"><is><t> a_x000D_\nb </t></is></c></row>',
         '<si><r><t>say </t></r><r><t>"hi"</t></r><rPh><t>hint</t></rPh></si><si><t/></si>',
     )
-    assert containers.first_sheet_as_csv(content).decode() == ',"say ""hi""","2.50"\n' + "," * 27 + '" a\r\nb "\n'
+    assert sheet(content).decode() == ',"say ""hi""","2.50"\n' + "," * 27 + '" a\r\nb "\n'
 
 
 @pytest.mark.parametrize(
     "content", [b"", zipped({"a.csv": "1"}), workbook("<row>"), workbook('<row><c t="s"><v>3</v></c></row>')]
 )
 def test_what_is_no_workbook_counts_as_damage(content):
-    with pytest.raises(containers.DAMAGE):
-        containers.first_sheet_as_csv(content)
+    with pytest.raises(containers.DamagedFileError):
+        sheet(content)
 
 
 @pytest.mark.parametrize("compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
 def test_no_corruption_raises_anything_but_damage(compression):
     # Made up for the test: a workbook with bytes overwritten at random.
-    sound = zipped(dict(containers.zip_members(workbook("<row><c><v>1</v></c></row>"))), compression)
+    sound = zipped(members(workbook("<row><c><v>1</v></c></row>")), compression)
     rng = random.Random(5)
     for _ in range(1500):
         content = bytearray(sound)
         for _ in range(rng.randint(1, 3)):
             content[rng.randrange(len(content))] = rng.randrange(256)
-        with suppress(*containers.DAMAGE):
-            containers.first_sheet_as_csv(bytes(content))
+        with suppress(containers.DamagedFileError):
+            sheet(content)
+
 
+def test_a_mistake_in_the_reader_is_not_blamed_on_the_file(monkeypatch):
+    monkeypatch.setattr(containers, "_csv_line", lambda cells: cells["no such column"])
+    with pytest.raises(KeyError):
+        sheet(workbook("<row><c><v>1</v></c></row>"))
 
-def test_a_zip_that_would_not_fit_in_a_row_is_refused_before_it_is_unpacked(monkeypatch):
-    monkeypatch.setattr(containers, "MAX_UNPACKED_BYTES", 100)
-    with pytest.raises(ValueError, match="unpacks to more"):
-        containers.zip_members(zipped({"a": "x" * 60, "b": "x" * 60}))
+
+def test_members_that_do_not_fit_in_a_row_are_staged_as_files(spark, warehouse, tiny_pieces):
+    contents = {"small": b"1", "large": b"x" * 3_000_000, "empty": b""}
+    staged = unpacking.stage_zip_members(warehouse, objects(spark, {"a.zip": zipped(contents)})).collect()
+    assert {row.member_name: blobs.open_file(row.content, row.location).read() for row in staged} == contents
+    assert [row.member_name for row in staged if row.location] == ["large"]
+
+
+@pytest.mark.parametrize(
+    ("encoding", "codec", "delimiter"),
+    [("UTF-8", "utf-8", ","), ("ISO-8859-1", "latin-1", "é"), ("UTF-16", "utf-16", "||"), ("UTF-32", "utf-32-be", ";")],
+)
+def test_pieces_hold_the_records_of_the_whole_file_however_it_is_quoted(spark, encoding, codec, delimiter):
+    # Made up for the test: text with quotes and line ends at random, and characters with such bytes in them.
+    rng, parts = random.Random(0), [delimiter, delimiter, '"', '"', '""', "\n", "\r\n", "\r", "ab", "é", "😀", "\ufeff", "\u220a"]
+    files = ["".join(rng.choices(parts, k=rng.randrange(40))).encode(codec, "ignore") for _ in range(400)]
+    cut = [list(record_pieces((file[at : at + 3] for at in range(0, len(file), 3)), delimiter, encoding, 9)) for file in files]
+    contents = files + [piece for pieces in cut for piece, _ in pieces]
+    records = dict(zip(contents, evaluate(spark, "binary", contents, lambda data: split_records(decode_text(data, encoding), delimiter))))
+    assert sum(map(len, cut)) > 2 * len(files)
+    for file, pieces in zip(files, cut):
+        assert [record for piece, _ in pieces for record in records[piece]] == records[file]
+        assert all(len(records[piece]) == count for piece, count in pieces)
 
 
 def test_nothing_is_staged_from_a_damaged_zip_or_outside_the_staging_area(spark, warehouse, tmp_path):
