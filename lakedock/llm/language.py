@@ -161,11 +161,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.5
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.5,
+    max_bits_per_byte: float = 6.0,
 ) -> DataFrame:
-    """The rows, unchanged, whose text has one of ``languages`` (by default any learned one) with ``min_score``."""
+    """The rows, unchanged, whose text has one of ``languages`` (by default any learned one) with ``min_score``.
+
+    The score only compares the learned languages with each other. Text in none of them is known by its code length:
+    a language takes 2 to 3 bits for a byte of its own, and more than the byte itself for noise or another script.
+    """
     found, wanted = language_of(model), set(model.trees if languages is None else languages) - {UNDETERMINED}
-    return docs.where(found["lang_pred"].isin(sorted(wanted)) & (found["score"] >= min_score))
+    is_clear = (found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte)
+    return docs.where(found["lang_pred"].isin(sorted(wanted)) & is_clear)
 
 
 def _has_letter() -> Column:

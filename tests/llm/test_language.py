@@ -75,7 +75,7 @@ def test_texts_without_a_letter_are_undetermined_and_long_ones_count_whole(spark
 
 
 def test_filtering_keeps_whole_rows_of_the_wanted_languages(spark, model):
-    docs = documents(spark, LABELLED + [(99, None), (None, "?")])
+    docs = documents(spark, LABELLED + [(99, None), (None, "?"), (98, "это другой язык"), (97, "q8Zk3Jv0pW7bF")])
     assert_same_rows(keep_languages(docs, model), docs.where("lang IS NOT NULL"))
     assert_same_rows(keep_languages(docs, model, ["de"]), docs.where("lang = 'de'"))
 
