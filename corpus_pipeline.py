@@ -6,6 +6,9 @@ their input's columns, whatever those are, and an empty table passes through eve
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from lakedock.llm.mixing import Mixer
 from lakedock.llm.near_duplicates import duplicate_classes, representatives
 from lakedock.llm.queries import language_model, stepped_weights, tokenized
 from lakedock.llm.scratch import workspace
+from lakedock.session import build_session
 from lakedock.sources.inputs import Inputs
 
 
@@ -46,9 +50,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixer.mix(mixer.targets(stepped_weights(mixer.source_sizes)))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write every row, repeats too, as packed token ids, and list them. A null or empty text is just the end id."""
-    return tokenized(docs)
+    return tokenized(docs, folder)
 
 
 STAGES = [
@@ -60,11 +64,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, each reading its predecessor's Parquet, and list the token files' rows."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages, each reading its predecessor's Parquet, and list the token files' rows.
+
+    The files go to ``folder``, by default a new one in the shared folder.
+    """
     *earlier, (_, last) = STAGES
     docs = Inputs(spark, sf_dir).read("documents")
     with workspace(spark) as keep:
         for _, stage in earlier:
             docs = keep(stage(spark, docs, sf_dir))
-        return last(spark, docs, sf_dir)
+        return last(spark, docs, sf_dir, folder)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files.")
+    parser.add_argument("inputs", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token files")
+    options = parser.parse_args(argv)
+    written = run(build_session(), options.inputs, options.output)
+    written.agg(F.count("*").alias("documents"), F.zeroifnull(F.sum("n_tokens")).alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
