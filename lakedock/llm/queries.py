@@ -26,6 +26,23 @@ SHARDS = tuple(f"shard-{number:03d}" for number in range(64))
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
+# What nearest_vectors returns, for DuckDB.
+NEAREST_VECTORS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+        FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    ),
+    scores AS (
+        SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+        FROM vectors q JOIN vectors v ON q.vec_id != v.vec_id
+        WHERE q.vec_id % 50 = 0
+    )
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+    FROM scores
+    QUALIFY rank <= 5
+"""
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, at a weighted similarity of 0.8 over shingles of five words."""

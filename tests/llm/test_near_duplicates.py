@@ -1,8 +1,5 @@
 import math
 import random
-import re
-from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -13,38 +10,10 @@ from lakedock.llm.near_duplicates import duplicate_classes, representatives
 from lakedock.llm.scratch import workspace
 from lakedock.llm.weighted_minhash import consistent_samples
 from tests.helpers import assert_same_rows, bag, dicts, frame
+from tests.llm import plain
 from tests.llm.corpora import documents, odd_rows, prose, words
 
 
-def groups(nodes, links):
-    group_of = {node: frozenset([node]) for node in nodes}
-    for a, b in links:
-        joined = group_of[a] | group_of[b]
-        group_of.update(dict.fromkeys(joined, joined))
-    return group_of
-
-
-def brute_force(rows):
-    def counted(text):
-        tokens = re.findall(r"[\w😀]+", text.lower())
-        return Counter(tuple(tokens[at : at + 5]) for at in range(max(len(tokens) - 4, 1)) if tokens)
-
-    texts = [row[1] or "" for row in rows]
-    tf = {text: counted(text) for text in texts}
-    df = Counter(shingle for text in texts for shingle in tf[text])
-    sets = {text: {s: n * (1 + math.log((1 + len(rows)) / (1 + df[s]))) for s, n in tf[text].items()} for text in tf}
-    totals = {text: sum(weights.values()) for text, weights in sets.items()}
-
-    def are_near(a, b):
-        common = sum(min(sets[a][shingle], sets[b][shingle]) for shingle in sets[a].keys() & sets[b].keys())
-        return common > 0 and common >= 0.8 * (totals[a] + totals[b] - common)
-
-    group_of = groups(sets, (pair for pair in combinations(sets, 2) if are_near(*pair)))
-    named = [(row[0], group_of[text]) for row, text in zip(rows, texts)]
-    least = {group: min((n for n, own in named if own is group and n is not None), default=None) for _, group in named}
-    return [{"doc_id": n, "class_id": least[group]} for n, group in named], len(least)
-
-
 def family(seed, size):
     """Copies of copies with a changed word or two, so that many pairs lie close to the threshold."""
     rng, texts = random.Random(seed), [words(seed, 110)]
@@ -71,7 +40,7 @@ def test_components_of_a_chain_a_star_and_repeated_links(spark):
     with workspace(spark) as keep:
         found = dicts(connected_components(frame(spark, "a long, b long", links), keep))
     by_label = {frozenset(row["node"] for row in found if row["label"] == other["label"]) for other in found}
-    assert by_label == set(groups({node for link in links for node in link}, links).values())
+    assert by_label == set(plain.groups({node for link in links for node in link}, links).values())
     assert len(found) == 114
 
 
@@ -85,7 +54,7 @@ def test_classes_equal_those_of_all_pairs_however_small_the_tiles(spark, monkeyp
     docs = documents(spark, rows)
     classes = duplicate_classes(docs, tile_features=tile_features)
 
-    expected, class_count = brute_force(rows)
+    expected, class_count = plain.duplicate_classes(rows)
     assert_same_rows(classes.select("doc_id", "class_id"), expected)
     kept = dicts(representatives(docs, classes))
     assert len(kept) == class_count and bag(kept) <= bag(docs)

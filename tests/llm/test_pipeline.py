@@ -30,8 +30,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert all(bag(rows).keys() <= whole_rows for name, rows in results.items() if name != "token_output")
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
+def test_an_empty_corpus_passes_through_all_stages(tmp_path, capsys):
     write_part(tmp_path, "documents", DOCUMENTS, [])
     write_part(tmp_path, "benchmark", ITEMS, [])
-    tokens = corpus_pipeline.run(spark, str(tmp_path))
-    assert (tokens.columns, tokens.count()) == (["doc_id", "start", "n_tokens", "ids_crc32"], 0)
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "token files")])
+    assert "|0|0|" in capsys.readouterr().out.replace(" ", "")

@@ -1,6 +1,4 @@
 import random
-import re
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,24 +6,10 @@ import pytest
 from lakedock.llm.repeats import remove_repeats
 from lakedock.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.helpers import assert_same_rows
+from tests.llm import plain
 from tests.llm.corpora import documents, odd_rows, prose
 
 
-def brute_force(rows, length):
-    texts = [(row[1] or "").encode() for row in rows]
-    times = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
-    expected = []
-    for row, text in zip(rows, texts):
-        covered = bytearray(len(text))
-        for at in range(len(text) - length + 1):
-            if times[text[at : at + length]] > 1:
-                covered[at : at + length] = b"x" * length
-        spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", covered)]
-        kept = bytes(byte for byte, gone in zip(text, covered) if not gone)
-        expected.append({"doc_id": row[0], "n_bytes": len(text), "spans": spans, "kept": kept})
-    return expected
-
-
 def test_the_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
@@ -47,7 +31,7 @@ def test_passages_of_200_bytes_go_wherever_they_stand_and_shorter_ones_stay(spar
     texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", "a" * 200, "b" * 201, "xyz" * 90, "q" * 100_000]
     texts += [f"{passage}|{prose(4, 9)}{passage}", f"é{passage[40:300]}é", f"©{passage[40:300]}è", exact[:120], exact[120:]]
     rows = list(enumerate(texts)) + odd_rows() + [(99, odd_rows()[-1][1][90_000:190_000])]
-    assert_same_rows(remove_repeats(documents(spark, rows)), brute_force(rows, 200))
+    assert_same_rows(remove_repeats(documents(spark, rows)), plain.without_repeats(rows, 200))
 
 
 @pytest.mark.parametrize("length, max_stretches", [(16, 10_000), (21, 1), (70, 2)])
@@ -56,9 +40,9 @@ def test_random_overlaps_equal_brute_force_also_where_anchors_are_split(spark, s
     pieces = ["".join(rng.choices("ab\0", k=rng.randint(1, length))) for _ in range(25)]
     rows = [(n, "".join(rng.choices(pieces, k=rng.randint(0, 9)))) for n in range(300)]
     found = remove_repeats(documents(spark, rows), length, sample=1.0, max_stretches=max_stretches)
-    assert_same_rows(found, brute_force(rows, length))
+    assert_same_rows(found, plain.without_repeats(rows, length))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_a_table_without_a_window_loses_nothing(spark, rows):
-    assert_same_rows(remove_repeats(documents(spark, rows)), brute_force(rows, 200))
+    assert_same_rows(remove_repeats(documents(spark, rows)), plain.without_repeats(rows, 200))
