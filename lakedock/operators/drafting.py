@@ -41,7 +41,7 @@ def draft_catalog(objects: DataFrame, catalog: Catalog) -> DataFrame:
         is_usual = F.struct(*_LAYOUT) == F.col("usual.layout")
         fitting = join_on_key(pieces.where("is_first"), feeds, ["file_pattern"]).where(is_usual).select("file", "width")
         records = pieces.drop("width").join(broadcast_if_small(fitting), "file")
-        records = records.select(F.col("file_pattern").alias("feed"), "file", "width", F.explode("records").alias("values"))
+        records = records.selectExpr("file_pattern AS feed", "file", "width", "explode(records) AS values")
         counts = checkpoint(_column_counts(records))
         may_be_key = (F.col("filled") >= KEY_FILLED_SHARE * F.col("rows")) & (_data_type() != "double")
         positions = F.sort_array(F.collect_list("ordinal_pos")).alias("positions")
@@ -54,7 +54,7 @@ def draft_catalog(objects: DataFrame, catalog: Catalog) -> DataFrame:
     )
     is_key = F.expr("array_contains(key, ordinal_pos) IS TRUE")
     drafts = (
-        feeds.selectExpr("file_pattern AS feed", "table_nm", "csvs", "usual.fitting_csvs", "usual.encoding", "usual.layout.*")
+        feeds.selectExpr("file_pattern AS feed", "table_nm", "csvs", "usual.*", "usual.layout.*")
         .withColumn("ordinal_pos", F.explode(F.sequence(F.lit(1), "width")))
         .join(counts, ["feed", "ordinal_pos"], "left")
         .join(keys, "feed", "left")

@@ -31,7 +31,9 @@ def guess_keys(records: DataFrame, candidates: DataFrame) -> DataFrame:
     hashed = records.select("feed", "file", F.transform("values", lambda value: F.xxhash64(value)).alias("values"))
     with scratch_table(records.sparkSession, hashed.distinct()) as rows:
         sizes = rows.groupBy("feed").agg(
-            F.count("*").alias("rows"), F.count_distinct("file").alias("files"), F.count_distinct("values").alias("variants")
+            F.count("*").alias("rows"),
+            F.count_distinct("file").alias("files"),
+            F.count_distinct("values").alias("variants"),
         )
         by_file = F.col("rows") >= 2 * F.col("files")
         feeds = sizes.join(candidates, "feed").select(

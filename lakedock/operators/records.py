@@ -11,6 +11,7 @@ All of this works on streams too.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,16 +54,18 @@ def records_in(pieces: DataFrame, entities: Collection[Entity], count: int | Non
         return by_entity(entities, lambda entity: entity.dialect.delimiter, "array<string>", build)
 
     content, record = F.col("content"), F.col("_record")
-    text = by_entity(entities, lambda entity: entity.dialect.encoding, "string", lambda name: decode_text(content, name))
+    text = by_entity(entities, lambda entity: entity.dialect.encoding, "string", partial(decode_text, content))
 
     def records_of(text: Column) -> Column:
-        return by_delimiter(lambda mark: split_records(text if count is None else leading_text(text, mark, count), mark))
+        if count is None:
+            return by_delimiter(partial(split_records, text))
+        return by_delimiter(lambda delimiter: split_records(leading_text(text, delimiter, count), delimiter))
 
     return (
         pieces.select("*", F.posexplode(F.transform(F.array(text), records_of)[0]).alias("row_no", "_record"))
         .where("row_no >= skip")
         .withColumn("row_no", F.expr("rows_before + row_no - skip + 1"))
-        .withColumn("field_texts", computed_once(by_delimiter(lambda mark: split_fields(record, mark))))
+        .withColumn("field_texts", computed_once(by_delimiter(partial(split_fields, record))))
         .withColumn("fields", F.transform("field_texts", field_value))
         .drop("_record", *_PIECE_COLUMNS)
     )

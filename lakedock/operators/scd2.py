@@ -89,7 +89,8 @@ def overtaken(target: DataFrame, versions: DataFrame, keys: Sequence[str], track
     """The versions that would close a current row before it began, because they are older than it."""
     value, held = row_of(tracked), F.col(INCOMING)
     current = target.where("is_current").groupBy(*columns(keys))
-    current = current.agg(F.max("effective_date").alias("_since"), F.min(value).alias("_low"), F.max(value).alias("_high"))
+    values = F.min(value).alias("_low"), F.max(value).alias("_high")
+    current = current.agg(F.max("effective_date").alias("_since"), *values)
     is_stale = (F.col("effective_date") < held["_since"]) & ((value != held["_low"]) | (value != held["_high"]))
     return with_incoming(versions, current, keys, "inner").where(is_stale).drop(INCOMING)
 

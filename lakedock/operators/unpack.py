@@ -37,7 +37,10 @@ def csv_dialect(delimiter: Column, encoding: Column, skip_header: Column) -> Col
 
 
 def by_entity(
-    entities: Collection[Entity], setting: Callable[[Entity], Any], data_type: str, build: Callable[[Any], Column] = F.lit
+    entities: Collection[Entity],
+    setting: Callable[[Entity], Any],
+    data_type: str,
+    build: Callable[[Any], Column] = F.lit,
 ) -> Column:
     """``build`` of one setting of the row's entity. Entities that agree on it share a branch."""
     table_ids = defaultdict(list)
@@ -83,7 +86,8 @@ def to_csvs(routed: DataFrame, entities: Collection[Entity], folder: str, *, hea
 
 def as_they_are(routed: DataFrame, entities: Collection[Entity], *, headers: bool = False) -> DataFrame:
     """What ``to_csvs`` gives for plain files that are held in their rows, without starting Python."""
-    added = {"members": F.lit(1), "error": F.lit(None).cast("string"), "_piece": _itself(_skips_header(entities, headers))}
+    piece = _itself(_skips_header(entities, headers))
+    added = {"members": F.lit(1), "error": F.lit(None).cast("string"), "_piece": piece}
     return _spread(routed.where(belongs_to(entities)).withColumns(added)).drop("location")
 
 

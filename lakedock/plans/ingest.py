@@ -96,10 +96,11 @@ def ingest_keys(
     A file that is in the registry still, say after a stop, is taken up again and not registered a second time.
     """
     is_named = (F.col("bucket") == bucket) & F.col("key_path").isin(list(key_paths))
-    files = warehouse.spark.createDataFrame([{"bucket": bucket, "key_path": key} for key in key_paths], model.FILE_REGISTRY)
+    named = [{"bucket": bucket, "key_path": key_path} for key_path in key_paths]
+    files = warehouse.spark.createDataFrame(named, model.FILE_REGISTRY)
     name = file_name(F.col("key_path"))
     files = files.withColumns({"file": name, "file_ext": extension(name), "created": moment(run.now)})
-    Registry(warehouse).register(lambda known: files.join(known.where(is_named), model.OBJECT_ID, "left_anti"), run.job_id)
+    Registry(warehouse).register(lambda known: files.join(known, model.OBJECT_ID, "left_anti"), run.job_id)
     return ingest(warehouse, catalog, objects, run, wanted=is_named, order=["created", "key_path", "id"])
 
 
@@ -123,7 +124,12 @@ def merge_preprocessed(warehouse: Warehouse, catalog: Catalog, run: Run) -> Data
 
 
 def _finish(
-    warehouse: Warehouse, catalog: Catalog, claimed: DataFrame, get_ready: Callable[[], Prepared], run: Run, rule: HistoryRule
+    warehouse: Warehouse,
+    catalog: Catalog,
+    claimed: DataFrame,
+    get_ready: Callable[[], Prepared],
+    run: Run,
+    rule: HistoryRule,
 ) -> DataFrame:
     with Registry(warehouse).kept_alive(claimed, run):
         prepared = get_ready()

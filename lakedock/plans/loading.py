@@ -75,8 +75,8 @@ def load_table(
         if entity.keeps_history and rule.hold_late:
             stale = scd2.overtaken(portion.rows, rows, layout.keys, layout.tracked)
             late = broadcast_if_small(stale.select(LOAD_NO).distinct())
-        timely = rows.join(late, LOAD_NO, "left_anti")
-        merged, failed = merge_files(portion.rows, timely, layout.keys, layout.tracked if entity.keeps_history else None)
+        tracked = layout.tracked if entity.keeps_history else None
+        merged, failed = merge_files(portion.rows, rows.join(late, LOAD_NO, "left_anti"), layout.keys, tracked)
 
         receipt, folder = _receipt(files, rows, failed, late), unused_folder(f"{table.path}/receipts")
         receipt = store(warehouse.spark, receipt if stored is None else receipt.unionByName(stored), folder)

@@ -33,7 +33,14 @@ LATE = "late"
 LOAD_ERROR = "load_error"
 
 # The state in which the registry keeps a file after each outcome. Loaded and discarded files leave it.
-FINAL_STATES = {UNSUPPORTED: RUNNING, UNREADABLE: FAILED} | dict.fromkeys([BAD_CATALOG, CONFLICT, LATE, LOAD_ERROR], READY)
+FINAL_STATES = {
+    UNSUPPORTED: RUNNING,
+    UNREADABLE: FAILED,
+    BAD_CATALOG: READY,
+    CONFLICT: READY,
+    LATE: READY,
+    LOAD_ERROR: READY,
+}
 
 # What a step may say about a file besides its outcome.
 _DETAILS = {"rows_read": "bigint", "error": "string", "clashing_key": "string"}

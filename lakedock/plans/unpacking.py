@@ -33,7 +33,8 @@ def stage_nested_members(warehouse: Warehouse, objects: DataFrame, max_depth: in
 
     Each level is written once, and the next reads back only the inner zips, spread over all tasks again.
     """
-    packed = _named(objects, ".zip").selectExpr("*", "string(NULL) AS location", "array()::array<string> AS member_path")
+    unopened = {"location": F.lit(None).cast("string"), "member_path": F.array().cast("array<string>")}
+    packed = _named(objects, ".zip").withColumns(unopened)
     levels = []
     while True:
         level = _staged(warehouse, partial(unpack_level, packed, max_depth))

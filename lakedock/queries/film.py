@@ -33,7 +33,7 @@ def warehouse_with(inputs: Inputs, tables: Iterable[str] = (), registry: bool =
 
 
 def save_as_tables(inputs: Inputs, trial: Warehouse) -> None:
-    """Store the film tables with Spark's own writer, below a fresh warehouse. Raises if a real table has such a name."""
+    """Store the film tables with Spark's own writer, below a fresh warehouse. Raises if a real one has the name."""
     inputs.spark.sql("CREATE DATABASE IF NOT EXISTS film")
     for name in KEYS:
         rows = inputs.read(name)

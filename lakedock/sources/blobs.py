@@ -60,7 +60,10 @@ def below(root: str, path: str) -> str:
 
 def open_file(content: bytes | None, location: str | None) -> BinaryIO:
     """Random access to a row's bytes."""
-    return io.BytesIO(content) if location is None else io.BufferedReader(_StoredFile(location), _CHUNK_BYTES)
+    if location is None:
+        return io.BytesIO(content)
+    file_system, path = FileSystem.from_uri(location)
+    return io.BufferedReader(_StoredFile(file_system.open_input_file(path)), _CHUNK_BYTES)
 
 
 def chunks_of(source: BinaryIO) -> Iterator[bytes]:
@@ -93,9 +96,8 @@ def size_and_sha256(location: str) -> tuple[int, str]:
 class _StoredFile(io.RawIOBase):
     """Tells the store's failures apart from the seeks to nowhere that a damaged zip causes."""
 
-    def __init__(self, location: str):
-        file_system, path = FileSystem.from_uri(location)
-        self._source, self._position = file_system.open_input_file(path), 0
+    def __init__(self, source: pa.NativeFile):
+        self._source, self._position = source, 0
 
     def readable(self) -> bool:
         return True
@@ -103,6 +105,10 @@ class _StoredFile(io.RawIOBase):
     def seekable(self) -> bool:
         return True
 
+    def close(self) -> None:
+        self._source.close()
+        super().close()
+
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
         self._position = max(0, offset + (0, self._position, self._source.size())[whence])
         return self._position

@@ -20,7 +20,8 @@ _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 _STRING_NUMBER = re.compile(r"\s*[0-9]{1,18}\s*")
 
 # What zipfile and ElementTree raise on cut, corrupt, encrypted or mislabelled content.
-_UNZIPPING = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, OverflowError, RuntimeError)
+_DECOMPRESSING = (zlib.error, lzma.LZMAError, EOFError, OSError)
+_UNZIPPING = (zipfile.BadZipFile, struct.error, OverflowError, RuntimeError, *_DECOMPRESSING)
 _PARSING = (ElementTree.ParseError, LookupError)
 
 

@@ -15,7 +15,8 @@ from lakedock.sources.pieces import record_pieces
 PLAIN_MEMBER = "file.csv"
 
 PIECE = """struct<
-    member_no: int, member_name: string, piece_no: int, skip: int, rows_before: bigint, content: binary, location: string
+    member_no: int, member_name: string, piece_no: int, skip: int, rows_before: bigint,
+    content: binary, location: string
 >"""
 OPENED = f"pieces array<{PIECE}>, members int, error string"
 
@@ -43,7 +44,9 @@ def open_members(
 def _members(preproc: str, source: BinaryIO) -> Iterable[tuple[str, Iterator[bytes]]]:
     if preproc == UNZIP:
         return zip_members(source)
-    return [("sheet.csv", first_sheet_as_csv(source)) if preproc == WORKBOOK else (PLAIN_MEMBER, blobs.chunks_of(source))]
+    if preproc == WORKBOOK:
+        return [("sheet.csv", first_sheet_as_csv(source))]
+    return [(PLAIN_MEMBER, blobs.chunks_of(source))]
 
 
 def _pieces(chunks: Iterator[bytes], dialect: dict[str, Any] | None) -> Iterator[tuple[Iterator[bytes], int, int]]:

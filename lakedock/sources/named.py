@@ -60,7 +60,7 @@ def open_table(spark: SparkSession, path: str, name: str) -> Table:
 
 
 class _NamedTable(Table, ABC):
-    """``told`` is the version that the catalog shows."""
+    """``told`` is the version that the catalog shows, or None if no change of this warehouse has reached it."""
 
     def __init__(self, spark: SparkSession, path: str, name: str, told: int | None):
         super().__init__(spark, path)
@@ -128,7 +128,8 @@ class OwnTable(_NamedTable):
     def _create(self) -> None:
         schema, folder, layout = self.schema.toNullable(), next(iter(self._state.folders.values())), ""
         if self._state.range_key:
-            schema, folder, layout = schema.add(KEY_RANGE, LongType()), f"{self.path}/data", f"PARTITIONED BY ({KEY_RANGE})"
+            schema, folder = schema.add(KEY_RANGE, LongType()), f"{self.path}/data"
+            layout = f"PARTITIONED BY ({KEY_RANGE})"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name.partition('.')[0]}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self._name}")
         self.spark.sql(
@@ -147,9 +148,10 @@ class JoinedTable(_NamedTable):
         self._partition_by = entry.get("partition_columns", [])
         self._is_plain = entry.get("provider", "").lower() == "parquet" and "num_buckets" not in entry
         super().__init__(spark, path, name, told)
-        folders = self._state.folders if told is not None and self.exists else {"": unquote(entry.get("location", ""))}
-        notes = self.notes if folders is self._state.folders else {"adopted": list(folders.values())}
-        self._state = replace(self._state, schema=self.read().schema.jsonValue(), folders=folders, range_key=None, notes=notes)
+        if told is None or not self.exists:
+            location = unquote(entry.get("location", ""))
+            self._state = State(folders={"": location}, notes={"adopted": [location]})
+        self._state = replace(self._state, schema=self.read().schema.jsonValue())
 
     def read(self) -> DataFrame:
         return self.spark.table(self._name)

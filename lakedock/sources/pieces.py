@@ -18,7 +18,9 @@ _MARK, _FILLER = "\N{BYTE ORDER MARK}", "\N{REPLACEMENT CHARACTER}"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
-def record_pieces(chunks: Iterator[bytes], delimiter: str, encoding: str | None, size: int) -> Iterator[tuple[bytes, int]]:
+def record_pieces(
+    chunks: Iterator[bytes], delimiter: str, encoding: str | None, size: int
+) -> Iterator[tuple[bytes, int]]:
     """At least one piece, each with its number of records. A piece exceeds ``size`` only to hold a long record.
 
     Later pieces start with a byte order mark, so that each can be decoded alone. If the encoding is unknown,
@@ -68,7 +70,8 @@ class _Scanner:
         self._unit = f"{'<' if encoding.endswith('LE') else '>'}u{self.width}"
 
         encoded = delimiter.encode(encoding, "ignore")
-        after_delimiter = f"(?<={re.escape(self.units(encoded, []))})" if encoded.decode(encoding) == delimiter else "(?!)"
+        can_occur = encoded.decode(encoding) == delimiter
+        after_delimiter = f"(?<={re.escape(self.units(encoded, []))})" if can_occur else "(?!)"
         at_field_start = rf"(?:\A|(?<=\n)|{after_delimiter})"
         line = rf'(?:[^"\n]++|{at_field_start}{_QUOTED}|(?!{at_field_start})")*+'
         self.up_to_open_quote, self.whole_records = re.compile(line), re.compile(rf"(?>(?:{line}\n)*)")

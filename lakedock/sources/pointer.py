@@ -42,7 +42,9 @@ class Pointer:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self.version = self._latest_version()
-        self.state: dict[str, Any] = json.loads(storage.read_text(spark, self._file(self.version))) if self.version else {}
+        self.state: dict[str, Any] = {}
+        if self.version:
+            self.state = json.loads(storage.read_text(spark, self._file(self.version)))
 
     def move(self, state: dict[str, Any]) -> None:
         try:

@@ -40,7 +40,7 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/control/{_folder_name(name)}", schema=schema)
 
     def archive(self, files: DataFrame, objects: ObjectStore) -> DataFrame:
-        """Copy the objects of one batch of files, arranged by ``name`` and ``subfolder``, and by ``table_id`` once routed.
+        """Copy the objects of one batch of files, by ``name`` and ``subfolder``, and by ``table_id`` once routed.
 
         The task that fetches an object also writes it, so no bytes are shuffled to their folders.
         """
@@ -54,7 +54,7 @@ class Warehouse:
         level = "__HIVE_DEFAULT_PARTITION__" if table_id is None else f"{table_id:d}"
         folders = f"{self.root}/archive/*/name=*/subfolder=*/table_id={level}"
         copies = self.spark.read.schema(ARCHIVED_FILES).parquet(*[folders] * any(storage.matching(self.spark, folders)))
-        return copies.select("*", F.lit(table_id).cast("bigint").alias("table_id"), F.col("_metadata.file_path").alias("copy"))
+        return copies.withColumns({"table_id": F.lit(table_id).cast("bigint"), "copy": F.col("_metadata.file_path")})
 
     def staging_area(self) -> str:
         return unused_folder(f"{self.root}/staging")

@@ -58,7 +58,9 @@ def running_batches(
         yield query
 
 
-def run_batches(rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[Batch], None], **options: str | None) -> None:
+def run_batches(
+    rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[Batch], None], **options: str | None
+) -> None:
     """Wait for the end of ``running_batches``."""
     with running_batches(rows, warehouse, name, handle, **options) as query:
         query.awaitTermination()

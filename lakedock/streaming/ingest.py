@@ -72,14 +72,17 @@ def follow_queue(
 
 
 def _ingest_if_idle(warehouse: Warehouse, inputs: Inputs, run: Run, abandoned: Column, rule: HistoryRule) -> None:
+    is_free = run.may_take(RUNNING, READY) | abandoned
+    is_busy = (F.col("state") == RUNNING) & ~is_free
+
     def unsettled(registry: DataFrame) -> DataFrame:
         return with_failure(warehouse, registry).where(F.col("failure").isNull())
 
-    is_free = run.may_take(RUNNING, READY) | abandoned
-    is_busy = (F.col("state") == RUNNING) & ~is_free
+    def wanted(registry: DataFrame) -> DataFrame:
+        return unsettled(registry).where(is_free)
+
     waiting, busy = unsettled(Registry(warehouse).read()).agg(F.count_if(is_free), F.count_if(is_busy)).first()
     if waiting and busy:
         log.info("not loading: %d files are waiting, %d belong to another run", waiting, busy)
     elif waiting:
-        catalog, store = inputs.catalog(), inputs.store()
-        ingest(warehouse, catalog, store, run, wanted=lambda rows: unsettled(rows).where(is_free), order=_EVENT_ORDER, rule=rule)
+        ingest(warehouse, inputs.catalog(), inputs.store(), run, wanted=wanted, order=_EVENT_ORDER, rule=rule)

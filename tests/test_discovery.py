@@ -60,8 +60,10 @@ def test_drafts_recover_entities_that_were_taken_out_of_the_catalog(spark, data_
         for (drafted_name, drafted_type), (name, type_nm) in columns:
             assert drafted_name == name or not entity.has_header
             assert drafted_type == type_nm or (drafted_type, type_nm) == ("long", "integer") or name == "fee"
-    for feed, table in {"crew": "crew_credits", **tables, **{name: name for name in ("genres", "movies", "reviews")}}.items():
-        layouts = real.layout(real.entity(f"film.{table}")), (draft := as_catalog(drafts, feed)).layout(draft.entities[0])
+    tables["crew"] = "crew_credits"
+    for feed in ("reviews", "movies", "genres", *tables):
+        draft = as_catalog(drafts, feed)
+        layouts = real.layout(real.entity(f"film.{tables.get(feed, feed)}")), draft.layout(draft.entities[0])
         true_key, drafted_key = ([name in layout.keys for name, _ in layout.columns] for layout in layouts)
         assert drafted_key == true_key, feed
 

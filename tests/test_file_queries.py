@@ -53,9 +53,10 @@ def test_csv_records(spark, data_dir, store):
 
 
 @pytest.mark.parametrize(
-    "query", [files.preview_files, files.reject_bad_rows, files.unzip_members, files.unzip_nested_archives, files.workbook_to_csv]
+    "name", ["preview_files", "reject_bad_rows", "unzip_members", "unzip_nested_archives", "workbook_to_csv"]
 )
-def test_the_size_of_pieces_changes_no_result(spark, small_data_dir, monkeypatch, query):
+def test_the_size_of_pieces_changes_no_result(spark, small_data_dir, monkeypatch, name):
+    query = getattr(files, name)
     whole = dicts(query(spark, small_data_dir))
     monkeypatch.setattr(blobs, "PIECE_BYTES", 60)
     assert_same_rows(query(spark, small_data_dir), whole)

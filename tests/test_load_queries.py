@@ -130,7 +130,8 @@ def under_corrected_catalogs(data_dir, files, tables=None):
 def test_retry_failed_files(spark, data_dir, one_by_one):
     outcomes, tables = one_by_one
     left = {row["id"]: row["final_state"] for row in outcomes}
-    files = ({**file, "state": left.get(file["id"], file["state"])} for file in in_load_order(data_dir, "Registered", "Failed", "Ready"))
+    files = in_load_order(data_dir, "Registered", "Failed", "Ready")
+    files = [{**file, "state": left.get(file["id"], file["state"])} for file in files]
     expected = under_corrected_catalogs(data_dir, [file for file in files if file["state"]], deepcopy(tables))
     retried = loads.retry_failed_files(spark, data_dir)
     assert_same_rows(retried, [{name: row[name] for name in retried.columns} for row in expected])
@@ -138,7 +139,8 @@ def test_retry_failed_files(spark, data_dir, one_by_one):
 
 def test_replay_discarded_files(spark, data_dir):
     store = Store(data_dir)
-    waiting = (file for file in in_load_order(data_dir, "Registered") if (file["bucket"], file["key_path"]) in store.objects)
+    place = itemgetter("bucket", "key_path")
+    waiting = (file for file in in_load_order(data_dir, "Registered") if place(file) in store.objects)
     expected = under_corrected_catalogs(data_dir, [file for file in waiting if not store.route(file["key_path"])])
     replayed = loads.replay_discarded_files(spark, data_dir)
     assert_same_rows(replayed, [{name: row[name] for name in replayed.columns} for row in expected])

@@ -27,7 +27,8 @@ def version(movie_id, title, since, is_current=True, **more):
 
 
 def line(file_id, line_no, arrival, movie_id, title, **more):
-    return {"file_id": file_id, "line_no": line_no, "arrived_at": day(arrival), "movie_id": movie_id, "title": title, **more}
+    place = {"file_id": file_id, "line_no": line_no, "arrived_at": day(arrival)}
+    return {**place, "movie_id": movie_id, "title": title, **more}
 
 
 DATASETS = {
@@ -168,7 +169,11 @@ EXPECTED = {
     ],
     "scd2_changed_rows": [*[(1, day(-9), 2, 1, ["title"])] * 2, (2, day(-7), 2, 2, ["budget"])],
     "scd2_ignored_changes": [(1, day(-8), 5, None, None, "lost")],
-    "dangling_movie_ids": [("reviews", 3, 1, "expired"), ("reviews", 9, 1, "unknown"), ("cast_credits", 9, 2, "unknown")],
+    "dangling_movie_ids": [
+        ("reviews", 3, 1, "expired"),
+        ("reviews", 9, 1, "unknown"),
+        ("cast_credits", 9, 2, "unknown"),
+    ],
     "target_key_audit": [
         ("reviews", 5, 2, 2, 1, 0),
         ("cast_credits", 3, 1, 1, 1, 0),
@@ -213,7 +218,8 @@ def test_every_registration_is_archived_or_reported_missing(run, written):
     contents = {4: b"ab", 5: b"ab", 6: b"", 7: b"ab"}
     archived = run("archive_raw_files").select("id", "size_bytes", "sha256", "name", "subfolder")
     assert_rows(archived, [(n, len(data), sha256(data).hexdigest(), "items", "202503") for n, data in contents.items()])
-    assert_rows(written.control("missing_objects").read().select("id", "file"), [(8, "ITEMS_12"), (9, "ITEMS_3"), (10, "")])
+    missing = written.control("missing_objects").read().select("id", "file")
+    assert_rows(missing, [(8, "ITEMS_12"), (9, "ITEMS_3"), (10, "")])
 
 
 def test_the_missing_versions_are_returned_and_appended(spark, run, written):

@@ -101,7 +101,7 @@ def test_a_table_is_read_by_name_and_enters_the_catalog_of_a_later_session(spark
 
 
 @pytest.mark.parametrize("partition_by", [[], ["value"]])
-def test_a_table_of_other_jobs_keeps_its_name_its_partitioning_and_their_rows(spark, warehouse, stop_at_commit, partition_by):
+def test_a_table_of_other_jobs_keeps_its_name_partitioning_and_rows(spark, warehouse, stop_at_commit, partition_by):
     spark.sql("CREATE DATABASE IF NOT EXISTS shop")
     theirs = frame(spark, "id long, value string", [(0, "gone"), (1, "it's a/b"), (2, None)])
     theirs.write.saveAsTable("shop.items", partitionBy=partition_by)

@@ -2,6 +2,7 @@ import io
 import random
 import zipfile
 from contextlib import suppress
+from functools import partial
 
 import pytest
 
@@ -94,11 +95,13 @@ def test_members_that_do_not_fit_in_a_row_are_staged_as_files(spark, warehouse,
 )
 def test_pieces_hold_the_records_of_the_whole_file_however_it_is_quoted(spark, encoding, codec, delimiter):
     # Made up for the test: text with quotes and line ends at random, and characters with such bytes in them.
-    rng, parts = random.Random(0), [delimiter, delimiter, '"', '"', '""', "\n", "\r\n", "\r", "ab", "é", "😀", "\ufeff", "\u220a"]
+    rng = random.Random(0)
+    parts = [delimiter, delimiter, '"', '"', '""', "\n", "\r\n", "\r", "ab", "é", "😀", "\ufeff", "\u220a"]
     files = ["".join(rng.choices(parts, k=rng.randrange(40))).encode(codec, "ignore") for _ in range(400)]
-    cut = [list(record_pieces((file[at : at + 3] for at in range(0, len(file), 3)), delimiter, encoding, 9)) for file in files]
+    cut = [list(record_pieces(iter(partial(io.BytesIO(file).read, 3), b""), delimiter, encoding, 9)) for file in files]
     contents = files + [piece for pieces in cut for piece, _ in pieces]
-    records = dict(zip(contents, evaluate(spark, "binary", contents, lambda data: split_records(decode_text(data, encoding), delimiter))))
+    split = evaluate(spark, "binary", contents, lambda data: split_records(decode_text(data, encoding), delimiter))
+    records = dict(zip(contents, split))
     assert sum(map(len, cut)) > 2 * len(files)
     for file, pieces in zip(files, cut):
         assert [record for piece, _ in pieces for record in records[piece]] == records[file]
