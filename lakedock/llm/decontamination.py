@@ -103,7 +103,8 @@ class BenchmarkIndex:
                 row, start, length, allowed = rows[window], starts[window], lengths[window], self._edits[passage]
                 begins = np.maximum(start - allowed, offsets[row])
                 ends = np.minimum(start + length + 2 * allowed, offsets[row + 1])
-                edits = edits_within(self._passages[passage], length, padded(words, begins, ends, (ends - begins).max()))
+                regions = padded(words, begins, ends, (ends - begins).max())
+                edits = edits_within(self._passages[passage], length, regions)
                 yield row[edits <= allowed], self._item_ids.take(passage[edits <= allowed]), edits[edits <= allowed]
 
     def _collisions(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -33,7 +33,9 @@ def padded(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int)
 def lsh_keys(sequences: np.ndarray, lengths: np.ndarray, repetitions: range) -> np.ndarray:
     """The key of each ``padded`` sequence in each repetition. Keys are comparable between equal ``lengths`` only."""
     random = np.random.default_rng(0)
-    coins = random.integers(2**64, size=(MAX_REPETITIONS, _STEPS_PER_WORD * MAX_WORDS), dtype=np.uint64)[repetitions] | 1
+    coins = random.integers(2**64, size=(MAX_REPETITIONS, _STEPS_PER_WORD * MAX_WORDS), dtype=np.uint64)
+    # A coin is the top bit of a word's hash times an odd number.
+    coins = coins[repetitions] | 1
     sampled = random.random((SAMPLED_COORDINATES, 1, MAX_REPETITIONS))[:, :, repetitions]
     keys = np.empty((len(sequences), len(repetitions)), np.uint64)
     for rows in np.array_split(np.argsort(lengths), 1 + keys.size // _TILE_WALKS):

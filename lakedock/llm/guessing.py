@@ -42,7 +42,9 @@ _DIRECTIONS = {(0, -2), (0, 2), (-1, -1), (-1, 1), (1, -1), (1, 1)}
 _REPEATS = (re.compile(r"(.{1,32}?)\1++", re.DOTALL), re.compile(r"(.{1,32})\1++", re.DOTALL))
 _DAY, _MONTH, _YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:19\d\d|20[0-4]\d)"
 _DATE = re.compile(
-    rf"{_DAY}([-./_]?){_MONTH}\1(?:{_YEAR}|\d\d)|{_MONTH}([-./_]?){_DAY}\2(?:{_YEAR}|\d\d)|{_YEAR}([-./_]?){_MONTH}\3{_DAY}",
+    rf"{_DAY}([-./_]?){_MONTH}\1(?:{_YEAR}|\d\d)"
+    rf"|{_MONTH}([-./_]?){_DAY}\2(?:{_YEAR}|\d\d)"
+    rf"|{_YEAR}([-./_]?){_MONTH}\3{_DAY}",
     re.ASCII,
 )
 _LONE_YEAR = re.compile(_YEAR, re.ASCII)

@@ -53,7 +53,8 @@ class ContextTree:
             totals = np.add.reduceat(counts, firsts) + variety
             excluded = np.add.reduceat(np.exp2(-self.bits(grams)), firsts)
             gram_bits = np.log2(np.repeat(totals, variety) / counts)
-            self._levels.append(_Level(grams, gram_bits, grams[firsts] >> 8, np.log2(totals / variety * (1 - excluded))))
+            escape_bits = np.log2(totals / variety * (1 - excluded))
+            self._levels.append(_Level(grams, gram_bits, grams[firsts] >> 8, escape_bits))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The exact code length of each gram's last byte after the bytes before it."""
@@ -89,7 +90,9 @@ class LanguageModel:
         return bits, sizes
 
 
-def train(labelled: DataFrame, order: int = 4, training_bytes: int = 16 << 20, max_grams: int = 2_000_000) -> LanguageModel:
+def train(
+    labelled: DataFrame, order: int = 4, training_bytes: int = 16 << 20, max_grams: int = 2_000_000
+) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from ``text`` and ``lang``. Rows without a label or a letter are skipped.
 
     The model is fitted on a sample of whole texts, drawn by their hash, of about ``training_bytes`` in all. It
@@ -139,7 +142,8 @@ def language_of(model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
     def predict(texts: pa.Array) -> pa.Array:
-        bits, sizes = map(np.concatenate, zip(*(model.code_lengths(texts[rows]) for rows in slices(texts, _TILE_BYTES))))
+        coded = [model.code_lengths(texts[rows]) for rows in slices(texts, _TILE_BYTES)]
+        bits, sizes = map(np.concatenate, zip(*coded))
         fewest = bits.min(1)
         names = pa.array(list(model.trees)).take(bits.argmin(1))
         fields = [names, 1 / np.exp2(fewest[:, None] - bits).sum(1), fewest / np.maximum(sizes, 1)]

@@ -92,13 +92,14 @@ class Mixer:
         return capped_targets(self.source_sizes, weights, share * sum(self._capacities.values()), self.max_epochs)
 
     def plan(self, targets: Mapping[Source, float]) -> DataFrame:
-        """One row per document: the carried columns as ``document``, its ``size``, and the source of each of its ``uses``.
+        """One row per document: the carried columns as ``document``, its ``size``, and the sources of its ``uses``.
 
         Documents are taken whole, by the stretch that holds their middle, so a source misses what a pattern owes it
         by less than that pattern's largest document. Sources that overlap so much that ``max_epochs`` cannot
         supply them all get as much together as there is.
         """
-        flow = cheapest_flow(self._capacities, {source: round(words) for source, words in targets.items()}, self.max_epochs)
+        quotas = {source: round(words) for source, words in targets.items()}
+        flow = cheapest_flow(self._capacities, quotas, self.max_epochs)
         stretches = [
             {
                 "pattern": self._names[pattern],
@@ -111,7 +112,8 @@ class Mixer:
 
         def stretch_in(epoch: Column) -> Column:
             twice_middle = 2 * (epoch * F.col("words") + F.col("reach")) - F.col("size")
-            return F.get(F.filter("stretches", lambda stretch: (2 * stretch["end"] > twice_middle) & (F.col("size") > 0)), 0)
+            reaching = F.filter("stretches", lambda stretch: 2 * stretch["end"] > twice_middle)
+            return F.when(F.col("size") > 0, F.get(reaching, 0))
 
         order = KeyedOrder(self._rows, ["pattern"], ["draw", "serial"])
         lined_up = order.running_totals(self._rows, {"reach": F.col("size")}).join(stretches, "pattern")

@@ -92,7 +92,8 @@ def _banded(sets: DataFrame, bands: int, band_samples: int) -> DataFrame:
             has_any = private > 0
             features = np.insert(features, offsets[1:][has_any], digest_hashes(block)[has_any])
             weights = np.insert(weights, offsets[1:][has_any], private[has_any])
-            keys = band_keys(consistent_samples(features, weights, offsets + offsets_of(has_any), bands * band_samples), bands)
+            samples = consistent_samples(features, weights, offsets + offsets_of(has_any), bands * band_samples)
+            keys = band_keys(samples, bands)
             yield block.append_column("bands", pa.ListArray.from_arrays(np.arange(len(keys) + 1) * bands, keys.ravel()))
 
     return sets.mapInArrow(sign, f"{sets.schema.toDDL()}, bands array<long>")
@@ -109,11 +110,13 @@ def _links(sets: DataFrame, threshold: float, tile_features: int, keep: Keep) ->
         return F.sequence(F.lit(0), F.col(tiles) - 1)
 
     def seated(members: DataFrame, tiles: list[str], is_asking: bool) -> DataFrame:
-        return members.select("node", F.xxhash64("leader", *tiles).alias("meeting"), F.lit(is_asking).alias("is_asking"))
+        meeting = F.xxhash64("leader", *tiles).alias("meeting")
+        return members.select("node", meeting, F.lit(is_asking).alias("is_asking"))
 
     def compared(seats: DataFrame) -> DataFrame:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_spanning_links(meetings, threshold) for meetings in whole_groups(_small_batches(batches), "meeting"))
+            for meetings in whole_groups(_small_batches(batches), "meeting"):
+                yield _spanning_links(meetings, threshold)
 
         meetings = seats.join(sets, "node").repartition("meeting").sortWithinPartitions("meeting", precedence)
         return keep(meetings.mapInArrow(compare, "node long, leader long"))

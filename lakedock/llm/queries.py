@@ -57,7 +57,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spans, ",")
 
     return secret_scan.scan_secrets(docs, secret_scan.frequent_words(docs)).select(
         "doc_id",
@@ -140,7 +141,7 @@ def stepped_weights(sources: Iterable[Source]) -> dict[Source, int]:
 
 
 def tokenized(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files, by default to the shared folder with the tokenizer in $TOKENIZER_DIR, and list their documents."""
+    """Write token files and list their documents. The defaults are the shared folder and $TOKENIZER_DIR."""
     folder = folder or new_folder(docs.sparkSession)
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     token_files.write_token_files(docs, folder, tokenizer_file, END_ID, by_word=True)

@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakedock.llm.arrays import (
@@ -143,7 +143,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, sample: float = 0.01, max
     # The local sorts bring copies together, and make a task that is run again combine the very same rows.
     with workspace(docs.sparkSession) as keep:
         anchors = texts.sortWithinPartitions("digest").mapInArrow(count, _ROUTED)
-        recurring = anchors.withColumn("times", F.expr("count(*) OVER (PARTITION BY key)")).where("is_repeated OR times > 1")
+        anchors = anchors.withColumn("times", F.count("*").over(Window.partitionBy("key")))
+        recurring = anchors.where("is_repeated OR times > 1")
         suspects = texts.join(keep(_spans_by_text(recurring)), "digest").sortWithinPartitions("digest")
         stretches = suspects.mapInArrow(send, f"{_ROUTED}, text binary").repartition("key").sortWithinPartitions("key")
         repeated = checkpoint(keep(_spans_by_text(stretches.mapInArrow(sort, "digest binary, span long"))))
@@ -180,7 +181,8 @@ class _Batch:
         data, by_key = memoryview(self.data), np.argsort(runs.keys, kind="stable")
         for first in range(0, len(by_key), _PORTION_STRETCHES):
             part = runs.take(by_key[first : first + _PORTION_STRETCHES])
-            texts = [bytes(data[start : end + length - 1]) for start, end in zip(part.starts.tolist(), part.ends.tolist())]
+            spans = zip(part.starts.tolist(), (part.ends + length - 1).tolist())
+            texts = [bytes(data[start:end]) for start, end in spans]
             yield self.combined(part, pa.array(texts, pa.binary()))
 
 
@@ -190,8 +192,9 @@ def _crowded_anchors(docs: DataFrame, length: int, most: float) -> np.ndarray:
             for runs in _Windows(length).runs(batch.data, batch.offsets):
                 yield from batch.stretches(runs, length)
 
-    stretches = docs.select(text_bytes(), digest()).sortWithinPartitions("digest").mapInArrow(send, f"{_ROUTED}, text binary")
-    crowds = stretches.groupBy("key").agg(F.count_distinct(F.xxhash64("text")).alias("size")).where(F.col("size") > most)
+    texts = docs.select(text_bytes(), digest()).sortWithinPartitions("digest")
+    stretches = texts.mapInArrow(send, f"{_ROUTED}, text binary").groupBy("key")
+    crowds = stretches.agg(F.count_distinct(F.xxhash64("text")).alias("size")).where(F.col("size") > most)
     largest = crowds.orderBy(F.desc("size"), "key").limit(MAX_CROWDED_ANCHORS).toArrow()
     return np.sort(largest["key"].to_numpy().view(np.uint64))
 

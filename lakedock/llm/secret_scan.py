@@ -30,9 +30,10 @@ FORMS = {
 KINDS = (*FORMS, "weak", "strong")
 
 # Where credentials stand: in settings, in prose, on command lines, in HTTP headers and in URLs.
+_SETTING = r"(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;)]))"""
 CONTEXTS = (
-    rf"""(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|secret)[_-]?key)["']?[ \t]*(?:=>|[:=])[ \t]*{_VALUE}""",
+    rf"""{_SETTING}["']?[ \t]*(?:=>|[:=])[ \t]*{_VALUE}""",
     rf"(?i:pass(?:word|phrase|code) is:?|identified by|--password|authorization: bearer) +{_VALUE}",
     r"://[^\s:/@]+:([^\s/@]+)@",
 )
@@ -59,7 +60,9 @@ def frequent_words(docs: DataFrame, size: int = 30_000, longest: int = 24) -> li
     return [row.word for row in ranked.limit(size).collect()]
 
 
-def scan_secrets(docs: DataFrame, words: Sequence[str] = (), min_bits: float = 16, strong_bits: float = 50) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, words: Sequence[str] = (), min_bits: float = 16, strong_bits: float = 50
+) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``findings``, by start and then in the order of KINDS.
 
     A finding has its kind, the code points at which the value starts and ends (exclusive), its guess cost in

@@ -61,7 +61,9 @@ def assign_shards(docs: DataFrame, shards: Shards, slots: int = TABLE_SLOTS, int
     )
 
 
-def write_shards(docs: DataFrame, folder: str, shards: Shards, slots: int = TABLE_SLOTS, into: str = "shard") -> DataFrame:
+def write_shards(
+    docs: DataFrame, folder: str, shards: Shards, slots: int = TABLE_SLOTS, into: str = "shard"
+) -> DataFrame:
     """Write the rows of ``assign_shards`` to a new folder with one subfolder per shard, and return them from there.
 
     A shard that is too large for one task is written by several.

@@ -23,7 +23,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakedock.llm.arrays import binary_column, flat, mixed, offsets_of, owners, ranges, run_starts
 from lakedock.llm.scratch import Keep
-from lakedock.llm.texts import DIGEST_BYTES, blocks, digest, gram_hashes, slices, whole_text, without_copies, word_hashes
+from lakedock.llm.texts import (
+    DIGEST_BYTES,
+    blocks,
+    digest,
+    gram_hashes,
+    slices,
+    whole_text,
+    without_copies,
+    word_hashes,
+)
 
 # A task counts the shingles of so much text at once.
 RANGE_BYTES = 4 << 20
@@ -32,7 +41,9 @@ RANGE_BYTES = 4 << 20
 _TEXT_BITS = 16
 _TEXT_MASK = np.uint64((1 << _TEXT_BITS) - 1)
 _MEMBER = np.dtype([("digest", f"V{DIGEST_BYTES}"), ("copies", "<i8"), ("size", "<i8")])
-_PARCEL = pa.schema({"range": pa.int64(), "home": pa.int64(), **dict.fromkeys(("entries", "tf", "df", "members"), pa.binary())})
+_PARCEL = pa.schema(
+    dict.fromkeys(["range", "home"], pa.int64()) | dict.fromkeys(["entries", "tf", "df", "members"], pa.binary())
+)
 _COUNTED = "digest binary, copies long, size long, features binary, tf binary, df binary"
 
 
@@ -99,7 +110,8 @@ def weighted_sets(docs: DataFrame, width: int, weighting: TfIdf, corpus_bytes: i
                 yield sets.filter(shares_enough)
 
     # The local sort brings copies together, and makes a task that is run again form the very same blocks.
-    parcels = docs.select(whole_text(), digest()).sortWithinPartitions("digest").mapInArrow(send, from_arrow_schema(_PARCEL))
+    texts = docs.select(whole_text(), digest()).sortWithinPartitions("digest")
+    parcels = texts.mapInArrow(send, from_arrow_schema(_PARCEL))
     returned = parcels.groupBy("range").applyInArrow(_count, parcels.schema)
     counted = keep(returned.groupBy("home").applyInArrow(receive, _COUNTED))
     distinct = counted.groupBy("digest").agg(

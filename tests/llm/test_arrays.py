@@ -16,7 +16,8 @@ quickly = settings(max_examples=150, deadline=None, database=None, derandomize=T
 def test_merged_spans_cover_the_same_positions_and_never_touch(spans):
     starts, lengths = np.array(spans, np.int64).reshape(-1, 2).T
     merged = list(zip(*merged_spans(starts, starts + lengths)))
-    assert {at for start, end in merged for at in range(start, end)} == {at + n for at, size in spans for n in range(size)}
+    covered = {start + step for start, size in spans for step in range(size)}
+    assert {at for start, end in merged for at in range(start, end)} == covered
     assert all(before[1] < after[0] for before, after in zip(merged, merged[1:]))
 
 

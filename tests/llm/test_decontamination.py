@@ -42,7 +42,7 @@ def test_the_target_recall_is_reached_and_nothing_further_away_is_reported():
     rng = random.Random(0)
     items = [words(f"item {number}", rng.randint(5, 64)) for number in range(600)]
     texts = [
-        words(n, rng.choice([0, 20])) + edited(item, len(item) // 5 + 3 * (n % 3 == 0), rng) + words(-n, rng.choice([0, 20]))
+        words(n, 20 * (n % 2)) + edited(item, len(item) // 5 + 3 * (n % 3 == 0), rng) + words(-n, n % 5 * 5)
         for n, item in enumerate(items)
     ]
     index = BenchmarkIndex(pa.array(range(600)), pa.array(map(" ".join, items)), 0.2, repetitions_for(0.99, 0.2))
@@ -79,6 +79,6 @@ def test_leaking_rows_are_flagged_or_dropped_and_all_others_left_alone(spark, in
     assert {row["doc_id"]: row["edits"] for row in flags if row["contaminated"]} == {1: 0, 2: 2, 3: 0, None: 0, 1004: 0}
 
 
-@pytest.mark.parametrize("rows, items", [([], [(1, "an item")]), ([(1, "an item")], []), ([(1, None)], [(1, "an item")])])
+@pytest.mark.parametrize("rows, items", [([], [(1, "item")]), ([(1, "item")], []), ([(1, None)], [(1, "item")])])
 def test_an_empty_side_gives_no_leaks(spark, rows, items):
     assert find_leaks(documents(spark, rows), frame(spark, ITEMS, items)).count() == 0

@@ -49,7 +49,8 @@ def plain_code_length(training, text):
 def test_code_lengths_equal_those_of_a_plain_coder(model, monkeypatch, tile):
     monkeypatch.setattr(language, "_TILE_BYTES", tile)
     texts = [prose("new", 20, "fr"), "", "a", "...", "Zq9 語, THER-on", prose("new", 20, "de")]
-    expected = [[plain_code_length([row[1] for row in LABELLED if row[2] == lang], text) for lang in model.trees] for text in texts]
+    trainings = [[text for _, text, label in LABELLED if label == lang] for lang in model.trees]
+    expected = [[plain_code_length(training, text) for training in trainings] for text in texts]
     assert model.code_lengths(pa.array(texts))[0] == pytest.approx(np.array(expected))
 
 
@@ -60,16 +61,19 @@ def test_the_probabilities_after_a_context_add_up_to_one(model, context):
 
 def test_held_out_documents_are_told_apart_without_their_labels(spark, tmp_path):
     is_held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id, _, _ in LABELLED}
-    write_part(tmp_path, "documents", DOCUMENTS, [(n, text, "wrong" if is_held_out[n] else lang) for n, text, lang in LABELLED])
+    mislabelled = [(n, text, "wrong" if is_held_out[n] else lang) for n, text, lang in LABELLED]
+    write_part(tmp_path, "documents", DOCUMENTS, mislabelled)
     expected = [{"doc_id": n, "held_out": is_held_out[n], "lang_pred": lang} for n, _, lang in LABELLED]
-    assert_same_rows(queries.languages(spark, str(tmp_path)).where("score BETWEEN 0.99 AND 1").select(*expected[0]), expected)
+    found = queries.languages(spark, str(tmp_path)).where("score BETWEEN 0.99 AND 1")
+    assert_same_rows(found.select(*expected[0]), expected)
 
 
 def test_texts_without_a_letter_are_undetermined_and_long_ones_count_whole(spark, model):
     rows = odd_rows() + [(1, "12 34"), (2, prose(0, 5_000, "fr") + prose(0, 200_000))]
     has_letter = [any(map(str.isalpha, text or "")) for _, text, *_ in rows]
     expected = [
-        {"doc_id": row[0], "lang_pred": "en" if known else "und", "score": float(known)} for row, known in zip(rows, has_letter)
+        {"doc_id": row[0], "lang_pred": "en" if known else "und", "score": float(known)}
+        for row, known in zip(rows, has_letter)
     ]
     assert_same_rows(identify_languages(documents(spark, rows), model).drop("bits_per_byte"), expected)
 
@@ -89,4 +93,4 @@ def test_a_tiny_sample_still_holds_every_language_and_ties_go_by_name(spark):
 def test_nothing_is_learned_from_an_empty_table(spark, model):
     nothing = documents(spark, [])
     assert identify_languages(nothing, model).count() == 0
-    assert [row.lang_pred for row in identify_languages(documents(spark, [(1, "text")]), train(nothing)).collect()] == ["und"]
+    assert identify_languages(documents(spark, [(1, "text")]), train(nothing)).collect() == [(1, "und", 0.0, None)]

@@ -28,7 +28,7 @@ def test_chunks_make_up_the_text_and_a_shift_changes_only_a_passages_ends(spark,
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_exactly_the_chunks_with_equal_bytes_elsewhere_go(spark, spread_out, keep_first):
     rng = random.Random(0)
-    rows = ROWS + odd_rows() + [(None, PASSAGE), (7, lines("twice", 9)), (7, lines("twice", 9)), (8, lines("long", 40_000))]
+    rows = ROWS + odd_rows() + [(None, PASSAGE), *[(7, lines("twice", 9))] * 2, (8, lines("long", 40_000))]
     rows += [(20 + n, "\n".join(rng.choices(["a", "A", "", " ", "é\r"], k=rng.randint(1, 12)))) for n in range(80)]
     docs = documents(spark, rows)
 

@@ -31,7 +31,8 @@ def test_the_flow_is_the_largest_and_of_those_the_cheapest():
                 given[pattern] += words
                 got[source] += words
             fits = all(given[p] <= 2 * capacities[p] for p in given) and all(got[s] <= quotas[s] for s in got)
-            return fits, sum(amounts), -sum(repetition_cost(n // capacities[p] + 1) for p in given for n in range(given[p]))
+            cost = sum(repetition_cost(word // capacities[p] + 1) for p in given for word in range(given[p]))
+            return fits, sum(amounts), -cost
 
         flow = cheapest_flow(capacities, quotas, max_epochs=2)
         best = max(map(worth, product(*(range(quotas[source] + 1) for _, source in arcs))))
@@ -48,15 +49,16 @@ def test_documents_in_two_sources_serve_the_one_that_would_have_to_repeat(spark)
 
 def test_each_source_comes_within_a_document_of_its_target(spark, tmp_path, tiny_slices):
     rng = random.Random(0)
-    sources = ["hot"] * 30 + ["Z", "é", "😀", "￿", 'say "a"', None] * 3 + ["tiny"]
+    sources = ["hot"] * 30 + ["Z", "é", "😀", "\uffff", 'say "a"', None] * 3 + ["tiny"]
     rows = [(n, prose(n, rng.randint(1, 30)), None, rng.choice(sources)) for n in range(600)] + odd_rows()[:-1]
     rows.append((2000, "a\x0bb\xa0c\x1c d", None, "hot"))
     write_part(tmp_path, "documents", DOCUMENTS, rows)
     mixed = dicts(queries.source_mix(spark, str(tmp_path)))
 
-    measured = [{"doc_id": n, "source": name, "size": len(re.findall(r"[^ \t-\r]+", text or ""))} for n, text, _, name in rows]
+    word = re.compile(r"[^ \t-\r]+")
+    measured = [{"doc_id": n, "source": name, "size": len(word.findall(text or ""))} for n, text, _, name in rows]
     assert_same_rows([{name: row[name] for name in measured[0]} for row in mixed], measured)
-    names = ["Z", "books", "hot", 'say "a"', "tiny", "web", "é", "￿", "😀", None]
+    names = ["Z", "books", "hot", 'say "a"', "tiny", "web", "é", "\uffff", "😀", None]
     sizes = {name: sum(row["size"] for row in measured if row["source"] == name) for name in names}
     targets = capped_targets(sizes, dict(zip(names, [1, 2, 3] * 4)), sum(sizes.values()), 3)
     for name in names:

@@ -49,7 +49,8 @@ def test_classes_equal_those_of_all_pairs_however_small_the_tiles(spark, monkeyp
     monkeypatch.setattr(shingles, "RANGE_BYTES", 50_000)
     boilerplate = prose("boilerplate", 60)
     texts = family(1, 70) + family(2, 25) + [f"{boilerplate} {prose(n // 2, 40)}" for n in range(30)]
-    texts += ["Short one.", "short, ONE", "short two", "la " * 300, "la " * 280, "la " * 100, "!!!", prose("long", 29_000)]
+    texts += ["Short one.", "short, ONE", "short two", "la " * 300, "la " * 280, "la " * 100, "!!!"]
+    texts.append(prose("long", 29_000))
     rows = list(enumerate(texts)) + odd_rows()
     docs = documents(spark, rows)
     classes = duplicate_classes(docs, tile_features=tile_features)

@@ -29,7 +29,8 @@ def test_the_buckets_are_the_suffix_array_in_bounded_pieces(text, bucket):
 def test_passages_of_200_bytes_go_wherever_they_stand_and_shorter_ones_stay(spark, spread_out):
     exact, short, passage = prose(1, 99)[:200], prose(2, 99)[:199], prose(3, 80, "fr")
     texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", "a" * 200, "b" * 201, "xyz" * 90, "q" * 100_000]
-    texts += [f"{passage}|{prose(4, 9)}{passage}", f"é{passage[40:300]}é", f"©{passage[40:300]}è", exact[:120], exact[120:]]
+    texts += [f"{passage}|{prose(4, 9)}{passage}", f"é{passage[40:300]}é", f"©{passage[40:300]}è"]
+    texts += [exact[:120], exact[120:]]
     rows = list(enumerate(texts)) + odd_rows() + [(99, odd_rows()[-1][1][90_000:190_000])]
     assert_same_rows(remove_repeats(documents(spark, rows)), plain.without_repeats(rows, 200))
 

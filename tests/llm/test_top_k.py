@@ -8,6 +8,7 @@ from lakedock.llm.top_k import quantized, top_k
 from tests.helpers import assert_same_rows, frame, write_part
 
 EMBEDDINGS = "vec_id long, embedding array<double>, vector string, score string, serial string"
+COLUMNS = ("query_id", "rank", "vec_id", "score")
 
 
 def brute_force(rows, is_query, k):
@@ -15,9 +16,9 @@ def brute_force(rows, is_query, k):
     expected = []
     for query_id, query in vectors:
         if is_query(query_id):
-            scores = [(-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
+            scores = [(-sum(map(mul, query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
             best = enumerate(sorted(scores)[:k], 1)
-            expected += [{"query_id": query_id, "rank": n, "vec_id": vec_id, "score": -score} for n, (score, vec_id) in best]
+            expected += [dict(zip(COLUMNS, (query_id, rank, vec_id, -score))) for rank, (score, vec_id) in best]
     return expected
 
 
@@ -26,10 +27,12 @@ def test_the_query_equals_brute_force_on_odd_rows(spark, tmp_path):
     rows = list(enumerate(rng.normal(size=(2_500, 7)).tolist(), -100))
     rows += [(3_000 + number, [4.0] * 7) for number in range(120)]
     rows += [(5_000, []), (5_050, [-9.0]), (5_100, [0.5] * 11), rows[0], (5_150, [0.0] * 7)]
-    unusable = [(6_000, None), (6_050, [1.0, None]), (6_100, [math.nan]), (6_150, [math.inf]), (None, [9.0]), (6_200, [1e30])]
+    unusable = [(6_000 + 50 * n, values) for n, values in enumerate([None, [1.0, None], [math.nan], [math.inf]])]
+    unusable += [(None, [9.0]), (7_000, [1e30])]
     for part in (rows[::2] + unusable, rows[1::2]):
         write_part(tmp_path, "embeddings", EMBEDDINGS, part)
-    assert_same_rows(queries.nearest_vectors(spark, str(tmp_path)), brute_force(rows, lambda vec_id: vec_id % 50 == 0, 5))
+    expected = brute_force(rows, lambda vec_id: vec_id % 50 == 0, 5)
+    assert_same_rows(queries.nearest_vectors(spark, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize("lists, k, spread", [(1, 2, 0.01), (3, 4, 1e6), (5, 60, 1.0)])
