@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.functions.delimited import split_records, split_values
+from lakedock.functions.encodings import decode_text
 from lakedock.model import OBJECT_ID, PLAIN, READY
 from lakedock.operators import quality, records
 from lakedock.operators.inventory import FINGERPRINT, fingerprinted
@@ -58,7 +59,7 @@ def unzip_nested_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every workbook's first sheet as CSV, and return its rows as they are read back from that."""
     staged = unpacking.stage_sheets(Warehouse.fresh(spark), Inputs(spark, data_dir).objects())
-    rows = F.posexplode_outer(split_records(F.col("content").cast("string"), ","))
+    rows = F.posexplode_outer(split_records(decode_text(F.col("content"), "UTF-8"), ","))
     return (
         staged.select(*OBJECT_ID, "rows_before", rows.alias("index", "record"), "status")
         .where("record IS NOT NULL OR status = 'damaged'")
