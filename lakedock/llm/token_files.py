@@ -11,37 +11,32 @@ import json
 import math
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakedock.llm.arrays import flat
+from lakedock.llm.encoders import TextEncoder, WordEncoder
 from lakedock.llm.packed_ids import PackedReader, PackedWriter, width_for
 from lakedock.llm.texts import blocks, doc_id, whole_text
 from lakedock.sources import storage
 
 MANIFEST = "manifest.json"
-CACHED_WORDS = 500_000
-LONGEST_CACHED_WORD = 40
 
 _FILES_PER_TASK = 2
-_SPACING_PROBE = "One  two,\tit's 3\n\nfour. "
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
     """Encode every whole text, append ``end_id``, and write the ids to ``folder``, which must hold no corpus yet.
 
-    ``tokenizer_file`` is for the tokenizers library, and only this process reads it. ``by_word`` is for tokenizers
-    that drop white space and never look across it: each distinct word is then encoded once, with the same result.
+    ``tokenizer_file`` is for the tokenizers library, and only this process reads it. ``by_word`` chooses the
+    faster ``WordEncoder``, which gives the same ids but does not suit every tokenizer.
 
     A null or empty text is just the end id. Null ids come first. Rows that share an id are all written, in the
     order of their text's hash. Other columns are ignored, and an empty table gives a manifest without files.
@@ -49,8 +44,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     spark, tokenizer = docs.sparkSession, Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if by_word and _ids(tokenizer, _SPACING_PROBE) != b"".join(_ids(tokenizer, word) for word in _SPACING_PROBE.split()):
-        raise ValueError("this tokenizer encodes white space, so it cannot be applied by word")
+    if by_word:
+        # An unfit tokenizer is refused before any task starts.
+        WordEncoder(tokenizer, {})
     if storage.exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} holds token files already")
     width = width_for(max(end_id, *tokenizer.get_vocab().values()) + 1)
@@ -60,6 +56,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
+        encoder = WordEncoder(*shared.value) if by_word else TextEncoder(shared.value[0])
         number = TaskContext.get().partitionId()
         name = f"ids-{number:06d}-{uuid.uuid4().hex}.bin"
         file_system, path = FileSystem.from_uri(folder)
@@ -67,8 +64,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         with file_system.open_output_stream(f"{path}/{name}") as sink:
             writer = PackedWriter(sink, width)
             for block in blocks(chain([first], batches)):
-                texts = block["text"]
-                ids, offsets = _encode_by_word(texts, *shared.value) if by_word else _encode(texts, shared.value[0])
+                ids, offsets = encoder.encode(block["text"])
                 writer.add_block(block["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1)
             documents, tokens = writer.finish()
         yield pa.record_batch({"number": [number], "name": [name], "documents": [documents], "tokens": [tokens]})
@@ -118,25 +114,3 @@ def _documents(reader: PackedReader, file_start: int, with_ids: bool) -> Iterato
         if with_ids:
             columns["ids"] = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
         yield pa.record_batch(columns)
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> bytes:
-    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-
-def _encode(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    return flat(pa.array([_ids(tokenizer, text) for text in texts.to_pylist()], pa.large_binary()), np.uint32)
-
-
-def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer, cache: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    def encode_new(word: str) -> bytes:
-        ids = _ids(tokenizer, word)
-        if len(cache) < CACHED_WORDS and len(word) <= LONGEST_CACHED_WORD:
-            cache[word] = ids
-        return ids
-
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    of_distinct = [cache.get(word) or encode_new(word) for word in coded.dictionary.to_numpy(zero_copy_only=False)]
-    ids, word_offsets = flat(pa.array(of_distinct, pa.large_binary()).take(coded.indices), np.uint32)
-    return ids, word_offsets[words.offsets.to_numpy()]
