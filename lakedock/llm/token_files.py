@@ -51,7 +51,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         raise FileExistsError(f"{folder} holds token files already")
     width = width_for(max(end_id, *tokenizer.get_vocab().values()) + 1)
     # Each worker process unpickles a broadcast once, so its tasks share the words that are encoded already.
-    shared = spark.sparkContext.broadcast((tokenizer, {}))
+    shared, location = spark.sparkContext.broadcast((tokenizer, {})), storage.uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -59,7 +59,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         encoder = WordEncoder(*shared.value) if by_word else TextEncoder(shared.value[0])
         number = TaskContext.get().partitionId()
         name = f"ids-{number:06d}-{uuid.uuid4().hex}.bin"
-        file_system, path = FileSystem.from_uri(folder)
+        file_system, path = FileSystem.from_uri(location)
         file_system.create_dir(path)
         with file_system.open_output_stream(f"{path}/{name}") as sink:
             writer = PackedWriter(sink, width)
@@ -89,9 +89,10 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     its ids as little-endian 32-bit integers) and, if asked for, the ``ids`` themselves.
     """
     files = json.loads(storage.read_text(spark, f"{folder}/{MANIFEST}"))["files"]
+    location = storage.uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = FileSystem.from_uri(folder)
+        file_system, path = FileSystem.from_uri(location)
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
             with file_system.open_input_file(f"{path}/{file['name']}") as source:
                 yield from _documents(PackedReader(source), file["start"], with_ids)
