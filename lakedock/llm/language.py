@@ -95,9 +95,9 @@ def train(
 ) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from ``text`` and ``lang``. Rows without a label or a letter are skipped.
 
-    The model is fitted on a sample of whole texts, drawn by their hash, of about ``training_bytes`` in all. It
-    keeps the ``max_grams`` commonest grams, which bounds what is sent to the executors. The languages share both
-    evenly, and each has at least one text in the sample.
+    The model is fitted on a sample of whole texts, drawn by their hash, of about ``training_bytes`` in all. A drawn
+    text counts once, however many copies it has. The model keeps the ``max_grams`` commonest grams, which bounds what
+    is sent to the executors. The languages share both evenly, and each has at least one text in the sample.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
@@ -123,6 +123,7 @@ def train(
         rows.join(rates, "lang")
         .where("draw <= rate")
         .select("lang", whole_text())
+        .distinct()
         .mapInArrow(count, "lang string, gram long, times long")
         .groupBy("lang", "gram")
         .agg(F.sum("times").alias("times"))

@@ -90,6 +90,11 @@ def test_a_tiny_sample_still_holds_every_language_and_ties_go_by_name(spark):
     assert [(row["lang_pred"], row["score"]) for row in found] == [("a", 0.5)]
 
 
+def test_copies_of_a_text_do_not_outweigh_the_rest_of_its_language(spark, model):
+    flooded, texts = train(documents(spark, LABELLED + LABELLED[:1] * 500), ORDER), pa.array([prose("new", 20)])
+    assert np.array_equal(flooded.code_lengths(texts)[0], model.code_lengths(texts)[0])
+
+
 def test_nothing_is_learned_from_an_empty_table(spark, model):
     nothing = documents(spark, [])
     assert identify_languages(nothing, model).count() == 0
