@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Beyond this size, bytes travel in pieces or by location. It changes no result.
-PIECE_BYTES = 16 << 20
+PIECE_BYTES = 8 << 20
 BATCH_BYTES = 32 << 20
 
 _CHUNK_BYTES = 1 << 20

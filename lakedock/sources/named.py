@@ -111,7 +111,8 @@ class OwnTable(_NamedTable):
 
     def _relocate(self) -> None:
         state, spark = self._state, self.spark
-        is_new = not self._told or (KEY_RANGE in spark.table(self._name).columns) != bool(state.range_key)
+        is_listed = self._told and spark.catalog.tableExists(self._name)
+        is_new = not is_listed or (KEY_RANGE in spark.table(self._name).columns) != bool(state.range_key)
         if is_new:
             self._create()
         if not state.range_key:

@@ -17,7 +17,7 @@ from lakedock.session import shared_root, unused_folder
 _WHOLE_FILE_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
-    "parquet.block.size": 32 << 20,
+    "parquet.block.size": 8 << 20,
     "maxRecordsPerFile": 5_000,
 }
 

@@ -10,7 +10,7 @@ from lakedock.plans.arrivals import message_quarantine
 from lakedock.plans.registry import Registry
 from lakedock.queries import arrivals, files, registry
 from lakedock.queries.film import KEYS, MOVIE_TRACKED
-from lakedock.sources import table as table_module
+from lakedock.sources import key_ranges
 from lakedock.sources.inputs import Inputs
 from lakedock.streaming import merges, queue
 from lakedock.streaming.files import stage_feed, track_file_states
@@ -88,9 +88,11 @@ def test_late_and_repeated_lines_end_up_as_if_they_had_come_in_order(
             return merges.track_history(warehouse, lines, f"film.{name}", KEYS[name], tracked)
         return merges.upsert_stream(warehouse, lines, f"film.{name}", KEYS[name])
 
-    monkeypatch.setattr(table_module, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(key_ranges, "RANGE_BYTES", 6_000)
     warehouse.target(f"film.{name}").adopt(given.read(name))
     table = in_pieces(f"staged_{name}", f"film/{name}", job, repeats=1000)
     held, lines = brute_force.read(given.folder, name), brute_force.read(given.folder, f"staged_{name}")
     expected = brute_force.load_lines(held, lines, KEYS[name], tracked)
     assert_same_rows(table.read().drop(merges.WRITTEN_BY, merges.FROM_STREAM), expected)
+    assert_same_rows(given.spark.table(f"film.{name}").select(*expected[0]), expected)
+    assert given.spark.sql(f"SHOW PARTITIONS film.{name}").count() > 1
