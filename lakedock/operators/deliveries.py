@@ -38,7 +38,7 @@ def merge_files(
     """
     require_columns(keys, "key")
     held = target if tracked is None else target.where("is_current")
-    repeats = broadcast_if_small(repeated_in_file(rows, keys))
+    repeats = broadcast_if_small(repeated_in_file(rows, keys), reused=True)
     if repeats.isEmpty():
         accepted = singles = rows
         failed = rows.limit(0).select(LOAD_NO, F.lit(None).cast("string").alias("clashing_key"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakedock.functions.columns import changed_columns, column, columns, has_key, names_where, pick, row_digest, row_of
 from lakedock.model import LINE_ID, LINE_ORDER
 from lakedock.operators.staged import INCOMING, check_single_matches, require_columns, with_incoming
-from lakedock.skew import KeyedOrder, broadcast_if_small, join_bulky, join_on_key
+from lakedock.skew import COPIES_PER_TASK, KeyedOrder, broadcast_if_small, join_on_key, repeated
 
 
 def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], *, guard: bool = True) -> DataFrame:
@@ -23,19 +23,20 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], *, guard
     ``guard`` raises if several incoming rows match one target row; turn it off where keys are
     known to be unique.
 
-    The keys that match are found first, from the key columns alone. Unless there are too many of them
-    to broadcast, the target's whole rows are never shuffled.
+    The rows that match each key are counted first, from the key columns alone, and the incoming row is
+    written that often. Unless too many keys match to broadcast, the target's whole rows are never shuffled.
     """
     require_columns(keys, "key")
     if guard:
         check_single_matches(target, incoming, keys)
     held, incoming = pick(target, keys), pick(incoming, target.columns)
-    matched = broadcast_if_small(join_on_key(held, pick(incoming, keys).distinct(), keys, "left_semi").distinct())
+    matches = join_on_key(held, pick(incoming, keys).distinct(), keys, "left_semi").groupBy(*columns(keys))
+    matched = broadcast_if_small(matches.agg(F.count("*").alias("_times")), reused=True)
 
     kept = join_on_key(target, matched, keys, "left_anti")
-    updated = join_bulky(held, incoming, keys)
-    added = join_on_key(incoming, matched, keys, "left_anti")
-    return pick(kept, target.columns).unionByName(updated).unionByName(added)
+    written = join_on_key(incoming, matched, keys, "left").withColumn("_times", F.coalesce("_times", F.lit(1)))
+    any_hot = not matched.where(F.col("_times") > COPIES_PER_TASK).isEmpty()
+    return pick(kept, target.columns).unionByName(repeated(written, "_times", any_hot))
 
 
 def change_feed(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -74,7 +74,7 @@ def load_table(
         late = files.select(LOAD_NO).limit(0)
         if entity.keeps_history and rule.hold_late:
             stale = scd2.overtaken(portion.rows, rows, layout.keys, layout.tracked)
-            late = broadcast_if_small(stale.select(LOAD_NO).distinct())
+            late = broadcast_if_small(stale.select(LOAD_NO).distinct(), reused=True)
         tracked = layout.tracked if entity.keeps_history else None
         merged, failed = merge_files(portion.rows, rows.join(late, LOAD_NO, "left_anti"), layout.keys, tracked)
 

@@ -194,6 +194,21 @@ def join_bulky(rows: DataFrame, bulky: DataFrame, keys: Sequence[str]) -> DataFr
     return bulky.join(join_on_key(rows, hot, keys, "left_anti"), keys).unionByName(of_hot_keys)
 
 
+def repeated(rows: DataFrame, times: str, any_hot: bool) -> DataFrame:
+    """Each row as often as its column ``times`` says. If ``any_hot`` is over COPIES_PER_TASK, all tasks share those."""
+
+    def one_row_each(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    count = F.col(times)
+    if any_hot:
+        hot = rows.where(count > COPIES_PER_TASK).withColumn("_part", one_row_each(F.ceil(count / COPIES_PER_TASK)))
+        parts = hot.repartition(shuffle_partitions(rows.sparkSession), *columns(hot.columns))
+        parts = parts.withColumn(times, F.least(F.lit(COPIES_PER_TASK), count - F.col("_part") * COPIES_PER_TASK))
+        rows = rows.where(count <= COPIES_PER_TASK).unionByName(parts.drop("_part"))
+    return rows.withColumn(times, one_row_each(count)).drop(times)
+
+
 def once_each(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Drop a stream's repeats, however late they come. Rows that are equal in ``identity`` must be copies.
 
@@ -210,15 +225,16 @@ def once_each(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(without_repeats, stream.schema).dropDuplicates(identity)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, *, reused: bool = False) -> DataFrame:
     """Mark one side of later joins for broadcast only if it is small; otherwise it is shuffled as usual.
 
     Spark overestimates what comes out of a join or an aggregate, and would shuffle the large side before
-    finding out. So unless even its estimate is small, the rows are checkpointed and measured.
+    finding out. So unless even its estimate is small, the rows are checkpointed and measured. Rows that
+    are ``reused`` by several jobs are checkpointed in any case.
     """
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if estimate * _COMPRESSION <= MAX_BROADCAST_BYTES:
-        return F.broadcast(rows)
+        return F.broadcast(checkpoint(rows) if reused else rows)
     rows = checkpoint(rows)
     row_bytes = F.octet_length(row_of(rows.columns).cast("string")) + 16 * len(rows.columns)
     (size,) = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakedock import queries
 from lakedock.operators import scd1
@@ -72,4 +73,12 @@ def test_a_small_upsert_does_not_shuffle_the_values_of_the_table(spark, configur
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     target = spark.range(1000).selectExpr("id % 999 AS key", "string(id) AS value")
     incoming = spark.range(10).selectExpr("id % 99 AS key", "'new' AS value")
-    assert shuffled_columns(plan_of(scd1.upsert(target, incoming, ["key"]))) == {"key"}
+    assert shuffled_columns(plan_of(scd1.upsert(target, incoming, ["key"]))) <= {"key"}
+
+
+def test_all_tasks_share_the_update_of_a_key_that_the_table_holds_very_often(spark):
+    target = spark.range(30_501).selectExpr("least(id, 1) AS key", "'old' AS value")
+    merged = scd1.upsert(target, spark.range(1, 3).selectExpr("id AS key", "'new' AS value"), ["key"])
+    counts = merged.groupBy("key", "value").count()
+    assert sorted(counts.collect()) == [(0, "old", 1), (1, "new", 30_500), (2, "new", 1)]
+    assert max(rows for _, rows in merged.groupBy(F.spark_partition_id()).count().collect()) <= 10_000
