@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakedock.llm.arrays import binary_column
 from lakedock.llm.guessing import Guesser
+from lakedock.llm.scratch import workspace
 from lakedock.llm.texts import blocks, doc_id, folded, whole_text
 
 # Each form's pattern, whose last group is the secret, and the secret's least length.
@@ -56,8 +58,15 @@ def frequent_words(docs: DataFrame, size: int = 30_000, longest: int = 24) -> li
             yield pa.record_batch({"word": words, "times": counts}).filter(is_word)
 
     counts = docs.select(whole_text()).mapInArrow(count, "word string, times long")
-    ranked = counts.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word")
-    return [row.word for row in ranked.limit(size).collect()]
+    with workspace(docs.sparkSession) as keep:
+        totals = keep(counts.groupBy("word").agg(F.sum("times").alias("times")))
+        # Every task would report its own commonest words, so those too rare to be among the best are ruled out first.
+        magnitude = F.length(F.bin("times"))
+        levels = sorted(totals.groupBy(magnitude).count().collect(), reverse=True)
+        reached = zip(levels, accumulate(words for _, words in levels))
+        least = next((level for (level, _), words in reached if words >= size), 0)
+        ranked = totals.where(magnitude >= least).orderBy(F.desc("times"), "word")
+        return [row.word for row in ranked.limit(size).collect()]
 
 
 def scan_secrets(
