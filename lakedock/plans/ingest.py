@@ -115,7 +115,7 @@ def merge_preprocessed(warehouse: Warehouse, catalog: Catalog, run: Run) -> Data
     csvs = staged_csvs(warehouse, run)
 
     def choose(registry: DataFrame) -> DataFrame:
-        staged = csvs.where("member_no <= 1").select("id", "table_id")
+        staged = csvs.where("piece_no <= 1").select("id", "table_id")
         return in_load_order(registry.where(run.holds(model.RUNNING, model.READY)).join(staged, "id"))
 
     files = Registry(warehouse).claim(choose, run).withColumns({"outcome": F.lit(None), "error": F.lit(None)})
