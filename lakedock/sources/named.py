@@ -41,10 +41,9 @@ def open_table(spark: SparkSession, path: str, name: str) -> Table:
         log.warning("%s is no valid name in Spark's catalog, so the table is only at %s", name, path)
         return Table(spark, path)
     name = ".".join(map(quoted, name.split(".")))
-    if not spark.catalog.tableExists(name):
+    if not (entry := _entry(spark, name)):
         return OwnTable(spark, path, name, told=0)
 
-    entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
     properties = entry.get("table_properties", {})
     owner, told = properties.get(_OWNER), int(properties.get(_VERSION, 0))
     trial = _trial_of(owner or entry.get("location", ""))
@@ -110,11 +109,12 @@ class OwnTable(_NamedTable):
     """
 
     def _relocate(self) -> None:
-        state, spark = self._state, self.spark
-        is_listed = self._told and spark.catalog.tableExists(self._name)
-        is_new = not is_listed or (KEY_RANGE in spark.table(self._name).columns) != bool(state.range_key)
+        state, entry = self._state, _entry(self.spark, self._name)
+        if entry and entry.get("table_properties", {}).get(_OWNER) != self.path:
+            raise RuntimeError(f"another job has taken the name {self._name}; this change is only at {self.path}")
+        is_new = not entry or not self._told or ("partition_columns" in entry) != bool(state.range_key)
         if is_new:
-            self._create()
+            self._create(replacing=bool(entry))
         if not state.range_key:
             if not is_new:
                 self._alter(f"SET LOCATION {self._location(*state.folders.values())}")
@@ -126,13 +126,14 @@ class OwnTable(_NamedTable):
                 if not is_new:
                     self._move_partition(partition, folder)
 
-    def _create(self) -> None:
+    def _create(self, replacing: bool) -> None:
         schema, folder, layout = self.schema.toNullable(), next(iter(self._state.folders.values())), ""
         if self._state.range_key:
             schema, folder = schema.add(KEY_RANGE, LongType()), f"{self.path}/data"
             layout = f"PARTITIONED BY ({KEY_RANGE})"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name.partition('.')[0]}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._name}")
+        if replacing:
+            self.spark.sql(f"DROP TABLE {self._name}")
         self.spark.sql(
             f"CREATE TABLE {self._name} ({schema.toDDL()}) USING parquet {layout} LOCATION {self._location(folder)} "
             f"TBLPROPERTIES ('{_OWNER}' = {_text(self.path)}, '{_MADE_HERE}' = 'true')"
@@ -176,6 +177,13 @@ class JoinedTable(_NamedTable):
                 self._move_partition(partition, f"{folder}/{partition}")
 
 
+def _entry(spark: SparkSession, name: str) -> dict[str, Any] | None:
+    """What the catalog says about a table, if it has one of that name."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+
+
 def _trial_of(path: str) -> str | None:
     return path.partition(f"/{TRIALS}/")[2].partition("/")[0] or None
 
