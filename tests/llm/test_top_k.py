@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import numpy as np
 import pytest
