@@ -146,19 +146,6 @@ def staged_csvs(warehouse: Warehouse, run: Run) -> DataFrame:
     return warehouse.spark.read.schema(_STAGED_CSVS).parquet(area).where(F.col("error").isNull())
 
 
-def _as_they_are(archived: DataFrame) -> DataFrame:
-    one, no_error = F.lit(1), F.lit(None).cast("string")
-    return archived.withColumns(
-        {"member_no": one, "member_name": F.lit(PLAIN_MEMBER), "staged_files": one, "error": no_error}
-    )
-
-
-def _unpacked(archived: DataFrame, entities: list[Entity]) -> DataFrame:
-    """Zips and workbooks cost far more per byte than a scan and lie together in the archive, so they are spread out."""
-    opened = to_csvs(archived.hint("rebalance"), entities)
-    return one_row_per_member(opened.withColumn("staged_files", F.size("members")))
-
-
 def _with_state(files: DataFrame, csvs: DataFrame, is_supported: Column) -> DataFrame:
     def ending(state: str, outcome: str | None = None, error: Column | str | None = None) -> Column:
         return F.struct(F.lit(state).alias("state"), F.lit(outcome).alias("outcome"), F.lit(error).alias("error"))
