@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from lakedock.llm.arrays import flat
 
-CACHED_WORDS = 700_000
+# About 50 MB in each worker.
+CACHED_WORDS = 340_000
 LONGEST_CACHED_WORD = 40
 
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakedock.llm.arrays import eight_bytes, look_up, run_starts
+from lakedock.llm.scratch import use_small_batches
 from lakedock.llm.texts import SPACE, blocks, doc_id, folded, slices, whole_text
 
 UNDETERMINED = "und"
@@ -101,6 +102,7 @@ def train(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
+    use_small_batches(labelled.sparkSession)
     rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(F.col("lang").cast("string"), "text")
     rows = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     totals = rows.groupBy("lang").agg(F.sum(F.octet_length("text")), F.min("draw")).limit(MAX_LANGUAGES + 1).collect()

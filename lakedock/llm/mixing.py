@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakedock.functions.columns import row_of
 from lakedock.llm.arrays import flat
 from lakedock.llm.quotas import Source, capped_targets, cheapest_flow
-from lakedock.llm.scratch import new_folder
+from lakedock.llm.scratch import new_folder, use_small_batches
 from lakedock.llm.texts import doc_id, slices, text_bytes
 from lakedock.skew import KeyedOrder
 from lakedock.sources.storage import store
@@ -72,6 +72,7 @@ class Mixer:
             F.xxhash64(F.lit(seed), doc_id(), text_bytes()).alias("draw"),
             F.monotonically_increasing_id().alias("serial"),
         )
+        use_small_batches(docs.sparkSession)
         self._rows = store(docs.sparkSession, measured, new_folder(docs.sparkSession))
         totals = sorted(self._rows.groupBy("pattern").agg(F.sum("size")).limit(MAX_PATTERNS + 1).collect())
         if len(totals) > MAX_PATTERNS:

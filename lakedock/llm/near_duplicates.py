@@ -19,15 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.functions.columns import column
 from lakedock.llm.arrays import flat, offsets_of, run_starts, whole_groups
 from lakedock.llm.components import connected_components
 from lakedock.llm.scratch import Keep, workspace
-from lakedock.llm.shingles import TfIdf, weighted_sets
+from lakedock.llm.shingles import TfIdf, counted_texts
 from lakedock.llm.texts import digest, digest_hashes, doc_id, same_document, slices, text_bytes
 from lakedock.llm.weighted_minhash import WeightedSets, band_keys, consistent_samples
 from lakedock.session import checkpoint
-from lakedock.skew import join_on_key
+from lakedock.skew import broadcast_if_small, join_on_key
 
 # A tile has about so many features. A text counts as 500 at least, which bounds the texts of a tile too.
 TILE_FEATURES = 500_000
@@ -58,8 +57,10 @@ def duplicate_classes(
         rows = keep(docs.select(doc_id(), digest(), F.octet_length(text_bytes()).alias("size")))
         count, corpus_bytes = rows.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
         # A similarity is at most the share of either text's weight that it has in common with any other.
-        sets = weighted_sets(docs, shingle_words, TfIdf(count, threshold), corpus_bytes, keep)
-        sets = keep(_banded(sets, bands, band_samples).withColumn("node", F.monotonically_increasing_id()))
+        weighting = TfIdf(count, least_shared=threshold)
+        counted = counted_texts(docs, shingle_words, weighting, corpus_bytes, keep)
+        sets = _banded_sets(counted, weighting, bands, band_samples)
+        sets = keep(sets.withColumn("node", F.monotonically_increasing_id()))
         labels = connected_components(_links(sets, threshold, tile_features, keep), keep)
 
         labelled = join_on_key(rows, sets.join(labels, "node").select("digest", "label"), ["digest"], "left")
@@ -74,29 +75,35 @@ def duplicate_classes(
 def representatives(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Exactly one row of each of the ``duplicate_classes``, with all its columns.
 
-    Of rows that are equal in id and text, the one whose other columns come first as JSON stays.
+    Of rows that are equal in id and text, the one that comes first as JSON stays. Only those are grouped; the others
+    are shuffled only if too many rows go to broadcast their keys.
     """
-    others = [column(name) for name in docs.columns if name != "text"]
-    rows = docs.select(F.struct("*").alias("document"), doc_id(), digest(), F.to_json(F.struct(*others)).alias("rest"))
-    rows = rows.groupBy("doc_id", "digest").agg(F.min_by("document", "rest").alias("document"))
-    chosen = classes.where("is_representative").select("doc_id", "digest").distinct()
-    return rows.join(chosen, same_document(rows, chosen), "left_semi").select("document.*")
+    rows = docs.select(F.struct("*").alias("document"), doc_id(), digest())
+    counts = classes.groupBy("doc_id", "digest", "is_representative").agg(F.count("*").alias("rows"))
+    surplus = broadcast_if_small(counts.where("rows > 1 OR NOT is_representative"), reused=True)
+    kept = rows.join(surplus, same_document(rows, surplus), "left_anti").select("document")
+    if not (repeated := surplus.where("is_representative")).isEmpty():
+        copies = rows.join(repeated, same_document(rows, repeated), "left_semi").groupBy("doc_id", "digest")
+        kept = kept.union(copies.agg(F.min_by("document", F.to_json("document"))).drop("doc_id", "digest"))
+    return kept.select("document.*")
 
 
-def _banded(sets: DataFrame, bands: int, band_samples: int) -> DataFrame:
+def _banded_sets(counted: DataFrame, weighting: TfIdf, bands: int, band_samples: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _small_batches(batches):
-            (features, offsets), (weights, _) = flat(block["features"], np.uint64), flat(block["weights"], np.float32)
+        for sets, shares_enough in map(weighting.weigh, _small_batches(batches)):
+            sets = sets.filter(shares_enough)
+            (features, offsets), (weights, _) = flat(sets["features"], np.uint64), flat(sets["weights"], np.float32)
             # The private shingles enter as one feature of their joint weight, which changes no similarity.
-            private = block["total"].to_numpy() - block["shared"].to_numpy()
+            private = sets["total"].to_numpy() - sets["shared"].to_numpy()
             has_any = private > 0
-            features = np.insert(features, offsets[1:][has_any], digest_hashes(block)[has_any])
+            features = np.insert(features, offsets[1:][has_any], digest_hashes(sets)[has_any])
             weights = np.insert(weights, offsets[1:][has_any], private[has_any])
             samples = consistent_samples(features, weights, offsets + offsets_of(has_any), bands * band_samples)
             keys = band_keys(samples, bands)
-            yield block.append_column("bands", pa.ListArray.from_arrays(np.arange(len(keys) + 1) * bands, keys.ravel()))
+            yield sets.append_column("bands", pa.ListArray.from_arrays(np.arange(len(keys) + 1) * bands, keys.ravel()))
 
-    return sets.mapInArrow(sign, f"{sets.schema.toDDL()}, bands array<long>")
+    schema = "digest binary, features binary, weights binary, shared double, total double, bands array<long>"
+    return counted.mapInArrow(sign, schema)
 
 
 def _links(sets: DataFrame, threshold: float, tile_features: int, keep: Keep) -> DataFrame:

@@ -43,6 +43,7 @@ from lakedock.session import checkpoint
 # The anchors that are split further are sent to every task.
 MAX_CROWDED_ANCHORS = 1 << 20
 
+_COMBINED_BYTES = 24 << 20
 _TILE_WINDOWS = 1 << 15
 _PORTION_RUNS = 1 << 18
 _PORTION_STRETCHES = 1 << 15
@@ -123,12 +124,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, sample: float = 0.01, max
     windows = _Windows(length, _crowded_anchors(docs.sample(sample, seed=0), length, sample * max_stretches))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(_Batch, batches):
+        for batch in _gathered(batches):
             for runs in windows.runs(batch.data, batch.offsets):
                 yield batch.combined(runs, pa.array(runs.keys)).drop_columns("text")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(_Batch, batches):
+        for batch in _gathered(batches):
             edges = np.column_stack(merged_spans(*_listed_spans(batch.rows, batch.offsets))).ravel()
             for runs in windows.runs(batch.data, batch.offsets):
                 yield from batch.stretches(runs.take(np.searchsorted(edges, runs.starts, "right") % 2 == 1), length)
@@ -186,9 +187,21 @@ class _Batch:
             yield self.combined(part, pa.array(texts, pa.binary()))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[_Batch]:
+    """Join small batches, since the more text is combined at once, the less a common passage sends."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= _COMBINED_BYTES:
+            yield _Batch(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _Batch(pa.concat_batches(held))
+
+
 def _crowded_anchors(docs: DataFrame, length: int, most: float) -> np.ndarray:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(_Batch, batches):
+        for batch in _gathered(batches):
             for runs in _Windows(length).runs(batch.data, batch.offsets):
                 yield from batch.stretches(runs, length)
 

@@ -11,6 +11,7 @@ from lakedock.session import shared_root, unused_folder
 from lakedock.sources.storage import scratch_table
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -23,6 +24,7 @@ def new_folder(spark: SparkSession) -> str:
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Keep]:
     """Gives a function that writes rows to a table and returns them from there. The tables go with the block."""
+    use_small_batches(spark)
     with ExitStack() as tables:
 
         def keep(rows: DataFrame) -> DataFrame:
@@ -41,3 +43,13 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python just under one block of text at a time, unless the session has chosen a batch size itself.
+
+    Executor and worker each hold a batch several times over, and never give back the memory that large ones took.
+    The setting stays, because Spark reads it only when a returned DataFrame is computed.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 3_900_000)

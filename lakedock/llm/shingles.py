@@ -23,16 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakedock.llm.arrays import binary_column, flat, mixed, offsets_of, owners, ranges, run_starts
 from lakedock.llm.scratch import Keep
-from lakedock.llm.texts import (
-    DIGEST_BYTES,
-    blocks,
-    digest,
-    gram_hashes,
-    slices,
-    whole_text,
-    without_copies,
-    word_hashes,
-)
+from lakedock.llm.texts import DIGEST_BYTES, blocks, digest, gram_hashes, whole_text, without_copies, word_hashes
 
 # A task counts the shingles of so much text at once.
 RANGE_BYTES = 4 << 20
@@ -55,7 +46,11 @@ class TfIdf:
     least_shared: float
 
     def weigh(self, counted: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
-        """Each text's weighted set, and whether its shared shingles make up ``least_shared`` of its weight."""
+        """Each text's weighted set, and whether its shared shingles make up ``least_shared`` of its weight.
+
+        A set has its text's digest, the ``features`` (uint64) that other texts have too, their ``weights`` (float32),
+        the sum of those as ``shared``, and the ``total`` with the private ones.
+        """
         (tf, offsets), (df, _) = flat(counted["tf"], np.uint32), flat(counted["df"], np.uint32)
         text = owners(np.diff(offsets))
         is_shared = df > counted["copies"].to_numpy()[text]
@@ -86,11 +81,11 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return mixed(gram_hashes(words, width)[ranges(offsets_of(lengths + missing)[:-1], counts)]), counts
 
 
-def weighted_sets(docs: DataFrame, width: int, weighting: TfIdf, corpus_bytes: int, keep: Keep) -> DataFrame:
-    """One row for each distinct text that shares enough of its weight with other texts.
+def counted_texts(docs: DataFrame, width: int, weighting: TfIdf, corpus_bytes: int, keep: Keep) -> DataFrame:
+    """One row for each distinct text that may share enough of its weight with others, as ``TfIdf.weigh`` takes it.
 
-    The columns are digest, the shared ``features`` (uint64) and their ``weights`` (float32), the sum of those as
-    ``shared``, and the ``total`` with the private ones.
+    The columns are digest, its number of ``copies``, its ``size`` in shingles, and the ``features`` (uint64), ``tf``
+    and ``df`` (uint32) of the shingles that several documents have.
     """
     range_count = max(1, math.ceil(corpus_bytes / RANGE_BYTES))
 
@@ -99,25 +94,18 @@ def weighted_sets(docs: DataFrame, width: int, weighting: TfIdf, corpus_bytes: i
             yield from _parcels(block, home, width, range_count)
 
     def receive(parcels: pa.Table) -> pa.Table:
-        counted = _counted_texts(parcels)
+        counted = _reassembled(parcels)
         # Copies in other blocks still count as other texts here, so this drops no text wrongly.
         return pa.table(counted.filter(weighting.weigh(counted)[1]))
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["features"]):
-                sets, shares_enough = weighting.weigh(batch[rows])
-                yield sets.filter(shares_enough)
-
     # The local sort brings copies together, and makes a task that is run again form the very same blocks.
     texts = docs.select(whole_text(), digest()).sortWithinPartitions("digest")
     parcels = texts.mapInArrow(send, from_arrow_schema(_PARCEL))
     returned = parcels.groupBy("range").applyInArrow(_count, parcels.schema)
     counted = keep(returned.groupBy("home").applyInArrow(receive, _COUNTED))
-    distinct = counted.groupBy("digest").agg(
+    return counted.groupBy("digest").agg(
         F.sum("copies").alias("copies"), *(F.first(name).alias(name) for name in ("size", "features", "tf", "df"))
     )
-    return distinct.mapInArrow(weigh, "digest binary, features binary, weights binary, shared double, total double")
 
 
 def _parcels(block: pa.RecordBatch, home: int, width: int, range_count: int) -> Iterator[pa.RecordBatch]:
@@ -158,7 +146,7 @@ def _count(parcels: pa.Table) -> pa.Table:
     return pa.table([*columns, parcels["members"]], _PARCEL).filter(np.diff(offsets) > 0)
 
 
-def _counted_texts(parcels: pa.Table) -> pa.RecordBatch:
+def _reassembled(parcels: pa.Table) -> pa.RecordBatch:
     """One row per text of a block, with the frequencies of its shingles that several documents have."""
     own, returned = parcels.filter(pc.field("range") < 0), parcels.filter(pc.field("range") >= 0)
     members, kept_back = flat(own["members"], _MEMBER)[0], flat(own["entries"], np.uint64)[0]

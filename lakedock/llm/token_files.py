@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 
 from lakedock.llm.encoders import TextEncoder, WordEncoder
 from lakedock.llm.packed_ids import PackedReader, PackedWriter, width_for
+from lakedock.llm.scratch import use_small_batches
 from lakedock.llm.texts import blocks, doc_id, whole_text
 from lakedock.sources import storage
 
@@ -71,6 +72,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     rows = docs.select(doc_id(), whole_text()).withColumn("tie", F.xxhash64("text"))
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    use_small_batches(spark)
     # One row per task.
     written = sorted(ordered.mapInArrow(write, "number long, name string, documents long, tokens long").collect())
     shared.destroy()
