@@ -4,6 +4,10 @@ A block of texts sends each of its distinct shingles once, in one parcel per ran
 adds up the counts, and returns only the shingles that several documents have. The block's own parcel, with what
 it kept back, meets these at the block's ``home``. So a shingle in every document costs one entry per block.
 
+A very large corpus has more ranges than a block has shingles, and a parcel's address would outweigh its contents.
+Blocks then send to wider ranges, whose relays each add up the parcels of some blocks and ask the narrow ranges in
+turn. The frequencies are the same either way, and one stage of relays is enough for a petabyte.
+
 A text's other shingles are private: they match nothing, and only their total weight matters.
 """
 
@@ -21,12 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lakedock.llm.arrays import binary_column, flat, mixed, offsets_of, owners, ranges, run_starts
+from lakedock.llm.arrays import binary_column, flat, look_up, mixed, offsets_of, owners, ranges, run_starts
 from lakedock.llm.scratch import Keep
 from lakedock.llm.texts import DIGEST_BYTES, blocks, digest, gram_hashes, whole_text, without_copies, word_hashes
 
 # A task counts the shingles of so much text at once.
 RANGE_BYTES = 4 << 20
+# A block or relay divides its shingles among at most so many parcels, which leaves dozens in each.
+MAX_FAN_OUT = 1 << 14
 
 # An entry is 48 bits of a shingle's hash, and in the lowest 16 the number of a text in its block.
 _TEXT_BITS = 16
@@ -87,11 +93,11 @@ def counted_texts(docs: DataFrame, width: int, weighting: TfIdf, corpus_bytes: i
     The columns are digest, its number of ``copies``, its ``size`` in shingles, and the ``features`` (uint64), ``tf``
     and ``df`` (uint32) of the shingles that several documents have.
     """
-    range_count = max(1, math.ceil(corpus_bytes / RANGE_BYTES))
+    fan_out, hops = route_for(corpus_bytes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for home, block in enumerate(blocks(batches), TaskContext.get().partitionId() << 32):
-            yield from _parcels(block, home, width, range_count)
+            yield from _parcels(block, home, width, fan_out)
 
     def receive(parcels: pa.Table) -> pa.Table:
         counted = _reassembled(parcels)
@@ -100,14 +106,39 @@ def counted_texts(docs: DataFrame, width: int, weighting: TfIdf, corpus_bytes: i
 
     # The local sort brings copies together, and makes a task that is run again form the very same blocks.
     texts = docs.select(whole_text(), digest()).sortWithinPartitions("digest")
-    parcels = texts.mapInArrow(send, from_arrow_schema(_PARCEL))
-    returned = parcels.groupBy("range").applyInArrow(_count, parcels.schema)
+    returned = _answered(texts.mapInArrow(send, from_arrow_schema(_PARCEL)), fan_out, hops, keep)
     counted = keep(returned.groupBy("home").applyInArrow(receive, _COUNTED))
     return counted.groupBy("digest").agg(
         F.sum("copies").alias("copies"), *(F.first(name).alias(name) for name in ("size", "features", "tf", "df"))
     )
 
 
+def route_for(corpus_bytes: int) -> tuple[int, int]:
+    """Among how many ranges each sender divides its shingles, and how many stages of relays follow the blocks."""
+    range_count, hops = max(1, math.ceil(corpus_bytes / RANGE_BYTES)), 0
+    while MAX_FAN_OUT ** (hops + 1) < range_count:
+        hops += 1
+    return math.ceil(range_count ** (1 / (hops + 1))), hops
+
+
+def _answered(parcels: DataFrame, fan_out: int, hops: int, keep: Keep) -> DataFrame:
+    """The parcels with their shingles' frequencies in the whole corpus, fetched through ``hops`` stages of relays."""
+    if not hops:
+        return parcels.groupBy("range").applyInArrow(_count, parcels.schema)
+
+    def forward(received: pa.Table) -> pa.Table:
+        shingles, df, _ = _totals(received)
+        places = received["range"][0].as_py() * fan_out + (mixed(shingles + hops) % fan_out).view(np.int64)
+        order, relay = np.argsort(places), received["relay"][0].as_py()
+        return pa.table(_addressed(places[order], relay, shingles[order], np.zeros_like(df), df[order]))
+
+    parcels, relays = keep(parcels), F.lit(fan_out**hops)
+    relay = F.col("range") * relays + F.pmod(F.xxhash64("home"), relays)
+    sent = parcels.where("range >= 0").withColumn("relay", relay).groupBy("relay")
+    answers = _answered(sent.applyInArrow(forward, parcels.schema), fan_out, hops - 1, keep).groupBy("home")
+    return sent.cogroup(answers).applyInArrow(_handed_back, parcels.schema).union(parcels.where("range < 0"))
+
+
 def _parcels(block: pa.RecordBatch, home: int, width: int, range_count: int) -> Iterator[pa.RecordBatch]:
     block, copies = without_copies(block)
     hashes, sizes = shingle_hashes(block["text"], width)
@@ -119,28 +150,50 @@ def _parcels(block: pa.RecordBatch, home: int, width: int, range_count: int) ->
     entries, sent = hashes << _TEXT_BITS | text, run_starts(hashes)
 
     places = ((hashes[sent] >> 32) * np.uint64(range_count) >> 32).view(np.int64)
-    offsets = np.append(run_starts(places), len(sent))
-    contents = [entries[sent], tf[sent], np.add.reduceat(copies[text], sent).astype(np.uint32)]
-    addresses = [places[offsets[:-1]], np.full(len(offsets) - 1, home)]
-    nothing = pa.nulls(len(offsets) - 1, pa.binary())
-    yield pa.record_batch([*addresses, *(binary_column(values, offsets) for values in contents), nothing], _PARCEL)
+    yield _addressed(places, home, entries[sent], tf[sent], np.add.reduceat(copies[text], sent).astype(np.uint32))
 
     members = np.rec.fromarrays([flat(block["digest"], _MEMBER["digest"])[0], copies, sizes], _MEMBER)
     kept_back = [np.delete(entries, sent).tobytes(), np.delete(tf, sent).tobytes(), b"", members.tobytes()]
     yield pa.record_batch([[value] for value in (-1 - home, home, *kept_back)], _PARCEL)
 
 
+def _addressed(places: np.ndarray, home: int, entries: np.ndarray, tf: np.ndarray, df: np.ndarray) -> pa.RecordBatch:
+    """One parcel for each range in ``places``, which is sorted and names the range of every entry."""
+    offsets = np.append(run_starts(places), len(places))
+    addresses = [places[offsets[:-1]], np.full(len(offsets) - 1, home)]
+    contents = [binary_column(values, offsets) for values in (entries, tf, df)]
+    return pa.record_batch([*addresses, *contents, pa.nulls(len(offsets) - 1, pa.binary())], _PARCEL)
+
+
 def _count(parcels: pa.Table) -> pa.Table:
-    """Give the parcels of one range their shingles' document frequencies, and drop those where it is one."""
+    """Give the parcels of one range their shingles' document frequencies."""
     if parcels["range"][0].as_py() < 0:
         return parcels
-    entries, offsets = flat(parcels["entries"], np.uint64)
-    order = np.argsort(entries)
-    firsts = run_starts(entries[order] >> _TEXT_BITS)
-    totals = np.add.reduceat(flat(parcels["df"], np.uint32)[0][order], firsts, dtype=np.int64)
-    df = np.empty(len(entries), np.uint32)
-    df[order] = np.repeat(np.minimum(totals, np.iinfo(np.uint32).max), np.diff(firsts, append=len(order)))
-    shared = np.flatnonzero(df > 1)
+    _, df, shingle = _totals(parcels)
+    return _shared_only(parcels, df[shingle])
+
+
+def _handed_back(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+    """Give the parcels of one relay the document frequencies that it was told."""
+    if not len(answers):
+        return _PARCEL.empty_table()
+    (shingles, totals, _), (entries, _) = _totals(answers), flat(parcels["entries"], np.uint64)
+    is_shared, places = look_up(shingles, entries & ~_TEXT_MASK)
+    df = np.ones(len(entries), np.uint32)
+    df[is_shared] = totals[places]
+    return _shared_only(parcels, df)
+
+
+def _totals(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of the parcels in order, the sum of each one's counts, and which one each entry is."""
+    shingles, shingle = np.unique(flat(parcels["entries"], np.uint64)[0] & ~_TEXT_MASK, return_inverse=True)
+    totals = np.bincount(shingle, flat(parcels["df"], np.uint32)[0])
+    return shingles, np.minimum(totals, np.iinfo(np.uint32).max).astype(np.uint32), shingle
+
+
+def _shared_only(parcels: pa.Table, df: np.ndarray) -> pa.Table:
+    """The parcels with ``df`` for their entries, and without those where it is one."""
+    (entries, offsets), shared = flat(parcels["entries"], np.uint64), np.flatnonzero(df > 1)
     contents, offsets = (entries, flat(parcels["tf"], np.uint32)[0], df), np.searchsorted(shared, offsets)
     columns = [parcels["range"], parcels["home"], *(binary_column(values[shared], offsets) for values in contents)]
     return pa.table([*columns, parcels["members"]], _PARCEL).filter(np.diff(offsets) > 0)
