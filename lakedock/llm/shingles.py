@@ -21,18 +21,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakedock.llm.arrays import binary_column, flat, look_up, mixed, offsets_of, owners, ranges, run_starts
 from lakedock.llm.scratch import Keep
 from lakedock.llm.texts import DIGEST_BYTES, blocks, digest, gram_hashes, whole_text, without_copies, word_hashes
+from lakedock.session import shuffle_partitions
 
 # A task counts the shingles of so much text at once.
 RANGE_BYTES = 4 << 20
 # A block or relay divides its shingles among at most so many parcels, which leaves dozens in each.
 MAX_FAN_OUT = 1 << 14
+# A task takes about so many ranges or blocks, one after another, however large the corpus is.
+GROUPS_PER_TASK = 32
 
 # An entry is 48 bits of a shingle's hash, and in the lowest 16 the number of a text in its block.
 _TEXT_BITS = 16
@@ -94,6 +97,7 @@ def counted_texts(docs: DataFrame, width: int, weighting: TfIdf, corpus_bytes: i
     and ``df`` (uint32) of the shingles that several documents have.
     """
     fan_out, hops = route_for(corpus_bytes)
+    tasks = max(shuffle_partitions(docs.sparkSession), corpus_bytes // (RANGE_BYTES * GROUPS_PER_TASK))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for home, block in enumerate(blocks(batches), TaskContext.get().partitionId() << 32):
@@ -106,8 +110,9 @@ def counted_texts(docs: DataFrame, width: int, weighting: TfIdf, corpus_bytes: i
 
     # The local sort brings copies together, and makes a task that is run again form the very same blocks.
     texts = docs.select(whole_text(), digest()).sortWithinPartitions("digest")
-    returned = _answered(texts.mapInArrow(send, from_arrow_schema(_PARCEL)), fan_out, hops, keep)
-    counted = keep(returned.groupBy("home").applyInArrow(receive, _COUNTED))
+    returned = _answered(texts.mapInArrow(send, from_arrow_schema(_PARCEL)), fan_out, hops, tasks, keep)
+    homes = _dealt(returned, "home", F.xxhash64("home"), tasks)
+    counted = keep(homes.applyInArrow(receive, _COUNTED))
     return counted.groupBy("digest").agg(
         F.sum("copies").alias("copies"), *(F.first(name).alias(name) for name in ("size", "features", "tf", "df"))
     )
@@ -121,10 +126,10 @@ def route_for(corpus_bytes: int) -> tuple[int, int]:
     return math.ceil(range_count ** (1 / (hops + 1))), hops
 
 
-def _answered(parcels: DataFrame, fan_out: int, hops: int, keep: Keep) -> DataFrame:
+def _answered(parcels: DataFrame, fan_out: int, hops: int, tasks: int, keep: Keep) -> DataFrame:
     """The parcels with their shingles' frequencies in the whole corpus, fetched through ``hops`` stages of relays."""
     if not hops:
-        return parcels.groupBy("range").applyInArrow(_count, parcels.schema)
+        return _dealt(parcels, "range", F.col("range"), tasks).applyInArrow(_count, parcels.schema)
 
     def forward(received: pa.Table) -> pa.Table:
         shingles, df, _ = _totals(received)
@@ -134,9 +139,16 @@ def _answered(parcels: DataFrame, fan_out: int, hops: int, keep: Keep) -> DataFr
 
     parcels, relays = keep(parcels), F.lit(fan_out**hops)
     relay = F.col("range") * relays + F.pmod(F.xxhash64("home"), relays)
-    sent = parcels.where("range >= 0").withColumn("relay", relay).groupBy("relay")
-    answers = _answered(sent.applyInArrow(forward, parcels.schema), fan_out, hops - 1, keep).groupBy("home")
-    return sent.cogroup(answers).applyInArrow(_handed_back, parcels.schema).union(parcels.where("range < 0"))
+    sent = parcels.where("range >= 0").withColumn("relay", relay).repartition(tasks, "relay").groupBy("relay")
+    answers = _answered(sent.applyInArrow(forward, parcels.schema), fan_out, hops - 1, tasks, keep)
+    met = sent.cogroup(answers.repartition(tasks, "home").groupBy("home"))
+    return met.applyInArrow(_handed_back, parcels.schema).union(parcels.where("range < 0"))
+
+
+def _dealt(parcels: DataFrame, key: str, number: Column, tasks: int) -> GroupedData:
+    """Groups by ``key``, dealt to the tasks by their ``number``. Consecutive numbers spread more evenly than hashes."""
+    numbered = parcels.withColumn("task", F.pmod(number, F.lit(tasks)).cast("int"))
+    return numbered.repartitionById(tasks, "task").groupBy("task", key)
 
 
 def _parcels(block: pa.RecordBatch, home: int, width: int, range_count: int) -> Iterator[pa.RecordBatch]:
@@ -168,7 +180,7 @@ def _addressed(places: np.ndarray, home: int, entries: np.ndarray, tf: np.ndarra
 def _count(parcels: pa.Table) -> pa.Table:
     """Give the parcels of one range their shingles' document frequencies."""
     if parcels["range"][0].as_py() < 0:
-        return parcels
+        return parcels.select(_PARCEL.names)
     _, df, shingle = _totals(parcels)
     return _shared_only(parcels, df[shingle])
 
