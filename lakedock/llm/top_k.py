@@ -30,7 +30,8 @@ from lakedock.llm.scratch import new_folder, workspace
 QUERY_BLOCK_BYTES = 32 << 20
 
 _RESULT = "query_id long, rank int, vec_id long, score long"
-_NO_CUTOFF = -(2**63) + 1
+_HIGHEST = 2**63 - 1
+_NO_CUTOFF = -_HIGHEST
 _TILE_QUERIES, _TILE_VECTORS = 256, 2048
 
 # Marks (query, vector) pairs, given their partial scores as [list, query, vector] and the queries' numbers.
@@ -40,13 +41,12 @@ _Choice = Callable[[np.ndarray, slice], np.ndarray]
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``, in which each component x of ``embedding`` is floor(scale * x).
 
-    A row takes no part if its id or embedding is null, if a component is null or not finite, or if the
-    vector's norm reaches 2**31, beyond which its scores need not fit in a long.
+    A row takes no part if its id or embedding is null, or if a component is null or not finite. A component
+    beyond the range of a long becomes the nearest long.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_norm < 2.0**62))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")
+    return embeddings.where(F.col("vec_id").isNotNull() & is_finite).select(F.col("vec_id").cast("long"), vector)
 
 
 def top_k(
@@ -56,7 +56,8 @@ def top_k(
 
     Both sides are as ``quantized`` gives them; other columns are ignored. Ties go to the smaller vec_id. A
     vector with the query's own id is no candidate. Repeated rows count each time, as queries and as candidates.
-    A shorter or empty vector is padded with zeros. If either side is empty, so is the result.
+    A shorter or empty vector is padded with zeros. A score beyond ±(2**63 - 1) counts as that bound, and all
+    others are exact. If either side is empty, so is the result.
 
     Queries are broadcast in blocks of about ``block_bytes``, one after another. Vectors are never shuffled.
     """
@@ -142,9 +143,23 @@ def _matrix(vectors: pa.ListArray, width: int, lists: int) -> np.ndarray:
 
 def _partial_scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     # Products of doubles are far faster than those of integers, and exact below 2**53.
-    largest = int(np.abs(queries).max()) * int(np.abs(vectors).max()) * queries.shape[2]
-    kind = np.float64 if largest < 2**53 else np.int64
-    return (queries.astype(kind, "C") @ vectors.astype(kind, "C").transpose(0, 2, 1)).astype(np.int64)
+    query_norms, vector_norms = _norms(queries), _norms(vectors)
+    kind = np.float64 if query_norms.max() * vector_norms.max() < 2**52 else np.int64
+    partials = (queries.astype(kind, "C") @ vectors.astype(kind, "C").transpose(0, 2, 1)).astype(np.int64)
+    # Pairs that may overflow are scored in unbounded integers. The thresholds hold however a score is split
+    # among the lists, so all of it goes to the first.
+    for query in np.flatnonzero(query_norms * vector_norms.max() >= 2**62):
+        large = np.flatnonzero(query_norms[query] * vector_norms >= 2**62)
+        scores = (vectors[:, large].astype(object) * queries[:, query, None]).sum((0, 2))
+        partials[:, query, large] = 0
+        partials[0, query, large] = np.clip(scores, -_HIGHEST, _HIGHEST)
+    return partials
+
+
+def _norms(matrix: np.ndarray) -> np.ndarray:
+    """The length of each vector. The product of two bounds every partial sum of their score."""
+    values = matrix.astype(np.float64)
+    return np.sqrt(np.einsum("lvd,lvd->v", values, values))
 
 
 def _first_k(entries: np.ndarray, k: int) -> np.ndarray:

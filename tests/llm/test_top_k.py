@@ -12,12 +12,20 @@ EMBEDDINGS = "vec_id long, embedding array<double>, vector string, score string,
 COLUMNS = ("query_id", "rank", "vec_id", "score")
 
 
+def as_long(number, lowest=-(2**63)):
+    return min(max(number, lowest), 2**63 - 1)
+
+
+def score_of(one, other):
+    return as_long(sum(map(mul, one, other)), lowest=1 - 2**63)
+
+
 def brute_force(rows, is_query, k):
-    vectors = [(vec_id, [math.floor(256 * x) for x in values]) for vec_id, values in rows]
+    vectors = [(vec_id, [math.floor(as_long(256 * x)) for x in values]) for vec_id, values in rows]
     expected = []
     for query_id, query in vectors:
         if is_query(query_id):
-            scores = [(-sum(map(mul, query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
+            scores = [(-score_of(query, other), vec_id) for vec_id, other in vectors if vec_id != query_id]
             best = enumerate(sorted(scores)[:k], 1)
             expected += [dict(zip(COLUMNS, (query_id, rank, vec_id, -score))) for rank, (score, vec_id) in best]
     return expected
@@ -29,7 +37,8 @@ def test_the_query_equals_brute_force_on_odd_rows(spark, tmp_path):
     rows += [(3_000 + number, [4.0] * 7) for number in range(120)]
     rows += [(5_000, []), (5_050, [-9.0]), (5_100, [0.5] * 11), rows[0], (5_150, [0.0] * 7)]
     unusable = [(6_000 + 50 * n, values) for n, values in enumerate([None, [1.0, None], [math.nan], [math.inf]])]
-    unusable += [(None, [9.0]), (7_000, [1e30])]
+    unusable += [(None, [9.0])]
+    rows += [(7_000, [1e30])]
     for part in (rows[::2] + unusable, rows[1::2]):
         write_part(tmp_path, "embeddings", EMBEDDINGS, part)
     expected = brute_force(rows, lambda vec_id: vec_id % 50 == 0, 5)
@@ -43,6 +52,15 @@ def test_blocks_of_queries_any_number_of_lists_and_huge_scores_stay_exact(spark,
     assert_same_rows(top_k(vectors, vectors, k, lists, block_bytes=1_000), brute_force(rows, lambda _: True, k))
 
 
+@pytest.mark.parametrize("k", [2, 20])
+def test_vectors_of_any_finite_size_take_part(spark, k):
+    # The products of the first two cancel out, though each is far beyond a long.
+    large = [[1e12, 1.0, 1e12], [1e12, 3.0, -1e12], [1e7], [-1e7, 2.0], [1e30, 1e30], [-1e308], [-1e9, -1e9, -1e9]]
+    rows = list(enumerate(large + [[0.5, -1.0, 2.0], [0.0], [-0.25, 1.0]]))
+    vectors = quantized(frame(spark, EMBEDDINGS, rows))
+    assert_same_rows(top_k(vectors, vectors, k), brute_force(rows, lambda _: True, k))
+
+
 def test_the_best_scores_may_be_negative(spark):
     rows = [(0, [1.0, 1.0])] + [(number, [-number / 7, -1 / number]) for number in range(1, 30)]
     vectors = quantized(frame(spark, EMBEDDINGS, rows))
