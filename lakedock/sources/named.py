@@ -11,17 +11,22 @@ import json
 import logging
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterable
 from dataclasses import replace
+from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from lakedock.functions.columns import quoted
+from lakedock.functions.columns import columns, quoted
+from lakedock.skew import join_on_key
 from lakedock.sources import storage
 from lakedock.sources.key_ranges import KEY_RANGE
-from lakedock.sources.table import Portion, State, Table
+from lakedock.sources.table import Notes, Portion, State, Table
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +55,8 @@ def open_table(spark: SparkSession, path: str, name: str) -> Table:
     if owner == path and _MADE_HERE in properties:
         return OwnTable(spark, path, name, told)
     if owner == path or (owner is None and trial == _trial_of(path)):
-        return JoinedTable(spark, path, name, entry, told if owner else None)
+        kind = JoinedPartitions if "partition_columns" in entry else JoinedTable
+        return kind(spark, path, name, entry, told if owner else None)
     if trial and entry["type"] == "EXTERNAL":
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         return OwnTable(spark, path, name, told=0)
@@ -78,7 +84,7 @@ class _NamedTable(Table, ABC):
     def _publish(self) -> None:
         self._relocate()
         known = self.spark.table(self._name).columns
-        if added := [column for column in self.schema.toNullable() if column.name not in known]:
+        if added := [field for field in self.schema.toNullable() if field.name not in known]:
             self._alter(f"ADD COLUMNS ({StructType(added).toDDL()})")
         self._mark()
 
@@ -91,6 +97,9 @@ class _NamedTable(Table, ABC):
         self.spark.catalog.refreshTable(self._name)
         self._told = self.version
 
+    def _add_partition(self, partition: str, folder: str) -> None:
+        self._alter(f"ADD IF NOT EXISTS {_partition_clause(partition)} LOCATION {self._location(folder)}")
+
     def _move_partition(self, partition: str, folder: str) -> None:
         self._alter(f"{_partition_clause(partition)} SET LOCATION {self._location(folder)}")
 
@@ -122,7 +131,7 @@ class OwnTable(_NamedTable):
         changed = set(state.folders.values() if is_new or self._told < self.version - 1 else state.after)
         for partition, folder in state.folders.items():
             if folder in changed:
-                self._alter(f"ADD IF NOT EXISTS {_partition_clause(partition)} LOCATION {self._location(folder)}")
+                self._add_partition(partition, folder)
                 if not is_new:
                     self._move_partition(partition, folder)
 
@@ -141,9 +150,9 @@ class OwnTable(_NamedTable):
 
 
 class JoinedTable(_NamedTable):
-    """A Parquet table that other jobs made. It is read through the catalog, and keeps its name and partitioning.
+    """A Parquet table that other jobs made. It is read through the catalog and keeps its name.
 
-    Its partitions say nothing about where a key lies, so each change writes all of them.
+    Its layout is theirs to choose, so without partitions each change writes all of it.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str, entry: dict[str, Any], told: int | None):
@@ -151,7 +160,7 @@ class JoinedTable(_NamedTable):
         self._is_plain = entry.get("provider", "").lower() == "parquet" and "num_buckets" not in entry
         super().__init__(spark, path, name, told)
         if told is None or not self.exists:
-            location = unquote(entry.get("location", ""))
+            location = entry.get("location", "")
             self._state = State(folders={"": location}, notes={"adopted": [location]})
         self._state = replace(self._state, schema=self.read().schema.jsonValue())
 
@@ -165,29 +174,102 @@ class JoinedTable(_NamedTable):
             self._mark()
         return {"": self._stored(rows, self._partition_by)}, None
 
+    def _relocate(self) -> None:
+        self._alter(f"SET LOCATION {self._location(*self._state.folders.values())}")
+
+
+class JoinedPartitions(JoinedTable):
+    """A partitioned table that other jobs made. A change writes only the partitions that hold its keys or gain a row.
+
+    The partitioning says nothing about where a key lies, so the key columns of all partitions are searched.
+    Partitions are picked by a hash of their values, their *tag*, on which Spark prunes the scan.
+    """
+
+    def whole(self) -> Portion:
+        return Portion(frozenset(self._known()), self.read())
+
+    def holding(self, keys: DataFrame) -> Portion:
+        matches = join_on_key(self.read(), keys.distinct(), keys.columns, "left_semi")
+        # At most one row per partition.
+        return self._tagged({tag for (tag,) in matches.select(self._tag()).distinct().collect()})
+
+    def latest_change(self) -> tuple[DataFrame, DataFrame]:
+        def former_rows(partition: str, folder: str) -> DataFrame:
+            values = zip(self._partition_by, self._typed(map(F.lit, _values(partition))))
+            return self._rows_in([folder]).withColumns(dict(values))
+
+        former = (former_rows(*replaced) for replaced in self.notes.get("replaced", {}).items())
+        return reduce(DataFrame.unionByName, former, self._rows_in([])), self._rows_in(self._state.after)
+
+    def replace(self, portion: Portion, rows: DataFrame, notes: Notes | None = None) -> None:
+        schema = self._schema_after(rows.schema)
+        written, _ = self._write(portion, rows)
+        (folder,) = written.values()
+        # A partition has one location, so one that only gains rows brings its former ones along.
+        filled, read = (set(self._tags(names).values()) for names in (self._filled(folder), portion.partitions))
+        gaining = self._tagged(filled - read)
+        if gaining.partitions:
+            gaining.rows.write.parquet(folder, mode="append", partitionBy=self._partition_by)
+        replaced = {partition: self._folder_of(partition) for partition in portion.partitions | gaining.partitions}
+        for partition in replaced:
+            storage.make_folder(self.spark, f"{folder}/{partition}")
+        notes = {**self.notes, **(notes or {}), "replaced": replaced}
+        self._commit(State(schema.jsonValue(), written, notes=notes, after=[folder]))
+
+    def _extended_by(self, rows: DataFrame) -> Portion | None:
+        return None
+
     def _relocate(self) -> None:
         (folder,) = self._state.folders.values()
-        self._alter(f"SET LOCATION {self._location(folder)}")
-        if self._partition_by:
-            known = sorted(partition for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self._name}").collect())
-            self._alter("RECOVER PARTITIONS")
-            # In this order a history's closed rows arrive before its current ones change.
-            for partition in known:
-                storage.make_folder(self.spark, f"{folder}/{partition}")
-                self._move_partition(partition, f"{folder}/{partition}")
+        # In this order a history's closed rows arrive before its current ones change.
+        for partition in sorted(self._filled(folder)):
+            self._add_partition(partition, f"{folder}/{partition}")
+            self._move_partition(partition, f"{folder}/{partition}")
+
+    def _known(self) -> list[str]:
+        return [partition for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self._name}").collect()]
+
+    def _filled(self, folder: str) -> set[str]:
+        return storage.partitions_in(self.spark, folder, len(self._partition_by))
+
+    def _folder_of(self, partition: str) -> str:
+        return _described(self.spark, f"{self._name} {_partition_clause(partition)}")["location"]
+
+    def _tagged(self, tags: set[int]) -> Portion:
+        partitions = frozenset(partition for partition, tag in self._tags(self._known()).items() if tag in tags)
+        return Portion(partitions, self.read().where(self._tag().isin(tags)))
+
+    def _tags(self, partitions: Collection[str]) -> dict[str, int]:
+        texts = pa.table({"texts": pa.array(map(_values, partitions), pa.list_(pa.string()))})
+        values = self._typed(F.get("texts", level) for level in range(len(self._partition_by)))
+        tags = self.spark.createDataFrame(texts).select(F.xxhash64(*values)).collect()
+        return {partition: tag for partition, (tag,) in zip(partitions, tags, strict=True)}
+
+    def _tag(self) -> Column:
+        return F.xxhash64(*columns(self._partition_by))
+
+    def _typed(self, texts: Iterable[Column]) -> list[Column]:
+        return [text.cast(self.schema[name].dataType) for name, text in zip(self._partition_by, texts)]
 
 
 def _entry(spark: SparkSession, name: str) -> dict[str, Any] | None:
     """What the catalog says about a table, if it has one of that name."""
-    if not spark.catalog.tableExists(name):
-        return None
-    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+    return _described(spark, name) if spark.catalog.tableExists(name) else None
+
+
+def _described(spark: SparkSession, table_or_partition: str) -> dict[str, Any]:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {table_or_partition} AS JSON").first()[0])
 
 
 def _trial_of(path: str) -> str | None:
     return path.partition(f"/{TRIALS}/")[2].partition("/")[0] or None
 
 
+def _values(partition: str) -> list[str | None]:
+    texts = (level.partition("=")[2] for level in partition.split("/"))
+    return [None if text == storage.NULL_PARTITION else unquote(text) for text in texts]
+
+
 def _partition_clause(partition: str) -> str:
     levels = (map(unquote, level.split("=", 1)) for level in partition.split("/"))
     return f"PARTITION ({', '.join(f'{quoted(name)} = {_text(value)}' for name, value in levels)})"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakedock.session import shared_root, unused_folder
 
+# What stands for null in the name of a partition.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # For rows that hold whole files. By default Parquet buffers at least 100 rows, however large they are.
 # Small row groups keep a reader's batches small, and let many tasks share the costly parsing. Copies of
 # one file compress to almost nothing, so for those only the limit on rows does that.
@@ -71,6 +75,16 @@ def uri(spark: SparkSession, location: str) -> str:
     return quote(qualified(spark, location), safe="/:@")
 
 
+def as_pattern(location: str) -> str:
+    """The glob pattern that matches just this location. Spark takes every path that it reads for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def partitions_in(spark: SparkSession, folder: str, levels: int = 1) -> set[str]:
+    """The names, such as ``year=2025/month=3``, of the partitions of a Parquet folder."""
+    return {"/".join(path.split("/")[-levels:]) for path in matching(spark, as_pattern(folder) + "/*=*" * levels)}
+
+
 def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     file_system, path = _locate(spark, pattern)
     return (status.getPath().toString() for status in file_system.globStatus(path) or ())

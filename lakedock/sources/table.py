@@ -8,7 +8,6 @@ which a job records its progress in the same step as its rows.
 from __future__ import annotations
 
 import posixpath
-import re
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -165,7 +164,7 @@ class Table:
         """The ``due`` partitions get a folder even if no row is left in them."""
         ranged = rows.select("*", key_ranges.range_of(rows, key, starts)).hint("rebalance", KEY_RANGE)
         folder = self._stored(ranged, [KEY_RANGE])
-        filled = {posixpath.basename(path) for path in storage.matching(self.spark, f"{folder}/{KEY_RANGE}=*")}
+        filled = storage.partitions_in(self.spark, folder)
         for partition in set(due) - filled:
             storage.make_folder(self.spark, f"{folder}/{partition}")
         return {partition: f"{folder}/{partition}" for partition in filled.union(due)}
@@ -188,6 +187,4 @@ class Table:
         self._state = state
 
     def _rows_in(self, folders: Iterable[str]) -> DataFrame:
-        # Spark takes paths as glob patterns.
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in sorted(folders)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*map(storage.as_pattern, sorted(folders)))

@@ -51,7 +51,7 @@ class Warehouse:
 
     def archived(self, table_id: int | None) -> DataFrame:
         """Every archived copy of one entity's files, or with None of the files that routing discarded."""
-        level = "__HIVE_DEFAULT_PARTITION__" if table_id is None else f"{table_id:d}"
+        level = storage.NULL_PARTITION if table_id is None else f"{table_id:d}"
         folders = f"{self.root}/archive/*/name=*/subfolder=*/table_id={level}"
         copies = self.spark.read.schema(ARCHIVED_FILES).parquet(*[folders] * any(storage.matching(self.spark, folders)))
         return copies.withColumns({"table_id": F.lit(table_id).cast("bigint"), "copy": F.col("_metadata.file_path")})

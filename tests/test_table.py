@@ -1,4 +1,5 @@
 import random
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -118,6 +119,48 @@ def test_a_table_of_other_jobs_keeps_its_name_partitioning_and_rows(spark, wareh
     assert [column.name for column in spark.catalog.listColumns("shop.items") if column.isPartition] == partition_by
 
 
+def test_a_merge_into_partitions_of_other_jobs_writes_only_those_it_changes(spark, warehouse):
+    def sales(*records):
+        rows = [(key, value, day and date(2025, 3, day), shop) for key, value, day, shop in records]
+        return frame(spark, "id long, value string, day date, shop string", rows)
+
+    def files():
+        return dict(spark.table("shop.sales").select("id", "_metadata.file_path").collect())
+
+    untouched = [(1, "old", 1, "a"), (2, "old", 1, None), (None, "old", 2, "a")]
+    neighbours = [(3, "old", 3, "50% a/b"), (4, "old", None, "a")]
+    changing = [(5, "old", 3, "50% a/b"), (6, "old", 4, "a")]
+    # An update in place, a move that empties one partition and founds another, and an insert beside other rows.
+    incoming = [(5, "new", 3, "50% a/b"), (6, "new", 5, "a"), (7, "new", None, "a")]
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop")
+    sales(*untouched, *neighbours, *changing).write.saveAsTable("shop.sales", partitionBy=["day", "shop"])
+    before = files()
+
+    upsert_rows(warehouse.target("shop.sales"), sales(*incoming), ["id"])
+    assert_same_rows(spark.table("shop.sales"), sales(*untouched, *neighbours, *incoming))
+    assert {key for key, _ in before.items() & files().items()} == {1, 2, None}
+    changes = [("removed", 1, *row) for row in sales(*changing).collect()]
+    changes += [("added", 1, *row) for row in sales(*incoming).collect()]
+    assert sorted(latest_changes(warehouse.target("shop.sales")).collect()) == sorted(changes)
+
+    before, added = files(), [(8, "new", 1, "a"), (9, "new", 4, "a")]
+    warehouse.target("shop.sales").append(sales(*added))
+    upsert_rows(warehouse.target("shop.sales"), sales(), ["id"])
+    assert_same_rows(spark.table("shop.sales"), sales(*untouched, *neighbours, *incoming, *added))
+    assert {key for key, _ in before.items() - files().items()} == {1}
+
+    table = warehouse.target("shop.sales")
+    table.replace(table.whole(), sales(*added))
+    assert_same_rows(spark.table("shop.sales"), sales(*added))
+
+
+def test_a_table_of_other_jobs_may_have_a_percent_sign_in_its_location(spark, warehouse, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop")
+    rows(spark, 0, 2).write.saveAsTable("shop.items", path=str(tmp_path / "a%2Fb c"))
+    upsert_rows(warehouse.target("shop.items"), rows(spark, 2, 3, "new"), ["id"])
+    assert latest_changes(warehouse.target("shop.items")).collect() == [("added", 1, 2, "new")]
+
+
 def test_a_trial_or_a_second_warehouse_never_takes_the_name_of_a_real_table(spark, warehouse, tmp_path):
     Warehouse.fresh(spark).target("shop.items").append(rows(spark, 0, 5))
     warehouse.target("shop.items").append(rows(spark, 0, 1))
