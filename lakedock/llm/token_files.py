@@ -26,18 +26,28 @@ from lakedock.llm.encoders import TextEncoder, WordEncoder
 from lakedock.llm.packed_ids import PackedReader, PackedWriter, width_for
 from lakedock.llm.scratch import use_small_batches
 from lakedock.llm.texts import blocks, doc_id, whole_text
+from lakedock.session import shuffle_partitions
 from lakedock.sources import storage
 
 MANIFEST = "manifest.json"
+FILE_TEXT_BYTES = 256 << 20
 
 _FILES_PER_TASK = 2
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
+def write_token_files(
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    by_word: bool = False,
+    file_text_bytes: int = FILE_TEXT_BYTES,
+) -> None:
     """Encode every whole text, append ``end_id``, and write the ids to ``folder``, which must hold no corpus yet.
 
     ``tokenizer_file`` is for the tokenizers library, and only this process reads it. ``by_word`` chooses the
-    faster ``WordEncoder``, which gives the same ids but does not suit every tokenizer.
+    faster ``WordEncoder``, which gives the same ids but does not suit every tokenizer. On average a file, and so
+    a task, takes at most ``file_text_bytes`` of text, however few shuffle partitions the session has.
 
     A null or empty text is just the end id. Null ids come first. Rows that share an id are all written, in the
     order of their text's hash. Other columns are ignored, and an empty table gives a manifest without files.
@@ -71,7 +81,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         yield pa.record_batch({"number": [number], "name": [name], "documents": [documents], "tokens": [tokens]})
 
     rows = docs.select(doc_id(), whole_text()).withColumn("tie", F.xxhash64("text"))
-    ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    ordered = _in_ranges(rows, file_text_bytes, "doc_id", "tie")
     use_small_batches(spark)
     # One row per task.
     written = sorted(ordered.mapInArrow(write, "number long, name string, documents long, tokens long").collect())
@@ -104,6 +114,14 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     return listed.repartition(max(1, math.ceil(len(files) / _FILES_PER_TASK))).mapInArrow(read, schema)
 
 
+def _in_ranges(rows: DataFrame, text_bytes: int, *order: str) -> DataFrame:
+    """Sort the rows over enough tasks. If the session's own number will do, adaptive execution may lower it."""
+    (size,) = rows.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    needed = math.ceil(size / text_bytes)
+    count = [needed] if needed > shuffle_partitions(rows.sparkSession) else []
+    return rows.repartitionByRange(*count, *order).sortWithinPartitions(*order)
+
+
 def _documents(reader: PackedReader, file_start: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
     for first, last in pairwise(np.searchsorted(reader.starts, reader.block_firsts)):
         starts = reader.starts[first : last + 1]

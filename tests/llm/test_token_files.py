@@ -12,7 +12,7 @@ from lakedock.llm.encoders import TextEncoder, WordEncoder
 from lakedock.llm.packed_ids import PackedReader, PackedWriter, pack, unpack, width_for
 from lakedock.llm.token_files import MANIFEST, read_token_files, write_token_files
 from tests.helpers import assert_same_rows, dicts
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, prose
 
 
 @pytest.mark.parametrize("width", range(1, 33))
@@ -74,6 +74,14 @@ def test_the_files_give_back_the_ids_of_each_whole_text(spark, spread_out, tmp_p
     assert len(json.loads((tmp_path / MANIFEST).read_text())["files"]) > 1
 
 
+def test_a_larger_corpus_gets_more_files_and_the_same_ids(spark, tmp_path, tokenizer_dir):
+    docs = documents(spark, [(n, prose(n, 100)[:250]) for n in range(200)])
+    for name, size, files in (("one", 1 << 20, 1), ("many", 10_000, 5)):
+        write_token_files(docs, str(tmp_path / name), f"{tokenizer_dir}/word_bpe_49k.json", 1, file_text_bytes=size)
+        assert len(json.loads((tmp_path / name / MANIFEST).read_text())["files"]) == files
+    assert_same_rows(*(read_token_files(spark, str(tmp_path / name)) for name in ("one", "many")))
+
+
 def test_files_of_failed_attempts_are_ignored_and_a_corpus_is_never_overwritten(spark, tmp_path, tokenizer_dir):
     (tmp_path / "ids-000000-lost.bin").write_bytes(b"half a block")
     arguments = str(tmp_path), f"{tokenizer_dir}/word_bpe_49k.json", 1
