@@ -2,7 +2,8 @@
 
 Documents are added up by their pattern of membership, and a min-cost flow decides how many words each pattern
 gives each source, repeating as little as it can. A pattern's documents are then laid end to end in a seeded
-order, once per epoch, and its sources take consecutive stretches of that line.
+order, once per epoch, and its sources take consecutive stretches of that line. Only sizes and draws are lined
+up, to find the last place of each stretch. Every document then compares its own place with those, where it lies.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from lakedock.llm.arrays import flat
 from lakedock.llm.quotas import Source, capped_targets, cheapest_flow
 from lakedock.llm.scratch import new_folder, use_small_batches
 from lakedock.llm.texts import doc_id, slices, text_bytes
+from lakedock.session import checkpoint
 from lakedock.skew import KeyedOrder
 from lakedock.sources.storage import store
 
@@ -97,8 +99,23 @@ class Mixer:
 
         Documents are taken whole, by the stretch that holds their middle, so a source misses what a pattern owes it
         by less than that pattern's largest document. Sources that overlap so much that ``max_epochs`` cannot
-        supply them all get as much together as there is.
+        supply them all get as much together as there is. The carried columns are not shuffled.
         """
+
+        def stretch_in(epoch: Column) -> Column:
+            reaching = F.filter("stretches", lambda stretch: stretch["last"] >= _place(epoch))
+            return F.when(F.col("size") > 0, F.get(reaching, 0))
+
+        uses = F.array_compact(F.transform(F.lit(list(range(self.max_epochs))), stretch_in))["source"]
+        planned = self._rows.join(F.broadcast(self._last_places(targets)), "pattern", "left")
+        return planned.select("document", "size", uses.alias("uses"))
+
+    def mix(self, targets: Mapping[Source, float]) -> DataFrame:
+        """The carried columns of the chosen documents, in one row for each time that they are used."""
+        return self.plan(targets).select("document", F.explode("uses")).select("document.*")
+
+    def _last_places(self, targets: Mapping[Source, float]) -> DataFrame:
+        """One row per pattern that gives any document: its ``stretches`` in order, with last place and source."""
         quotas = {source: round(words) for source, words in targets.items()}
         flow = cheapest_flow(self._capacities, quotas, self.max_epochs)
         stretches = [
@@ -111,16 +128,20 @@ class Mixer:
         ]
         stretches = F.broadcast(self._rows.sparkSession.createDataFrame(pa.Table.from_pylist(stretches, _STRETCHES)))
 
-        def stretch_in(epoch: Column) -> Column:
-            twice_middle = 2 * (epoch * F.col("words") + F.col("reach")) - F.col("size")
-            reaching = F.filter("stretches", lambda stretch: 2 * stretch["end"] > twice_middle)
-            return F.when(F.col("size") > 0, F.get(reaching, 0))
+        sizes = self._rows.drop("document").where("size > 0")
+        lined_up = KeyedOrder(sizes, ["pattern"], ["draw", "serial"]).running_totals(sizes, {"reach": F.col("size")})
+        twice_middle = F.expr("2 * (epoch * words + reach) - size")
+        taker = F.get(F.filter("stretches", lambda stretch: 2 * stretch["end"] > twice_middle), 0)
+        return checkpoint(
+            lined_up.join(stretches, "pattern")
+            .withColumn("epoch", F.explode(F.lit(list(range(self.max_epochs)))))
+            .where(taker.isNotNull())
+            .groupBy("pattern", taker["source"].alias("source"))
+            .agg(F.max(_place(F.col("epoch"))).alias("last"))
+            .groupBy("pattern")
+            .agg(F.sort_array(F.collect_list(F.struct("last", "source"))).alias("stretches"))
+        )
 
-        order = KeyedOrder(self._rows, ["pattern"], ["draw", "serial"])
-        lined_up = order.running_totals(self._rows, {"reach": F.col("size")}).join(stretches, "pattern")
-        uses = F.array_compact(F.transform(F.lit(list(range(self.max_epochs))), stretch_in))["source"]
-        return lined_up.select("document", "size", uses.alias("uses"))
 
-    def mix(self, targets: Mapping[Source, float]) -> DataFrame:
-        """The carried columns of the chosen documents, in one row for each time that they are used."""
-        return self.plan(targets).select("document", F.explode("uses")).select("document.*")
+def _place(epoch: Column) -> Column:
+    return F.struct(epoch.alias("epoch"), "draw", "serial")

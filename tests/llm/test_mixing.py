@@ -81,6 +81,12 @@ def test_a_mix_has_whole_rows_and_depends_on_the_seed_but_not_on_the_partitionin
     assert first == mix(4, seed=0) != mix(4, seed=1)
 
 
+def test_documents_are_chosen_where_they_lie(spark, spread_out):
+    mixer = Mixer(documents(spark, odd_rows()), F.array("source"))
+    plan = mixer.mix({"web": 200})._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\w*Exchange", plan) == ["BroadcastExchange"]
+
+
 def test_an_empty_table_gives_an_empty_mix(spark, tmp_path):
     write_part(tmp_path, "documents", DOCUMENTS, [])
     assert queries.source_mix(spark, str(tmp_path)).count() == 0
