@@ -61,12 +61,13 @@ class TfIdf:
         the sum of those as ``shared``, and the ``total`` with the private ones.
         """
         (tf, offsets), (df, _) = flat(counted["tf"], np.uint32), flat(counted["df"], np.uint32)
-        text = owners(np.diff(offsets))
-        is_shared = df > counted["copies"].to_numpy()[text]
+        text, copies = owners(np.diff(offsets)), counted["copies"].to_numpy()
+        is_shared = df > copies[text]
         text, tf, df = text[is_shared], tf[is_shared], df[is_shared]
         weights, offsets = (tf * self._idf(df)).astype(np.float32), np.searchsorted(text, np.arange(len(offsets)))
         shared = np.bincount(text, weights, len(counted)).astype(float)
-        total = shared + (counted["size"].to_numpy() - np.bincount(text, tf, len(counted))) * self._idf(1)
+        # A private shingle is in every copy of its text and nowhere else.
+        total = shared + (counted["size"].to_numpy() - np.bincount(text, tf, len(counted))) * self._idf(copies)
         columns = {
             "digest": counted["digest"],
             "features": binary_column(flat(counted["features"], np.uint64)[0][is_shared], offsets),
@@ -76,7 +77,7 @@ class TfIdf:
         }
         return pa.record_batch(columns), (shared > 0) & (shared >= self.least_shared * total)
 
-    def _idf(self, df: np.ndarray | int) -> np.ndarray:
+    def _idf(self, df: np.ndarray) -> np.ndarray:
         return 1 + np.log((1 + self.documents) / (1.0 + df))
 
 

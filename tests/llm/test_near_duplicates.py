@@ -62,6 +62,18 @@ def test_classes_equal_those_of_all_pairs_however_small_the_tiles(spark, monkeyp
     assert {row["doc_id"] for row in kept} == {row["class_id"] for row in expected}
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_a_text_with_thousands_of_exact_copies_keeps_its_near_copy(spark, partitions):
+    original = words("original", 154)
+    near, far = original[:-9], original[:70] + words("ending", 84)
+    rows = list(enumerate(" ".join(text) for text in [original] * 2_000 + [near, far]))
+    classes = duplicate_classes(documents(spark, rows).repartition(partitions))
+
+    expected, class_count = plain.duplicate_classes(rows)
+    assert class_count == 2
+    assert_same_rows(classes.select("doc_id", "class_id"), expected)
+
+
 def test_of_rows_with_one_id_and_text_the_same_one_stays_every_time(spark):
     docs = documents(spark, [(1, None, "fr"), (1, None, "de"), (1, None, "en"), (2, "")])
     assert [row["lang"] for row in dicts(representatives(docs, duplicate_classes(docs)))] == ["de"]
