@@ -2,6 +2,10 @@
 
 A hash rolls over the hashes of a text's lines, and a chunk ends where it is lower than at all lines nearby. That
 depends on a few lines only, so a passage is cut the same way wherever it stands, but for its very ends.
+
+Short blocks are nearly all ends, so most of them stay. With the defaults a cut depends on four lines, and of a block
+that recurs between different neighbours about four lines stay on average: a block of 2 to 5 lines loses 3 to 23 % of
+its lines, one of 10 about 60 %, and one of 50 about 90 %.
 """
 
 from __future__ import annotations
@@ -52,7 +56,8 @@ def remove_repeated_chunks(docs: DataFrame, keep_first: bool = True, window: int
 
     A chunk of several lines goes if another anywhere, also in the same text, has the very same bytes. With
     ``keep_first`` it stays where it first occurs, by doc_id (null last), then digest, then position. Chunks of white
-    space and texts of one line always stay, so a null or empty text is returned as it is.
+    space and texts of one line always stay, so a null or empty text is returned as it is. A repeated block
+    of five lines or fewer between different neighbours mostly stays too, as it is seldom cut alike twice.
 
     Repeated rows get the same result, and with ``keep_first`` do not remove from each other. Other columns are
     ignored, and an empty table gives no rows.

@@ -46,5 +46,19 @@ def test_exactly_the_chunks_with_equal_bytes_elsewhere_go(spark, spread_out, kee
     assert (expected[0]["text"] == ROWS[0][1]) == keep_first and len(expected[1]["text"]) < len(PASSAGE) / 3
 
 
+def test_the_share_of_a_repeated_block_that_goes_grows_with_its_length(spark):
+    shares, pairs, rows = {2: 0.03, 5: 0.23, 10: 0.6, 50: 0.9}, 400, []
+    for length in shares:
+        for number in range(2 * pairs):
+            own = [f"own {length} {number} {line}" for line in range(12)]
+            block = [f"shared {length} {number // 2} {line}" for line in range(length)]
+            rows.append((len(rows), "\n".join(own[:6] + block + own[6:])))
+    texts = [row["text"] for row in dicts(remove_repeated_chunks(documents(spark, rows)))]
+    left = Counter(line.rsplit(" ", 2)[0] for text in texts for line in text.split("\n"))
+    for length, share in shares.items():
+        assert left[f"own {length}"] == 2 * pairs * 12
+        assert 2 - left[f"shared {length}"] / (pairs * length) == pytest.approx(share, abs=0.05)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_chunks(documents(spark, [])).count() == 0
