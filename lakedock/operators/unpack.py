@@ -24,8 +24,10 @@ from lakedock.catalog import Entity
 from lakedock.functions.columns import first_match
 from lakedock.model import PLAIN, PREPROCESSORS, UNZIP
 from lakedock.operators.routing import belongs_to
+from lakedock.session import shuffle_partitions
 from lakedock.sources import blobs, members, storage
 from lakedock.sources.members import PLAIN_MEMBER
+from lakedock.sources.pieces import PLANNED, SCANNED, planned_pieces, read_piece, scan_range
 
 
 def has_ending(name: Column, ending: str) -> Column:
@@ -74,14 +76,33 @@ def with_content(pieces: DataFrame) -> DataFrame:
 
 def to_csvs(routed: DataFrame, entities: Collection[Entity], folder: str, *, headers: bool = False) -> DataFrame:
     """The CSVs in the files of the given entities, as pieces with their content. Works on streams too."""
-    dialect = csv_dialect(
-        by_entity(entities, lambda entity: entity.dialect.delimiter, "string"),
-        by_entity(entities, lambda entity: entity.dialect.encoding, "string"),
-        _skips_header(entities, headers),
-    )
     preproc = by_entity(entities, lambda entity: entity.preproc, "string")
     files = routed.where(belongs_to(entity for entity in entities if entity.preproc in PREPROCESSORS))
-    return with_content(open_files(files, preproc, folder, dialect))
+    return with_content(open_files(files, preproc, folder, _dialect(entities, headers)))
+
+
+def cut_by_ranges(stored: DataFrame, entities: Collection[Entity]) -> DataFrame:
+    """The records of ``to_csvs`` for plain files that have a location and a ``size``, with all tasks sharing each file.
+
+    Only a few numbers per range of bytes are shuffled.
+    """
+    tasks, step, always = shuffle_partitions(stored.sparkSession), F.lit(blobs.PIECE_BYTES), F.lit(True)
+    files = stored.where(belongs_to(entities)).drop("content").withColumn("_dialect", _dialect(entities, False))
+    file, size, start, piece = ["location", "_dialect"], F.col("size"), F.col("_start"), F.col("_piece")
+
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step))
+    ranges = files.select(*file, size).distinct().withColumn("_start", starts).repartition(tasks, "location", start)
+    scan = blobs.per_file(scan_range, SCANNED, always, *map(F.col, file), start, start + step)
+    scans = ranges.withColumn("_scan", scan).groupBy(*file, size).agg(F.collect_list("_scan").alias("_scans"))
+    plan = blobs.per_file(planned_pieces, PLANNED, always, F.sort_array("_scans"), size, F.col("_dialect.skip_header"))
+    planned = scans.withColumn("_plan", plan).select(*file, F.explode("_plan").alias("_piece"))
+
+    pieces = files.join(planned, file).repartition(tasks, "location", piece["piece_no"])
+    content = blobs.per_file(read_piece, "binary", always, *map(F.col, file), piece["start"], piece["end"])
+    values = 1, PLAIN_MEMBER, piece["piece_no"], piece["skip"], piece["rows_before"], F.col("content"), None
+    whole = F.struct(*map(F.lit, values)).cast(members.PIECE)
+    added = {"members": F.lit(1), "error": F.lit(None).cast("string"), "_piece": whole}
+    return _spread(pieces.withColumn("content", content).withColumns(added)).drop(*file)
 
 
 def as_they_are(routed: DataFrame, entities: Collection[Entity], *, headers: bool = False) -> DataFrame:
@@ -132,6 +153,14 @@ def _opened(files: DataFrame, preproc: Column, folder: str, dialect: Column | No
     return files.withColumn("_opened", blobs.per_file(members.open_members, members.OPENED, needs_python, *arguments))
 
 
+def _dialect(entities: Collection[Entity], headers: bool) -> Column:
+    return csv_dialect(
+        by_entity(entities, lambda entity: entity.dialect.delimiter, "string"),
+        by_entity(entities, lambda entity: entity.dialect.encoding, "string"),
+        _skips_header(entities, headers),
+    )
+
+
 def _skips_header(entities: Collection[Entity], headers: bool) -> Column:
     return by_entity(entities, lambda entity: entity.has_header and not headers, "boolean")
 

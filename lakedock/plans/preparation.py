@@ -13,7 +13,7 @@ from lakedock.catalog import Catalog, Entity
 from lakedock.functions.names import archive_place
 from lakedock.model import ARCHIVED_COLUMNS, DISCARDED, FAILED, PLAIN, PREPROCESSORS, READY, RUNNING, UNZIP, WORKBOOK
 from lakedock.operators.routing import belongs_to, route
-from lakedock.operators.unpack import as_they_are, to_csvs
+from lakedock.operators.unpack import as_they_are, cut_by_ranges, to_csvs
 from lakedock.plans import outcomes
 from lakedock.plans.registry import Registry, Run
 from lakedock.skew import broadcast_if_small
@@ -100,11 +100,11 @@ def stage_csvs(
     large = archived.where(belongs_to(plain) & is_large)
     with scratch_folder(warehouse.spark) as folder:
         if area:
-            return store(warehouse.spark, to_csvs(archived, entities, folder), area, ["table_id"])
+            return store(warehouse.spark, _cut(archived, entities, folder), area, ["table_id"])
         csvs = as_they_are(archived.where(~is_large), plain)
         if not packed and large.isEmpty():
             return csvs
-        cut = to_csvs(archived.where(belongs_to(packed)).unionByName(large), entities, folder)
+        cut = _cut(archived.where(belongs_to(packed)).unionByName(large), entities, folder)
         return csvs.unionByName(warehouse.stage(cut, ["table_id"]))
 
 
@@ -146,6 +146,15 @@ def staged_csvs(warehouse: Warehouse, run: Run) -> DataFrame:
     return warehouse.spark.read.schema(_STAGED_CSVS).parquet(area).where(F.col("error").isNull())
 
 
+def _cut(archived: DataFrame, entities: Collection[Entity], folder: str) -> DataFrame:
+    """A plain file with a location can be read from any byte on, so no task has to go through all of it."""
+    plain = [entity for entity in entities if entity.preproc == PLAIN]
+    is_stored = belongs_to(plain) & F.col("location").isNotNull()
+    if not plain or (stored := archived.where(is_stored)).isEmpty():
+        return to_csvs(archived, entities, folder)
+    return to_csvs(archived.where(~is_stored), entities, folder).unionByName(cut_by_ranges(stored, plain))
+
+
 def _with_state(files: DataFrame, csvs: DataFrame, is_supported: Column) -> DataFrame:
     def ending(state: str, outcome: str | None = None, error: Column | str | None = None) -> Column:
         return F.struct(F.lit(state).alias("state"), F.lit(outcome).alias("outcome"), F.lit(error).alias("error"))

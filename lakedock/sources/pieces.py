@@ -1,19 +1,34 @@
-"""Cutting a CSV of any size into pieces of whole records, inside a task.
+"""Cutting a CSV of any size into pieces of whole records.
 
 Only record ends are looked for, by the rules of ``functions.delimited``. The bytes stay as they are, so that Spark
 decodes, splits and types every piece like a small file, in whichever task gets it.
+
+A stream is cut by one task, with ``record_pieces``. A stored file is shared among many: ``scan_range`` reads a range
+of bytes both as if it began outside quotes and as if inside, ``planned_pieces`` passes the quote state from range to
+range without any of their bytes, and ``read_piece`` fetches each piece.
 """
 
 from __future__ import annotations
 
 import codecs
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import Any, BinaryIO
 
 import numpy as np
 
+from lakedock.sources import blobs
+
+# Where a piece can begin, the records that end in the range, and those after them if no later quote closes a field.
+_READING = "struct<cut: bigint, whole: bigint, rest: bigint>"
+SCANNED = f"start bigint, outside {_READING}, inside {_READING}"
+PLANNED = "array<struct<piece_no: int, skip: int, rows_before: bigint, start: bigint, end: bigint>>"
+
 # No Spark string is longer, so a quote that stays open for so many bytes is one that is never closed.
 _LONGEST_FIELD = 1 << 30
+_LINE_BYTES = 1 << 16
 _MARK, _FILLER = "\N{BYTE ORDER MARK}", "\N{REPLACEMENT CHARACTER}"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
@@ -56,10 +71,77 @@ def record_pieces(
     yield mark + held, scanner.count(scanner.units(held, stray_quotes))
 
 
+def scan_range(location: str, dialect: dict[str, Any], start: int, end: int) -> tuple | None:
+    """A value of type SCANNED for the lines that begin in a range of bytes, or None if there are none.
+
+    It has no ``inside`` reading if no quote in these lines would close a field.
+    """
+    with blobs.open_file(None, location) as source:
+        scanner = _Scanner(dialect["delimiter"], dialect["encoding"], source.read(4))
+        if (lines := _lines_in(source, scanner, start, end)) is None:
+            return None
+    start, text = lines
+    quoted, inside = f'"{text}', None
+    if re.match(_QUOTED, quoted):
+        line_end = scanner.first_record_end(quoted)
+        inside = start + line_end * scanner.width if line_end >= 0 else None, *scanner.whole_and_rest(quoted)
+    return start, (start, *scanner.whole_and_rest(text)), inside
+
+
+def planned_pieces(scans: list[dict[str, Any]], size: int, skip_header: bool) -> list[tuple]:
+    """A value of type PLANNED, from the scans of all ranges of a file in order."""
+    closing = [scan["start"] for scan in scans if scan["inside"]]
+    records_from, is_inside = {}, False
+    for scan in scans:
+        if (reading := scan["inside" if is_inside else "outside"]) is None:
+            continue
+        closes_later = bisect_right(closing, scan["start"]) < bisect_right(closing, scan["start"] + _LONGEST_FIELD)
+        ends_inside = reading["rest"] > 0 and closes_later
+        records = reading["whole"] + (1 if ends_inside else reading["rest"]) - is_inside
+        if reading["cut"] is not None and (records or not ends_inside):
+            records_from[reading["cut"]] = records
+        is_inside = ends_inside
+
+    pieces, headers, rows = [], int(skip_header), 0
+    for start, end in pairwise([0, *(cut for cut in records_from if 0 < cut < size), size]):
+        skip = min(headers, records_from[start])
+        pieces.append((len(pieces) + 1, skip, rows, start, end))
+        headers, rows = headers - skip, rows + records_from[start] - skip
+    return pieces
+
+
+def read_piece(location: str, dialect: dict[str, Any], start: int, end: int) -> bytes:
+    """The bytes of a planned piece, behind a byte order mark unless it is the first."""
+    with blobs.open_file(None, location) as source:
+        mark = _Scanner(dialect["delimiter"], dialect["encoding"], source.read(4)).mark if start else b""
+        source.seek(start)
+        return mark + source.read(end - start)
+
+
+def _lines_in(source: BinaryIO, scanner: _Scanner, start: int, end: int) -> tuple[int, str] | None:
+    """The place and the units of the lines that follow the line feeds in a range, and of a file's first line."""
+    width, is_first = scanner.width, start == 0
+    start, end = start + -start % width, end + -end % width
+    source.seek(start)
+    if is_first and source.read(len(scanner.mark)) != scanner.mark:
+        source.seek(0)
+    parts = [scanner.units(source.read(max(end - source.tell(), 0)), [])]
+    if not is_first:
+        skipped, line_feed, parts[0] = parts[0].partition("\n")
+        if not line_feed:
+            return None
+        start += (len(skipped) + 1) * width
+    line_feed = ""
+    while not line_feed and (chunk := source.read(_LINE_BYTES)):
+        rest, line_feed, _ = scanner.units(chunk, []).partition("\n")
+        parts += rest, line_feed
+    return start, "".join(parts)
+
+
 class _Scanner:
     """Finds records in a text that has one character for each code unit, so that its positions are those of bytes."""
 
-    def __init__(self, delimiter: str, encoding: str | None, start: bytearray):
+    def __init__(self, delimiter: str, encoding: str | None, start: bytes | bytearray):
         if encoding is None:
             wide = ("UTF-32LE", "UTF-32BE", "UTF-16LE", "UTF-16BE")
             encoding = next((name for name in wide if start.startswith(_MARK.encode(name))), "UTF-8")
@@ -89,3 +171,12 @@ class _Scanner:
 
     def count(self, text: str) -> int:
         return len(self._record.findall(text))
+
+    def whole_and_rest(self, text: str) -> tuple[int, int]:
+        """How many records lie before the first that has an open quote or no line feed, and how many from there on."""
+        end = self.whole_records.match(text).end()
+        return self.count(text[:end]), self.count(text[end:])
+
+    def first_record_end(self, text: str) -> int:
+        """The place of the line feed after the record with which the text begins, or -1."""
+        return text.find("\n", self._record.match(text).end())

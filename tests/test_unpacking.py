@@ -10,8 +10,10 @@ from lakedock import model
 from lakedock.functions.delimited import split_records
 from lakedock.functions.encodings import decode_text
 from lakedock.plans import unpacking
+from lakedock.plans.preparation import stage_csvs
 from lakedock.sources import blobs, containers
-from lakedock.sources.pieces import record_pieces
+from lakedock.sources.inputs import Inputs
+from lakedock.sources.pieces import planned_pieces, read_piece, record_pieces, scan_range
 from tests.helpers import evaluate, frame, object_row, zipped
 
 
@@ -108,6 +110,54 @@ def test_pieces_hold_the_records_of_the_whole_file_however_it_is_quoted(spark, e
         assert all(len(records[piece]) == count for piece, count in pieces)
 
 
+@pytest.mark.parametrize(
+    ("encoding", "codec", "delimiter"),
+    [("UTF-8", "utf-8", ","), ("ISO-8859-1", "latin-1", "é"), ("UTF-16", "utf-16", "||"), ("UTF-32", "utf-32-be", ";")],
+)
+def test_ranges_scanned_apart_give_the_records_of_the_whole_file(spark, tmp_path, encoding, codec, delimiter):
+    def pieces_of(file, step):
+        (path := tmp_path / "file.csv").write_bytes(file)
+        source, scans = (path.as_uri(), {"delimiter": delimiter, "encoding": encoding}), []
+        scanned = (scan_range(*source, at, at + step) for at in range(0, len(file) or 1, step))
+        for start, *readings in filter(None, scanned):
+            outside, inside = (reading and dict(zip(("cut", "whole", "rest"), reading)) for reading in readings)
+            scans.append({"start": start, "outside": outside, "inside": inside})
+        planned = planned_pieces(scans, len(file), True)
+        return [(read_piece(*source, start, end), skip, before) for _, skip, before, start, end in planned]
+
+    # Made up for the test: text with quotes and line ends at random, and characters with such bytes in them.
+    rng = random.Random(0)
+    parts = [delimiter, delimiter, '"', '"', '""', "\n", "\r\n", "\r", "ab", "é", "😀", "\ufeff", "\u220a"]
+    files = ["".join(rng.choices(parts, k=rng.randrange(60))).encode(codec, "ignore") for _ in range(400)]
+    cut = [pieces_of(file, rng.randint(1, 40)) for file in files] + [pieces_of(file, 3) for file in files]
+    files *= 2
+    contents = files + [piece for pieces in cut for piece, _, _ in pieces]
+    split = evaluate(spark, "binary", contents, lambda data: split_records(decode_text(data, encoding), delimiter))
+    records = dict(zip(contents, split))
+    assert sum(map(len, cut)) > 2 * len(files)
+    for file, pieces in zip(files, cut):
+        rows = []
+        for piece, skip, rows_before in pieces:
+            assert rows_before == len(rows)
+            rows += records[piece][skip:]
+        assert rows == records[file][1:]
+
+
+def test_a_stored_file_is_cut_by_several_tasks(spark, warehouse, small_data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(blobs, "PIECE_BYTES", 100)
+    entity = Inputs(spark, small_data_dir).catalog(model.OVERWRITE).entity("film.reviews")
+    lines = [f'{n},"one\n""two"",\nthree"' for n in range(200)]
+    size = (path := tmp_path / "file.csv").write_bytes("\n".join(["id,text", *lines]).encode())
+    columns = "table_id long, content binary, size long, location string"
+    pieces = stage_csvs(warehouse, [entity], frame(spark, columns, [(entity.table_id, None, size, path.as_uri())]))
+    assert len(pieces.inputFiles()) > 1
+
+    records = split_records(decode_text(pieces["content"], "UTF-8"), ",")
+    found = pieces.select("rows_before", "skip", records).collect()
+    numbered = [row for before, skip, own in found for row in enumerate(own[skip:], before)]
+    assert sorted(numbered) == list(enumerate(lines))
+
+
 def test_nothing_is_staged_from_a_damaged_zip_or_outside_the_staging_area(spark, warehouse, tmp_path):
     # Made up for the test: a zip with one byte changed, and member names that try to leave their folder.
     wrong_checksum = zipped({"good.csv": "fine", "bad.csv": "hello"}, zipfile.ZIP_STORED).replace(b"hello", b"jello")
