@@ -19,6 +19,7 @@ from lakedock.operators import scd1, scd2
 from lakedock.operators.conflicts import LOAD_NO
 from lakedock.operators.deliveries import merge_files
 from lakedock.operators.records import records_in, typed_columns
+from lakedock.plans.changes import Merge
 from lakedock.plans.outcomes import CONFLICT, LATE, LOADED
 from lakedock.plans.registry import Registry, Run
 from lakedock.session import unused_folder
@@ -71,16 +72,16 @@ def load_table(
         else:
             first_file = [file[LOAD_NO] for file in files.orderBy(LOAD_NO).take(1)]
             portion = Portion(frozenset(), rows.where(F.col(LOAD_NO).isin(first_file)).drop(LOAD_NO), layout.keys[0])
-        late = files.select(LOAD_NO).limit(0)
+        merge, late = Merge(table, pick(rows, layout.keys), portion), files.select(LOAD_NO).limit(0)
         if entity.keeps_history and rule.hold_late:
-            stale = scd2.overtaken(portion.rows, rows, layout.keys, layout.tracked)
+            stale = scd2.overtaken(merge.matched, rows, layout.keys, layout.tracked)
             late = broadcast_if_small(stale.select(LOAD_NO).distinct(), reused=True)
         tracked = layout.tracked if entity.keeps_history else None
-        merged, failed = merge_files(portion.rows, rows.join(late, LOAD_NO, "left_anti"), layout.keys, tracked)
+        merged, failed = merge_files(merge.matched, rows.join(late, LOAD_NO, "left_anti"), layout.keys, tracked)
 
         receipt, folder = _receipt(files, rows, failed, late), unused_folder(f"{table.path}/receipts")
         receipt = store(warehouse.spark, receipt if stored is None else receipt.unionByName(stored), folder)
-        table.replace(portion, merged, {"receipt": folder})
+        merge.store(merged, {"receipt": folder})
     return receipt.where(F.col("table_id") == entity.table_id).drop("table_id")
 
 
@@ -97,11 +98,11 @@ def load_csv(
     with scratch_table(warehouse.spark, delivery) as rows:
         if not table.exists:
             table.append(rows)
-        portion = _affected(table, rows, layout)
+        merge = Merge(table, pick(rows, layout.keys), _affected(table, rows, layout))
         if entity.keeps_history:
-            table.replace(portion, scd2.merge(portion.rows, rows, layout.keys, layout.tracked))
+            merge.store(scd2.merge(merge.matched, rows, layout.keys, layout.tracked))
         else:
-            table.replace(portion, scd1.upsert(portion.rows, rows, layout.keys))
+            merge.store(scd1.upsert(merge.matched, rows, layout.keys))
 
 
 def loaded_rows(warehouse: Warehouse, catalog: Catalog, name: str) -> DataFrame:

@@ -13,25 +13,33 @@ from lakedock.functions.times import moment
 from lakedock.operators import scd1, scd2
 from lakedock.operators.differences import net_changes
 from lakedock.operators.staged import latest_lines, line_order
+from lakedock.plans.changes import Merge, latest_merge
 from lakedock.session import checkpoint
 from lakedock.sources.storage import scratch_table
 from lakedock.sources.table import Notes, Portion, Table
 
 
-def upsert_rows(table: Table, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
-    """Upsert one row per key, creating the table if it is absent."""
-    if not table.exists:
-        table.replace(Portion(frozenset(), rows, keys[0]), rows, notes)
-        return
-    portion = table.holding(pick(rows, keys))
-    table.replace(portion, scd1.upsert(portion.rows, rows, keys, guard=False), notes)
+def upsert_rows(
+    table: Table, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None, *, keep_changes: bool = True
+) -> None:
+    """Upsert one row per key, creating the table if it is absent. ``latest_changes`` needs ``keep_changes``."""
+    portion = table.holding(pick(rows, keys)) if table.exists else Portion(frozenset(), rows, keys[0])
+
+    def merged(held: DataFrame) -> DataFrame:
+        return scd1.upsert(held, rows, keys, guard=False) if table.exists else rows
+
+    if keep_changes:
+        merge = Merge(table, pick(rows, keys), portion)
+        merge.store(merged(merge.matched), notes)
+    else:
+        table.replace(portion, merged(portion.rows), notes)
 
 
 def upsert_staged(table: Table, staged: DataFrame, keys: Sequence[str]) -> None:
     """Upsert many deliveries at once; the latest line of each key wins."""
     latest = latest_lines(staged, keys)
-    portion = table.holding(pick(staged, keys))
-    table.replace(portion, scd1.upsert(portion.rows, latest, keys, guard=False))
+    merge = Merge(table, pick(staged, keys))
+    merge.store(scd1.upsert(merge.matched, latest, keys, guard=False))
 
 
 def merge_staged(
@@ -39,25 +47,26 @@ def merge_staged(
 ) -> None:
     """Apply the latest line of each key to a history table. Expiry and insert are stored together."""
     with scratch_table(table.spark, latest_lines(staged, keys)) as latest:
-        portion, versions = table.holding(pick(latest, keys)), scd2.open_versions(latest, moment(load_time))
-        table.replace(portion, scd2.merge(portion.rows, versions, keys, tracked, guard=False))
+        merge, versions = Merge(table, pick(latest, keys)), scd2.open_versions(latest, moment(load_time))
+        merge.store(scd2.merge(merge.matched, versions, keys, tracked, guard=False))
 
 
 def backfill_staged(table: Table, staged: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> None:
     """Apply every line to a history table, so that each version in between is kept with its own time."""
     versions = scd2.open_versions(staged.distinct(), F.col("arrived_at"))
-    portion = table.holding(pick(staged, keys))
-    table.replace(portion, scd2.replay(portion.rows, versions, line_order(staged, keys), tracked))
+    merge = Merge(table, pick(staged, keys))
+    merge.store(scd2.replay(merge.matched, versions, line_order(staged, keys), tracked))
 
 
 def insert_missing(table: Table, staged: DataFrame, keys: Sequence[str], load_time: datetime) -> DataFrame:
     """Give each staged key that has no current row one. Returns the added rows, each with its ``kind``."""
     versions = scd2.open_versions(latest_lines(staged, keys), moment(load_time))
-    missing = checkpoint(scd2.missing_versions(table.holding(pick(staged, keys)).rows, versions, keys))
-    table.append(missing.drop("kind"))
+    merge = Merge(table, pick(staged, keys))
+    missing = checkpoint(scd2.missing_versions(merge.matched, versions, keys))
+    merge.store(merge.matched.unionByName(missing.drop("kind")))
     return missing
 
 
 def latest_changes(table: Table) -> DataFrame:
-    """The ``net_changes`` between what the latest merge read and what it wrote. Other key ranges are not read."""
-    return net_changes(*table.latest_change())
+    """The ``net_changes`` of the latest merge, from the rows that it kept. The table itself is not read."""
+    return net_changes(*latest_merge(table))

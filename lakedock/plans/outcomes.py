@@ -129,7 +129,7 @@ def _as_last_left(warehouse: Warehouse) -> DataFrame:
 @retry_on_conflict
 def _record(warehouse: Warehouse, outcomes: DataFrame) -> None:
     table = outcome_log(warehouse)
-    upsert_rows(table, outcomes.select(*table.schema.names), ["id"])
+    upsert_rows(table, outcomes.select(*table.schema.names), ["id"], keep_changes=False)
 
 
 def _report(run: Run, files: DataFrame) -> None:

@@ -13,7 +13,6 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
 from dataclasses import replace
-from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 
@@ -70,6 +69,7 @@ class _NamedTable(Table, ABC):
     def __init__(self, spark: SparkSession, path: str, name: str, told: int | None):
         super().__init__(spark, path)
         self._name, self._told = name, told
+        self._shown = self._state.folders if told == self.version else {}
         if told is not None and told < self.version and self.exists:
             self._publish()
 
@@ -95,7 +95,7 @@ class _NamedTable(Table, ABC):
     def _mark(self) -> None:
         self._alter(f"SET TBLPROPERTIES ('{_OWNER}' = {_text(self.path)}, '{_VERSION}' = '{self.version}')")
         self.spark.catalog.refreshTable(self._name)
-        self._told = self.version
+        self._told, self._shown = self.version, self._state.folders
 
     def _add_partition(self, partition: str, folder: str) -> None:
         self._alter(f"ADD IF NOT EXISTS {_partition_clause(partition)} LOCATION {self._location(folder)}")
@@ -128,9 +128,8 @@ class OwnTable(_NamedTable):
             if not is_new:
                 self._alter(f"SET LOCATION {self._location(*state.folders.values())}")
             return
-        changed = set(state.folders.values() if is_new or self._told < self.version - 1 else state.after)
         for partition, folder in state.folders.items():
-            if folder in changed:
+            if is_new or folder != self._shown.get(partition):
                 self._add_partition(partition, folder)
                 if not is_new:
                     self._move_partition(partition, folder)
@@ -193,14 +192,6 @@ class JoinedPartitions(JoinedTable):
         # At most one row per partition.
         return self._tagged({tag for (tag,) in matches.select(self._tag()).distinct().collect()})
 
-    def latest_change(self) -> tuple[DataFrame, DataFrame]:
-        def former_rows(partition: str, folder: str) -> DataFrame:
-            values = zip(self._partition_by, self._typed(map(F.lit, _values(partition))))
-            return self._rows_in([folder]).withColumns(dict(values))
-
-        former = (former_rows(*replaced) for replaced in self.notes.get("replaced", {}).items())
-        return reduce(DataFrame.unionByName, former, self._rows_in([])), self._rows_in(self._state.after)
-
     def replace(self, portion: Portion, rows: DataFrame, notes: Notes | None = None) -> None:
         schema = self._schema_after(rows.schema)
         written, _ = self._write(portion, rows)
@@ -210,11 +201,10 @@ class JoinedPartitions(JoinedTable):
         gaining = self._tagged(filled - read)
         if gaining.partitions:
             gaining.rows.write.parquet(folder, mode="append", partitionBy=self._partition_by)
-        replaced = {partition: self._folder_of(partition) for partition in portion.partitions | gaining.partitions}
-        for partition in replaced:
+        for partition in portion.partitions | gaining.partitions:
             storage.make_folder(self.spark, f"{folder}/{partition}")
-        notes = {**self.notes, **(notes or {}), "replaced": replaced}
-        self._commit(State(schema.jsonValue(), written, notes=notes, after=[folder]))
+        notes = {**self.notes, **(notes or {})}
+        self._commit(State(schema.jsonValue(), written, notes=notes))
 
     def _extended_by(self, rows: DataFrame) -> Portion | None:
         return None
@@ -232,9 +222,6 @@ class JoinedPartitions(JoinedTable):
     def _filled(self, folder: str) -> set[str]:
         return storage.partitions_in(self.spark, folder, len(self._partition_by))
 
-    def _folder_of(self, partition: str) -> str:
-        return _described(self.spark, f"{self._name} {_partition_clause(partition)}")["location"]
-
     def _tagged(self, tags: set[int]) -> Portion:
         partitions = frozenset(partition for partition, tag in self._tags(self._known()).items() if tag in tags)
         return Portion(partitions, self.read().where(self._tag().isin(tags)))

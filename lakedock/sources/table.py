@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 from typing import Any
 from urllib.parse import unquote
 
@@ -36,14 +36,12 @@ class Portion:
 
 @dataclass(frozen=True)
 class State:
-    """What a table's pointer holds. ``before`` and ``after`` are the folders that the latest change swapped."""
+    """What a table's pointer holds."""
 
     schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)
     range_key: str | None = None
     notes: dict[str, Any] = field(default_factory=dict)
-    before: list[str] = field(default_factory=list)
-    after: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -56,7 +54,8 @@ class Table:
         self.spark = spark
         self.path = path
         self._pointer = Pointer(spark, f"{path}/versions")
-        self._state = State(**self._pointer.state) if self.version else State(schema and schema.jsonValue())
+        stored = {part.name: self._pointer.state.get(part.name) for part in fields(State)}
+        self._state = State(**stored) if self.version else State(schema and schema.jsonValue())
 
     @property
     def version(self) -> int:
@@ -83,10 +82,6 @@ class Table:
         """The rows that the table started from; none unless it was adopted."""
         return self._rows_in(self.notes.get("adopted", []))
 
-    def latest_change(self) -> tuple[DataFrame, DataFrame]:
-        """The rows that the latest change replaced, and those that it wrote."""
-        return self._rows_in(self._state.before), self._rows_in(self._state.after)
-
     def whole(self) -> Portion:
         return Portion(frozenset(self._state.folders), self.read(), self._state.range_key)
 
@@ -111,7 +106,7 @@ class Table:
             places = files if len(files) == 1 else list({posixpath.dirname(file) for file in files})
             if len(places) != 1 or any(f"/{name}=" in places[0] for name in existing.columns):
                 places = [self._stored(existing)]
-            state = State(existing.schema.jsonValue(), {"": places[0]}, notes={"adopted": places}, after=places)
+            state = State(existing.schema.jsonValue(), {"": places[0]}, notes={"adopted": places})
             self._commit(state)
         return self
 
@@ -125,12 +120,13 @@ class Table:
     def replace(self, portion: Portion, rows: DataFrame, notes: Notes | None = None) -> None:
         """Put ``rows`` in the place of ``portion``."""
         schema, folders = self._schema_after(rows.schema), dict(self._state.folders)
-        before = [folders.pop(partition) for partition in sorted(portion.partitions)]
+        for partition in portion.partitions:
+            del folders[partition]
         written, range_key = self._write(portion, rows)
         if folders.keys() & written.keys():
             raise ValueError(f"rows for {self.path} have keys outside the portion that they replace")
         notes = {**self.notes, **(notes or {})}
-        self._commit(State(schema.jsonValue(), folders | written, range_key, notes, before, list(written.values())))
+        self._commit(State(schema.jsonValue(), folders | written, range_key, notes))
 
     def _extended_by(self, rows: DataFrame) -> Portion | None:
         """The partitions that must be written again to take in these rows."""

@@ -87,7 +87,7 @@ def maintain_aggregate(
     def upsert(batch: Batch) -> None:
         table = warehouse.control(name)
         if batch.is_new_to(table):
-            upsert_rows(table, batch.rows, keys, batch.notes)
+            upsert_rows(table, batch.rows, keys, batch.notes, keep_changes=False)
 
     run_batches(aggregate, warehouse, name, upsert, every=every, output_mode="update")
     return warehouse.control(name, aggregate.schema)

@@ -15,6 +15,7 @@ from lakedock.functions.columns import columns, has_key, pick, row_of, widened
 from lakedock.model import LINE_ID, LINE_ORDER
 from lakedock.operators import scd1, scd2
 from lakedock.operators.staged import latest_lines, line_order
+from lakedock.plans.changes import Merge
 from lakedock.session import checkpoint
 from lakedock.skew import join_on_key, once_each
 from lakedock.sources.table import Table
@@ -37,11 +38,11 @@ def upsert_stream(
         if not batch.is_new_to(target):
             return
         latest = latest_lines(batch.rows, keys).withColumn(WRITTEN_BY, row_of(LINE_ORDER))
-        portion = target.holding(pick(batch.rows, keys))
-        if WRITTEN_BY in portion.rows.columns:
-            latest = _not_overtaken(latest, portion.rows, keys)
-        held = widened(portion.rows, latest.select(WRITTEN_BY))
-        target.replace(portion, scd1.upsert(held, latest, keys, guard=False), batch.notes)
+        change = Merge(target, pick(batch.rows, keys))
+        if WRITTEN_BY in change.matched.columns:
+            latest = _not_overtaken(latest, change.matched, keys)
+        held = widened(change.matched, latest.select(WRITTEN_BY))
+        change.store(scd1.upsert(held, latest, keys, guard=False), batch.notes)
 
     run_batches(_keyless_once(lines, keys), warehouse, f"upsert.{table}", merge, every=every)
     return warehouse.target(table)
@@ -69,8 +70,8 @@ def track_history(
         keyed = batch.rows.where(has_key(keys))
         if batch.is_new_to(line_log):
             line_log.append(keyed.withColumn("_batch", F.lit(batch.number).cast("bigint")), batch.notes)
-        portion = target.holding(pick(batch.rows, keys))
-        history, due = _with_origin(portion.rows), batch.rows
+        change = Merge(target, pick(batch.rows, keys))
+        history, due = _with_origin(change.matched), batch.rows
 
         if batch.number > 0:
             since = keyed.groupBy(*columns(keys)).agg(F.min("arrived_at").alias("_since"))
@@ -83,7 +84,7 @@ def track_history(
                 due = due.unionByName(pick(overtaken, due.columns))
 
         versions = scd2.open_versions(due.distinct(), F.col("arrived_at")).withColumn(FROM_STREAM, F.lit(True))
-        target.replace(portion, scd2.replay(history, versions, line_order(due, keys), tracked), batch.notes)
+        change.store(scd2.replay(history, versions, line_order(due, keys), tracked), batch.notes)
 
     run_batches(_keyless_once(lines, keys), warehouse, f"history.{table}", merge, every=every)
     return warehouse.target(table)

@@ -7,10 +7,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from lakedock.plans.changes import latest_merge
 from lakedock.plans.merges import latest_changes, upsert_rows
 from lakedock.sources import key_ranges, storage
 from lakedock.sources.objects import Buckets
-from lakedock.sources.pointer import ConcurrentWriteError
+from lakedock.sources.pointer import ConcurrentWriteError, Pointer
 from lakedock.sources.table import Table
 from lakedock.sources.warehouse import Warehouse
 from tests.helpers import STOPPED, assert_same_rows, frame
@@ -60,7 +61,7 @@ def test_a_merge_of_adjacent_keys_into_unsorted_rows_leaves_most_files_untouched
     expected = {n: "new" if 7_000 <= n < 7_100 else "old" for n in range(20_000)}
     assert sorted(table.read().collect()) == sorted(expected.items())
     assert_same_rows(spark.table("shop.items").drop(key_ranges.KEY_RANGE), table.read())
-    assert len(table.latest_change()[0].inputFiles()) <= 2 and latest_changes(table).count() == 200
+    assert len(latest_merge(table)[0].inputFiles()) <= 2 and latest_changes(table).count() == 200
 
     with pytest.raises(ValueError, match="outside the portion"):
         table.replace(table.holding(spark.range(1)), rows(spark, 19_999, 20_000))
@@ -93,6 +94,23 @@ def test_the_changes_of_a_merge_count_copies(spark, warehouse):
     ]
 
 
+def test_the_changes_of_a_merge_are_read_without_the_rows_that_it_left_alone(spark, warehouse):
+    table = warehouse.target("shop.items")
+    table.append(rows(spark, 0, 1_000))
+    upsert_rows(table, rows(spark, 999, 1_001, "new"), ["id"])
+    changes = latest_changes(warehouse.target("shop.items"))
+    assert spark.read.parquet(*changes.inputFiles()).count() == changes.count() == 3
+    assert Pointer(spark, f"{table.path}/versions").state.keys() == {"schema", "folders", "range_key", "notes"}
+
+
+def test_a_pointer_with_further_entries_still_opens(spark, warehouse):
+    table = warehouse.target("shop.items")
+    table.append(rows(spark, 0, 2))
+    pointer = Pointer(spark, f"{table.path}/versions")
+    pointer.move({**pointer.state, "before": [], "after": []})
+    assert warehouse.target("shop.items").read().count() == 2
+
+
 def test_a_table_is_read_by_name_and_enters_the_catalog_of_a_later_session(spark, warehouse):
     warehouse.target("shop.items").append(rows(spark, 0, 1))
     warehouse.target("shop.items").append(rows(spark, 1, 2).withColumn("a b", F.lit(5)))
