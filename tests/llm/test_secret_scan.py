@@ -54,7 +54,7 @@ def test_values_in_a_credentials_place_are_reported_unless_they_are_cheap(spark)
         "db://app:k9$Vm!z2Lq#8xR@host/name": [("strong", "k9$Vm!z2Lq#8xR")],
         "My password is Battery1987x.": [("weak", "Battery1987x")],
         "The secret: horse. pwd=xxxxxxxxxxxx": [],
-        "password = changeme": [("assign", "changeme")],
+        "password = changeme": [("assign", "password = changeme")],
     }
     texts = list(cases)
     for row in dicts(scan_secrets(documents(spark, list(enumerate(texts))), ["horse", "battery"])):
@@ -62,6 +62,14 @@ def test_values_in_a_credentials_place_are_reported_unless_they_are_cheap(spark)
         assert [(one["kind"], text[one["start"] : one["end"]]) for one in row["findings"]] == cases[text]
 
 
+def test_an_assignment_spans_its_name_too_but_only_its_value_is_measured_and_priced(spark):
+    (row,) = dicts(scan_secrets(documents(spark, [(1, f"😀 Token = '{'ab12' * 8}' password=1234567")])))
+    known = [one for one in row["findings"] if one["kind"] in ("assign", "hex")]
+    assert [(one["kind"], one["start"], one["end"]) for one in known] == [("assign", 2, 43), ("hex", 11, 43)]
+    assert [one["value_start"] for one in known] == [11, 11]
+    assert known[0]["guess_bits"] == known[1]["guess_bits"]
+
+
 def test_the_known_forms_match_a_plain_search(spark, tmp_path):
     rng = random.Random(1)
     parts = ["Token", "API_key", "paſsword", "secret", "=", ": ", '"', " ", "é😀", "AKIA", "Z9" * 4, "ab12" * 5, "\n"]
@@ -75,7 +83,7 @@ def test_the_known_forms_match_a_plain_search(spark, tmp_path):
     expected = []
     for doc_id, text, *_ in rows:
         spans = sorted(
-            (match.start(group), order, kind, match.end(group))
+            (match.start(), order, kind, match.end())
             for order, (kind, pattern, group, least) in enumerate(forms)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
