@@ -49,7 +49,11 @@ _COUNTED = "digest binary, copies long, size long, features binary, tf binary, d
 
 @dataclass(frozen=True)
 class TfIdf:
-    """A shingle weighs tf * (1 + ln((1 + documents) / (1 + df))), where df counts rows, copies included."""
+    """A shingle weighs tf * (1 + ln((1 + documents) / (1 + df))), where df counts rows, copies included.
+
+    No shingle counts as rarer than the median one of its text. The more near copies a text has, the commoner is all
+    that they share, and a few edited words would otherwise outweigh it. Commoner shingles still weigh less.
+    """
 
     documents: int
     least_shared: float
@@ -62,12 +66,13 @@ class TfIdf:
         """
         (tf, offsets), (df, _) = flat(counted["tf"], np.uint32), flat(counted["df"], np.uint32)
         text, copies = owners(np.diff(offsets)), counted["copies"].to_numpy()
-        is_shared = df > copies[text]
-        text, tf, df = text[is_shared], tf[is_shared], df[is_shared]
+        unlisted = counted["size"].to_numpy() - np.bincount(text, tf, len(counted)).astype(np.int64)
+        is_shared, median = df > copies[text], _median_df(text, tf, df, unlisted)
+        text, tf, df = text[is_shared], tf[is_shared], np.maximum(df, median[text])[is_shared]
         weights, offsets = (tf * self._idf(df)).astype(np.float32), np.searchsorted(text, np.arange(len(offsets)))
         shared = np.bincount(text, weights, len(counted)).astype(float)
-        # A private shingle is in every copy of its text and nowhere else.
-        total = shared + (counted["size"].to_numpy() - np.bincount(text, tf, len(counted))) * self._idf(copies)
+        # A private shingle is only in the copies of its text, so it is never commoner than the median one.
+        total = shared + (counted["size"].to_numpy() - np.bincount(text, tf, len(counted))) * self._idf(median)
         columns = {
             "digest": counted["digest"],
             "features": binary_column(flat(counted["features"], np.uint64)[0][is_shared], offsets),
@@ -81,6 +86,17 @@ class TfIdf:
         return 1 + np.log((1 + self.documents) / (1.0 + df))
 
 
+def _median_df(text: np.ndarray, tf: np.ndarray, df: np.ndarray, unlisted: np.ndarray) -> np.ndarray:
+    """Each text's lower median df, over all occurrences of its shingles. Its ``unlisted`` ones have a df of one."""
+    order = np.argsort(text.astype(np.int64) << 32 | df)
+    listed = np.bincount(text, tf, len(unlisted)).astype(np.int64)
+    rank = (listed + unlisted - 1) // 2 - unlisted
+    places = np.searchsorted(np.cumsum(tf[order], dtype=np.int64), (offsets_of(listed)[:-1] + rank)[rank >= 0], "right")
+    median = np.ones(len(unlisted), df.dtype)
+    median[rank >= 0] = df[order[places]]
+    return median
+
+
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every run of ``width`` words, and their number per text. Fewer words than that are one shingle."""
     words, offsets = word_hashes(texts)

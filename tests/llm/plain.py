@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from itertools import combinations
+from statistics import median_low
 
 
 def groups(nodes, links):
@@ -25,7 +26,12 @@ def duplicate_classes(rows):
     texts = [row[1] or "" for row in rows]
     tf = {text: counted(text) for text in texts}
     df = Counter(shingle for text in texts for shingle in tf[text])
-    sets = {text: {s: n * (1 + math.log((1 + len(rows)) / (1 + df[s]))) for s, n in tf[text].items()} for text in tf}
+
+    def weighted(counts):
+        median = median_low([df[shingle] for shingle in counts.elements()] or [1])
+        return {s: n * (1 + math.log((1 + len(rows)) / (1 + max(df[s], median)))) for s, n in counts.items()}
+
+    sets = {text: weighted(counts) for text, counts in tf.items()}
     totals = {text: sum(weights.values()) for text, weights in sets.items()}
 
     def are_near(a, b):

@@ -74,6 +74,23 @@ def test_a_text_with_thousands_of_exact_copies_keeps_its_near_copy(spark, partit
     assert_same_rows(classes.select("doc_id", "class_id"), expected)
 
 
+@pytest.mark.parametrize("size", [20, 1_500])
+def test_near_copies_are_one_class_however_many_they_are(spark, size):
+    original, texts = words("original", 110), [prose("original", 110)]
+    for number in range(1, size):
+        edited = random.Random(number).sample(range(110), 2)
+        texts.append(" ".join(f"edit{number}" if at in edited else word for at, word in enumerate(original)))
+    texts.append(" ".join(original[:80] + words("ending", 30)))
+    classes = duplicate_classes(documents(spark, list(enumerate(texts))))
+    assert sorted(classes.groupBy("class_id").count().collect()) == [(0, size), (size, 1)]
+
+
+def test_a_common_footer_weighs_less_than_a_texts_own_words(spark):
+    texts = [f"{prose(number, 80)} {prose('footer', 40)}" for number in range(100)] + [prose(0, 80)]
+    classes = duplicate_classes(documents(spark, list(enumerate(texts))))
+    assert classes.where("doc_id != class_id").select("doc_id", "class_id").collect() == [(100, 0)]
+
+
 def test_of_rows_with_one_id_and_text_the_same_one_stays_every_time(spark):
     docs = documents(spark, [(1, None, "fr"), (1, None, "de"), (1, None, "en"), (2, "")])
     assert [row["lang"] for row in dicts(representatives(docs, duplicate_classes(docs)))] == ["de"]
