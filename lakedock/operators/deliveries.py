@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.functions.columns import has_key, pick
+from lakedock.functions.columns import columns, has_key, pick
 from lakedock.model import ARRIVAL_ORDER
 from lakedock.operators import scd1, scd2
 from lakedock.operators.conflicts import LOAD_NO, failing_files, repeated_in_file
 from lakedock.operators.staged import latest_per_key, require_columns
-from lakedock.skew import KeyedOrder, broadcast_if_small
+from lakedock.skew import KeyedOrder, broadcast_if_small, is_surely_small, join_side, split_by_keys
 
 
 def in_load_order(files: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, limit: int | None = None) -> DataFrame:
@@ -50,6 +50,16 @@ def merge_files(
         singles = accepted.join(repeats, [*keys, LOAD_NO], "left_anti")
     if tracked is not None:
         return scd2.replay(target, singles, KeyedOrder(rows.where(has_key(keys)), keys, [LOAD_NO]), tracked), failed
-    latest = latest_per_key(singles, keys, [LOAD_NO])
+    latest = _from_last_file(singles.where(has_key(keys)), keys)
     keyless = pick(accepted.where(~has_key(keys)), target.columns)
     return scd1.upsert(target, latest, keys, guard=False).unionByName(keyless), failed
+
+
+def _from_last_file(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row in the last file that has it. If few keys are in several files, only their rows are shuffled."""
+    if not is_surely_small(rows):
+        counts = rows.groupBy(*columns(keys)).agg(F.count("*").alias("_files"))
+        if (resent := join_side(pick(counts.where("_files > 1"), keys), reused=True)).is_broadcast:
+            rivals, alone = split_by_keys(rows, resent, keys)
+            return alone.unionByName(latest_per_key(rivals, keys, [LOAD_NO]))
+    return latest_per_key(rows, keys, [LOAD_NO])

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from lakedock.functions.columns import changed_columns, column, columns, has_key, names_where, pick, row_digest, row_of
 from lakedock.model import LINE_ID, LINE_ORDER
 from lakedock.operators.staged import INCOMING, check_single_matches, require_columns, with_incoming
-from lakedock.skew import COPIES_PER_TASK, KeyedOrder, broadcast_if_small, join_on_key, repeated
+from lakedock.skew import (
+    COPIES_PER_TASK,
+    KeyedOrder,
+    broadcast_if_small,
+    join_on_key,
+    join_side,
+    repeated,
+    split_by_keys,
+)
 
 
 def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], *, guard: bool = True) -> DataFrame:
@@ -24,19 +32,21 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], *, guard
     known to be unique.
 
     The rows that match each key are counted first, from the key columns alone, and the incoming row is
-    written that often. Unless too many keys match to broadcast, the target's whole rows are never shuffled.
+    written that often. The target's whole rows are shuffled only if both its keys that match and those
+    that do not are too many to broadcast.
     """
     require_columns(keys, "key")
     if guard:
         check_single_matches(target, incoming, keys)
     held, incoming = pick(target, keys), pick(incoming, target.columns)
     matches = join_on_key(held, pick(incoming, keys).distinct(), keys, "left_semi").groupBy(*columns(keys))
-    matched = broadcast_if_small(matches.agg(F.count("*").alias("_times")), reused=True)
+    matched = join_side(matches.agg(F.count("*").alias("_times")), reused=True)
+    counts = matched.rows if matched.is_broadcast else broadcast_if_small(matched.rows.where("_times > 1"))
 
-    kept = join_on_key(target, matched, keys, "left_anti")
-    written = join_on_key(incoming, matched, keys, "left").withColumn("_times", F.coalesce("_times", F.lit(1)))
-    any_hot = not matched.where(F.col("_times") > COPIES_PER_TASK).isEmpty()
-    return pick(kept, target.columns).unionByName(repeated(written, "_times", any_hot))
+    _, kept = split_by_keys(target, matched, keys)
+    written = join_on_key(incoming, counts, keys, "left").withColumn("_times", F.coalesce("_times", F.lit(1)))
+    any_hot = not counts.where(F.col("_times") > COPIES_PER_TASK).isEmpty()
+    return kept.unionByName(repeated(written, "_times", any_hot))
 
 
 def change_feed(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:

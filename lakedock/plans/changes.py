@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lakedock.functions.columns import pick, widened
+from lakedock.functions.columns import widened
 from lakedock.session import unused_folder
-from lakedock.skew import broadcast_if_small, join_on_key
+from lakedock.skew import join_side, split_by_keys
 from lakedock.sources.storage import as_pattern
 from lakedock.sources.table import Notes, Portion, Table
 
@@ -22,9 +22,8 @@ class Merge:
         self._table, self._portion = table, portion or table.holding(keys)
         self._folder, rows = unused_folder(f"{table.path}/changes"), self._portion.rows
         if table.exists:
-            keys = broadcast_if_small(keys.distinct())
-            matched, others = (join_on_key(rows, keys, keys.columns, how) for how in ("left_semi", "left_anti"))
-            self.matched, self._others = self._kept(pick(matched, rows.columns), "matched"), pick(others, rows.columns)
+            matched, self._others = split_by_keys(rows, join_side(keys.distinct()), keys.columns)
+            self.matched = self._kept(matched, "matched")
         else:
             self.matched, self._others = rows, None
 

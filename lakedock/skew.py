@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lakedock.functions.columns import EXACT_JSON, columns, count_up_to, row_of
+from lakedock.functions.columns import EXACT_JSON, columns, count_up_to, pick, row_of
 from lakedock.session import checkpoint, shuffle_partitions
 
 # Slices have about this many rows, or more where that would give too many for each shuffle partition.
@@ -28,6 +29,7 @@ _COMPRESSION = 16
 _SLICE = "_slice"
 _GROUP = "_group"
 _CARRY = "_carry"
+_UNWANTED = "_unwanted"
 _ALL_PARTITIONS = 2**31 - 1
 
 
@@ -225,20 +227,50 @@ def once_each(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(without_repeats, stream.schema).dropDuplicates(identity)
 
 
-def broadcast_if_small(rows: DataFrame, *, reused: bool = False) -> DataFrame:
+class JoinSide(NamedTuple):
+    rows: DataFrame
+    is_broadcast: bool
+
+
+def join_side(rows: DataFrame, *, reused: bool = False) -> JoinSide:
     """Mark one side of later joins for broadcast only if it is small; otherwise it is shuffled as usual.
 
     Spark overestimates what comes out of a join or an aggregate, and would shuffle the large side before
     finding out. So unless even its estimate is small, the rows are checkpointed and measured. Rows that
     are ``reused`` by several jobs are checkpointed in any case.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate * _COMPRESSION <= MAX_BROADCAST_BYTES:
-        return F.broadcast(checkpoint(rows) if reused else rows)
+    if is_surely_small(rows):
+        return JoinSide(F.broadcast(checkpoint(rows) if reused else rows), True)
     rows = checkpoint(rows)
     row_bytes = F.octet_length(row_of(rows.columns).cast("string")) + 16 * len(rows.columns)
     (size,) = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return JoinSide(F.broadcast(rows), True) if size <= MAX_BROADCAST_BYTES else JoinSide(rows, False)
+
+
+def broadcast_if_small(rows: DataFrame, *, reused: bool = False) -> DataFrame:
+    """The rows of a ``join_side``."""
+    return join_side(rows, reused=reused).rows
+
+
+def is_surely_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate alone shows that the rows could be broadcast."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate * _COMPRESSION <= MAX_BROADCAST_BYTES
+
+
+def split_by_keys(rows: DataFrame, wanted: JoinSide, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among the distinct ``wanted`` ones, and all others. A key with a null matches nothing.
+
+    If too many keys are wanted to broadcast, as by a full extract, those that are not wanted are found from the key
+    columns alone. Whole rows are shuffled only if these are too many as well.
+    """
+    matched, others = (join_on_key(rows, wanted.rows, keys, how) for how in ("left_semi", "left_anti"))
+    if not wanted.is_broadcast:
+        unwanted = join_side(pick(others, keys).distinct().select(row_of(keys).alias(_UNWANTED)))
+        if unwanted.is_broadcast:
+            is_unwanted = row_of(keys) == F.col(_UNWANTED)
+            matched, others = (rows.join(unwanted.rows, is_unwanted, how) for how in ("left_anti", "left_semi"))
+    return pick(matched, rows.columns), pick(others, rows.columns)
 
 
 def with_serial(rows: DataFrame, name: str, after: int) -> tuple[DataFrame, int]:

@@ -138,6 +138,9 @@ class Table:
         if is_ranged:
             starts = self._range_starts()
             written = self._stored_by_range(rows, key, starts, portion.partitions)
+        elif key is not None and key_ranges.is_overgrown(held := self._size_of(portion)):
+            starts = {key_ranges.LOWEST} | key_ranges.further_starts(portion.rows, key, held)
+            written = self._stored_by_range(rows, key, starts, map(key_ranges.partition_name, starts))
         else:
             starts, folder = {key_ranges.LOWEST}, self._stored(rows)
             if key is None or not key_ranges.is_overgrown(storage.size_of(self.spark, folder)):
@@ -160,11 +163,14 @@ class Table:
         """The ``due`` partitions get a folder even if no row is left in them."""
         ranged = rows.select("*", key_ranges.range_of(rows, key, starts)).hint("rebalance", KEY_RANGE)
         folder = self._stored(ranged, [KEY_RANGE])
-        filled = storage.partitions_in(self.spark, folder)
-        for partition in set(due) - filled:
+        filled, due = storage.partitions_in(self.spark, folder), set(due)
+        for partition in due - filled:
             storage.make_folder(self.spark, f"{folder}/{partition}")
         return {partition: f"{folder}/{partition}" for partition in filled.union(due)}
 
+    def _size_of(self, portion: Portion) -> int:
+        return sum(storage.size_of(self.spark, self._state.folders[name]) for name in portion.partitions)
+
     def _range_starts(self) -> set[int]:
         return set(map(key_ranges.start_of, self._state.folders))
 

@@ -5,11 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lakedock import queries
+from lakedock import queries, skew
 from lakedock.operators import scd1
+from lakedock.operators.conflicts import LOAD_NO
+from lakedock.operators.deliveries import merge_files
 from lakedock.operators.routing import route
 from lakedock.operators.unpack import to_csvs
+from lakedock.sources import key_ranges
 from lakedock.sources.inputs import Inputs
+from lakedock.sources.table import Table
 from tests.helpers import plan_of
 
 
@@ -76,9 +80,49 @@ def test_a_small_upsert_does_not_shuffle_the_values_of_the_table(spark, configur
     assert shuffled_columns(plan_of(scd1.upsert(target, incoming, ["key"]))) <= {"key"}
 
 
+def test_a_full_extract_is_merged_without_shuffling_the_values_of_the_table(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 2_000)
+    target = spark.range(1003).selectExpr("nullif(id % 1000, 0) AS key", "concat('old', id) AS value")
+    extract = spark.range(2, 1001).selectExpr("id AS key", "concat('new', id) AS value", f"1 AS {LOAD_NO}")
+    later = spark.range(3, 4).selectExpr("id AS key", "'later' AS value", f"2 AS {LOAD_NO}")
+    merged, _ = merge_files(target, extract.union(later), ["key"])
+
+    assert "value" not in shuffled_columns(plan_of(scd1.upsert(target, extract, ["key"])))
+    kept = [(None, "old0"), (None, "old1000"), (1, "old1"), (1, "old1001")]
+    written = [(3, "later"), *((key, f"new{key}") for key in [2, 2, *range(4, 1001)])]
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(kept + written, key=str)
+
+
+@pytest.mark.parametrize(("wanted", "is_shuffled"), [(10, False), (500, True), (995, False)])
+def test_rows_are_split_in_place_if_either_part_has_few_keys(spark, configure, monkeypatch, wanted, is_shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 2_000)
+    rows = spark.range(1005).selectExpr("nullif(id % 1000, 1) AS `a.b`", "nullif(id % 1000, 2) AS c", "id AS value")
+    keys = skew.join_side(rows.where(F.col("value") < wanted).drop("value"))
+    matched, others = skew.split_by_keys(rows, keys, ["a.b", "c"])
+
+    expected = {value for value in range(1005) if value % 1000 < wanted and value % 1000 not in (1, 2)}
+    for part, values in (matched, expected), (others, set(range(1005)) - expected):
+        assert ("value" in shuffled_columns(plan_of(part))) == is_shuffled
+        assert sorted(row.value for row in part.collect()) == sorted(values)
+
+
 def test_all_tasks_share_the_update_of_a_key_that_the_table_holds_very_often(spark):
     target = spark.range(30_501).selectExpr("least(id, 1) AS key", "'old' AS value")
     merged = scd1.upsert(target, spark.range(1, 3).selectExpr("id AS key", "'new' AS value"), ["key"])
     counts = merged.groupBy("key", "value").count()
     assert sorted(counts.collect()) == [(0, "old", 1), (1, "new", 30_500), (2, "new", 1)]
     assert max(rows for _, rows in merged.groupBy(F.spark_partition_id()).count().collect()) <= 10_000
+
+
+def test_a_table_that_is_large_already_is_cut_into_ranges_with_one_write(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_ranges, "RANGE_BYTES", 10_000)
+    spark.range(10_000).write.parquet(given := str(tmp_path / "given"))
+    table = Table(spark, str(tmp_path / "table")).adopt(spark.read.parquet(given))
+    portion = table.holding(added := spark.range(-1, 0))
+    table.replace(portion, portion.rows.union(added))
+
+    (written,) = (tmp_path / "table" / "data").iterdir()
+    assert len(list(written.glob(f"{key_ranges.KEY_RANGE}=*"))) > 1
+    assert sorted(row.id for row in table.read().collect()) == list(range(-1, 10_000))
