@@ -98,13 +98,17 @@ def stage_csvs(
     packed = [entity for entity in entities if entity.preproc in (UNZIP, WORKBOOK)]
     is_large = F.col("size") > blobs.PIECE_BYTES
     large = archived.where(belongs_to(plain) & is_large)
+    # A scan deals files by their bytes, which leaves a few tasks with all the small workbooks, the costliest to open.
+    tasks = warehouse.spark.sparkContext.defaultParallelism
+    dealt = archived.where(belongs_to(packed)).repartition(tasks, *archived.drop("content").columns)
     with scratch_folder(warehouse.spark) as folder:
         if area:
-            return store(warehouse.spark, _cut(archived, entities, folder), area, ["table_id"])
+            cut = _cut(dealt.unionByName(archived.where(belongs_to(plain))), entities, folder)
+            return store(warehouse.spark, cut, area, ["table_id"])
         csvs = as_they_are(archived.where(~is_large), plain)
         if not packed and large.isEmpty():
             return csvs
-        cut = _cut(archived.where(belongs_to(packed)).unionByName(large), entities, folder)
+        cut = _cut(dealt.unionByName(large), entities, folder)
         return csvs.unionByName(warehouse.stage(cut, ["table_id"]))
 
 
